@@ -1,0 +1,138 @@
+"""The command line: ``python -m leanrows <command>``."""
+
+import argparse
+import logging
+import sys
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from leanrows.operators.narrowing import plan_narrowing, plan_savings
+from leanrows.operators.profiling import size_report
+from leanrows.operators.run_history import BASELINE
+from leanrows.plans.comparison import benchmark, save_comparison
+from leanrows.plans.conversion import convert_csv
+from leanrows.plans.feature_run import STAGE_OF_OUTPUT, RunStopped, run_features
+from leanrows.plans.features import PRESETS
+from leanrows.plans.optimize import FORMATS, optimize_csv, optimize_table, sibling_path
+from leanrows.settings import load_settings
+from leanrows.sources.files import require_input
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(f"leanrows {args.command}").getOrCreate()
+    try:
+        args.action(spark, args)
+    except RunStopped as stop:
+        print(stop)
+    except (OSError, ValueError) as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = load_settings(
+        args.config, preset=args.preset, input_path=args.input, output_dir=args.output, n_rows=args.rows, seed=args.seed
+    )
+    result = run_features(spark, settings, args.resume, args.stop_after)
+    stages = ", ".join(f"{stage} {seconds:.2f} s" for stage, seconds in result.timing.items())
+    print(f"{result.row_count:,} enriched rows, {result.size_mb:,.1f} MB, in {settings.output_dir} ({stages})")
+
+
+def _benchmark(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = load_settings(args.config, benchmark_dir=args.output)
+    n_rows = getattr(settings, f"n_rows_{args.size}") if args.rows is None else args.rows
+    benchmark(spark, settings, n_rows).show()
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    require_input(spark, args.input)
+    settings = load_settings(args.config, output_dir=args.output)
+    save_comparison(spark.read.parquet(args.input), settings, args.baseline).show()
+
+
+def _optimize(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = load_settings(args.config)
+    output_format = args.format or ("parquet" if _names_parquet(args.output or args.input) else "csv")
+    if _names_parquet(args.input):
+        require_input(spark, args.input)
+        output = args.output or sibling_path(args.input, "optimized", f".{output_format}")
+        result = optimize_table(spark.read.parquet(args.input), output, settings, output_format)
+    else:
+        result = optimize_csv(spark, args.input, args.output, settings, output_format)
+        print(f"{result.rejected.count():,} malformed lines set aside")
+    result.columns.show(len(result.table.columns), truncate=False)
+    print("{current_mb:,.2f} MB before, {estimated_mb:,.2f} MB after, {savings_percent:.1f}% saved".format(**result.savings))
+    print(f"stored in {result.path}")
+
+
+def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows, rejected = convert_csv(spark, args.input, args.output, dict(args.type))
+    print(f"{rows.count():,} rows stored in {args.output}, {rejected.count():,} lines set aside")
+
+
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    require_input(spark, args.input)
+    table = spark.read.parquet(args.input)
+    size_report(table).show(truncate=False)
+    plan_savings(plan_narrowing(table, load_settings(args.config).narrowing)).show()
+
+
+def _names_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _column_type(text: str) -> tuple[str, str]:
+    name, _, dtype = text.rpartition("=")
+    if not name:
+        raise argparse.ArgumentTypeError(f"expected COLUMN=TYPE, not {text!r}")
+    return name, dtype
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="leanrows", description=sys.modules[__package__].__doc__)
+    parser.add_argument("-c", "--config", help="a TOML, JSON or YAML file of settings")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, action, summary: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(action=action)
+        return subparser
+
+    run = command("run", _run, "enrich, summarize and filter readings")
+    run.add_argument("preset", nargs="?", choices=PRESETS)
+    run.add_argument("--input", help="Parquet readings; without it, readings are generated")
+    run.add_argument("--output", help="the folder for the three tables")
+    run.add_argument("--rows", type=int, help="how many readings to generate")
+    run.add_argument("--seed", type=int)
+    run.add_argument("--resume", action="store_true", help="keep the outputs that a stopped run completed")
+    run.add_argument("--stop-after", choices=STAGE_OF_OUTPUT)
+
+    bench = command("benchmark", _benchmark, "run all presets on generated readings and compare them")
+    bench.add_argument("--size", choices=("small", "medium", "large"), default="small")
+    bench.add_argument("--rows", type=int, help="a row count in place of a configured size")
+    bench.add_argument("--output", help="the folder for tables, results and report")
+
+    compare = command("compare", _compare, "compare the latest run of every variant in a run log")
+    compare.add_argument("--input", required=True, help="the run log, as Parquet")
+    compare.add_argument("--output", help="the folder for results and report")
+    compare.add_argument("--baseline", default=BASELINE)
+
+    optimize = command("optimize", _optimize, "store a table in the narrowest types")
+    optimize.add_argument("--input", required=True, help="CSV, or Parquet if the name ends in .parquet")
+    optimize.add_argument("--output", help="by default the input's name plus _optimized")
+    optimize.add_argument("--format", choices=FORMATS, help="by default taken from the output's or input's name")
+
+    convert = command("convert", _convert, "store CSV as Parquet, keeping its row order")
+    convert.add_argument("--input", required=True)
+    convert.add_argument("--output", required=True)
+    convert.add_argument("--type", type=_column_type, action="append", default=[], metavar="COLUMN=TYPE")
+
+    profile = command("profile", _profile, "show a table's largest columns and what narrowing would save")
+    profile.add_argument("--input", required=True, help="a Parquet table")
+    return parser
