@@ -33,8 +33,8 @@ def is_document(text: ColumnOrName, max_fields: Column | None = None) -> Column:
     """Whether ``text`` is a run of well-formed records, each of at most ``max_fields`` fields if given."""
     if max_fields is None:
         return matches_whole(text, rf"{_RECORD}(?:{_LINE_END}{_RECORD})*+")
-    template = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,%d}}+(?:{_LINE_END}|\z))*+\z"
-    return F.regexp_like(col(text), F.format_string(template, max_fields - 1))
+    opening, closing = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,", rf"}}+(?:{_LINE_END}|\z))*+\z"
+    return F.regexp_like(col(text), F.concat(F.lit(opening), (max_fields - 1).cast("string"), F.lit(closing)))
 
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:
@@ -48,24 +48,35 @@ def split_records(document: ColumnOrName) -> Column:
     return F.regexp_extract_all(col(document), F.lit(_UP_TO_LINE_END), 0)
 
 
+def split_lines(text: ColumnOrName) -> Column:
+    """Any text cut at its line ends, except for those inside the quotes of a well-formed record."""
+    return F.regexp_extract_all(col(text), F.lit(rf"\G(?!\z)({_RECORD}|[^\n]*?)(?:{_LINE_END}|\z)"), 1)
+
+
 def first_record(document: ColumnOrName) -> Column:
     """The first of :func:`split_records`; null if there is none."""
     return F.regexp_substr(col(document), F.lit(_UP_TO_LINE_END))
 
 
-def split_fields(record: ColumnOrName) -> Column:
+def _raw_fields(record: Column) -> Column:
     """The fields of a well-formed record without their outer quotes. Inner quotes are still doubled."""
-    record = col(record)
     each_field = rf'\G("?+)((?<="){_INSIDE_QUOTES}|[^",]*+)\1,'
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(each_field), 2)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def field_text(field: Column) -> Column:
-    """The text of an element of :func:`split_fields`."""
+def _unescaped(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def field_value(field: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
-    """As :func:`field_text`, but null for the words that stand for a missing value."""
-    return F.when(~field.isin(list(null_words)), field_text(field))
+def split_names(header: ColumnOrName) -> Column:
+    """The column names in a well-formed header."""
+    return F.transform(_raw_fields(col(header)), _unescaped)
+
+
+def split_fields(record: ColumnOrName, null_words: Sequence[str] = NULL_WORDS) -> Column:
+    """The fields of a well-formed record, with null for the words that stand for a missing value.
+
+    One loop cleans them all. An expression per column would generate a method too long for the JVM to compile.
+    """
+    return F.transform(_raw_fields(col(record)), lambda field: F.when(~field.isin(list(null_words)), _unescaped(field)))

@@ -1,10 +1,11 @@
 """Small linear models fitted to every row of a table."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +15,15 @@ from leanrows.functions.scalar import ratio
 from leanrows.functions.statistics import describe
 from leanrows.operators.ordered import with_lags
 from leanrows.sources.files import read_json, write_json
+from leanrows.sources.literals import literal_array
 
 # Two predictors whose squared correlation is this close to 1 cannot be told apart in double precision.
 _COLLINEAR = 1e-13
 # The log-odds given to a flag that is only ever true, or only ever false.
 _CERTAIN = 40.0
+_LOSS_TOLERANCE = 1e-6
+# Ordinary data takes about five steps. A stray value near the largest float can take 180.
+_MAX_NEWTON_STEPS = 250
 
 
 def fit_two_lags(df: DataFrame, order_by: Sequence[str], column: str) -> DataFrame:
@@ -59,10 +64,7 @@ def fit_two_lags(df: DataFrame, order_by: Sequence[str], column: str) -> DataFra
 
 @dataclass(frozen=True)
 class FlagModel:
-    """A logistic model of a boolean flag.
-
-    Features are measured from their training means, so a missing or infinite one counts as its mean.
-    """
+    """A logistic model of a boolean flag. A missing or infinite feature counts as its mean in training."""
 
     means: dict[str, float]
     weights: dict[str, float]
@@ -71,21 +73,22 @@ class FlagModel:
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], flag: str) -> "FlagModel":
         """Fit without a penalty to all rows whose ``flag`` is known. Means come from all rows."""
-        label = col(flag).cast("double")
-        true_share, *averages = df.agg(F.avg(label), *[describe(finite(name)).mean for name in features]).first()
+        label = col(flag)
+        column_means = [describe(finite(name)).mean for name in features]
+        true_share, *averages = df.agg(F.avg(label.cast("double")), *column_means).first()
         means = {name: average or 0.0 for name, average in zip(features, averages)}
         if true_share in (None, 0.0, 1.0):
             intercept = {None: 0.0, 0.0: -_CERTAIN, 1.0: _CERTAIN}[true_share]
             return cls(means, dict.fromkeys(features, 0.0), intercept)
 
-        vector = array_to_vector(F.array(*[_centred(name, mean) for name, mean in means.items()]))
-        training = df.where(label.isNotNull()).select(label.alias("label"), vector.alias("features"))
-        fitted = LogisticRegression().fit(training)
-        return cls(means, dict(zip(features, map(float, fitted.coefficients))), fitted.intercept)
+        filled = [_filled(name, mean).alias(f"x{n}") for n, (name, mean) in enumerate(means.items(), 1)]
+        training = df.where(label.isNotNull()).select(F.when(label, 1.0).otherwise(-1.0).alias("sign"), *filled)
+        intercept, *weights = _minimize(_log_loss(training, len(features)), len(features))
+        return cls(means, dict(zip(features, weights)), intercept)
 
     def probability(self) -> Column:
         """The chance that a row's flag is true."""
-        terms = (self.weights[name] * _centred(name, mean) for name, mean in self.means.items())
+        terms = (self.weights[name] * _filled(name, mean) for name, mean in self.means.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -96,5 +99,62 @@ class FlagModel:
         return cls(**read_json(spark, path))
 
 
-def _centred(feature: str, mean: float) -> Column:
-    return F.zeroifnull(finite(feature) - mean)
+def _filled(feature: str, mean: float) -> Column:
+    return F.coalesce(finite(feature), F.lit(mean))
+
+
+# From coefficients (intercept first) and the features' origins to a loss, its gradient and its Hessian.
+_Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
+
+
+def _log_loss(training: DataFrame, feature_count: int) -> _Loss:
+    """The mean log loss of rows ``(sign, x1, x2, ...)``. Every evaluation is one aggregation."""
+    size = feature_count + 1
+    upper = np.triu_indices(size)
+    centred = ["1D AS d0", *(f"x{n} - given[{size + n - 1}] AS d{n}" for n in range(1, size))]
+    margin = "sign * ({}) AS margin".format(" + ".join(f"given[{n}] * d{n}" for n in range(size)))
+    sums = [
+        "avg(greatest(-margin, 0D) + log1p(exp(-abs(margin))))",
+        *(f"avg(-sign * miss * d{n})" for n in range(size)),
+        *(f"avg(miss * (1 - miss) * d{row} * d{column})" for row, column in zip(*upper)),
+    ]
+
+    def evaluate(coefficients: np.ndarray, origins: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        # Passed as data rather than as literals, so that every step reuses the same compiled code.
+        given = literal_array(training.sparkSession, pa.array([*coefficients, *origins]))
+        rows = training.withColumn("given", given).selectExpr("sign", *centred, margin, "1 / (1 + exp(margin)) AS miss")
+        loss, *derivatives = rows.selectExpr(*sums).first()
+        hessian = np.zeros((size, size))
+        hessian[upper] = hessian.T[upper] = derivatives[size:]
+        return loss, np.array(derivatives[:size]), hessian
+
+    return evaluate
+
+
+def _minimize(loss_at: _Loss, feature_count: int) -> list[float]:
+    """Intercept and weights by Newton's method.
+
+    Spark ML scales each feature by its overall deviation, so a single huge value makes it stop before
+    it has learnt anything from the others. Here origin and scale follow the rows that still matter,
+    and the search goes on until the curvature has settled as well as the loss.
+    """
+    coefficients, step, origins = np.zeros(feature_count + 1), np.zeros(feature_count + 1), np.zeros(feature_count)
+    least_loss, spreads = math.inf, np.zeros(feature_count)
+    for _ in range(_MAX_NEWTON_STEPS):
+        loss, gradient, hessian = loss_at(coefficients + step, origins)
+        if not loss <= least_loss + _LOSS_TOLERANCE**2:
+            step /= 2
+            continue
+        coefficients, least_loss = coefficients + step, loss
+        scale = np.where(hessian.diagonal() > 0, np.sqrt(hessian.diagonal()), 1.0)
+        step = -np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale, rcond=_COLLINEAR)[0] / scale
+
+        shift = hessian[0, 1:] / scale[0] ** 2
+        earlier_spreads, spreads = spreads, hessian.diagonal()[1:]
+        has_settled = -gradient @ step < _LOSS_TOLERANCE and np.allclose(spreads, earlier_spreads, rtol=0.2, atol=0)
+        if has_settled or loss < _LOSS_TOLERANCE:
+            break
+        origins = origins + shift
+        coefficients[0] += coefficients[1:] @ shift
+        step[0] += step[1:] @ shift
+    return [float(coefficients[0] - coefficients[1:] @ origins), *map(float, coefficients[1:])]

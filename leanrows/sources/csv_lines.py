@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanrows.functions.csv_text import NULL_WORDS, field_value, is_record, split_fields
+from leanrows.functions.csv_text import NULL_WORDS, is_record, split_fields
 from leanrows.functions.parsing import parse
 
 # Why a line or file is set aside, in the order in which they are checked.
@@ -14,6 +14,8 @@ BROKEN_QUOTING = "quoting"
 SURPLUS_FIELDS = "surplus_fields"
 BAD_VALUE = "bad_value"
 
+IS_LOADED = "_is_loaded"
+
 
 def evaluated_once(value: Column) -> Column:
     """``value`` as a column that Spark will not copy into each later filter that mentions it."""
@@ -45,15 +47,15 @@ class CheckedLines:
             raise ValueError(f"types are given for columns that the header lacks: {', '.join(unknown)}")
 
         line, fields = F.col("line_text"), F.col("_fields")
-        split = lines.select("*", evaluated_once(F.when(is_record(line), split_fields(line))).alias("_fields"))
-        texts = split.withColumns({f"_text_{n}": field_value(F.get(fields, n), null_words) for n in range(len(header))})
-        values = {f"_value_{n}": parse(f"_text_{n}", types.get(name, "string")) for n, name in enumerate(header)}
-
-        misfits = [
-            F.when(F.expr(f"_text_{n} IS NOT NULL AND _value_{n} IS NULL"), name)
-            for n, name in enumerate(header)
-            if types.get(name, "string") != "string"
-        ]
+        well_formed = F.when(is_record(line), split_fields(line, null_words))
+        values, misfits = {}, []
+        for number, name in enumerate(header):
+            text, dtype = F.get(fields, number), types.get(name, "string")
+            values[f"_value_{number}"] = parse(text, dtype)
+            if dtype != "string":
+                misfits.append(F.when(text.isNotNull() & F.isnull(f"_value_{number}"), name))
+        converted = lines.select("*", evaluated_once(well_formed).alias("_fields")).withColumns(values)
+
         has_surplus = F.size(fields) > len(header)
         first_misfit = F.when(~has_surplus, F.coalesce(*misfits, F.lit(None).cast("string")))
         reason = (
@@ -61,8 +63,8 @@ class CheckedLines:
             .when(has_surplus, SURPLUS_FIELDS)
             .when(F.col("column_name").isNotNull(), BAD_VALUE)
         )
-        judged = texts.withColumns(values).withColumn("column_name", first_misfit).withColumn("reason", reason)
-        is_loaded = (F.col("reason").isNull() & (line != "")).alias("_is_loaded")
+        judged = converted.select("*", evaluated_once(first_misfit).alias("column_name")).withColumn("reason", reason)
+        is_loaded = (F.col("reason").isNull() & (line != "")).alias(IS_LOADED)
         return cls(judged.select(*lines.columns, "reason", "column_name", is_loaded, *values), tuple(header))
 
     def fields(self) -> list[Column]:
@@ -71,7 +73,7 @@ class CheckedLines:
 
     def records(self, *keep: str) -> DataFrame:
         """The ``keep`` columns and the fields of every line that is neither empty nor rejected."""
-        return self.rows.where("_is_loaded").select(*keep, *self.fields())
+        return self.rows.where(IS_LOADED).select(*keep, *self.fields())
 
     def rejected(self, *keep: str) -> DataFrame:
         """The ``keep`` columns, text, reason and first offending column of every line that cannot be loaded."""

@@ -6,17 +6,19 @@ one another in the natural order of their names. Lines are parsed once and never
 
 import csv
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from leanrows.functions.columns import col, quoted
-from leanrows.functions.csv_text import NULL_WORDS
+from leanrows.functions.columns import col
+from leanrows.functions.csv_text import NULL_WORDS, split_lines, without_byte_order_mark
 from leanrows.operators.inference import infer_types
-from leanrows.sources.csv_lines import CheckedLines
+from leanrows.operators.ranges import index_in_partition
+from leanrows.sources.csv_lines import IS_LOADED, CheckedLines
 from leanrows.sources.files import require_input
 from leanrows.sources.literals import literal_table
 from leanrows.sources.parquet import write_parquet
@@ -31,10 +33,13 @@ class CsvFormat:
 
     :param null_words: the fields that stand for a missing value.
     :param line_end: what ends a record; by default any of LF, CRLF and CR.
+    :param multiline: quoted fields may span lines. No reader can then start in the middle of a file, so
+        this suits exports in many files of modest size. A record counts as one line.
     """
 
     null_words: tuple[str, ...] = NULL_WORDS
     line_end: str | None = None
+    multiline: bool = False
 
 
 @dataclass(frozen=True)
@@ -65,16 +70,12 @@ def scan_csv(
     rejected. The other columns get the type that fits all their fields, or stay text if ``infer`` is false.
     """
     require_input(spark, path)
-    lines = spark.read.text(path, lineSep=csv_format.line_end).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.col("value").alias("line_text"),
-    )
+    lines = _read_lines(spark, path, csv_format)
     header_line = _first_line(lines, path)
     header = _column_names(header_line)
     checked = CheckedLines.of(lines, header, types, csv_format.null_words)
 
-    # The cache also pins the file splits, which the two numberings below rely on.
+    # The cache also pins the file splits, which the numbering relies on.
     parsed = checked.rows.withColumns(
         {
             "_is_header_text": F.col("line_text") == header_line,
@@ -82,15 +83,15 @@ def scan_csv(
         }
     ).persist()
     try:
-        data = replace(checked, rows=_without_headers(parsed))
-        position = "row_id"
-        while position in map(str.lower, header):
-            position = f"_{position}"
-        records = _count_off(data.records(*_SPLIT), position).select(position, *map(quoted, header))
+        data = replace(checked, rows=_data_lines(parsed))
+        fields = {name: col(name) for name in header}
         untyped = [name for name in header if name not in (types or {})]
         if infer and untyped:
-            inferred = infer_types(data.records(), untyped).collect()
-            records = records.withColumns({row.column_name: col(row.column_name).cast(row.inferred_type) for row in inferred})
+            for name, _, inferred_type, *_ in infer_types(data.records(), untyped).collect():
+                fields[name] = fields[name].cast(inferred_type)
+        position = _position_name(header)
+        record_no = (F.col("_record_shift") + index_in_partition()).alias(position)
+        records = data.records("_record_shift").select(record_no, *fields.values())
         yield CsvTable(records, data.rejected("_file", "line_no").withColumnRenamed("_file", "file"), position)
     finally:
         parsed.unpersist()
@@ -106,6 +107,17 @@ def read_csv(
         return CsvTable(write_parquet(table.records, f"{folder}/records"), rejected, table.position)
 
 
+def _read_lines(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
+    text = F.col("value")
+    if csv_format.multiline:
+        text = F.explode(split_lines(without_byte_order_mark(text)))
+    return spark.read.text(path, wholetext=csv_format.multiline, lineSep=csv_format.line_end).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split_start"),
+        text.alias("line_text"),
+    )
+
+
 def _first_line(lines: DataFrame, path: str) -> str:
     first = lines.where(F.col("_split_start") == 0).first()
     if first is None or not first.line_text:
@@ -123,33 +135,51 @@ def _column_names(header_line: str) -> list[str]:
     return names
 
 
-def _without_headers(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 1 and drop the first, which must be the common header."""
-    other_header = F.raise_error(F.concat(F.lit("the header differs from that of the other files: "), "_file"))
-    numbered = _count_off(lines, "line_no", restart_per_file=True).withColumn("line_no", F.col("line_no") + 1)
-    return numbered.where(F.when(F.col("line_no") > 1, True).when(F.col("_is_header_text"), False).otherwise(other_header))
+def _position_name(header: list[str]) -> str:
+    name = "row_id"
+    while name in map(str.lower, header):
+        name = f"_{name}"
+    return name
 
 
-def _count_off(rows: DataFrame, name: str, restart_per_file: bool = False) -> DataFrame:
-    """Number rows from 0 in file order where they lie.
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """The lines after each file's header, with their ``line_no`` and a ``_record_shift``.
 
-    Spark's increasing ids are consecutive within a file split, so each split needs only one shift.
-    The shifts are broadcast: there are no more of them than splits in the scan's own plan.
+    A task reads the lines of a file split one after the other, so one shift per split turns its own
+    count of lines or records into the true number. The shifts are broadcast: there are no more of them
+    than splits in the scan's own plan.
     """
-    with_ids = rows.withColumn(name, F.monotonically_increasing_id())
-    splits = with_ids.groupBy(*_SPLIT).agg(F.min(name), F.count("*")).collect()
-    splits.sort(key=lambda split: (_natural_order(split[0]), split[0], split[1]))
-
-    shifts, rows_before, previous_file = [], 0, None
-    for file, start, first_id, count in splits:
-        if restart_per_file and file != previous_file:
-            rows_before = 0
-        shifts.append((file, start, rows_before - first_id))
-        rows_before, previous_file = rows_before + count, file
-
-    shift_table = literal_table(rows.sparkSession, shifts, "_file string, _split_start bigint, _shift bigint")
-    shifted = with_ids.join(F.broadcast(shift_table), _SPLIT, "left")
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
+    indexed = lines.withColumns({"_task": F.spark_partition_id(), "_index": index_in_partition()})
+    measured = indexed.groupBy(*_SPLIT, "_task").agg(
+        F.min("_index").alias("first_index"),
+        F.count("*").alias("lines"),
+        F.count_if(IS_LOADED).alias("records"),
+        F.min_by("_is_header_text", "_index").alias("opens_with_header"),
+        F.min_by(IS_LOADED, "_index").alias("opens_with_record"),
+    )
+    schema = "_file string, _split_start bigint, _line_shift bigint, _record_shift bigint"
+    shifts = literal_table(lines.sparkSession, _shifts(measured.collect()), schema)
+    numbered = indexed.join(F.broadcast(shifts), _SPLIT, "left").withColumn("line_no", F.expr("_index + _line_shift"))
+    return numbered.where(F.col("line_no") > 1)
+
+
+def _shifts(splits: list[Row]) -> Iterator[tuple[str, int, int, int]]:
+    def records_in(split: Row) -> int:
+        return split.records - (split._split_start == 0 and split.opens_with_record)
+
+    counted_by_task, first_record_index = Counter(), {}
+    for split in sorted(splits, key=lambda split: split.first_index):
+        first_record_index[split] = counted_by_task[split._task]
+        counted_by_task[split._task] += records_in(split)
+
+    lines_before, records_before = Counter(), 0
+    for split in sorted(splits, key=lambda split: (_natural_order(split._file), split._file, split._split_start)):
+        if split._split_start == 0 and not split.opens_with_header:
+            raise ValueError(f"the header differs between the files, one of which is {split._file}")
+        line_shift = lines_before[split._file] + 1 - split.first_index
+        yield split._file, split._split_start, line_shift, records_before - first_record_index[split]
+        lines_before[split._file] += split.lines
+        records_before += records_in(split)
 
 
 def _natural_order(path: str) -> list[str | int]:

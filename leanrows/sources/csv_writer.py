@@ -45,7 +45,9 @@ def write_csv(df: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) ->
 def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The table that :func:`write_csv` stored, in its own types. Words such as ``NA`` stay text."""
     schema = T.StructType.fromJson(read_json(spark, f"{folder}/{SCHEMA_FILE}"))
-    return spark.read.schema(schema).options(**_LOSSLESS, multiLine=True, mode="FAILFAST").csv(folder)
+    # Left unset, the character that escapes an escape is NUL, which would vanish from quoted text.
+    reader = spark.read.options(**_LOSSLESS, charToEscapeQuoteEscaping='"', multiLine=True, mode="FAILFAST")
+    return reader.schema(schema).csv(folder)
 
 
 def write_lines(lines: DataFrame, header: Sequence[str], folder: str) -> CsvFormat:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,4 +98,4 @@ def require_replaceable(df: DataFrame, output: str) -> None:
     if foreign:
         raise FileExistsError(f"{output} holds {foreign[0]}, which is not part of an earlier output")
     if names:
-        require_apart(spark, {path.rpartition("/")[0] for path in df.inputFiles()}, output)
+        require_apart(spark, {unquote(uri).rpartition("/")[0] for uri in df.inputFiles()}, output)

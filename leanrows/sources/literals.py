@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
@@ -21,4 +21,5 @@ def literal_array(spark: SparkSession, values: pa.Array) -> Column:
 
     It enters the plan as a subquery: the optimizer would hash and print a long ``lit`` at every step.
     """
-    return spark.createDataFrame(pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})).scalar()
+    table = pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True)).scalar()

@@ -16,13 +16,13 @@ import pyarrow.parquet as pq
 from leanrows.readings import WIDE_TYPES
 
 TEXTS = [
-    *["", " ", "A ", "a", "High", "N/A", "None", "straße", "é", "é", "￮", "\U0001f600", "﻿x", "#1"],
+    *["", " ", "A ", "a", "High", "N/A", "None", "straße", "\u00e9", "e\u0301", "\uffee", "\U0001f600", "\ufeffx", "#1"],
     *['say "hi"', '"', '""', "a,b", "back\\slash", "end\\", '\\"', "two\nlines", "cr\ronly", "crlf\r\n", "\n", "A\n"],
-    *["tab\t", "nul\x00", "line sep", "next\x85line", "x" * 1_000],
+    *["tab\t", "nul\x00", "line\u2028sep", "next\x85line", "x" * 1_000],
 ]
 NUMBER_TEXTS = [
     *["+3", "07", "-0", "2E1", "1.", ".5", "1e400", "-1e39", "1e-60", "128", "-129", "40000", "9223372036854775808"],
-    *["1.00000017881393432617187499", " 5", "5 ", "1d", "0x1F", "1_0", "٣", "Infinity", ".", "e5", "many"],
+    *["1.00000017881393432617187499", " 5", "5 ", "1d", "0x1F", "1_0", "\u0663", "Infinity", ".", "e5", "many"],
 ]
 TIME_TEXTS = [
     *["2020-03-08 02:30:00", "2020-02-29 23:59:59", "1582-10-10 00:00:00", "0001-01-01 00:00:00", "0000-01-01 00:00:00"],
@@ -89,7 +89,7 @@ class _Maker(random.Random):
             message = {"delivery_id": delivery_id, "row_id": row_id, "sent_at": self.time(), **self.reading()}
             message["value_a"] = self.mostly(message["value_a"], [math.inf, -math.inf], 0.02)
             message["category_c"] = self.mostly(message["category_c"], ["region_new"])
-            message["status"] = self.mostly(message["status"], ["retired", "\U0001f601", "�"])
+            message["status"] = self.mostly(message["status"], ["retired", "\U0001f601", "\ufffd"])
             message.update(score=self.mostly(7, [32_767, 32_768]), priority=self.mostly(None, [300]))
             messages += [message] * self.mostly(1, [2, 30], 0.05)
         return messages
@@ -101,7 +101,7 @@ class _Maker(random.Random):
         elif name == "value_e":
             text = self.choice(NULL_TEXTS)
         elif name == "is_flagged":
-            text = self.mostly(self.choice(["True", "tRUE", "false"]), ["falſe", "1", " true"], odd_chance)
+            text = self.mostly(self.choice(["True", "tRUE", "false"]), ["fal\u017fe", "1", " true"], odd_chance)
         elif name == "date_str":
             text = self.mostly("2020-03-08 02:30:00", TIME_TEXTS, odd_chance)
         elif WIDE_TYPES.get(name, "string") == "string":
@@ -119,18 +119,18 @@ class _Maker(random.Random):
 
     def readings_csv(self) -> list[dict]:
         lines = [self.record(list(WIDE_TYPES), 0.03, 0.05) for _ in range(1_500)]
-        lines += ["﻿1.5", "1,2\n3,4", "1,2\n", ",,,,,,,,,,,,,", lines[0]]
+        lines += ["\ufeff1.5", "1,2\n3,4", "1,2\n", ",,,,,,,,,,,,,", lines[0]]
         return [{"line_no": 3 * number - 50, "line_text": line} for number, line in enumerate(lines)]
 
     def csv_uploads(self) -> list[dict]:
-        texts = ["", "﻿", "\n\r\n", "a,a\n1,2", 'a,"a"', "a,A, a\n1,2,3", "\n\nvalue_a\n\n1\n\n", 'a,,"b""\nc"\r\n,\r\n']
-        texts += ['"', "a\n1\r", "a\n1\r2", "﻿﻿score\n1", '﻿"score"\n""', "NA\nNA", "a,b\n1,2,\n", "a\n,"]
+        texts = ["", "\ufeff", "\n\r\n", "a,a\n1,2", 'a,"a"', "a,A, a\n1,2,3", "\n\nvalue_a\n\n1\n\n", 'a,,"b""\nc"\r\n,\r\n']
+        texts += ['"', "a\n1\r", "a\n1\r2", "\ufeff\ufeffscore\n1", '\ufeff"score"\n""', "NA\nNA", "a,b\n1,2,\n", "a\n,"]
         texts += ["n\n" + "\n".join(f"v{n}" for n in range(count)) + "\nNA\nv0" for count in (99, 100)]
         for size in [0, 1_000, 2_001, *[self.randrange(12) for _ in range(60)]]:
             header = self.sample([*WIDE_TYPES, "remark", "meter_total", "Status"], 3 if size > 99 else self.randint(1, 17))
             records = [self.record(header, 0.05, 0.02 * (size < 99)) for _ in range(size)]
             line_end = self.choice(["\n", "\r\n"])
-            texts.append(self.mostly("", ["﻿"]) + line_end.join([",".join(header), *records]) + self.choice(["", line_end]))
+            texts.append(self.mostly("", ["\ufeff"]) + line_end.join([",".join(header), *records]) + self.choice(["", line_end]))
         return [
             {"upload_id": 7 * number, "file_name": self.choice(TEXTS), "received_at": self.time(), "csv_text": text}
             for number, text in enumerate([*texts, texts[-1]])

@@ -1,12 +1,15 @@
 """Comparing tables without regard to row order, with a tolerance for sums of doubles."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 
@@ -53,3 +56,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         expected = connection.sql(sql).to_arrow_table()
     assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema, True)]
     assert_same_rows(result, expected)
+
+
+def values_of(df: DataFrame, column: Column | str) -> list:
+    """One column's values, in the table's order."""
+    return df.select(column).toArrow()[0].to_pylist()
+
+
+def physical_plan(df: DataFrame) -> str:
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        df.explain()
+    return printed.getvalue()
+
+
+def partition_sizes(df: DataFrame) -> list[int]:
+    return values_of(df.groupBy(F.spark_partition_id()).count(), "count")
