@@ -3,20 +3,47 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leanrows.operators.narrowing import plan_narrowing, plan_savings
 from leanrows.operators.profiling import size_report
 from leanrows.operators.run_history import BASELINE
 from leanrows.plans.comparison import benchmark, save_comparison
-from leanrows.plans.conversion import convert_csv
-from leanrows.plans.feature_run import STAGE_OF_OUTPUT, RunStopped, run_features
-from leanrows.plans.features import PRESETS
-from leanrows.plans.optimize import FORMATS, optimize_csv, optimize_table, sibling_path
+from leanrows.plans.conversion import compare_formats, convert_csv
+from leanrows.plans.feature_run import STAGE_OF_OUTPUT, RunStopped, generated_readings, run_features
+from leanrows.plans.features import PRESETS, WIDE
+from leanrows.plans.incremental import StoredDictionaries, StoredFeatures, StoredReadings, StoredSummary
+from leanrows.plans.optimize import FORMATS, optimize_csv, optimize_table
+from leanrows.plans.quality import validate
+from leanrows.readings import ROW_ID
 from leanrows.settings import load_settings
-from leanrows.sources.files import require_input
+from leanrows.sources.csv_reader import CsvFormat
+from leanrows.sources.csv_writer import write_csv
+from leanrows.sources.files import require_input, sibling_path
+from leanrows.sources.parquet import write_parquet
+from leanrows.streaming.feed import DailySummary, LatestReadings, SelectedReadings
+from leanrows.streaming.rolling import RollingFeatures
+from leanrows.streaming.runs import RunComparison
+from leanrows.streaming.sources import stream_parquet
+from leanrows.streaming.type_watch import TypeWatch
+from leanrows.streaming.uploads import UploadIngest
+
+_STORED_RESULTS = {
+    "readings": StoredReadings,
+    "features": StoredFeatures,
+    "summary": StoredSummary,
+    "dictionaries": StoredDictionaries,
+}
+_STREAM_JOBS = {
+    "uploads": UploadIngest,
+    "daily": DailySummary,
+    "latest": LatestReadings,
+    "rolling": RollingFeatures,
+    "runs": RunComparison,
+}
+_STREAM_JOBS_WITH_READINGS = {"selected": SelectedReadings, "types": TypeWatch}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -24,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(f"leanrows {args.command}").getOrCreate()
+    spark = SparkSession.getActiveSession() or _new_session(args.command)
     try:
         args.action(spark, args)
     except RunStopped as stop:
@@ -35,6 +62,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _new_session(command: str) -> SparkSession:
+    return SparkSession.builder.appName(f"leanrows {command}").config("spark.ui.enabled", False).getOrCreate()
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    require_input(spark, path)
+    return spark.read.parquet(path)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = load_settings(
         args.config, preset=args.preset, input_path=args.input, output_dir=args.output, n_rows=args.rows, seed=args.seed
@@ -44,6 +80,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{result.row_count:,} enriched rows, {result.size_mb:,.1f} MB, in {settings.output_dir} ({stages})")
 
 
+def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = load_settings(args.config, preset=args.preset, n_rows=args.rows, seed=args.seed)
+    stored = write_parquet(generated_readings(spark, settings).table(), args.output)
+    print(f"{stored.count():,} readings stored in {args.output}")
+
+
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    validate(WIDE.conform(_read_parquet(spark, args.input))).show()
+
+
 def _benchmark(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = load_settings(args.config, benchmark_dir=args.output)
     n_rows = getattr(settings, f"n_rows_{args.size}") if args.rows is None else args.rows
@@ -51,36 +97,68 @@ def _benchmark(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
-    require_input(spark, args.input)
     settings = load_settings(args.config, output_dir=args.output)
-    save_comparison(spark.read.parquet(args.input), settings, args.baseline).show()
+    save_comparison(_read_parquet(spark, args.input), settings, args.baseline).show()
 
 
 def _optimize(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = load_settings(args.config)
     output_format = args.format or ("parquet" if _names_parquet(args.output or args.input) else "csv")
     if _names_parquet(args.input):
-        require_input(spark, args.input)
         output = args.output or sibling_path(args.input, "optimized", f".{output_format}")
-        result = optimize_table(spark.read.parquet(args.input), output, settings, output_format)
+        result = optimize_table(_read_parquet(spark, args.input), output, settings, output_format)
     else:
-        result = optimize_csv(spark, args.input, args.output, settings, output_format)
+        csv_format = CsvFormat(multiline=args.multiline)
+        result = optimize_csv(spark, args.input, args.output, settings, output_format, csv_format)
         print(f"{result.rejected.count():,} malformed lines set aside")
     result.columns.show(len(result.table.columns), truncate=False)
-    print("{current_mb:,.2f} MB before, {estimated_mb:,.2f} MB after, {savings_percent:.1f}% saved".format(**result.savings))
+    savings = "{current_mb:,.2f} MB before, {estimated_mb:,.2f} MB after, {savings_percent:.1f}% saved"
+    print(savings.format(**result.savings))
     print(f"stored in {result.path}")
 
 
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = _read_parquet(spark, args.input)
+    size_report(table).show(truncate=False)
+    plan_savings(plan_narrowing(table, load_settings(args.config).narrowing)).show()
+
+
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows, rejected = convert_csv(spark, args.input, args.output, dict(args.type))
+    rows, rejected = convert_csv(spark, args.input, args.output, dict(args.type), CsvFormat(multiline=args.multiline))
     print(f"{rows.count():,} rows stored in {args.output}, {rejected.count():,} lines set aside")
 
 
-def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    write_csv(_read_parquet(spark, args.input), args.output, load_settings(args.config).chunksize)
+    print(f"stored in {args.output}")
+
+
+def _formats(spark: SparkSession, args: argparse.Namespace) -> None:
+    compare_formats(_read_parquet(spark, args.input), args.output).show(vertical=True)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    if not (args.readings or args.feed):
+        raise ValueError("pass --readings to store the result, --feed to update it, or both")
+    result = _STORED_RESULTS[args.result](spark, args.output)
+    if args.readings:
+        result.store(_read_parquet(spark, args.readings))
+    if args.feed:
+        require_input(spark, args.output)
+        result.update(_read_parquet(spark, args.feed))
+    print(f"{args.output} is up to date")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     require_input(spark, args.input)
-    table = spark.read.parquet(args.input)
-    size_report(table).show(truncate=False)
-    plan_savings(plan_narrowing(table, load_settings(args.config).narrowing)).show()
+    if args.job in _STREAM_JOBS:
+        job = _STREAM_JOBS[args.job](spark, args.output)
+    elif args.readings:
+        job = _STREAM_JOBS_WITH_READINGS[args.job](spark, args.output, _read_parquet(spark, args.readings).drop(ROW_ID))
+    else:
+        raise ValueError(f"the {args.job} job needs --readings")
+    job.start(stream_parquet(spark, args.input), args.every).awaitTermination()
+    print(f"{args.output} is up to date")
 
 
 def _names_parquet(path: str) -> bool:
@@ -99,40 +177,67 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("-c", "--config", help="a TOML, JSON or YAML file of settings")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action, summary: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
+    def command(name: str, action: Callable, summary: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary, parents=shared)
         subparser.set_defaults(action=action)
         return subparser
 
-    run = command("run", _run, "enrich, summarize and filter readings")
-    run.add_argument("preset", nargs="?", choices=PRESETS)
+    generating = argparse.ArgumentParser(add_help=False)
+    generating.add_argument("preset", nargs="?", choices=PRESETS)
+    generating.add_argument("--rows", type=int, help="how many readings to generate")
+    generating.add_argument("--seed", type=int, help="the same seed gives the same readings")
+    from_parquet = argparse.ArgumentParser(add_help=False)
+    from_parquet.add_argument("--input", required=True, help="a Parquet file or folder")
+    from_csv = argparse.ArgumentParser(add_help=False)
+    from_csv.add_argument("--multiline", action="store_true", help="quoted CSV fields may span lines")
+
+    run = command("run", _run, "enrich, summarize and filter readings", generating)
     run.add_argument("--input", help="Parquet readings; without it, readings are generated")
     run.add_argument("--output", help="the folder for the three tables")
-    run.add_argument("--rows", type=int, help="how many readings to generate")
-    run.add_argument("--seed", type=int)
     run.add_argument("--resume", action="store_true", help="keep the outputs that a stopped run completed")
-    run.add_argument("--stop-after", choices=STAGE_OF_OUTPUT)
+    run.add_argument("--stop-after", choices=STAGE_OF_OUTPUT, help="stop once this output is complete")
+
+    generate = command("generate", _generate, "store reproducible readings in a preset's layout", generating)
+    generate.add_argument("--output", required=True, help="the folder for the Parquet table")
+
+    command("validate", _validate, "count the missing and invalid values of wide readings", from_parquet)
 
     bench = command("benchmark", _benchmark, "run all presets on generated readings and compare them")
     bench.add_argument("--size", choices=("small", "medium", "large"), default="small")
     bench.add_argument("--rows", type=int, help="a row count in place of a configured size")
     bench.add_argument("--output", help="the folder for tables, results and report")
 
-    compare = command("compare", _compare, "compare the latest run of every variant in a run log")
-    compare.add_argument("--input", required=True, help="the run log, as Parquet")
+    compare = command("compare", _compare, "compare the latest run of every variant in a run log", from_parquet)
     compare.add_argument("--output", help="the folder for results and report")
-    compare.add_argument("--baseline", default=BASELINE)
+    compare.add_argument("--baseline", default=BASELINE, help="the variant that the others are measured against")
+
+    command("profile", _profile, "show a table's largest columns and what narrowing would save", from_parquet)
 
-    optimize = command("optimize", _optimize, "store a table in the narrowest types")
+    optimize = command("optimize", _optimize, "store a table in the narrowest types", from_csv)
     optimize.add_argument("--input", required=True, help="CSV, or Parquet if the name ends in .parquet")
     optimize.add_argument("--output", help="by default the input's name plus _optimized")
     optimize.add_argument("--format", choices=FORMATS, help="by default taken from the output's or input's name")
 
-    convert = command("convert", _convert, "store CSV as Parquet, keeping its row order")
-    convert.add_argument("--input", required=True)
-    convert.add_argument("--output", required=True)
+    convert = command("convert", _convert, "store CSV as Parquet, keeping its row order", from_csv)
+    convert.add_argument("--input", required=True, help="a CSV file, a folder of them or a glob")
+    convert.add_argument("--output", required=True, help="the folder for the Parquet table")
     convert.add_argument("--type", type=_column_type, action="append", default=[], metavar="COLUMN=TYPE")
 
-    profile = command("profile", _profile, "show a table's largest columns and what narrowing would save")
-    profile.add_argument("--input", required=True, help="a Parquet table")
+    export = command("export", _export, "store Parquet as CSV files of bounded size", from_parquet)
+    export.add_argument("--output", required=True, help="the folder for the files and their schema")
+
+    formats = command("formats", _formats, "compare a table's size and speed as CSV and as Parquet", from_parquet)
+    formats.add_argument("--output", required=True, help="the folder for the two copies")
+
+    update = command("update", _update, "keep a stored result current from a feed of corrections")
+    update.add_argument("result", choices=_STORED_RESULTS)
+    update.add_argument("--readings", help="store the result anew from these wide readings")
+    update.add_argument("--feed", help="apply these new and corrected readings")
+    update.add_argument("--output", required=True, help="the folder that holds the result")
+
+    stream = command("stream", _stream, "follow a folder of arriving files", from_parquet)
+    stream.add_argument("job", choices=[*_STREAM_JOBS, *_STREAM_JOBS_WITH_READINGS])
+    stream.add_argument("--readings", help="the stored wide readings that selected and types compare with")
+    stream.add_argument("--output", required=True, help="the folder for the job's checkpoint and tables")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up and stop")
     return parser

@@ -1,8 +1,8 @@
 """RFC 4180 records as regular expressions that run inside the JVM.
 
 Spark's CSV reader repairs broken quoting silently and knows only one word for null, so it cannot
-say which lines are malformed. All repetition below is possessive: matching takes linear time and
-constant stack however long the text is.
+say which lines are malformed. No repetition below is ever retried: matching takes linear time and
+constant stack however long the text is. Most lines hold no quote and need no expression at all.
 """
 
 from collections.abc import Sequence
@@ -16,17 +16,19 @@ from leanrows.functions.parsing import matches_whole
 # Fields that stand for a missing value, quoted or not.
 NULL_WORDS = ("", "NA", "N/A", "null", "NULL", "NaN", "nan", "None")
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?>"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?>"{_INSIDE_QUOTES}"|[^",\r\n]*)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"\r?\n"
-_UP_TO_LINE_END = r'(?:[^"\r\n]++|"[^"]*+")++'
+_UP_TO_LINE_END = r'(?:[^"\r\n]+|"[^"]*+")++'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def is_record(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one well-formed record, without its line end."""
-    return matches_whole(text, _RECORD)
+    text = col(text)
+    is_one_line = ~text.contains("\n") & ~text.contains("\r")
+    return F.when(text.contains('"'), matches_whole(text, _RECORD)).otherwise(is_one_line)
 
 
 def is_document(text: ColumnOrName, max_fields: Column | None = None) -> Column:
@@ -58,25 +60,20 @@ def first_record(document: ColumnOrName) -> Column:
     return F.regexp_substr(col(document), F.lit(_UP_TO_LINE_END))
 
 
-def _raw_fields(record: Column) -> Column:
-    """The fields of a well-formed record without their outer quotes. Inner quotes are still doubled."""
+def split_fields(record: ColumnOrName) -> Column:
+    """The fields of a well-formed record or header, without their quoting."""
+    record = col(record)
     each_field = rf'\G("?+)((?<="){_INSIDE_QUOTES}|[^",]*+)\1,'
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(each_field), 2)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _unescaped(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
-
-
-def split_names(header: ColumnOrName) -> Column:
-    """The column names in a well-formed header."""
-    return F.transform(_raw_fields(col(header)), _unescaped)
+    escaped = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(each_field), 2)
+    unescaped = F.transform(escaped, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(record.contains('"'), unescaped).otherwise(F.split(record, ","))
 
 
-def split_fields(record: ColumnOrName, null_words: Sequence[str] = NULL_WORDS) -> Column:
-    """The fields of a well-formed record, with null for the words that stand for a missing value.
+def with_nulls(fields: ColumnOrName, null_words: Sequence[str] = NULL_WORDS) -> Column:
+    """An array of fields with null for the words that stand for a missing value.
 
     One loop cleans them all. An expression per column would generate a method too long for the JVM to compile.
     """
-    return F.transform(_raw_fields(col(record)), lambda field: F.when(~field.isin(list(null_words)), _unescaped(field)))
+    fields, words = col(fields), list(null_words)
+    cleaned = F.transform(fields, lambda field: F.when(~field.isin(words), field))
+    return F.when(F.arrays_overlap(fields, F.lit(words).cast("array<string>")), cleaned).otherwise(fields)

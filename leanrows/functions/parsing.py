@@ -55,12 +55,16 @@ def parse(text: ColumnOrName, dtype: str) -> Column:
 
 
 def kind_of(text: ColumnOrName) -> Column:
-    """The first kind in :data:`TYPE_OF_KIND` that ``text`` fits; null for null."""
+    """The first kind in :data:`TYPE_OF_KIND` that ``text`` fits; null for null.
+
+    Cheap tests stand before the patterns, so that most fields are matched only once.
+    """
     text = col(text)
-    as_number = F.when(parse(text, "bigint").isNotNull(), "integer").otherwise("number")
+    length = F.octet_length(text)
+    is_integer = ~text.contains(".") & parse(text, "bigint").isNotNull()
     return (
-        F.when(matches_whole(text, NUMBER_FORM), as_number)
-        .when(matches_whole(text, BOOLEAN_FORM), "boolean")
-        .when(parse(text, "timestamp_ntz").isNotNull(), "timestamp")
+        F.when(matches_whole(text, NUMBER_FORM), F.when(is_integer, "integer").otherwise("number"))
+        .when(length.isin(len("true"), len("false")) & matches_whole(text, BOOLEAN_FORM), "boolean")
+        .when((length == len("yyyy-MM-dd HH:mm:ss")) & parse(text, "timestamp_ntz").isNotNull(), "timestamp")
         .when(text.isNotNull(), "text")
     )

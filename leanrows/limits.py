@@ -27,3 +27,9 @@ BROADCAST_BYTES = Limit("spark.leanrows.broadcastBytes", 64_000_000)
 
 # Rows of one group that may be handed to Python code in one piece.
 ROWS_PER_GROUP = Limit("spark.leanrows.rowsPerGroup", 250_000)
+
+# Tasks that each build a sketch of their own. One task has to merge them all.
+SKETCH_TASKS = Limit("spark.leanrows.sketchTasks", 10_000)
+
+# Size up to which a CSV file whose records span lines is read. Such a file cannot be split.
+MULTILINE_FILE_BYTES = Limit("spark.leanrows.multilineFileBytes", 256_000_000)

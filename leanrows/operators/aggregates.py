@@ -15,7 +15,7 @@ from leanrows.functions.missing import measure
 from leanrows.functions.scalar import difference, ratio, round_half_even
 from leanrows.functions.statistics import describe, describe_each
 from leanrows.operators.ordered import number_rows
-from leanrows.sources.workspace import materialize
+from leanrows.sources.workspace import materialize, stage
 
 
 def by_key(df: DataFrame, key: str) -> GroupedData:
@@ -95,7 +95,7 @@ def shares_of_total(df: DataFrame, key: str, column: str, name: str) -> DataFram
 def exact_median(df: DataFrame, key: str, column: str, name: str = "median") -> DataFrame:
     """The exact median per key that has values. Unlike Spark's ``median`` it holds no group in memory."""
     values = df.select(col(key).alias("key"), measure(column).alias("value")).dropna()
-    ranked = materialize(number_rows(values, ["key", "value"], "rank"))
+    ranked = stage(number_rows(values, ["key", "value"], "rank"))
     spans = ranked.groupBy("key").agg((F.min("rank") + F.max("rank")).alias("ends"))
     middles = spans.select(F.explode(F.expr("sequence(ends div 2, (ends + 1) div 2)")).alias("rank"))
     return ranked.join(middles, "rank").groupBy(F.col("key").alias(key)).agg(describe("value").mean.alias(name))

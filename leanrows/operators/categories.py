@@ -46,24 +46,27 @@ def new_entries(dictionaries: DataFrame, df: DataFrame, columns: Sequence[str])
 
 def encode(df: DataFrame, dictionaries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by ``<column>_code`` from a stored dictionary table. Null and unknown labels give -1."""
-    names = {name: f"{name}_code" for name in columns}
-    lookup = Lookup.measure(dictionaries)
-    for name, code_name in names.items():
-        df = _entries_of(lookup, name, "label", "code", code_name).attach_to(df, name)
-    return df.drop(*names).withColumns({name: F.coalesce(col(name), F.lit(MISSING_CODE)) for name in names.values()})
+    lookup, encoded = Lookup.measure(dictionaries), df
+    for name in columns:
+        code = f"{name}_code"
+        entries = _entries_of(lookup, name, "label", F.col("code").alias(code))
+        attached = entries.attach_to(encoded, name, keys_like=df)
+        encoded = attached.withColumn(code, F.coalesce(col(code), F.lit(MISSING_CODE))).drop(name)
+    return encoded
 
 
 def decode(df: DataFrame, dictionaries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Undo :func:`encode`."""
-    names = {name: f"{name}_code" for name in columns}
-    lookup = Lookup.measure(dictionaries)
-    for name, code_name in names.items():
-        df = _entries_of(lookup, name, "code", "label", name).attach_to(df, code_name)
-    return df.drop(*names.values())
+    lookup, decoded = Lookup.measure(dictionaries), df
+    for name in columns:
+        code = f"{name}_code"
+        entries = _entries_of(lookup, name, "code", F.col("label").alias(name))
+        decoded = entries.attach_to(decoded, code, keys_like=df).drop(code)
+    return decoded
 
 
-def _entries_of(dictionaries: Lookup, column: str, key: str, value: str, name: str) -> Lookup:
-    return dictionaries.part(lambda rows: rows.where(F.col("column_name") == column).select(key, col(value).alias(name)))
+def _entries_of(dictionaries: Lookup, column: str, key: str, value: Column) -> Lookup:
+    return dictionaries.part(lambda rows: rows.where(F.col("column_name") == column).select(key, value))
 
 
 def _labels_per_column(labels: DataFrame) -> dict[str, int]:

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leanrows.functions.columns import col, quoted
@@ -13,7 +13,9 @@ from leanrows.sources.workspace import materialize
 
 # What a row of a broadcast hash table takes beyond its values.
 _ROW_OVERHEAD_BYTES = 48
+# The entries of hot keys are always broadcast. These two bound them to 40 MB.
 _HOT_KEYS = 10_000
+_HOT_ENTRY_BYTES = 4_000
 _HOT_KEY_SAMPLE_ROWS = 1_000_000
 
 
@@ -32,8 +34,7 @@ class Lookup:
     @classmethod
     def measure(cls, stored: DataFrame) -> "Lookup":
         """Measure rows that are already stored."""
-        row_bytes = sum((value_bytes(field.name, field.dataType) for field in stored.schema), _ROW_OVERHEAD_BYTES)
-        return cls(stored, stored.agg(F.sum(row_bytes)).first()[0] or 0)
+        return cls(stored, stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0)
 
     @property
     def is_empty(self) -> bool:
@@ -48,32 +49,44 @@ class Lookup:
         chosen = choose(self.rows)
         return replace(self, rows=chosen) if self.fits_broadcast else Lookup.measure(chosen)
 
-    def attach_to(self, df: DataFrame, key: str) -> DataFrame:
-        """Add the lookup's other columns to every row of ``df``; null where ``key`` is null or unknown."""
-        lookup_key, *added = map(quoted, self.rows.columns)
-        entries = self.rows.select(F.col(lookup_key).alias("_key"), F.struct(*added).alias("_entry"))
+    def attach_to(self, df: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
+        """Add the lookup's other columns to every row of ``df``; null where ``key`` is null or unknown.
+
+        :param keys_like: a table in which to look for hot keys in place of ``df``. A stream needs one,
+            and it spares a costly ``df`` from being computed again.
+        """
         if self.fits_broadcast:
-            joined = df.join(F.broadcast(entries), col(key) == F.col("_key"), "left")
-        elif df.isStreaming:
-            # A micro-batch is bounded, and so is the hottest key in it.
-            joined = df.join(entries.hint("merge"), col(key) == F.col("_key"), "left")
+            joined = df.join(F.broadcast(_entries(self.rows)), col(key) == F.col("_key"), "left")
         else:
-            joined = _join_around_hot_keys(df, key, entries)
+            hot = self._hot_entries((df if keys_like is None else keys_like).select(col(key).alias("_key")))
+            joined = _join_around_hot_keys(df, col(key), _entries(self.rows), hot)
         return joined.select(*map(quoted, df.columns), "_entry.*")
 
+    def _hot_entries(self, keys: DataFrame) -> DataFrame:
+        """The entries of the most frequent ``keys``. Which ones count as hot changes the speed, never the result."""
+        sample = keys.sample(min(1.0, _HOT_KEY_SAMPLE_ROWS / max(1, keys.count())), seed=0)
+        hot_keys = sample.groupBy("_key").count().where("count > 1").orderBy(F.desc("count")).limit(_HOT_KEYS)
+        short_entries = _entries(self.rows.where(_row_bytes(self.rows) <= _HOT_ENTRY_BYTES))
+        hot_hashes = F.broadcast(hot_keys.select(F.xxhash64("_key").alias("_hash")))
+        return materialize(short_entries.join(hot_hashes, F.xxhash64("_key") == F.col("_hash"), "semi"))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    return sum((value_bytes(field.name, field.dataType) for field in rows.schema), _ROW_OVERHEAD_BYTES)
+
 
-def _join_around_hot_keys(df: DataFrame, key: str, entries: DataFrame) -> DataFrame:
-    """Serve the most frequent keys from a broadcast of fixed length and the rest from a shuffle.
+def _entries(rows: DataFrame) -> DataFrame:
+    key, *added = map(quoted, rows.columns)
+    return rows.select(F.col(key).alias("_key"), F.struct(*added).alias("_entry"))
+
+
+def _join_around_hot_keys(df: DataFrame, key: Column, entries: DataFrame, hot_entries: DataFrame) -> DataFrame:
+    """Serve the hot keys from a broadcast and the rest from a shuffle.
 
     Rows that the broadcast served, or that have no key, pass through the shuffle spread as evenly
-    as they arrived. Which keys count as hot changes only the speed, never the result.
+    as they arrived.
     """
-    key = col(key)
-    sample = df.select(key.alias("_key")).sample(min(1.0, _HOT_KEY_SAMPLE_ROWS / max(1, df.count())), seed=0)
-    hot_keys = sample.groupBy("_key").count().where("count > 1").orderBy(F.desc("count")).limit(_HOT_KEYS)
-    hot = entries.join(F.broadcast(hot_keys), "_key", "semi").toDF("_hot_key", "_hot_entry")
-
-    served = df.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
+    served = df.join(F.broadcast(hot_entries.toDF("_hot_key", "_hot_entry")), key == F.col("_hot_key"), "left")
     is_waiting = key.isNotNull() & F.col("_hot_key").isNull()
     spread = served.withColumn("_slot", F.when(is_waiting, F.xxhash64(key)).otherwise(F.spark_partition_id()))
     matches = (F.col("_slot") == F.xxhash64("_key")) & (key == F.col("_key"))

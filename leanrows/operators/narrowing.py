@@ -46,7 +46,10 @@ def _narrowed(column: Column, settings: Column) -> Column:
     rows, distinct_values = column["row_count"], column["distinct_values"]
     integer_type = narrowest_integer(column["min_value"], column["max_value"])
     return (
-        F.when(settings["downcast_floats"] & (column["dtype"] == "double"), outcome("float", rows * FIXED_WIDTHS["float"]))
+        F.when(
+            settings["downcast_floats"] & (column["dtype"] == "double"),
+            outcome("float", rows * FIXED_WIDTHS["float"]),
+        )
         .when(
             settings["downcast_ints"] & (column["dtype"] == "bigint"),
             outcome(integer_type, rows * integer_width(integer_type)),
@@ -131,7 +134,8 @@ def compare_settings(df: DataFrame, candidates: DataFrame) -> DataFrame:
 
     ``candidates`` has a column for every field of :class:`Narrowing`; null stands for the default.
     """
-    settings = F.struct(*[F.coalesce(name, F.lit(default)).alias(name) for name, default in asdict(Narrowing()).items()])
+    defaults = asdict(Narrowing())
+    settings = F.struct(*[F.coalesce(name, F.lit(default)).alias(name) for name, default in defaults.items()])
     filled = candidates.withColumn("_settings", settings)
     highest_threshold = filled.where("_settings.convert_objects").agg(F.max("_settings.category_threshold")).first()[0]
 

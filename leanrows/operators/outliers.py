@@ -62,7 +62,8 @@ def _trim_in_memory(group: pd.DataFrame, deviations: float) -> dict[str, object]
         if not outside.any():
             break
         kept, passes = kept[~outside], passes + 1
-    return {"rounds": passes, "kept_count": len(kept), "removed_count": len(group) - len(kept), "mean": mean, "std": std}
+    removed_count = len(group) - len(kept)
+    return {"rounds": passes, "kept_count": len(kept), "removed_count": removed_count, "mean": mean, "std": std}
 
 
 def _trim_by_scans(values: DataFrame, deviations: float) -> DataFrame:

@@ -15,6 +15,7 @@ from leanrows.functions.missing import finite
 from leanrows.functions.scalar import ratio, round_half_even
 from leanrows.functions.sizes import INTEGER_WIDTHS, LENGTH_BYTES, code_width, fixed_width, megabytes, value_bytes
 from leanrows.functions.statistics import distinct_estimate
+from leanrows.limits import SKETCH_TASKS
 from leanrows.operators.categories import dictionary_of
 from leanrows.operators.ordered import top_rows
 from leanrows.operators.schema import column_labels, columns_of_type, per_column
@@ -98,7 +99,7 @@ def profile(df: DataFrame, distinct_limit: int, with_dictionaries: bool = False)
     is never shuffled, and no decision near the limit rests on an estimate.
     """
     screened = per_column(
-        df,
+        df.coalesce(SKETCH_TASKS.of(df.sparkSession)),
         df.columns,
         row_count=lambda _: F.expr("count(*)"),
         size_bytes=_column_bytes,

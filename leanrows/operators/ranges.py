@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from leanrows.functions.columns import col
 from leanrows.limits import ROWS_PER_RANGE
 from leanrows.sources.literals import literal_array
-from leanrows.sources.workspace import materialize
+from leanrows.sources.workspace import stage
 
 RANGE = "_range"
 POSITION = "_position"
@@ -48,7 +48,9 @@ def index_in_partition() -> Column:
 
 
 def sort_key(keys: Sequence[str]) -> Column:
-    """One comparable value that orders rows by ``keys``, ascending with nulls last."""
+    """One comparable value that orders rows by ``keys``, ascending. Where it is null, the row comes last."""
+    if len(keys) == 1:
+        return col(keys[0])
     parts = [part for key in map(col, keys) for part in (key.isNull(), key)]
     return F.struct(*[part.alias(f"part_{number}") for number, part in enumerate(parts)])
 
@@ -79,10 +81,10 @@ class Ranges:
 class _Boundaries:
     """The sort keys at which a new cell begins, in ascending order."""
 
-    def __init__(self, spark: SparkSession, keys: Sequence[str], values: pa.StructArray | Sequence = ()):
+    def __init__(self, spark: SparkSession, keys: Sequence[str], values: pa.Array | Sequence = ()):
         self.keys = tuple(keys)
         self.values = values
-        self._array = literal_array(spark, values) if len(values) else None
+        self._search_steps = _binary_search(literal_array(spark, values), len(values)) if len(values) else [F.lit(0)]
 
     @classmethod
     def sample(cls, df: DataFrame, keys: Sequence[str], fraction: float) -> "_Boundaries":
@@ -91,13 +93,9 @@ class _Boundaries:
         return cls(df.sparkSession, keys, values)
 
     def with_cell(self, df: DataFrame) -> DataFrame:
-        """Add each row's cell by a binary search, unrolled so that it stays in generated code."""
-        located = df.withColumns({_KEY: sort_key(self.keys), _CELL: F.lit(0)})
-        key, cell = F.col(_KEY), F.col(_CELL)
-        for bit in reversed(range(len(self.values).bit_length())):
-            ahead = cell + (1 << bit)
-            reached = key >= F.try_element_at(self._array, ahead)
-            located = located.withColumn(_CELL, F.when(reached, ahead).otherwise(cell))
+        located = df.withColumn(_KEY, sort_key(self.keys))
+        for step in self._search_steps:
+            located = located.withColumn(_CELL, step)
         return located
 
     def count_cells(self, df: DataFrame) -> np.ndarray:
@@ -109,14 +107,29 @@ class _Boundaries:
     def covering(self, first_cell: int, last_cell: int) -> Column:
         """A plain condition that holds in those cells, so that a scan by an integer key can skip the rest."""
         key, condition = col(self.keys[0]), F.lit(True)
-        low = self.values[first_cell - 1][1].as_py() if first_cell > 0 else None
-        high = self.values[last_cell][1].as_py() if last_cell < len(self.values) else None
+        low, high = self._first_key(first_cell - 1), self._first_key(last_cell)
         if isinstance(low, int):
             condition &= (key >= low) | key.isNull()
         if isinstance(high, int):
             condition &= key <= high
         return condition
 
+    def _first_key(self, index: int) -> object:
+        if not 0 <= index < len(self.values):
+            return None
+        boundary = self.values[index].as_py()
+        return boundary if len(self.keys) == 1 else boundary["part_1"]
+
+
+def _binary_search(boundaries: Column, count: int) -> list[Column]:
+    """Successive values of a row's cell. The search is unrolled so that it stays in generated code."""
+    key, cell = F.col(_KEY), F.col(_CELL)
+    steps = [F.when(key.isNull(), count).otherwise(0)]
+    for bit in reversed(range(count.bit_length())):
+        ahead = cell + (1 << bit)
+        steps.append(F.when(key >= F.try_element_at(boundaries, ahead), ahead).otherwise(cell))
+    return steps
+
 
 @dataclass(frozen=True)
 class RowOrder:
@@ -142,7 +155,7 @@ class RowOrder:
         sizes = boundaries.count_cells(df)
         if sizes.max() * fraction > _TIED_CELL_FACTOR:
             # Very many rows share one key. A stored id tells them apart, so that they can be split.
-            df = materialize(df.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
+            df = stage(df.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
             boundaries = _Boundaries.sample(df, [*keys, _TIE_BREAKER], fraction)
             sizes = boundaries.count_cells(df)
         return cls(df, boundaries, sizes, np.arange(len(sizes)))
@@ -155,8 +168,7 @@ class RowOrder:
         """Keep only the cells that hold the positions from ``start`` up to ``end``."""
         starts, _ = _spans(self.sizes)
         first, last = np.searchsorted(starts, [start, max(start, end - 1)], side="right") - 1
-        rows = self.rows.where(self.boundaries.covering(first, last))
-        return replace(self, rows=rows, wanted_cells=np.arange(first, last + 1))
+        return self._only(np.arange(first, last + 1))
 
     def around(self, condition: Column, reach: int) -> "RowOrder":
         """Keep only the cells within ``reach`` rows, before or after, of a row that meets ``condition``.
@@ -167,7 +179,11 @@ class RowOrder:
         marked = np.flatnonzero(self.boundaries.count_cells(self.rows.where(condition)))
         opened = np.searchsorted(starts[marked] - reach, ends, side="left")
         closed = np.searchsorted(ends[marked] + reach, starts, side="right")
-        return replace(self, wanted_cells=np.flatnonzero(opened > closed))
+        return self._only(np.flatnonzero(opened > closed))
+
+    def _only(self, cells: np.ndarray) -> "RowOrder":
+        in_span = self.boundaries.covering(cells[0], cells[-1]) if len(cells) else F.lit(False)
+        return replace(self, rows=self.rows.where(in_span), wanted_cells=cells)
 
     def ranges(self, reach: int = 0, min_ranges: int = 1) -> Ranges:
         """Cut the order into ranges in which every own row is preceded by the ``reach`` rows before it."""

@@ -111,10 +111,18 @@ class Earlier:
         return [np.where(depth >= self.reach, np.roll(values, self.reach), np.nan)]
 
 
+Feature = Rolling | Earlier
+
+
+def reach_of(features: Sequence[Feature]) -> int:
+    """How many rows back the farthest of ``features`` looks."""
+    return max(feature.reach for feature in features)
+
+
 def with_rolling(
     df: DataFrame,
     order_by: Sequence[str],
-    features: Sequence[Rolling | Earlier],
+    features: Sequence[Feature],
     *,
     partition_by: Sequence[str] = (),
     position: str | None = None,
@@ -131,44 +139,50 @@ def with_rolling(
     """
     if position and only_after is not None:
         raise ValueError("rows cannot be numbered when only some of them are computed")
-    reach = max(feature.reach for feature in features)
+    reach = reach_of(features)
     returned = [quoted(name) for name in df.columns]
     returned += [F.col(POSITION).alias(position)] if position else []
-    returned += [f"{_RESULTS}.{quoted(field.name)}" for feature in features for field in feature.fields()]
+    returned += [quoted(field.name) for feature in features for field in feature.fields()]
 
-    keep = F.col(IS_OWN)
-    inputs = {feature.column: col(feature.column) for feature in features}
     order = RowOrder.of(df, [*partition_by, *order_by], min_ranges)
-    if only_after is not None:
-        order = order.around(only_after, reach)
-        inputs["_marker"] = F.when(only_after, 1)
-        features = [*features, Rolling("_marker", reach + 1, count="_markers")]
-        keep &= F.col(f"{_RESULTS}._markers") > 0
+    if only_after is None:
+        return roll_sorted(order.ranges(reach, min_ranges).sorted(), features, partition_by).select(*returned)
 
-    results = _scan_partition(features, inputs, partition_by)
-    return order.ranges(reach, min_ranges).sorted().withColumn(_RESULTS, results).where(keep).select(*returned)
+    nearby = order.around(only_after, reach).ranges(reach, min_ranges).sorted()
+    marks = Rolling("_mark", reach + 1, count="_marks_in_reach")
+    rolled = roll_sorted(nearby.withColumn(marks.column, F.when(only_after, 1)), [*features, marks], partition_by)
+    return rolled.where(F.col(marks.count) > 0).select(*returned)
+
+
+def roll_sorted(ranges: DataFrame, features: Sequence[Feature], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``features`` without a shuffle, to rows that are already laid out in ranges.
+
+    Every partition must be in order and open with copies of the :func:`reach_of` rows before it. Those
+    have ``IS_OWN`` false and are dropped.
+    """
+    results = _scan_partition(features, partition_by)
+    own_columns = [quoted(name) for name in ranges.columns if name != IS_OWN]
+    return ranges.withColumn(_RESULTS, results).where(IS_OWN).select(*own_columns, f"{_RESULTS}.*")
 
 
-def _scan_partition(
-    features: Sequence[Rolling | Earlier], inputs: dict[str, Column], partition_by: Sequence[str]
-) -> Column:
+def _scan_partition(features: Sequence[Feature], partition_by: Sequence[str]) -> Column:
     """A struct of all features, for rows that are sorted within their partition."""
     schema = T.StructType([field for feature in features for field in feature.fields()])
-    reach = max(feature.reach for feature in features)
-    input_names = list(inputs)
+    reach = reach_of(features)
+    inputs = list(dict.fromkeys(feature.column for feature in features))
 
     @F.arrow_udf(schema)
     def rolling_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows, seen in _with_history(batches, reach):
             columns = rows.flatten()
-            values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(input_names, columns)}
-            depth = _depth_in_group(columns[len(input_names):], len(rows))
+            values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(inputs, columns)}
+            depth = _depth_in_group(columns[len(inputs) :], len(rows))
             with np.errstate(all="ignore"):
                 results = [result for feature in features for result in feature.compute(values[feature.column], depth)]
             arrays = [pa.array(result[seen:], mask=np.isnan(result[seen:])) for result in results]
             yield pa.StructArray.from_arrays(arrays, schema.names)
 
-    parts = [value.cast("double") for value in inputs.values()] + [col(key).cast("string") for key in partition_by]
+    parts = [col(name).cast("double") for name in inputs] + [col(key).cast("string") for key in partition_by]
     # A result depends on the rows before it. Saying so keeps Spark from moving a filter below the
     # function or dropping the sort that feeds it.
     return rolling_features.asNondeterministic()(F.struct(*[part.alias(f"part_{n}") for n, part in enumerate(parts)]))
@@ -182,7 +196,7 @@ def _with_history(batches: Iterator[pa.Array], reach: int) -> Iterator[tuple[pa.
         if sum(map(len, pending)) - seen > 4 * reach:
             rows = pa.concat_arrays(pending)
             yield rows, seen
-            pending, seen = [rows[len(rows) - reach:]], reach
+            pending, seen = [rows[len(rows) - reach :]], reach
     if sum(map(len, pending)) > seen:
         yield pa.concat_arrays(pending), seen
 

@@ -15,6 +15,7 @@ from leanrows.functions.scalar import difference, ratio, relative_change
 from leanrows.functions.statistics import describe
 from leanrows.operators.aggregates import latest_per_key
 from leanrows.operators.ordered import with_lags
+from leanrows.sources.workspace import materialize, stage
 
 BASELINE = "slow"
 TOTAL = "total"
@@ -47,10 +48,10 @@ def with_metrics(runs: DataFrame) -> DataFrame:
     )
 
 
-def stage_times(runs: DataFrame) -> DataFrame:
-    """One row per run and stage, without the total."""
-    once = runs.select("run_id", "run_name", "timing").dropDuplicates(["run_id"])
-    stages = once.select("run_id", "run_name", F.explode("timing").alias("stage", "seconds"))
+def stage_times(runs: DataFrame, *columns: str) -> DataFrame:
+    """One row per run and stage, without the total. It has the run's id, name and ``columns``."""
+    once = runs.select("run_id", "run_name", *columns, "timing").dropDuplicates(["run_id"])
+    stages = once.select("run_id", "run_name", *columns, F.explode("timing").alias("stage", "seconds"))
     return stages.where(F.col("stage") != TOTAL).withColumn("seconds", nan_to_null("seconds"))
 
 
@@ -93,13 +94,26 @@ def summarize_by_size(runs: DataFrame, baseline: str = BASELINE) -> DataFrame:
             F.avg(finite("memory_mb")).alias("memory_mb_mean"),
         )
     )
-    return with_speedup(summary, ["n_rows"], "time_mean", baseline)
+    return with_speedup(materialize(summary), ["n_rows"], "time_mean", baseline)
+
+
+def summarize_stages(runs: DataFrame, baseline: str = BASELINE) -> DataFrame:
+    """Mean seconds and speedup per variant, input size and stage, over all finite and positive stage times."""
+    summary = (
+        stage_times(runs, "n_rows")
+        .where(finite("seconds") > 0)
+        .groupBy("run_name", "n_rows", "stage")
+        .agg(F.count("*").alias("run_count"), describe("seconds").mean.alias("seconds_mean"))
+    )
+    return with_speedup(materialize(summary), ["n_rows", "stage"], "seconds_mean", baseline)
 
 
 def slowdowns(runs: DataFrame, factor: float = 1.5) -> DataFrame:
     """The runs that took more than ``factor`` times as long as the run before of that variant and size."""
     previous = {"previous_run_id": ("run_id", 1), "previous_time_s": ("total_time_s", 1)}
-    paired = with_lags(timed_runs(runs, "finished_at"), RECENCY, previous, partition_by=["run_name", "n_rows"])
+    # Ordering reads the runs several times, and would remove the repeated reports each time.
+    timed = stage(timed_runs(runs, "finished_at"))
+    paired = with_lags(timed, RECENCY, previous, partition_by=["run_name", "n_rows"])
     return paired.where(F.col("total_time_s") > factor * F.col("previous_time_s")).select(
         "run_id",
         "run_name",
@@ -127,6 +141,5 @@ def fit_scaling(runs: DataFrame, predict_at: Mapping[str, int]) -> DataFrame:
             F.when(sizes_differ, F.regr_slope("total_time_s", millions)).alias("seconds_per_million"),
         )
     )
-    return lines.withColumns(
-        {name: F.col("fixed_s") + F.col("seconds_per_million") * (rows / 1_000_000) for name, rows in predict_at.items()}
-    )
+    fixed, slope = F.col("fixed_s"), F.col("seconds_per_million")
+    return lines.withColumns({name: fixed + slope * (rows / 1_000_000) for name, rows in predict_at.items()})

@@ -46,7 +46,8 @@ def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
             problems.append(f"{name} is {found[name]}, expected {dtype}")
     if problems:
         raise SchemaError("the input does not fit the job: " + "; ".join(problems))
-    return df.select(*[quoted(name) if found[name] == dtype else col(name).cast(dtype) for name, dtype in types.items()])
+    columns = [quoted(name) if found[name] == dtype else col(name).cast(dtype) for name, dtype in types.items()]
+    return df.select(*columns)
 
 
 def _widens(found: str, wanted: str) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leanrows.functions.columns import col, quoted
 from leanrows.functions.missing import finite
+from leanrows.limits import SKETCH_TASKS
 from leanrows.operators.aggregates import by_key
 
 # Sketches are merged in this many lanes first, so that no task merges one sketch per input split.
@@ -45,7 +46,8 @@ def group_quantiles(
     """Per key, the exact ``value_count`` of finite values and one of them for each named quantile."""
     x = finite(column)
     estimates = F.percentile_approx(x, list(quantiles.values()), math.ceil(1 / rank_error))
-    grouped = by_key(df, key).agg(F.count(x).alias("value_count"), estimates.alias("_estimates"))
+    in_few_tasks = df.coalesce(SKETCH_TASKS.of(df.sparkSession))
+    grouped = by_key(in_few_tasks, key).agg(F.count(x).alias("value_count"), estimates.alias("_estimates"))
     return grouped.select(
         quoted(key), "value_count", *[F.get("_estimates", index).alias(name) for index, name in enumerate(quantiles)]
     )

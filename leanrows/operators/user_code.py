@@ -6,12 +6,13 @@ Rules see pandas frames whose integer columns are nullable, so a bigint next to
 
 from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from leanrows.functions.columns import ColumnOrName, col, quoted
 from leanrows.limits import ROWS_PER_GROUP
@@ -27,18 +28,24 @@ def _to_pandas(rows: pa.Table | pa.RecordBatch) -> pd.DataFrame:
     return rows.to_pandas(types_mapper=nullable)
 
 
-def _is_missing(value: object) -> bool:
-    return value is None or value != value
+def _python_values(values: pa.Array) -> list:
+    """The values of an array without nulls. Numbers and text convert much faster by way of NumPy."""
+    is_plain = pa.types.is_integer(values.type) or pa.types.is_floating(values.type) or pa.types.is_string(values.type)
+    return values.to_numpy(zero_copy_only=False).tolist() if is_plain else values.to_pylist()
 
 
 def apply_to_values(x: ColumnOrName, rule: Callable[[object], object], result_type: str) -> Column:
     """``rule`` applied to every value of a column. It is never called for null or NaN, which give null."""
+    arrow_type = to_arrow_type(T.DataType.fromDDL(result_type))
 
-    def guarded(value):
-        result = None if _is_missing(value) else rule(value)
-        return None if _is_missing(result) else result
+    @F.arrow_udf(result_type)
+    def each_value(values: pa.Array) -> pa.Array:
+        is_missing = values.is_null(nan_is_null=True).to_numpy(zero_copy_only=False)
+        answers = [rule(value) for value in _python_values(values.filter(~is_missing))]
+        answer_of_row = pa.array(np.cumsum(~is_missing) - 1, mask=is_missing)
+        return pa.array(answers, arrow_type, from_pandas=True).take(answer_of_row)
 
-    return F.udf(guarded, result_type, useArrow=True)(col(x))
+    return each_value(col(x))
 
 
 def apply_to_batches(df: DataFrame, rule: Callable[[pd.DataFrame], pd.DataFrame], result_columns: str) -> DataFrame:

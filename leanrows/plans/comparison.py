@@ -58,9 +58,10 @@ def _report_text(compared: DataFrame, baseline: str) -> DataFrame:
     headings = ["Variant", "Rows", *_FIGURES.values()]
     title = f"# Latest runs compared with `{baseline}`\n\n| {' | '.join(headings)} |\n|{' --- |' * len(headings)}"
     name = F.format_string("`%s`", F.translate("run_name", "|`\r\n", "/'  "))
-    table_row = F.format_string("| %s |", F.concat_ws(" | ", name, F.format_number("n_rows", 0), *map(_two_decimals, _FIGURES)))
+    cells = [name, F.format_number("n_rows", 0), *map(_two_decimals, _FIGURES)]
+    table_row = F.format_string("| %s |", F.concat_ws(" | ", *cells))
     stages = F.map_entries(F.map_filter("timing", lambda stage, _: stage != TOTAL))
-    stage_lines = F.transform(stages, lambda entry: F.format_string("- %s: %s", entry["key"], _two_decimals(entry["value"])))
+    stage_lines = F.transform(stages, lambda entry: F.format_string("- %s: %s", entry.key, _two_decimals(entry.value)))
     section = F.concat_ws("\n", F.format_string("\n## Seconds per stage of %s\n", name), stage_lines)
 
     paragraphs = compared.select(F.posexplode(F.array(table_row, section)).alias("part", "text"), "run_name")
@@ -81,7 +82,8 @@ def benchmark(spark: SparkSession, settings: Settings, n_rows: int) -> DataFrame
         run = replace(settings, preset=name, input_path=None, n_rows=n_rows, output_dir=f"{folder}/{name}")
         result = run_features(spark, run)
         finished_at = datetime.now(UTC).replace(tzinfo=None)
-        records.append((suite_id + number, suite_id, name, n_rows, result.timing, result.size_mb, None, None, finished_at))
+        run_id = suite_id + number
+        records.append((run_id, suite_id, name, n_rows, result.timing, result.size_mb, None, None, finished_at))
 
     runs = literal_table(spark, records, RUN_LOG_SCHEMA)
     runs.write.parquet(f"{folder}/run_log", mode="append")

@@ -13,12 +13,11 @@ from leanrows.functions.scalar import flag_text, ratio, timestamp_text
 from leanrows.functions.sizes import megabytes
 from leanrows.operators.ordered import split_evenly
 from leanrows.operators.schema import columns_of_type, conform
-from leanrows.plans.optimize import sibling_path
 from leanrows.plans.stopwatch import timed
 from leanrows.readings import COMPACT_TYPES, INTEGER_BOUNDS, MEASURES, ROW_ID, WIDE_TO_COMPACT_TYPES, WIDE_TYPES
 from leanrows.sources.csv_reader import CsvFormat, scan_csv
 from leanrows.sources.csv_writer import read_written_csv, write_csv
-from leanrows.sources.files import data_files, require_apart
+from leanrows.sources.files import data_files, require_apart, sibling_path
 from leanrows.sources.literals import literal_table
 from leanrows.sources.parquet import write_parquet
 
@@ -122,7 +121,8 @@ def compare_formats(df: DataFrame, folder: str) -> DataFrame:
 
 def _totals(df: DataFrame) -> list[Column]:
     """Rows and text bytes, and a checksum whose only use is to make Spark read every column."""
-    text_bytes = sum((F.zeroifnull(F.sum(F.octet_length(col(name)))) for name in columns_of_type(df, "string")), F.lit(0))
+    column_bytes = [F.zeroifnull(F.sum(F.octet_length(col(name)))) for name in columns_of_type(df, "string")]
+    text_bytes = sum(column_bytes, F.lit(0))
     checksum = F.bit_xor(F.xxhash64(*map(col, df.columns)))
     return [F.count("*").alias("rows"), text_bytes.alias("text_bytes"), checksum.alias("checksum")]
 

@@ -14,18 +14,19 @@ The last two tables are made from the stored first one, so the features are comp
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leanrows.operators.profiling import footprint
 from leanrows.operators.run_history import TOTAL
-from leanrows.plans.features import PARTITIONED, PRESETS, WIDE, Preset, select_readings
+from leanrows.plans.features import PARTITIONED, Preset, preset_named, select_readings
 from leanrows.plans.stopwatch import timed
 from leanrows.settings import Settings
 from leanrows.sources import files
 from leanrows.sources.parquet import write_parquet
-from leanrows.sources.synthetic import compact_readings, partitioned_readings, wide_readings
+from leanrows.sources.synthetic import GeneratedReadings
 
 # The outputs in the order they are written, and the stage that each one's time is reported under.
 STAGE_OF_OUTPUT = {"enriched": "transform", "summary": "aggregate", "filtered": "filter"}
@@ -55,11 +56,9 @@ def run_features(
     :param resume: keep the outputs that a run with the same settings and input has completed.
     :param stop_after: raise :class:`RunStopped` once this output is complete.
     """
-    if settings.preset not in PRESETS:
-        raise ValueError(f"unknown preset {settings.preset!r}; choose from {', '.join(PRESETS)}")
-    preset, timing = PRESETS[settings.preset], {}
+    preset, timing = preset_named(settings.preset), {}
     with timed(timing, "load"):
-        readings = preset.conform(_readings(spark, preset, settings))
+        enrich = _checked_enrichment(spark, preset, settings)
         progress = Progress.begin(spark, settings, resume)
 
     def store(output: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -74,8 +73,7 @@ def run_features(
             raise RunStopped(f"stopped after writing {folder}")
         return stored
 
-    min_ranges = settings.n_partitions if preset is PARTITIONED else 1
-    enriched = store("enriched", lambda: preset.enrich(readings, settings.window, min_ranges))
+    enriched = store("enriched", enrich)
     summary = store("summary", lambda: preset.summarize(enriched))
     filtered = store("filtered", lambda: select_readings(enriched))
     with timed(timing, "measure"):
@@ -87,16 +85,24 @@ def run_features(
     return RunResult(enriched, summary, filtered, size.row_count, size.size_mb, timing)
 
 
-def _readings(spark: SparkSession, preset: Preset, settings: Settings) -> DataFrame:
-    if settings.input_path:
-        files.require_input(spark, settings.input_path)
-        for output in STAGE_OF_OUTPUT:
-            files.require_apart(spark, [settings.input_path], f"{settings.output_dir}/{output}")
-        return spark.read.parquet(settings.input_path)
-    if preset is PARTITIONED:
-        return partitioned_readings(spark, settings.n_rows, settings.seed, settings.n_partitions)
-    generate = wide_readings if preset is WIDE else compact_readings
-    return generate(spark, settings.n_rows, settings.seed)
+def generated_readings(spark: SparkSession, settings: Settings) -> GeneratedReadings:
+    """The readings that a run without an input works on."""
+    preset = preset_named(settings.preset)
+    n_partitions = settings.n_partitions if preset is PARTITIONED else None
+    return GeneratedReadings(spark, preset.types, settings.n_rows, settings.seed, n_partitions)
+
+
+def _checked_enrichment(spark: SparkSession, preset: Preset, settings: Settings) -> Callable[[], DataFrame]:
+    """Refuse an unusable input at once. The work itself starts when the returned function is called."""
+    if not settings.input_path:
+        return partial(preset.enrich_generated, generated_readings(spark, settings), settings.window)
+
+    files.require_input(spark, settings.input_path)
+    for output in STAGE_OF_OUTPUT:
+        files.require_apart(spark, [settings.input_path], f"{settings.output_dir}/{output}")
+    readings = preset.conform(spark.read.parquet(settings.input_path))
+    min_ranges = settings.n_partitions if preset is PARTITIONED else 1
+    return partial(preset.enrich, readings, settings.window, min_ranges)
 
 
 @dataclass

@@ -21,9 +21,10 @@ from leanrows.functions.scalar import (
 from leanrows.operators.aggregates import spread, summarize
 from leanrows.operators.filters import is_above, is_set, table_mean
 from leanrows.operators.group_means import group_means
-from leanrows.operators.rolling import DEFAULT_WINDOW, Earlier, Rolling, with_rolling
+from leanrows.operators.rolling import DEFAULT_WINDOW, Earlier, Feature, Rolling, reach_of, roll_sorted, with_rolling
 from leanrows.operators.schema import conform, without_nan
 from leanrows.readings import CATEGORY, COMPACT_TYPES, PARTITIONED_TYPES, ROW_ID, SIGNAL, SUMMARY_MEASURES, WIDE_TYPES
+from leanrows.sources.synthetic import GeneratedReadings
 
 
 def row_features(flag_type: str = "tinyint", upper_category: bool = False) -> dict[str, Column]:
@@ -104,22 +105,31 @@ class Preset:
         """Every reading with all the preset's features. The rows are shuffled once, into ``row_id`` order."""
         readings = without_nan(self.conform(readings))
         rolled = with_rolling(readings, [ROW_ID], self._looks_back(window), min_ranges=min_ranges)
-        means = group_means(readings, CATEGORY, self.group_means_of)
+        return self._derive(rolled, readings)
+
+    def enrich_generated(self, readings: GeneratedReadings, window: int = DEFAULT_WINDOW) -> DataFrame:
+        """What :meth:`enrich` gives for generated readings, without shuffling a row."""
+        features = self._looks_back(window)
+        rolled = roll_sorted(readings.in_ranges(reach_of(features)), features)
+        return self._derive(rolled, self.conform(readings.table()))
 
+    def _looks_back(self, window: int) -> list[Feature]:
+        lags = [Earlier(SIGNAL, 1, "lag_1"), Earlier(SIGNAL, 2, "lag_2")] if self.lags else []
+        if self.deviation_of == SIGNAL:
+            return [Rolling(SIGNAL, window, mean="rolling_mean", std="rolling_std"), *lags]
+        deviation = Rolling(self.deviation_of, window, std="rolling_std")
+        return [Rolling(SIGNAL, window, mean="rolling_mean"), deviation, *lags]
+
+    def _derive(self, rolled: DataFrame, readings: DataFrame) -> DataFrame:
+        """Finish the features of ``rolled``. Whatever needs no order is taken from the plain ``readings``."""
+        means = group_means(readings, CATEGORY, self.group_means_of)
         own = row_features(self.flag_type, self.upper_category)
         derived = {**own, **self.scale()}
         columns = [*readings.columns, *own, "rolling_mean", "rolling_std", "z_score", *means.rows.columns[1:]]
         if self.lags:
             derived.update(diff_1=difference(SIGNAL, "lag_1"), pct_change=relative_change(SIGNAL, "lag_1"))
             columns += ["lag_1", "lag_2", "diff_1", "pct_change"]
-        return means.attach_to(rolled, CATEGORY).withColumns(derived).select(columns)
-
-    def _looks_back(self, window: int) -> list[Rolling | Earlier]:
-        if self.deviation_of == SIGNAL:
-            frames = [Rolling(SIGNAL, window, mean="rolling_mean", std="rolling_std")]
-        else:
-            frames = [Rolling(SIGNAL, window, mean="rolling_mean"), Rolling(self.deviation_of, window, std="rolling_std")]
-        return frames + ([Earlier(SIGNAL, 1, "lag_1"), Earlier(SIGNAL, 2, "lag_2")] if self.lags else [])
+        return means.attach_to(rolled, CATEGORY, keys_like=readings).withColumns(derived).select(columns)
 
 
 WIDE = Preset(
@@ -140,3 +150,10 @@ PARTITIONED = Preset(
     lags=False,
 )
 PRESETS = {preset.name: preset for preset in (WIDE, COMPACT, PARTITIONED)}
+
+
+def preset_named(name: str) -> Preset:
+    """The preset of that name, or a ``ValueError`` that lists the choices."""
+    if name not in PRESETS:
+        raise ValueError(f"unknown preset {name!r}; choose from {', '.join(PRESETS)}")
+    return PRESETS[name]

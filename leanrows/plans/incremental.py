@@ -18,7 +18,7 @@ from leanrows.operators.schema import without_nan
 from leanrows.plans.features import with_signal_history
 from leanrows.readings import CATEGORY, FEED_VERSION, LABELS, ROW_ID, SIGNAL, SUMMARY_MEASURES, WIDE_TYPES
 from leanrows.sources.keyed_table import KeyedTable
-from leanrows.sources.workspace import materialize
+from leanrows.sources.workspace import stage
 
 
 def _unversioned(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,10 +65,11 @@ class StoredFeatures:
             return
         changed_ids = changes.rows.select(ROW_ID).hint("broadcast" if changes.fits_broadcast else "merge")
         untouched = self._table.read().select(changes.rows.columns).join(changed_ids, ROW_ID, "anti")
-        merged = untouched.withColumn("_changed", F.lit(False)).unionByName(changes.rows.withColumn("_changed", F.lit(True)))
+        changed = changes.rows.withColumn("_changed", F.lit(True))
+        merged = untouched.withColumn("_changed", F.lit(False)).unionByName(changed)
         if not changes.fits_broadcast:
             # Ordering reads the table several times, and would repeat the join's shuffle each time.
-            merged = materialize(merged)
+            merged = stage(merged)
         refreshed = with_signal_history(merged, window=self._window, only_after=F.col("_changed"))
         self._table.upsert(refreshed.drop("_changed"))
 
@@ -122,7 +123,8 @@ def _merge_partial_sums(blocks: DataFrame) -> DataFrame:
     """Add the spread within blocks to the spread between them, measured from the category's mean."""
     blocks = blocks.where(F.col("row_count") > 0)
     means = {name: F.expr(f"try_divide(sum({name}.sum), sum({name}.n))") for name in SUMMARY_MEASURES}
-    centres = Lookup.compute(blocks.groupBy(CATEGORY).agg(*[mean.alias(f"{name}_centre") for name, mean in means.items()]))
+    named_means = [mean.alias(f"{name}_centre") for name, mean in means.items()]
+    centres = Lookup.compute(blocks.groupBy(CATEGORY).agg(*named_means))
 
     statistics = []
     for name, mean in means.items():

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +9,10 @@ from leanrows.operators.narrowing import apply_plan, plan_narrowing, plan_saving
 from leanrows.settings import Settings
 from leanrows.sources.csv_reader import CsvFormat, scan_csv
 from leanrows.sources.csv_writer import read_written_csv, write_csv
-from leanrows.sources.files import require_apart, write_json
+from leanrows.sources.files import REPORT_FILE, require_apart, sibling_path, write_json
 from leanrows.sources.parquet import write_parquet
 
 FORMATS = ("parquet", "csv")
-REPORT_FILE = "_report.json"
 
 
 @dataclass(frozen=True)
@@ -34,12 +32,6 @@ class Optimized:
     rejected: DataFrame | None = None
 
 
-def sibling_path(path: str, tag: str, suffix: str = "") -> str:
-    """``folder/name.ext`` as ``folder/name_<tag><suffix>``."""
-    path = path.rstrip("/")
-    return f"{path.removesuffix(PurePosixPath(path).suffix)}_{tag}{suffix}"
-
-
 def optimize_table(
     df: DataFrame,
     output_path: str,

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from leanrows.functions.missing import is_finite
 from leanrows.functions.parsing import matches_whole, parse
-from leanrows.functions.scalar import difference, piecewise_scale
+from leanrows.functions.scalar import difference, piecewise_scale, z_score
 from leanrows.operators.aggregates import by_key
 from leanrows.operators.filters import table_mean
 from leanrows.operators.profiling import count_in_domains
+from leanrows.operators.rolling import DEFAULT_WINDOW, Rolling, with_rolling
 from leanrows.plans.features import is_selected
-from leanrows.readings import CATEGORY, INTEGER_BOUNDS, LABELS, SIGNAL
+from leanrows.readings import CATEGORY, INTEGER_BOUNDS, LABELS, ROW_ID, SIGNAL
 
 Domain = Callable[[Column], Column]
 
@@ -48,11 +49,13 @@ def validate(readings: DataFrame) -> DataFrame:
     return count_in_domains(readings, READING_DOMAINS)
 
 
+def _with_float_copies(readings: DataFrame, *measures: str) -> DataFrame:
+    return readings.withColumns({f"{name}_after": F.col(name).cast("float").cast("double") for name in measures})
+
+
 def float_impact(readings: DataFrame) -> DataFrame:
     """Per category, how storing signal and level as floats would change the selection and ``computed_b``."""
-    both = readings.withColumns(
-        {f"{name}_after": F.col(name).cast("float").cast("double") for name in (SIGNAL, "value_b")}
-    )
+    both = _with_float_copies(readings, SIGNAL, "value_b")
 
     def is_kept(signal: str, level: str) -> Column:
         return F.coalesce(is_selected(both, table_mean(both, signal), signal, level), F.lit(False))
@@ -70,3 +73,24 @@ def float_impact(readings: DataFrame) -> DataFrame:
         F.count_if(F.col("before") != F.col("after")).alias("selection_changes"),
         F.max("change").alias("computed_b_max_change"),
     )
+
+
+def rolling_drift(readings: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Per rolling feature, how far it would move if the signal were stored as a float.
+
+    ``compared_rows`` have the feature both ways, and ``unmatched_rows`` only one way. Both versions come
+    from the same pass over the rows.
+    """
+    signals = _with_float_copies(readings.select(ROW_ID, SIGNAL), SIGNAL)
+    frames = [Rolling(name, window, mean=f"{name}_mean", std=f"{name}_std") for name in (SIGNAL, f"{SIGNAL}_after")]
+    before, after = (F.array(frame.mean, frame.std, z_score(frame.column, frame.mean, frame.std)) for frame in frames)
+    features = F.lit(["rolling_mean", "rolling_std", "z_score"])
+    pairs = with_rolling(signals, [ROW_ID], frames).select(
+        F.inline(F.arrays_zip(features, before, after)).alias("feature", "before", "after")
+    )
+    has_before, has_after = F.isnotnull("before"), F.isnotnull("after")
+    return pairs.groupBy("feature").agg(
+        F.count_if(has_before & has_after).alias("compared_rows"),
+        F.count_if(has_before != has_after).alias("unmatched_rows"),
+        F.max(F.abs(difference("after", "before"))).alias("max_change"),
+    )

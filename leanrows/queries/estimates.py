@@ -30,7 +30,8 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that make up at least 1% of four device columns with very many distinct values."""
-    return frequent_values(read_table(spark, data_dir, "device_extract"), ["device_id", "firmware", "serial_no", "remark"])
+    devices = read_table(spark, data_dir, "device_extract")
+    return frequent_values(devices, ["device_id", "firmware", "serial_no", "remark"])
 
 
 def approx_group_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leanrows.functions.draws import ticks
 from leanrows.functions.scalar import flag_text
 from leanrows.operators.ordered import number_rows
 from leanrows.readings import INTEGER_BOUNDS, LABELS, ROW_ID
-from leanrows.functions.draws import ticks
 from leanrows.sources.parquet import read_table
 from leanrows.sources.synthetic import compact_readings, drawn_columns, partitioned_readings, wide_readings
 
@@ -70,4 +70,5 @@ def second_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SECOND_TICKS_SQL = """
-SELECT row_id, TIMESTAMP '2020-01-01' + to_seconds(row_number() OVER (ORDER BY row_id) - 1) AS date_ts FROM readings_wide"""
+SELECT row_id, TIMESTAMP '2020-01-01' + to_seconds(row_number() OVER (ORDER BY row_id) - 1) AS date_ts
+FROM readings_wide"""

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leanrows.operators import narrowing, profiling
-from leanrows.operators.categories import build_dictionaries, encode
+from leanrows.operators.categories import build_dictionaries, decode, encode
 from leanrows.operators.narrowing import CATEGORY_THRESHOLD, CATEGORY_TYPE
 from leanrows.operators.schema import columns_of_type, select_by_type
 from leanrows.plans.optimize import optimize_table
-from leanrows.plans.quality import float_impact, validate
+from leanrows.plans.quality import float_impact, rolling_drift, validate
 from leanrows.queries import sql_parts as sql
 from leanrows.readings import LABELS, ROW_ID
 from leanrows.sources.parquet import read_table, write_parquet
@@ -28,22 +28,26 @@ WITH cells AS (
         SELECT {{'text': COLUMNS(*)::VARCHAR, 'json': to_json(COLUMNS(*))::VARCHAR}} AS '\\0' FROM {table}
     ) ON COLUMNS(*) INTO NAME column_name VALUE cell)),
 types AS (
-    SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BLOB' THEN 'binary'
-        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'INTEGER[]' THEN 'array<int>'
-        WHEN 'STRUCT(rack INTEGER, shelf INTEGER)' THEN 'struct<rack:int,shelf:int>' ELSE lower(column_type) END AS dtype,
-        (SELECT count(*) FROM {table}) AS n
-    FROM (DESCRIBE {table}))
-SELECT column_name, dtype, n,
-       (n * CASE WHEN dtype IN ('boolean', 'tinyint') THEN 1 WHEN dtype = 'smallint' THEN 2
-                 WHEN dtype IN ('bigint', 'double', 'timestamp_ntz') THEN 8 WHEN dtype LIKE 'decimal%' THEN 16 ELSE 4 END
-        + coalesce(sum(CASE WHEN dtype = 'string' THEN strlen(text) WHEN dtype = 'binary' THEN octet_length(text::BLOB)
-                            WHEN dtype LIKE 'array%' THEN strlen(json)
-                            WHEN dtype LIKE 'struct%' THEN strlen(json_merge_patch('{{}}', json)::VARCHAR) END), 0))::BIGINT AS size_bytes,
+    SELECT column_name, (SELECT count(*) FROM {table}) AS n,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BLOB' THEN 'binary'
+                WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'INTEGER[]' THEN 'array<int>'
+                WHEN 'STRUCT(rack INTEGER, shelf INTEGER)' THEN 'struct<rack:int,shelf:int>'
+                ELSE lower(column_type) END AS dtype,
+           CASE WHEN dtype IN ('boolean', 'tinyint') THEN 1 WHEN dtype = 'smallint' THEN 2
+                WHEN dtype IN ('bigint', 'double', 'timestamp_ntz') THEN 8
+                WHEN dtype LIKE 'decimal%' THEN 16 ELSE 4 END AS width
+    FROM (DESCRIBE {table})),
+sized AS (
+    SELECT *, CASE WHEN dtype = 'string' THEN strlen(text) WHEN dtype = 'binary' THEN octet_length(text::BLOB)
+                   WHEN dtype LIKE 'array%' THEN strlen(json)
+                   WHEN dtype LIKE 'struct%' THEN strlen(json_merge_patch('{{}}', json)::VARCHAR) END AS bytes
+    FROM types LEFT JOIN cells USING (column_name))
+SELECT column_name, dtype, n, (n * width + coalesce(sum(bytes), 0))::BIGINT AS size_bytes,
        min(CASE WHEN dtype LIKE '%int' THEN text::BIGINT END) AS min_value,
        max(CASE WHEN dtype LIKE '%int' THEN text::BIGINT END) AS max_value,
        count(DISTINCT text) AS distinct_values,
        4 * distinct_values + coalesce(strlen(string_agg(DISTINCT text, '')), 0) AS dictionary_bytes
-FROM types LEFT JOIN cells USING (column_name) GROUP BY column_name, dtype, n)"""
+FROM sized GROUP BY column_name, dtype, n, width)"""
 
 
 def _narrowed_sql(floats: str = "true", integers: str = "true", text: str = "true", threshold: str = "100") -> str:
@@ -54,8 +58,9 @@ def _narrowed_sql(floats: str = "true", integers: str = "true", text: str = "tru
          WHEN dtype = 'string' AND {text} AND distinct_values < {threshold} THEN 'category' ELSE dtype END AS new_type,
     CASE WHEN new_type = dtype THEN size_bytes WHEN new_type = 'tinyint' THEN n WHEN new_type = 'smallint' THEN 2 * n
          WHEN new_type <> 'category' THEN 4 * n
-         ELSE dictionary_bytes + n * CASE WHEN distinct_values < 127 THEN 1 WHEN distinct_values < 32767 THEN 2 ELSE 4 END
-    END AS bytes_after"""
+         WHEN distinct_values < 127 THEN dictionary_bytes + n
+         WHEN distinct_values < 32767 THEN dictionary_bytes + 2 * n
+         ELSE dictionary_bytes + 4 * n END AS bytes_after"""
 
 
 def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +69,12 @@ def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and logical size of five tables, comparable whatever their files' compression."""
-    sizes = [
-        profiling.footprint(read_table(spark, data_dir, name), use_dictionaries=False).select(F.lit(name).alias("table_name"), "*")
-        for name in _SIZED_TABLES
-    ]
-    return reduce(DataFrame.union, sizes)
+
+    def sized(name: str) -> DataFrame:
+        size = profiling.footprint(read_table(spark, data_dir, name), use_dictionaries=False)
+        return size.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, map(sized, _SIZED_TABLES))
 
 
 TABLE_FOOTPRINT_SQL = sql.union_all(
@@ -84,7 +90,8 @@ def memory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LARGEST_COLUMNS_SQL = f"""
-SELECT (row_number() OVER (ORDER BY size_bytes DESC, column_name))::INT AS place, column_name, size_bytes / 1e6 AS size_mb, dtype,
+SELECT (row_number() OVER (ORDER BY size_bytes DESC, column_name))::INT AS place,
+       column_name, size_bytes / 1e6 AS size_mb, dtype,
        round_even(10000 * size_bytes / nullif(sum(size_bytes) OVER (), 0), 0) / 100 AS percent_of_total
 FROM {_profile_sql("device_extract")} QUALIFY place <= 20"""
 
@@ -95,8 +102,8 @@ def estimate_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ESTIMATED_SAVINGS_SQL = f"""
-SELECT sum(size_bytes) / 1e6 AS current_mb, sum(bytes_after) / 1e6 AS estimated_mb, current_mb - estimated_mb AS savings_mb,
-       coalesce(100 * savings_mb / nullif(current_mb, 0), 0) AS savings_percent
+SELECT sum(size_bytes) / 1e6 AS current_mb, sum(bytes_after) / 1e6 AS estimated_mb,
+       current_mb - estimated_mb AS savings_mb, coalesce(100 * savings_mb / nullif(current_mb, 0), 0) AS savings_percent
 FROM (SELECT size_bytes, {_narrowed_sql()} FROM {_profile_sql("readings_wide")})"""
 
 
@@ -111,7 +118,8 @@ SAVINGS_BY_CONFIG_SQL = f"""
 SELECT config_id, sum(size_bytes) / 1e6 AS current_mb, sum(bytes_after) / 1e6 AS estimated_mb,
        coalesce(100 * (1 - estimated_mb / nullif(current_mb, 0)), 0) AS savings_percent
 FROM (SELECT config_id, size_bytes, {_narrowed_sql(*_SWITCHES, "coalesce(category_threshold, 100)")}
-      FROM (SELECT *, unnest((SELECT list(p) FROM {_profile_sql("device_extract")} p), recursive := true) FROM narrowing_configs))
+      FROM (SELECT *, unnest((SELECT list(p) FROM {_profile_sql("device_extract")} p), recursive := true)
+            FROM narrowing_configs))
 GROUP BY config_id"""
 
 
@@ -136,7 +144,8 @@ def downcast_floats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEVICE_FLOATS_SQL = f"""
-SELECT record_id, {", ".join(f"{sql.as_float(sql.number(name))} AS {name}" for name in _DEVICE_DOUBLES)} FROM device_extract"""
+SELECT record_id, {", ".join(f"{sql.as_float(sql.number(name))} AS {name}" for name in _DEVICE_DOUBLES)}
+FROM device_extract"""
 
 
 def column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +153,8 @@ def column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.integer_bounds(_devices(spark, data_dir))
 
 
-INTEGER_BOUNDS_SQL = f"SELECT column_name, dtype, min_value, max_value FROM {_profile_sql('device_extract')} WHERE dtype LIKE '%int'"
+INTEGER_BOUNDS_SQL = f"""
+SELECT column_name, dtype, min_value, max_value FROM {_profile_sql("device_extract")} WHERE dtype LIKE '%int'"""
 
 
 def downcast_ints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +163,11 @@ def downcast_ints(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = write_parquet(narrowing.narrow_integers(devices), new_folder(spark, "narrow-integers"))
     old_types = F.map_from_arrays(F.lit(devices.columns), F.lit([dtype for _, dtype in devices.dtypes]))
     return profiling.integer_bounds(stored).select(
-        "column_name", old_types[F.col("column_name")].alias("old_type"), F.col("dtype").alias("new_type"), "min_value", "max_value"
+        "column_name",
+        old_types[F.col("column_name")].alias("old_type"),
+        F.col("dtype").alias("new_type"),
+        "min_value",
+        "max_value",
     )
 
 
@@ -170,7 +184,8 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLUMN_CARDINALITY_SQL = f"""
-SELECT column_name, distinct_values, distinct_values < 100 AS is_category FROM {_profile_sql("device_extract")} WHERE dtype = 'string'"""
+SELECT column_name, distinct_values, distinct_values < 100 AS is_category
+FROM {_profile_sql("device_extract")} WHERE dtype = 'string'"""
 
 
 def detect_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,21 +198,35 @@ def detect_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_COLUMNS_SQL = f"SELECT column_name, distinct_values FROM ({COLUMN_CARDINALITY_SQL}) WHERE is_category"
 
 
-def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every reading's four labels as integer codes, with the dictionaries beside them; returns the codes."""
+def _store_encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     labels, folder = read_table(spark, data_dir, "readings_wide").select(ROW_ID, *LABELS), new_folder(spark, "encoded")
     dictionaries = write_parquet(build_dictionaries(labels, list(LABELS)), f"{folder}/dictionaries")
-    return write_parquet(encode(labels, dictionaries, list(LABELS)), f"{folder}/codes")
+    return write_parquet(encode(labels, dictionaries, list(LABELS)), f"{folder}/codes"), dictionaries
+
+
+def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every reading's four labels as integer codes, with the dictionaries beside them; returns the codes."""
+    codes, _ = _store_encoded(spark, data_dir)
+    return codes
 
 
 LABEL_CODES_SQL = "SELECT row_id, {} FROM readings_wide".format(
     ", ".join(
-        f"(CASE WHEN {name} IS NULL THEN 0 ELSE dense_rank() OVER (ORDER BY {name} NULLS LAST) END - 1)::INT AS {name}_code"
+        f"if({name} IS NULL, -1, dense_rank() OVER (ORDER BY {name} NULLS LAST) - 1)::INT AS {name}_code"
         for name in LABELS
     )
 )
 
 
+def decode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels restored from nothing but the stored codes and dictionaries, to prove that none is lost."""
+    codes, dictionaries = _store_encoded(spark, data_dir)
+    return decode(codes, dictionaries, list(LABELS))
+
+
+READING_LABELS_SQL = f"SELECT row_id, {', '.join(LABELS)} FROM readings_wide"
+
+
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, valid and invalid values of every column of the wide readings, to check before a run."""
     return validate(read_table(spark, data_dir, "readings_wide"))
@@ -220,8 +249,9 @@ _DOMAINS = {
     "date_str": f"{sql.as_timestamp('date_str')} IS NOT NULL",
 }
 DOMAIN_COUNTS_SQL = sql.union_all(
-    f"""SELECT '{name}' AS column_name, count(*) - count({name}) AS missing_count, count(*) FILTER ({domain}) AS valid_count,
-    count({name}) - valid_count AS invalid_count FROM {sql.cleaned("readings_wide")}"""
+    f"""SELECT '{name}' AS column_name, count(*) - count({name}) AS missing_count,
+    count(*) FILTER ({domain}) AS valid_count, count({name}) - valid_count AS invalid_count
+    FROM {sql.cleaned("readings_wide")}"""
     for name, domain in _DOMAINS.items()
 )
 
@@ -247,11 +277,32 @@ def narrowing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLOAT_IMPACT_SQL = f"""
-WITH versions AS (SELECT *, {sql.as_float("value_a")}::DOUBLE AS a, {sql.as_float("value_b")}::DOUBLE AS b FROM readings_wide),
+WITH versions AS (
+    SELECT *, {sql.as_float("value_a")}::DOUBLE AS a, {sql.as_float("value_b")}::DOUBLE AS b FROM readings_wide),
 judged AS (
-    SELECT category_a, {sql.is_selected("versions")} IS TRUE AS before, {sql.is_selected("versions", signal="a", level="b")} IS TRUE AS after,
+    SELECT category_a, {sql.is_selected("versions")} IS TRUE AS before,
+           {sql.is_selected("versions", signal="a", level="b")} IS TRUE AS after,
            {sql.number("abs(b * if(b > 50, 1.5, 0.5) - value_b * if(value_b > 50, 1.5, 0.5))")} AS change
     FROM versions)
-SELECT category_a, count(*) AS row_count, count(*) FILTER (before) AS kept_before, count(*) FILTER (after) AS kept_after,
-       count(*) FILTER (before <> after) AS selection_changes, max(change) AS computed_b_max_change
+SELECT category_a, count(*) AS row_count, count(*) FILTER (before) AS kept_before,
+       count(*) FILTER (after) AS kept_after, count(*) FILTER (before <> after) AS selection_changes,
+       max(change) AS computed_b_max_change
 FROM judged WHERE category_a IS NOT NULL GROUP BY category_a"""
+
+
+def narrowing_rolling_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the rolling features of the wide readings would move if the signal were stored as a float."""
+    return rolling_drift(read_table(spark, data_dir, "readings_wide"))
+
+
+ROLLING_DRIFT_SQL = f"""
+WITH floats AS (SELECT row_id, {sql.as_float("value_a")} AS value_a FROM readings_wide),
+pairs AS (
+    SELECT unnest(['rolling_mean', 'rolling_std', 'z_score']) AS feature,
+           unnest([b.rolling_mean, b.rolling_std, b.z_score]) AS before,
+           unnest([a.rolling_mean, a.rolling_std, a.z_score]) AS after
+    FROM ({sql.signal_history("readings_wide")}) b JOIN ({sql.signal_history("floats")}) a USING (row_id))
+SELECT feature, count(*) FILTER (before IS NOT NULL AND after IS NOT NULL) AS compared_rows,
+       count(*) FILTER ((before IS NULL) <> (after IS NULL)) AS unmatched_rows,
+       max({sql.number("abs(after - before)")}) AS max_change
+FROM pairs GROUP BY feature"""

@@ -58,7 +58,8 @@ def filter_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_nan(above_mean(_readings(spark, data_dir), SIGNAL))
 
 
-ABOVE_MEAN_SQL = f"SELECT * FROM {sql.cleaned('readings_wide')} WHERE value_a > (SELECT {sql.mean('value_a')} FROM readings_wide)"
+ABOVE_MEAN_SQL = f"""
+SELECT * FROM {sql.cleaned("readings_wide")} WHERE value_a > (SELECT {sql.mean("value_a")} FROM readings_wide)"""
 
 
 def text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_by_type(read_table(spark, data_dir, "device_extract"), "string", keep=["record_id"])
 
 
-TEXT_COLUMNS_SQL = "SELECT record_id, unit_name, site_code, model_code, firmware, serial_no, remark, spare_text FROM device_extract"
+TEXT_COLUMNS_SQL = """
+SELECT record_id, unit_name, site_code, model_code, firmware, serial_no, remark, spare_text FROM device_extract"""
 
 
 def signal_polynomial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,8 @@ ACTIVE_INDICATOR_SQL = f"SELECT row_id, {sql.STATUS_FLAG}::TINYINT AS status_fla
 
 def placeholder_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``value_d`` with null in place of the placeholder for "no reading"."""
-    return _derived(_readings(spark, data_dir), value_d=missing.replace_value(missing.measure("value_d"), NO_READING, None))
+    measured = missing.replace_value(missing.measure("value_d"), NO_READING, None)
+    return _derived(_readings(spark, data_dir), value_d=measured)
 
 
 PLACEHOLDER_REMOVED_SQL = f"SELECT row_id, nullif({sql.number('value_d')}, -999) AS value_d FROM readings_wide"

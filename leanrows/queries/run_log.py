@@ -21,11 +21,13 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total time, throughput and memory growth of every run, however often it was reported."""
     metrics = run_history.with_metrics(_runs(spark, data_dir))
-    return metrics.select("run_id", "run_name", "n_rows", "total_time_s", "rows_per_second", "memory_delta_mb").distinct()
+    figures = ["total_time_s", "rows_per_second", "memory_delta_mb"]
+    return metrics.select("run_id", "run_name", "n_rows", *figures).distinct()
 
 
 RUN_METRICS_SQL = f"""
-SELECT DISTINCT run_id, run_name, n_rows, coalesce({sql.REPORTED_TOTAL}, 0) AS total_time_s, {_ROWS_PER_SECOND}, {_MEMORY_DELTA}
+SELECT DISTINCT run_id, run_name, n_rows, coalesce({sql.REPORTED_TOTAL}, 0) AS total_time_s,
+       {_ROWS_PER_SECOND}, {_MEMORY_DELTA}
 FROM run_log"""
 
 
@@ -45,8 +47,8 @@ def run_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUN_COMPARISON_SQL = f"""
-SELECT run_name, run_id, n_rows, total_time_s, {sql.number("memory_mb")} AS memory_mb, {_MEMORY_DELTA}, {_ROWS_PER_SECOND},
-       speedup_vs_baseline
+SELECT run_name, run_id, n_rows, total_time_s, {sql.number("memory_mb")} AS memory_mb,
+       {_MEMORY_DELTA}, {_ROWS_PER_SECOND}, speedup_vs_baseline
 FROM {sql.latest_runs_with_speedup(within="true")}"""
 
 
@@ -65,7 +67,8 @@ def suite_speedups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUITE_SPEEDUPS_SQL = f"""
-SELECT suite_id, run_name, run_id, total_time_s, speedup_vs_baseline FROM {sql.latest_runs_with_speedup(within="suite_id")}"""
+SELECT suite_id, run_name, run_id, total_time_s, speedup_vs_baseline
+FROM {sql.latest_runs_with_speedup(within="suite_id")}"""
 
 
 def run_summary_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +78,24 @@ def run_summary_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUMMARY_BY_SIZE_SQL = f"""
 SELECT *, max(time_mean) FILTER (run_name = 'slow') OVER (PARTITION BY n_rows) / time_mean AS speedup_vs_baseline
-FROM (SELECT run_name, n_rows, count(*) AS run_count, {sql.statistics("t", "time_")}, n_rows / avg(t) AS rows_per_second,
-             avg({sql.finite("memory_mb")}) AS memory_mb_mean
+FROM (SELECT run_name, n_rows, count(*) AS run_count, {sql.statistics("t", "time_")},
+             n_rows / avg(t) AS rows_per_second, avg({sql.finite("memory_mb")}) AS memory_mb_mean
       FROM {_TIMED_RUNS} GROUP BY run_name, n_rows)"""
 
 
+def stage_speedups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage's mean time against the same stage of the baseline, to show where a variant gains."""
+    return run_history.summarize_stages(_runs(spark, data_dir))
+
+
+STAGE_SPEEDUPS_SQL = f"""
+SELECT *, max(seconds_mean) FILTER (run_name = 'slow') OVER (PARTITION BY n_rows, stage) / seconds_mean
+          AS speedup_vs_baseline
+FROM (SELECT run_name, n_rows, stage, count(*) AS run_count, avg(seconds) AS seconds_mean
+      FROM ({STAGE_TIMES_SQL}) JOIN (SELECT DISTINCT run_id, n_rows FROM run_log) USING (run_id)
+      WHERE isfinite(seconds) AND seconds > 0 GROUP BY run_name, n_rows, stage)"""
+
+
 def run_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that took over 1.5 times as long as the one before them of the same variant and size."""
     return run_history.slowdowns(_runs(spark, data_dir))
@@ -96,7 +112,8 @@ def learn_runtime_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every variant's time grows with its input, and the time to expect at the three benchmark sizes."""
     defaults = Settings()
     sizes = (defaults.n_rows_small, defaults.n_rows_medium, defaults.n_rows_large)
-    return run_history.fit_scaling(_runs(spark, data_dir), {f"predicted_{rows // 1_000_000}m_s": rows for rows in sizes})
+    predictions = {f"predicted_{rows // 1_000_000}m_s": rows for rows in sizes}
+    return run_history.fit_scaling(_runs(spark, data_dir), predictions)
 
 
 RUNTIME_SCALING_SQL = f"""

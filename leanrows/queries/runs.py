@@ -18,15 +18,21 @@ from leanrows.sources.workspace import new_folder
 
 
 def _settings(spark: SparkSession, preset: str, data_dir: str, table: str) -> Settings:
-    return Settings(preset=preset, input_path=table_path(data_dir, table), output_dir=new_folder(spark, f"{preset}-run"))
+    output_dir = new_folder(spark, f"{preset}-run")
+    return Settings(preset=preset, input_path=table_path(data_dir, table), output_dir=output_dir)
 
 
 def _group_means_sql(*measures: str) -> str:
-    means = [sql.number(f"avg({name}::DOUBLE) OVER (PARTITION BY category_a)") for name in measures]
-    return ", ".join(f"CASE WHEN category_a IS NOT NULL THEN {mean} END AS {name}_group_mean" for name, mean in zip(measures, means))
+    def group_mean(name: str) -> str:
+        mean = sql.number(f"avg({name}::DOUBLE) OVER (PARTITION BY category_a)")
+        return f"CASE WHEN category_a IS NOT NULL THEN {mean} END AS {name}_group_mean"
 
+    return ", ".join(map(group_mean, measures))
 
-_LAGS_SQL = f"""lag(value_a::DOUBLE, 1) OVER (ORDER BY row_id) AS lag_1, lag(value_a::DOUBLE, 2) OVER (ORDER BY row_id) AS lag_2,
+
+_LAGS_SQL = f"""
+       lag(value_a::DOUBLE, 1) OVER (ORDER BY row_id) AS lag_1,
+       lag(value_a::DOUBLE, 2) OVER (ORDER BY row_id) AS lag_2,
        {sql.number("value_a - lag_1")} AS diff_1, {sql.divide("value_a", "lag_1")} - 1 AS pct_change"""
 
 
@@ -36,8 +42,9 @@ def wide_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WIDE_FEATURES_SQL = f"""
-SELECT *, {sql.COMPUTED_A}, {sql.COMPUTED_B}, {sql.COMPUTED_C}, {sql.CATEGORY_UPPER}, {sql.STATUS_FLAG}::BIGINT AS status_flag,
-       {sql.rolling_mean("value_a")} AS rolling_mean, {sql.rolling_std("value_a")} AS rolling_std, {sql.Z_SCORE} AS z_score,
+SELECT *, {sql.COMPUTED_A}, {sql.COMPUTED_B}, {sql.COMPUTED_C}, {sql.CATEGORY_UPPER},
+       {sql.STATUS_FLAG}::BIGINT AS status_flag, {sql.rolling_mean("value_a")} AS rolling_mean,
+       {sql.rolling_std("value_a")} AS rolling_std, {sql.Z_SCORE} AS z_score,
        {_group_means_sql("value_a", "value_b", "value_c")}, {_LAGS_SQL}
 FROM {sql.cleaned("readings_wide")}"""
 
@@ -74,16 +81,30 @@ SELECT * EXCLUDE (date_ts) REPLACE (quantity::SMALLINT AS quantity),
 FROM {sql.cleaned("readings_compact")}"""
 
 
+def _generated_run(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
+    n_rows = read_table(spark, data_dir, "readings_wide").count()
+    result = run_features(spark, Settings(preset, n_rows=n_rows, output_dir=new_folder(spark, "generated-run")))
+    rows = count_by(result.enriched, CATEGORY).toDF(CATEGORY, "row_count")
+    kept = count_by(result.filtered, CATEGORY).toDF(CATEGORY, "kept_rows")
+    return rows.join(kept, CATEGORY, "left").fillna({"kept_rows": 0}).join(result.summary, CATEGORY)
+
+
 def generated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the default preset on as many generated readings as are stored.
 
     Returns its summary with each category's ``row_count`` and ``kept_rows``.
     """
-    n_rows = read_table(spark, data_dir, "readings_wide").count()
-    result = run_features(spark, Settings(n_rows=n_rows, output_dir=new_folder(spark, "generated-run")))
-    rows = count_by(result.enriched, CATEGORY).toDF(CATEGORY, "row_count")
-    kept = count_by(result.filtered, CATEGORY).toDF(CATEGORY, "kept_rows")
-    return rows.join(kept, CATEGORY, "left").fillna({"kept_rows": 0}).join(result.summary, CATEGORY)
+    return _generated_run(spark, data_dir, "compact")
+
+
+def generated_wide_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`generated_run`, with the wide preset and its summary."""
+    return _generated_run(spark, data_dir, "wide")
+
+
+def generated_partitioned_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`generated_run`, with the partitioned preset."""
+    return _generated_run(spark, data_dir, "partitioned")
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,19 +114,23 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
         run_features(spark, settings, stop_after="enriched")
     result = run_features(spark, settings, resume=True)
 
-    def counted(name: str, key: str) -> DataFrame:
-        return getattr(result, name).agg(
-            F.lit(name).alias("output_name"), F.count("*").alias("row_count"), F.count_distinct(key).alias("distinct_keys")
+    sizes = [
+        getattr(result, name).agg(
+            F.lit(name).alias("output_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(key).alias("distinct_keys"),
         )
-
-    return reduce(DataFrame.union, [counted("enriched", ROW_ID), counted("summary", CATEGORY), counted("filtered", ROW_ID)])
+        for name, key in {"enriched": ROW_ID, "summary": CATEGORY, "filtered": ROW_ID}.items()
+    ]
+    return reduce(DataFrame.union, sizes)
 
 
 OUTPUT_SIZES_SQL = f"""
 SELECT output_name, n AS row_count, n AS distinct_keys FROM (
     SELECT 'enriched' AS output_name, count(*) AS n FROM readings_compact
     UNION ALL SELECT 'summary', count(DISTINCT category_a) FROM readings_compact
-    UNION ALL SELECT 'filtered', count(*) FROM readings_compact WHERE {sql.is_selected("readings_compact", "is_flagged")})"""
+    UNION ALL SELECT 'filtered', count(*) FROM readings_compact
+              WHERE {sql.is_selected("readings_compact", "is_flagged")})"""
 
 
 def benchmark_presets(spark: SparkSession, data_dir: str) -> DataFrame:

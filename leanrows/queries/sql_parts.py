@@ -11,6 +11,7 @@ def number(x: str) -> str:
 
 
 def finite(x: str) -> str:
+    """``x`` as a double, null for NaN and the infinities."""
     return f"CASE WHEN isfinite({x}) THEN ({x})::DOUBLE END"
 
 
@@ -31,14 +32,17 @@ def as_timestamp(text: str) -> str:
 
 
 def mean(x: str) -> str:
+    """The mean of a group, exact for equal values."""
     return number(f"CASE WHEN min({number(x)}) = max({number(x)}) THEN min({number(x)}) ELSE avg({number(x)}) END")
 
 
 def std(x: str) -> str:
+    """The sample deviation of a group. DuckDB would fail on an infinity, which makes it null."""
     return f"CASE WHEN NOT bool_or(isinf({x})) THEN stddev_samp({finite(x)}) END"
 
 
 def statistics(x: str, prefix: str = "") -> str:
+    """The named mean, deviation, minimum and maximum of a group."""
     return (
         f'{mean(x)} AS "{prefix}mean", {std(x)} AS "{prefix}std", '
         f'min({number(x)}) AS "{prefix}min", max({number(x)}) AS "{prefix}max"'
@@ -46,20 +50,24 @@ def statistics(x: str, prefix: str = "") -> str:
 
 
 def frame(rows: int = 1000, order: str = "ORDER BY row_id") -> str:
+    """The window that ends with the current row."""
     return f"({order} ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)"
 
 
 def rolling_mean(x: str, over: str = frame()) -> str:
+    """The mean of a frame's finite values, exact for equal values."""
     x = finite(x)
-    return f"CASE WHEN min({x}) OVER {over} = max({x}) OVER {over} THEN min({x}) OVER {over} ELSE avg({x}) OVER {over} END"
+    return f"if(min({x}) OVER {over} = max({x}) OVER {over}, min({x}) OVER {over}, avg({x}) OVER {over})"
 
 
 def rolling_std(x: str, over: str = frame()) -> str:
+    """The sample deviation of a frame's finite values, exactly 0 for equal values."""
     x = finite(x)
     return f"stddev_samp({x}) OVER {over} * (min({x}) OVER {over} < max({x}) OVER {over})::INT"
 
 
 def narrowest_integer(least: str, greatest: str) -> str:
+    """Name of the narrowest integer type that holds both bounds."""
     return f"""CASE WHEN {least} >= -128 AND {greatest} <= 127 THEN 'tinyint'
         WHEN {least} >= -32768 AND {greatest} <= 32767 THEN 'smallint'
         WHEN {least} >= -2147483648 AND {greatest} <= 2147483647 THEN 'int' ELSE 'bigint' END"""
@@ -71,7 +79,9 @@ def cleaned(table: str) -> str:
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 
-def is_selected(table: str, flagged: str = "is_flagged = 'True'", signal: str = "value_a", level: str = "value_b") -> str:
+def is_selected(
+    table: str, flagged: str = "is_flagged = 'True'", signal: str = "value_a", level: str = "value_b"
+) -> str:
     """The selection rule, against the mean signal of ``table``."""
     above_mean = f"{number(signal)} > (SELECT {mean(signal)} FROM {table})"
     return f"({above_mean} AND {number(level)} > 30 AND category_b = 'high' AND {flagged})"
@@ -88,6 +98,7 @@ FROM (SELECT *, {rolling_mean("value_a", frame(order=order))} AS rolling_mean,
 
 
 def union_all(selects: Iterable[str]) -> str:
+    """The rows of all ``selects``."""
     return "\nUNION ALL ".join(selects)
 
 

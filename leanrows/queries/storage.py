@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leanrows.operators.narrowing import narrow
 from leanrows.operators.ordered import number_rows
 from leanrows.operators.schema import stack_by_name, without_nan
 from leanrows.plans.conversion import compare_formats, to_compact, to_wide, write_in_ranges
@@ -31,8 +32,9 @@ def csv_chunked_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORTED_DEVICES_SQL = f"""
-SELECT record_id, device_id, bytes_sent, {sql.number("load_ratio")} AS load_ratio, {sql.number("energy_j")} AS energy_j,
-       {sql.number("temperature")}::FLOAT AS temperature, unit_price, is_test, batch_day, loaded_at,
+SELECT record_id, device_id, bytes_sent, {sql.number("load_ratio")} AS load_ratio,
+       {sql.number("energy_j")} AS energy_j, {sql.number("temperature")}::FLOAT AS temperature,
+       unit_price, is_test, batch_day, loaded_at,
        nullif(unit_name, '') AS unit_name, nullif(serial_no, '') AS serial_no, nullif(remark, '') AS remark
 FROM device_extract"""
 
@@ -76,9 +78,20 @@ def format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_formats(read_table(spark, data_dir, "readings_wide"), new_folder(spark, "formats"))
 
 
+def narrowed_format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison before and after narrowing. Files are encoded, so they save less than the logical size."""
+    readings = read_table(spark, data_dir, "readings_wide")
+    before, after = (
+        compare_formats(table, new_folder(spark, "formats")).select(F.lit(types).alias("types"), "*")
+        for types, table in {"stored": readings, "narrowed": narrow(readings)}.items()
+    )
+    return before.union(after)
+
+
 def range_partition_table(spark: SparkSession, data_dir: str, parts: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Store the compact readings in contiguous ranges of equal size; returns each range's size and ids."""
-    stored = write_in_ranges(read_table(spark, data_dir, "readings_compact"), [ROW_ID], new_folder(spark, "ranges"), parts)
+    readings = read_table(spark, data_dir, "readings_compact")
+    stored = write_in_ranges(readings, [ROW_ID], new_folder(spark, "ranges"), parts)
     return stored.groupBy("partition_no").agg(
         F.count("*").alias("row_count"), F.min(ROW_ID).alias("first_row_id"), F.max(ROW_ID).alias("last_row_id")
     )
@@ -86,7 +99,8 @@ def range_partition_table(spark: SparkSession, data_dir: str, parts: int = DEFAU
 
 EVEN_RANGES_SQL = """
 SELECT partition_no, count(*) AS row_count, min(row_id) AS first_row_id, max(row_id) AS last_row_id
-FROM (SELECT row_id, (ntile(8) OVER (ORDER BY row_id) - 1)::INT AS partition_no FROM readings_compact) GROUP BY partition_no"""
+FROM (SELECT row_id, (ntile(8) OVER (ORDER BY row_id) - 1)::INT AS partition_no FROM readings_compact)
+GROUP BY partition_no"""
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +108,15 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_nan(stack_by_name([read_table(spark, data_dir, name) for name in ("readings_wide", "reading_feed")]))
 
 
-ALL_VERSIONS_SQL = f"SELECT * FROM {sql.cleaned('readings_wide')} UNION ALL BY NAME SELECT * FROM {sql.cleaned('reading_feed')}"
+ALL_VERSIONS_SQL = f"""
+SELECT * FROM {sql.cleaned("readings_wide")} UNION ALL BY NAME SELECT * FROM {sql.cleaned("reading_feed")}"""
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide and then the compact readings as one table in their common types, numbered anew."""
     names = ["readings_wide", "readings_compact"]
-    stacked = stack_by_name([read_table(spark, data_dir, name).withColumn("table_no", F.lit(n)) for n, name in enumerate(names)])
+    tables = [read_table(spark, data_dir, name).withColumn("table_no", F.lit(n)) for n, name in enumerate(names)]
+    stacked = stack_by_name(tables)
     numbered = number_rows(without_nan(stacked), ["table_no", ROW_ID])
     source_table = F.get(F.lit(names), "table_no").alias("source_table")
     return numbered.select("row_pos", source_table, *stacked.columns).drop("table_no")
@@ -111,7 +127,8 @@ _FLAG_TEXT = "CASE WHEN is_flagged THEN 'True' WHEN NOT is_flagged THEN 'False'
 STACKED_READINGS_SQL = f"""
 SELECT row_number() OVER (ORDER BY source_table DESC, row_id) - 1 AS row_pos, * FROM (
     SELECT 'readings_wide' AS source_table, * FROM {sql.cleaned("readings_wide")}
-    UNION ALL BY NAME SELECT 'readings_compact' AS source_table, * REPLACE ({_FLAG_TEXT}) FROM {sql.cleaned("readings_compact")})"""
+    UNION ALL BY NAME
+    SELECT 'readings_compact' AS source_table, * REPLACE ({_FLAG_TEXT}) FROM {sql.cleaned("readings_compact")})"""
 
 
 def wide_to_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +140,8 @@ def wide_to_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMPACTED_READINGS_SQL = f"""
-SELECT row_id, {", ".join(f"{sql.as_float(name)} AS {name}" for name in MEASURES)}, category_a, category_b, category_c, status,
+SELECT row_id, {", ".join(f"{sql.as_float(name)} AS {name}" for name in MEASURES)},
+       category_a, category_b, category_c, status,
        quantity::TINYINT AS quantity, score::SMALLINT AS score, priority::TINYINT AS priority,
        is_flagged = 'True' AS is_flagged, {sql.as_timestamp("date_str")} AS date_ts
 FROM {sql.cleaned("readings_wide")}
@@ -137,7 +155,8 @@ def compact_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WIDENED_READINGS_SQL = f"""
-SELECT row_id, {", ".join(f"{sql.number(name)} AS {name}" for name in MEASURES)}, category_a, category_b, category_c, status,
+SELECT row_id, {", ".join(f"{sql.number(name)} AS {name}" for name in MEASURES)},
+       category_a, category_b, category_c, status,
        quantity::BIGINT AS quantity, score::BIGINT AS score, priority::BIGINT AS priority, {_FLAG_TEXT},
        strftime(date_ts, '%Y-%m-%d %H:%M:%S') AS date_str
 FROM readings_compact"""

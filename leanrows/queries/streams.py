@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leanrows.queries import sql_parts as sql
-from leanrows.queries.csv_files import UPLOAD_COLUMNS, WITH_UPLOADS
+from leanrows.queries.csv_files import WITH_UPLOADS
 from leanrows.readings import ROW_ID, SIGNAL, WIDE_TYPES
 from leanrows.sources.parquet import read_table, table_path
 from leanrows.sources.workspace import new_folder
@@ -21,7 +21,8 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every arriving upload exactly once; returns the ledger of what each contributed."""
-    return UploadIngest(spark, new_folder(spark, "ingest"), UPLOAD_COLUMNS).catch_up(_stream(spark, data_dir, "csv_uploads"))
+    job = UploadIngest(spark, new_folder(spark, "ingest"))
+    return job.catch_up(_stream(spark, data_dir, "csv_uploads"))
 
 
 UPLOAD_LEDGER_SQL = f"""{WITH_UPLOADS}
@@ -39,7 +40,8 @@ SELECTED_MESSAGES_SQL = f"""
 SELECT DISTINCT delivery_id, row_id, category_a, {sql.COMPUTED_A}, {sql.COMPUTED_B}, {sql.COMPUTED_C},
        {sql.STATUS_FLAG}::TINYINT AS status_flag, value_a_group_mean
 FROM reading_feed LEFT JOIN (
-    SELECT category_a, {sql.mean("value_a")} AS value_a_group_mean FROM readings_wide GROUP BY category_a) USING (category_a)
+    SELECT category_a, {sql.mean("value_a")} AS value_a_group_mean FROM readings_wide GROUP BY category_a
+) USING (category_a)
 WHERE {sql.is_selected("readings_wide")}"""
 
 
@@ -85,13 +87,18 @@ def _needed_type_sql(name: str, dtype: str) -> str:
         is_misfit = f"{name} < -{limit} OR {name} >= {limit}"
     else:
         narrowest = "CASE WHEN count(DISTINCT x) < 100 THEN 'category' ELSE 'string' END"
-        is_misfit = f"stored_type = 'category' AND {name} IS NOT NULL AND NOT EXISTS (FROM readings_wide w WHERE w.{name} = f.{name})"
-    return f"""SELECT *, (SELECT count(DISTINCT delivery_id) FROM reading_feed f WHERE {is_misfit}) AS misfit_messages FROM (
+        is_stored = f"EXISTS (FROM readings_wide w WHERE w.{name} = f.{name})"
+        is_misfit = f"stored_type = 'category' AND {name} IS NOT NULL AND NOT {is_stored}"
+    all_values = f"(SELECT {name} AS x FROM readings_wide UNION ALL SELECT {name} FROM reading_feed)"
+    return f"""
+SELECT *, (SELECT count(DISTINCT delivery_id) FROM reading_feed f WHERE {is_misfit}) AS misfit_messages FROM (
     SELECT '{name}' AS column_name, (SELECT {narrowest} FROM (SELECT {name} AS x FROM readings_wide)) AS stored_type,
-           (SELECT {narrowest} FROM (SELECT {name} AS x FROM readings_wide UNION ALL SELECT {name} FROM reading_feed)) AS needed_type)"""
+           (SELECT {narrowest} FROM {all_values}) AS needed_type)"""
 
 
-NEEDED_TYPES_SQL = sql.union_all(_needed_type_sql(name, dtype) for name, dtype in WIDE_TYPES.items() if dtype != "double")
+NEEDED_TYPES_SQL = sql.union_all(
+    _needed_type_sql(name, dtype) for name, dtype in WIDE_TYPES.items() if dtype != "double"
+)
 
 
 def stream_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +107,5 @@ def stream_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPEEDUPS_BY_SIZE_SQL = f"""
-SELECT run_name, n_rows, run_id, finished_at, total_time_s, speedup_vs_baseline FROM {sql.latest_runs_with_speedup(within="n_rows")}"""
+SELECT run_name, n_rows, run_id, finished_at, total_time_s, speedup_vs_baseline
+FROM {sql.latest_runs_with_speedup(within="n_rows")}"""

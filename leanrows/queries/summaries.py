@@ -32,7 +32,8 @@ def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.measure_stats(read_table(spark, data_dir, "readings_wide"), CATEGORY, SIGNAL).orderBy(CATEGORY)
 
 
-GROUP_STATS_SQL = f"SELECT category_a, {sql.statistics('value_a')} FROM readings_wide WHERE category_a IS NOT NULL GROUP BY category_a"
+GROUP_STATS_SQL = f"""
+SELECT category_a, {sql.statistics("value_a")} FROM readings_wide WHERE category_a IS NOT NULL GROUP BY category_a"""
 
 
 def group_stats_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def group_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GROUP_SPREAD_SQL = f"""
-SELECT category_a, {sql.mean("value_a")} AS mean, {sql.std("value_a")} AS std, {sql.number("max(value_a) - min(value_a)")} AS range
+SELECT category_a, {sql.mean("value_a")} AS mean, {sql.std("value_a")} AS std,
+       {sql.number("max(value_a) - min(value_a)")} AS range
 FROM {sql.cleaned("readings_wide")} WHERE category_a IS NOT NULL GROUP BY category_a"""
 
 
@@ -97,7 +99,8 @@ GROUP_COUNT_SQL = f"SELECT status, value_a_count FROM ({STATUS_COUNTS_SQL})"
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact readings per status, most frequent first."""
-    return aggregates.count_by(read_table(spark, data_dir, "readings_compact"), "status").orderBy(F.desc("count"), "status")
+    counts = aggregates.count_by(read_table(spark, data_dir, "readings_compact"), "status")
+    return counts.orderBy(F.desc("count"), "status")
 
 
 VALUE_COUNTS_SQL = "SELECT status, count(*) AS count FROM readings_compact WHERE status IS NOT NULL GROUP BY status"
@@ -105,7 +108,8 @@ VALUE_COUNTS_SQL = "SELECT status, count(*) AS count FROM readings_compact WHERE
 
 def percent_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's share of all bytes sent."""
-    return aggregates.shares_of_total(read_table(spark, data_dir, "device_extract"), "device_id", "bytes_sent", "device_bytes")
+    devices = read_table(spark, data_dir, "device_extract")
+    return aggregates.shares_of_total(devices, "device_id", "bytes_sent", "device_bytes")
 
 
 PERCENT_OF_TOTAL_SQL = """
@@ -117,7 +121,8 @@ FROM (SELECT device_id, coalesce(sum(bytes_sent), 0) AS bytes, nullif(sum(sum(by
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 readings with the highest score; the earlier one wins a tie."""
-    return without_nan(top_rows(read_table(spark, data_dir, "readings_wide"), [F.desc_nulls_last("score"), F.asc(ROW_ID)]))
+    readings = read_table(spark, data_dir, "readings_wide")
+    return without_nan(top_rows(readings, [F.desc_nulls_last("score"), F.asc(ROW_ID)]))
 
 
 TOP_SCORES_SQL = f"""

@@ -31,7 +31,8 @@ MERGED_READINGS_SQL = f"""
 SELECT row_id, {sql.READING_COLUMNS}, delivery_id,
        CASE WHEN row_id IN (SELECT row_id FROM readings_wide) THEN 'updated' ELSE 'inserted' END AS outcome
 FROM {sql.LATEST_VERSIONS}
-UNION ALL SELECT *, NULL, 'kept' FROM {sql.cleaned("readings_wide")} WHERE row_id NOT IN (SELECT row_id FROM reading_feed)"""
+UNION ALL
+SELECT *, NULL, 'kept' FROM {sql.cleaned("readings_wide")} WHERE row_id NOT IN (SELECT row_id FROM reading_feed)"""
 
 
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def extend_category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 EXTENDED_DICTIONARIES_SQL = sql.union_all(
     f"""SELECT '{name}' AS column_name, label, (row_number() OVER (ORDER BY is_new, label) - 1)::INT AS code, is_new
     FROM (SELECT label, bool_and(in_feed) AS is_new
-          FROM (SELECT {name} AS label, false AS in_feed FROM readings_wide UNION ALL SELECT {name}, true FROM reading_feed)
+          FROM (SELECT {name} AS label, false AS in_feed FROM readings_wide
+                UNION ALL SELECT {name}, true FROM reading_feed)
           WHERE label IS NOT NULL GROUP BY label)"""
     for name in LABELS
 )

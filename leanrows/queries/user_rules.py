@@ -53,7 +53,9 @@ def _describe_load(device: pd.DataFrame) -> dict[str, float | None]:
 
 
 def _describe_load_in_spark(devices: DataFrame) -> DataFrame:
-    return spread(devices, "device_id", "load_ratio").join(exact_median(devices, "device_id", "load_ratio"), "device_id", "left")
+    """The same rule for devices with too many rows to hand to Python in one piece."""
+    medians = exact_median(devices, "device_id", "load_ratio")
+    return spread(devices, "device_id", "load_ratio").join(medians, "device_id", "left")
 
 
 def apply_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +68,5 @@ def apply_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
 GROUP_RULE_SQL = f"""
 SELECT device_id, {sql.mean("x")} AS mean, {sql.std("x")} AS std, {sql.number("max(x) - min(x)")} AS range,
        {sql.number("(quantile_disc(x, 0.5) - quantile_disc(-x, 0.5)) / 2")} AS median
-FROM (SELECT device_id, {sql.number("load_ratio")} AS x FROM device_extract WHERE device_id IS NOT NULL) GROUP BY device_id"""
+FROM (SELECT device_id, {sql.number("load_ratio")} AS x FROM device_extract WHERE device_id IS NOT NULL)
+GROUP BY device_id"""

@@ -28,8 +28,8 @@ def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINE_POSITIONS_SQL = """
-SELECT row_number() OVER (ORDER BY l_shipdate NULLS LAST, l_orderkey NULLS LAST, l_linenumber NULLS LAST) - 1 AS row_pos,
-       l_shipdate, l_orderkey, l_linenumber
+SELECT row_number() OVER (ORDER BY l_shipdate NULLS LAST, l_orderkey NULLS LAST, l_linenumber NULLS LAST) - 1
+       AS row_pos, l_shipdate, l_orderkey, l_linenumber
 FROM lineitem"""
 
 
@@ -99,7 +99,8 @@ def pct_change_over_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHANGE_OVER_GAPS_SQL = f"""
 SELECT row_id, filled_value, {sql.divide("filled_value", "lag(filled_value) OVER (ORDER BY row_id)")} - 1 AS pct_change
-FROM (SELECT row_id, last_value({sql.number("value_a")} IGNORE NULLS) OVER (ORDER BY row_id) AS filled_value FROM readings_wide)"""
+FROM (SELECT row_id, last_value({sql.number("value_a")} IGNORE NULLS) OVER (ORDER BY row_id) AS filled_value
+      FROM readings_wide)"""
 
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,4 +163,5 @@ def signal_relative_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal_lags(spark, data_dir).select(ROW_ID, relative_change(SIGNAL, "lag_1").alias("pct_change"))
 
 
-SIGNAL_RELATIVE_CHANGE_SQL = f"SELECT row_id, {sql.divide('value_a', 'lag_1')} - 1 AS pct_change FROM ({SIGNAL_LAGS_SQL})"
+SIGNAL_RELATIVE_CHANGE_SQL = f"""
+SELECT row_id, {sql.divide("value_a", "lag_1")} - 1 AS pct_change FROM ({SIGNAL_LAGS_SQL})"""

@@ -43,5 +43,9 @@ PARTITIONED_TYPES = {**_NARROW_TYPES, "quantity": "smallint"}
 # The compact type of each wide column, under its wide name. CSV exports use the wide names.
 WIDE_TO_COMPACT_TYPES = {**_NARROW_TYPES, "date_str": "timestamp_ntz"}
 
+# The header of a CSV export, and all the columns that an uploaded file may have.
+EXPORT_HEADER = tuple(WIDE_TYPES)
+UPLOAD_COLUMNS = (*EXPORT_HEADER, "remark", "meter_total")
+
 # Orders the versions of one reading in the feed, oldest first.
 FEED_VERSION = ("sent_at", "delivery_id")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanrows.functions.csv_text import NULL_WORDS, is_record, split_fields
+from leanrows.functions.csv_text import NULL_WORDS, is_record, split_fields, with_nulls
 from leanrows.functions.parsing import parse
 
 # Why a line or file is set aside, in the order in which they are checked.
@@ -47,14 +47,15 @@ class CheckedLines:
             raise ValueError(f"types are given for columns that the header lacks: {', '.join(unknown)}")
 
         line, fields = F.col("line_text"), F.col("_fields")
-        well_formed = F.when(is_record(line), split_fields(line, null_words))
+        well_formed = F.when(is_record(line), split_fields(line))
         values, misfits = {}, []
         for number, name in enumerate(header):
-            text, dtype = F.get(fields, number), types.get(name, "string")
+            text, dtype = F.get("_texts", number), types.get(name, "string")
             values[f"_value_{number}"] = parse(text, dtype)
             if dtype != "string":
                 misfits.append(F.when(text.isNotNull() & F.isnull(f"_value_{number}"), name))
-        converted = lines.select("*", evaluated_once(well_formed).alias("_fields")).withColumns(values)
+        split = lines.select("*", evaluated_once(well_formed).alias("_fields"))
+        converted = split.withColumn("_texts", with_nulls(fields, null_words)).withColumns(values)
 
         has_surplus = F.size(fields) > len(header)
         first_misfit = F.when(~has_surplus, F.coalesce(*misfits, F.lit(None).cast("string")))

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from leanrows.functions.columns import col
 from leanrows.functions.csv_text import NULL_WORDS, split_lines, without_byte_order_mark
+from leanrows.limits import MULTILINE_FILE_BYTES
 from leanrows.operators.inference import infer_types
 from leanrows.operators.ranges import index_in_partition
 from leanrows.sources.csv_lines import IS_LOADED, CheckedLines
-from leanrows.sources.files import require_input
+from leanrows.sources.files import data_files, require_input
 from leanrows.sources.literals import literal_table
 from leanrows.sources.parquet import write_parquet
 from leanrows.sources.workspace import new_folder
@@ -34,7 +35,7 @@ class CsvFormat:
     :param null_words: the fields that stand for a missing value.
     :param line_end: what ends a record; by default any of LF, CRLF and CR.
     :param multiline: quoted fields may span lines. No reader can then start in the middle of a file, so
-        this suits exports in many files of modest size. A record counts as one line.
+        each file must be within ``spark.leanrows.multilineFileBytes``. A record counts as one line.
     """
 
     null_words: tuple[str, ...] = NULL_WORDS
@@ -110,6 +111,9 @@ def read_csv(
 def _read_lines(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
     text = F.col("value")
     if csv_format.multiline:
+        too_large = data_files(spark, path).where(F.col("length") > MULTILINE_FILE_BYTES.of(spark)).first()
+        if too_large:
+            raise ValueError(f"{too_large.path} is too large for one task; see {MULTILINE_FILE_BYTES.setting}")
         text = F.explode(split_lines(without_byte_order_mark(text)))
     return spark.read.text(path, wholetext=csv_format.multiline, lineSep=csv_format.line_end).select(
         F.col("_metadata.file_path").alias("_file"),

@@ -10,10 +10,9 @@ from pyspark.sql import types as T
 from leanrows.operators.ranges import index_in_partition, range_count
 from leanrows.operators.schema import without_nan
 from leanrows.sources.csv_reader import CsvFormat
-from leanrows.sources.files import read_json, require_replaceable, write_json
+from leanrows.sources.files import SCHEMA_FILE, read_json, require_replaceable, write_json
 
 ROWS_PER_FILE = 100_000
-SCHEMA_FILE = "_schema.json"
 
 # RFC 4180 quoting, no trimming and microseconds. Spark's defaults differ on all three.
 _LOSSLESS = {
@@ -67,5 +66,5 @@ def write_lines(lines: DataFrame, header: Sequence[str], folder: str) -> CsvForm
         content = files.sortWithinPartitions("line_no").select(headed)
     else:
         content = lines.sparkSession.range(1).select(F.lit(header_line))
-    content.write.mode("overwrite").text(folder, lineSep=line_end)
+    content.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder, lineSep=line_end)
     return CsvFormat(line_end=line_end)

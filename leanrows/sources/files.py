@@ -1,12 +1,20 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
 import json
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+SCHEMA_FILE = "_schema.json"
+REPORT_FILE = "_report.json"
+
 _SUCCESS_MARKER = "_SUCCESS"
+_SIDE_FILES = (_SUCCESS_MARKER, "_temporary", SCHEMA_FILE, REPORT_FILE)
+# Spark names a data file after its task and the id of the job that wrote it.
+_DATA_FILE = re.compile(r"part-[0-9]+-[0-9a-f-]{36}.*")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -19,6 +27,12 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def sibling_path(path: str, tag: str, suffix: str = "") -> str:
+    """``folder/name.ext`` as ``folder/name_<tag><suffix>``."""
+    path = path.rstrip("/")
+    return f"{path.removesuffix(PurePosixPath(path).suffix)}_{tag}{suffix}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -90,11 +104,14 @@ def require_apart(spark: SparkSession, inputs: Iterable[str], output: str) -> No
             raise ValueError(f"writing to {output} would replace the input {path}")
 
 
-def require_replaceable(df: DataFrame, output: str) -> None:
+def require_replaceable(df: DataFrame, output: str, partition_by: Sequence[str] = ()) -> None:
     """Refuse to store ``df`` over anything but an earlier Spark output that it does not itself read."""
     spark = df.sparkSession
     names = child_names(spark, output)
-    foreign = [name for name in names if not name.startswith(("part-", "_", ".")) and "=" not in name]
+    partitions = tuple(f"{column}=" for column in partition_by)
+    foreign = [
+        name for name in names if not (_DATA_FILE.fullmatch(name) or name in _SIDE_FILES or name.startswith(partitions))
+    ]
     if foreign:
         raise FileExistsError(f"{output} holds {foreign[0]}, which is not part of an earlier output")
     if names:

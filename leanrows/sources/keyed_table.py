@@ -12,18 +12,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leanrows.functions.columns import quoted
+from leanrows.functions.columns import col, quoted
 from leanrows.operators.aggregates import latest_per_key
 from leanrows.sources.files import child_names, is_complete
+from leanrows.sources.workspace import stage
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_FOLDER_NAME = re.compile(rf"([0-9]{{10}})-(?:{_SNAPSHOT}|{_CHANGES})")
+# What a folder holds: the whole table, the rows of one upsert, or the rows of all upserts since the snapshot.
+_SNAPSHOT, _CHANGES, _MERGED = "snapshot", "changes", "merged"
+_FOLDER_NAME = re.compile(rf"[0-9]{{10}}-(?:{_SNAPSHOT}|{_CHANGES}|{_MERGED})")
+
+# A snapshot is rewritten only for changes of at least this share of its rows.
+_REWRITE_SHARE = 0.1
 
 
 class KeyedTable:
     """The table in ``path`` whose ``keys`` are unique and never null.
 
-    After ``max_changes`` upserts the next one writes a fresh snapshot, which bounds the cost of reading.
+    After ``max_changes`` upserts the next one merges them, which bounds the cost of reading. They go
+    into a fresh snapshot only if they are a good share of it, so small updates of a huge table stay small.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
@@ -33,16 +39,19 @@ class KeyedTable:
         self.max_changes = max_changes
 
     def exists(self) -> bool:
+        """Whether a first write has completed."""
         return bool(self.live_folders())
 
     def live_folders(self) -> list[str]:
-        """The last complete snapshot and the complete changes after it. Earlier folders are only history."""
-        folders = []
+        """The folders that make up the table now, the snapshot first. All others are only history."""
+        folders, has_all_changes = [], False
         for name in reversed(self._folder_names()):
-            if is_complete(self.spark, f"{self.path}/{name}"):
-                folders.append(f"{self.path}/{name}")
-                if name.endswith(_SNAPSHOT):
+            folder, is_snapshot = f"{self.path}/{name}", name.endswith(_SNAPSHOT)
+            if (is_snapshot or not has_all_changes) and is_complete(self.spark, folder):
+                folders.append(folder)
+                if is_snapshot:
                     return folders[::-1]
+                has_all_changes = name.endswith(_MERGED)
         return []
 
     def read(self) -> DataFrame:
@@ -50,7 +59,8 @@ class KeyedTable:
         folders = self.live_folders()
         if not folders:
             raise FileNotFoundError(f"no complete table in {self.path}")
-        return self._overlay(folders)
+        snapshot, *changes = self._load(folders)
+        return self._overlay(snapshot, self._merged(changes)) if changes else snapshot
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -59,34 +69,42 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, one per key, in place of any stored rows with the same keys."""
         folders = self.live_folders()
-        if not folders:
-            self.replace(rows)
-        elif len(folders) > self.max_changes:
-            self.replace(self._overlay(folders, rows))
+        if len(folders) <= self.max_changes:
+            self._write(rows, _CHANGES if folders else _SNAPSHOT)
+            return
+        snapshot, *changes = self._load(folders)
+        merged = self._merged([*changes, stage(rows)])
+        if merged.count() < _REWRITE_SHARE * snapshot.count():
+            self._write(merged, _MERGED)
         else:
-            self._write(rows, _CHANGES)
+            self.replace(self._overlay(snapshot, merged))
 
     def newer_versions(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """The latest of ``rows`` per key, unless the stored row is as new. A null stored version is the oldest."""
         latest = latest_per_key(rows, self.keys, version)
         if not self.exists():
             return latest
-        own_version = F.struct(*map(quoted, version))
-        versioned = self.read().where(F.col(quoted(version[0])).isNotNull())
-        compared = latest.join(versioned.select(*map(quoted, self.keys), own_version.alias("_stored")), self.keys, "left")
+        keys, own_version = [quoted(name) for name in self.keys], F.struct(*map(quoted, version))
+        stored = self.read().where(col(version[0]).isNotNull()).select(*keys, own_version.alias("_stored"))
+        # Spark broadcasts the keys of a small batch here, and the table is then scanned but not shuffled.
+        rivals = stored.join(latest.select(*keys), self.keys, "semi")
         is_newer = F.col("_stored").isNull() | (own_version > F.col("_stored"))
-        return compared.where(is_newer).select(*map(quoted, rows.columns))
+        return latest.join(rivals, self.keys, "left").where(is_newer).select(*map(quoted, rows.columns))
 
-    def _overlay(self, folders: Sequence[str], *unwritten: DataFrame) -> DataFrame:
+    def _load(self, folders: Sequence[str]) -> list[DataFrame]:
         snapshot = self.spark.read.parquet(folders[0])
-        layers = [*(self.spark.read.schema(snapshot.schema).parquet(folder) for folder in folders[1:]), *unwritten]
-        if not layers:
-            return snapshot
-        numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
-        changes = reduce(DataFrame.unionByName, numbered)
-        current = changes if len(layers) == 1 else latest_per_key(changes, self.keys, ["_layer"])
+        return [snapshot, *(self.spark.read.schema(snapshot.schema).parquet(folder) for folder in folders[1:])]
+
+    def _merged(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """The last row of every key in ``changes``, which stand oldest first."""
+        if len(changes) == 1:
+            return changes[0]
+        numbered = [rows.withColumn("_upsert_no", F.lit(number)) for number, rows in enumerate(changes)]
+        return latest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, ["_upsert_no"]).drop("_upsert_no")
+
+    def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = snapshot.join(changes.select(*map(quoted, self.keys)), self.keys, "anti")
-        return untouched.select(*map(quoted, snapshot.columns)).unionByName(current.drop("_layer"))
+        return untouched.select(*map(quoted, snapshot.columns)).unionByName(changes)
 
     def _folder_names(self) -> list[str]:
         return [name for name in child_names(self.spark, self.path) if _FOLDER_NAME.fullmatch(name)]

@@ -19,6 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` in place of any earlier output in ``folder`` and return the stored table."""
-    require_replaceable(df, folder)
+    require_replaceable(df, folder, partition_by)
     df.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -2,20 +2,22 @@
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leanrows.functions.draws import Draws, ticks
 from leanrows.functions.scalar import flag_text, timestamp_text
+from leanrows.limits import ROWS_PER_RANGE
 from leanrows.operators.categories import as_category
+from leanrows.operators.ranges import IS_OWN
 from leanrows.readings import COMPACT_TYPES, INTEGER_BOUNDS, LABELS, PARTITIONED_TYPES, ROW_ID, WIDE_TYPES
 
 DEFAULT_SEED = 42
 DEFAULT_PARTITIONS = 8
 
-_ROWS_PER_TASK = 2_000_000
-
 
 def drawn_columns(seed: int = DEFAULT_SEED) -> dict[str, Column]:
     """Every column of a reading as a function of ``row_id``, at full precision. Columns are independent."""
@@ -33,45 +35,75 @@ def drawn_columns(seed: int = DEFAULT_SEED) -> dict[str, Column]:
     }
 
 
+@dataclass(frozen=True)
+class GeneratedReadings:
+    """Readings with the ids 0 to ``n_rows - 1``, in the layout given by ``types``.
+
+    They are made in ``n_partitions`` contiguous parts, by default one per core. A part too large for one
+    task is made by several.
+    """
+
+    spark: SparkSession
+    types: Mapping[str, str]
+    n_rows: int
+    seed: int = DEFAULT_SEED
+    n_partitions: int | None = None
+
+    def __post_init__(self):
+        if self.n_rows < 0:
+            raise ValueError(f"cannot make {self.n_rows} rows")
+        if self.n_partitions is not None and self.n_partitions < 1:
+            raise ValueError(f"cannot make {self.n_partitions} partitions")
+
+    def table(self) -> DataFrame:
+        """Every reading once."""
+        return self.spark.range(0, self.n_rows, 1, self._task_count).toDF(ROW_ID).select("*", *self._columns)
+
+    def in_ranges(self, reach: int) -> DataFrame:
+        """The readings laid out for ``roll_sorted``.
+
+        A reading follows from its id alone, so each task makes the ``reach`` rows before its own again
+        and nothing has to be shuffled or sorted.
+        """
+        tasks = self._task_count
+        length = reach + max(1, math.ceil(self.n_rows / tasks))
+        row_ids = self.spark.range(0, tasks * length, 1, tasks).selectExpr(
+            f"id - (id div {length} + 1) * {reach} AS {ROW_ID}", f"id % {length} >= {reach} AS {IS_OWN}"
+        )
+        return row_ids.where(F.col(ROW_ID).between(0, self.n_rows - 1)).select("*", *self._columns)
+
+    @property
+    def _task_count(self) -> int:
+        parts = self.n_partitions or self.spark.sparkContext.defaultParallelism
+        return parts * max(1, math.ceil(self.n_rows / (parts * ROWS_PER_RANGE.of(self.spark))))
+
+    @cached_property
+    def _columns(self) -> list[Column]:
+        drawn = drawn_columns(self.seed)
+        if self.types == WIDE_TYPES:
+            drawn.update(is_flagged=flag_text(drawn["is_flagged"]), date_str=timestamp_text(drawn["date_ts"]))
+            return [drawn[name].alias(name) for name in self.types]
+        return [
+            as_category(drawn[name], name, LABELS[name]) if name in LABELS else drawn[name].cast(dtype).alias(name)
+            for name, dtype in self.types.items()
+        ]
+
+
 def wide_readings(spark: SparkSession, n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Readings in doubles, bigints and plain text, with the flag and the time as text."""
-    columns = drawn_columns(seed)
-    columns.update(is_flagged=flag_text(columns["is_flagged"]), date_str=timestamp_text(columns["date_ts"]))
-    return _row_ids(spark, n_rows).withColumns({name: columns[name] for name in WIDE_TYPES})
+    return GeneratedReadings(spark, WIDE_TYPES, n_rows, seed).table()
 
 
 def compact_readings(spark: SparkSession, n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Readings in floats, narrow integers and categories, with a real boolean and timestamp."""
-    return _in_narrow_types(_row_ids(spark, n_rows), COMPACT_TYPES, seed)
+    return GeneratedReadings(spark, COMPACT_TYPES, n_rows, seed).table()
 
 
 def partitioned_readings(
     spark: SparkSession, n_rows: int, seed: int = DEFAULT_SEED, n_partitions: int = DEFAULT_PARTITIONS
 ) -> DataFrame:
-    """Compact readings without a time, in contiguous partitions of equal size named by ``partition_no``.
-
-    A partition too large for one task is made by several.
-    """
-    if n_partitions < 1:
-        raise ValueError(f"cannot make {n_partitions} partitions")
-    readings = _in_narrow_types(_row_ids(spark, n_rows, n_partitions), PARTITIONED_TYPES, seed)
+    """Compact readings without a time, in contiguous partitions of equal size named by ``partition_no``."""
+    readings = GeneratedReadings(spark, PARTITIONED_TYPES, n_rows, seed, n_partitions).table()
     # Spark starts partition p of a range at floor(p * n_rows / n_partitions); this is the inverse.
     partition_no = F.expr(f"(({ROW_ID} + 1) * {n_partitions} - 1) div {max(n_rows, 1)}")
     return readings.withColumn("partition_no", partition_no.cast("int"))
-
-
-def _row_ids(spark: SparkSession, n_rows: int, n_partitions: int | None = None) -> DataFrame:
-    if n_rows < 0:
-        raise ValueError(f"cannot make {n_rows} rows")
-    n_partitions = n_partitions or spark.sparkContext.defaultParallelism
-    tasks_per_partition = max(1, math.ceil(n_rows / (n_partitions * _ROWS_PER_TASK)))
-    return spark.range(0, n_rows, 1, n_partitions * tasks_per_partition).toDF(ROW_ID)
-
-
-def _in_narrow_types(row_ids: DataFrame, types: Mapping[str, str], seed: int) -> DataFrame:
-    drawn = drawn_columns(seed)
-    columns = [
-        as_category(drawn[name], name, LABELS[name]) if name in LABELS else drawn[name].cast(dtype).alias(name)
-        for name, dtype in types.items()
-    ]
-    return row_ids.select(ROW_ID, *columns)

@@ -22,11 +22,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other call returns."""
-    return f"{shared_folder(spark)}/leanrows/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A path in the shared folder that no other call returns. Each application has one folder of them."""
+    return f"{shared_folder(spark)}/leanrows-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and cut its lineage."""
+    """Compute ``df`` once into a checkpoint in the shared folder, and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but into Parquet: for a large table of which later steps read single columns."""
+    folder = new_folder(df.sparkSession, "staged")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -14,6 +14,7 @@ from leanrows.plans.features import is_selected, row_features
 from leanrows.plans.incremental import StoredReadings
 from leanrows.readings import CATEGORY, ROW_ID, SIGNAL, WIDE_TYPES
 from leanrows.sources.keyed_table import KeyedTable
+from leanrows.streaming.copies import drop_copies
 from leanrows.streaming.job import StreamJob
 
 
@@ -29,8 +30,8 @@ class SelectedReadings(StreamJob):
         signal_mean = F.lit(self._stored.agg(describe(SIGNAL).mean).first()[0]).cast("double")
         features = row_features()
         selected = stream.where(is_selected(stream, signal_mean)).withColumns(features)
-        once = selected.select("delivery_id", ROW_ID, CATEGORY, *features).dropDuplicates(["delivery_id"])
-        described = group_means(self._stored, CATEGORY, [SIGNAL]).attach_to(once, CATEGORY)
+        once = drop_copies(selected.select("delivery_id", ROW_ID, CATEGORY, *features), ["delivery_id"])
+        described = group_means(self._stored, CATEGORY, [SIGNAL]).attach_to(once, CATEGORY, keys_like=self._stored)
         return described.writeStream.format("parquet").option("path", self._path)
 
     def read(self) -> DataFrame:
@@ -45,10 +46,10 @@ class DailySummary(StreamJob):
         self._summary = KeyedTable(spark, f"{folder}/summary", ["sent_day", CATEGORY])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        sent_day = F.col("sent_at").cast("date").alias("sent_day")
+        messages = stream.where(F.col(CATEGORY).isNotNull()).select("delivery_id", sent_day, CATEGORY, SIGNAL)
         summary = (
-            stream.where(F.col(CATEGORY).isNotNull())
-            .select("delivery_id", F.col("sent_at").cast("date").alias("sent_day"), CATEGORY, SIGNAL)
-            .dropDuplicates(["delivery_id"])
+            drop_copies(messages, ["delivery_id"])
             .groupBy(self._summary.keys)
             .agg(F.count("*").alias("message_count"), *describe(SIGNAL).named())
         )

@@ -22,7 +22,11 @@ def stream_parquet(spark: SparkSession, path: str, max_bytes_per_batch: int = MA
 
 
 def replay_in_order(
-    table: DataFrame, order_by: Sequence[str], chunks: int, folder: str, start_job: Callable[[DataFrame], StreamingQuery]
+    table: DataFrame,
+    order_by: Sequence[str],
+    chunks: int,
+    folder: str,
+    start_job: Callable[[DataFrame], StreamingQuery],
 ) -> None:
     """Backfill a job that needs its rows in order: deliver ``table`` to it in consecutive chunks.
 

@@ -9,6 +9,7 @@ from leanrows.functions.sizes import integer_range, narrowest_integer
 from leanrows.operators.narrowing import CATEGORY_THRESHOLD, CATEGORY_TYPE, Narrowing, plan_narrowing
 from leanrows.operators.schema import select_by_type
 from leanrows.sources.keyed_table import KeyedTable
+from leanrows.streaming.copies import drop_copies
 from leanrows.streaming.job import StreamJob
 
 _SIGHTING = "struct<column_name:string,label:string,number:bigint,is_misfit:boolean>"
@@ -31,12 +32,12 @@ class TypeWatch(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         plan = plan_narrowing(self._stored, Narrowing(category_threshold=self._threshold))
         sightings = F.array(*[_sighting(step).cast(_SIGHTING) for step in plan.collect()])
+        news = stream.select("delivery_id", F.inline(sightings)).where(F.col("column_name").isNotNull())
+        bounds = [F.min("number").alias("least"), F.max("number").alias("greatest")]
         misfits = (
-            stream.select("delivery_id", F.inline(sightings))
-            .where(F.col("column_name").isNotNull())
-            .dropDuplicates(["delivery_id", "column_name"])
+            drop_copies(news, ["delivery_id", "column_name"])
             .groupBy(self._misfits.keys)
-            .agg(F.count_if("is_misfit").alias("messages"), F.min("number").alias("least"), F.max("number").alias("greatest"))
+            .agg(F.count_if("is_misfit").alias("messages"), *bounds)
         )
 
         def store(changed: DataFrame, _batch_id: int) -> None:

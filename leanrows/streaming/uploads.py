@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from leanrows.functions.columns import quoted
+from leanrows.readings import UPLOAD_COLUMNS
 from leanrows.sources.uploads import rejected_uploads, upload_records
 from leanrows.streaming.job import StreamJob
 from leanrows.streaming.sinks import BatchTable
@@ -18,7 +19,7 @@ class UploadIngest(StreamJob):
     The ledger is written last and counts what was really stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = UPLOAD_COLUMNS):
         super().__init__(spark, folder)
         self._columns = columns
         upload = "upload_id bigint, file_name string"

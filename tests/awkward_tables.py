@@ -16,7 +16,8 @@ import pyarrow.parquet as pq
 from leanrows.readings import WIDE_TYPES
 
 TEXTS = [
-    *["", " ", "A ", "a", "High", "N/A", "None", "straße", "\u00e9", "e\u0301", "\uffee", "\U0001f600", "\ufeffx", "#1"],
+    *["", " ", "A ", "a", "High", "N/A", "None"],
+    *["straße", "\u00e9", "e\u0301", "\uffee", "\U0001f600", "\ufeffx", "#1"],
     *['say "hi"', '"', '""', "a,b", "back\\slash", "end\\", '\\"', "two\nlines", "cr\ronly", "crlf\r\n", "\n", "A\n"],
     *["tab\t", "nul\x00", "line\u2028sep", "next\x85line", "x" * 1_000],
 ]
@@ -25,11 +26,13 @@ NUMBER_TEXTS = [
     *["1.00000017881393432617187499", " 5", "5 ", "1d", "0x1F", "1_0", "\u0663", "Infinity", ".", "e5", "many"],
 ]
 TIME_TEXTS = [
-    *["2020-03-08 02:30:00", "2020-02-29 23:59:59", "1582-10-10 00:00:00", "0001-01-01 00:00:00", "0000-01-01 00:00:00"],
+    *["2020-03-08 02:30:00", "2020-02-29 23:59:59"],
+    *["1582-10-10 00:00:00", "0001-01-01 00:00:00", "0000-01-01 00:00:00"],
     *["2021-02-29 00:00:00", "2020-01-01 24:00:00", "2020-01-01 00:00:60", "2020-1-1 00:00:00", "2020-01-01"],
     *["2020-01-01T00:00:00", "2020-01-01 00:00:00.5", " 2020-01-01 00:00:00", "2020-01-01 00:00:00\n", ""],
 ]
 NULL_TEXTS = ["", "NA", "N/A", "null", "NULL", "NaN", "nan", "None"]
+EDGE_LEVELS = [30.0, 50.0, 30.0000001, 50.0000001, 2.5]
 START = datetime(2020, 3, 7, 23)
 
 
@@ -47,7 +50,7 @@ class _Maker(random.Random):
         signal = self.mostly(self.gauss(0, 1), [*missing, 0.0, -0.0, 9.0, -40.0, 4.0])
         return {
             "value_a": {"EMPTY": None, "FLAT": 0.1}.get(category, signal),
-            "value_b": self.mostly(self.uniform(0, 100), [*missing, *extreme, 30.0, 50.0, 30.0000001, 50.0000001, 2.5], 0.2),
+            "value_b": self.mostly(self.uniform(0, 100), [*missing, *extreme, *EDGE_LEVELS], 0.2),
             "value_c": self.mostly(self.expovariate(0.2), [*missing, *extreme, *extreme, 20.0, -1.0], 0.2),
             "value_d": self.mostly(self.gauss(50, 15), [*missing, math.inf, -999.0, 1e39], 0.2),
             "value_e": self.mostly(1e6 + self.uniform(0, 10_000), [*missing, math.inf, -math.inf, 1000.0, 10_000.0]),
@@ -77,7 +80,8 @@ class _Maker(random.Random):
         rows = self.readings_wide()
         for row in rows:
             flag = {"True": True, "False": False}.get(row["is_flagged"])
-            row.update(quantity=self.randint(-128, 127), is_flagged=flag, date_ts=self.mostly(self.time(), [None], 0.35))
+            row.update(quantity=self.randint(-128, 127), is_flagged=flag)
+            row.update(date_ts=self.mostly(self.time(), [None], 0.35))
             row.update(value_d=None, priority=self.randint(1, 9))
         rows[100].update(value_a=-math.inf, category_a="INF")
         return rows
@@ -85,7 +89,8 @@ class _Maker(random.Random):
     def reading_feed(self) -> list[dict]:
         messages = []
         for delivery_id in range(400):
-            row_id = self.mostly(self.choice([self.randrange(-520, -400), 2**62 + self.randrange(1_150, 1_300)]), [-450], 0.3)
+            near_an_end = self.choice([self.randrange(-520, -400), 2**62 + self.randrange(1_150, 1_300)])
+            row_id = self.mostly(near_an_end, [-450], 0.3)
             message = {"delivery_id": delivery_id, "row_id": row_id, "sent_at": self.time(), **self.reading()}
             message["value_a"] = self.mostly(message["value_a"], [math.inf, -math.inf], 0.02)
             message["category_c"] = self.mostly(message["category_c"], ["region_new"])
@@ -114,7 +119,8 @@ class _Maker(random.Random):
     def record(self, header: Sequence[str], odd_chance: float, broken_chance: float) -> str:
         fields = [self.field(name, odd_chance) for name in header]
         line = self.mostly(",".join(fields), ["", " ", '""', ",".join(fields[:2])], odd_chance)
-        broken = [line + ",", line + ',"x', line + '"', f'"{line}', f'a"b{line}', f'"a" {line}', line + "\rx", line[:25]]
+        broken = [line + ",", line + ',"x', line + '"', f'"{line}', f'a"b{line}', f'"a" {line}']
+        broken += [line + "\rx", line[:25]]
         return self.mostly(line, broken, broken_chance)
 
     def readings_csv(self) -> list[dict]:
@@ -123,14 +129,17 @@ class _Maker(random.Random):
         return [{"line_no": 3 * number - 50, "line_text": line} for number, line in enumerate(lines)]
 
     def csv_uploads(self) -> list[dict]:
-        texts = ["", "\ufeff", "\n\r\n", "a,a\n1,2", 'a,"a"', "a,A, a\n1,2,3", "\n\nvalue_a\n\n1\n\n", 'a,,"b""\nc"\r\n,\r\n']
-        texts += ['"', "a\n1\r", "a\n1\r2", "\ufeff\ufeffscore\n1", '\ufeff"score"\n""', "NA\nNA", "a,b\n1,2,\n", "a\n,"]
+        texts = ["", "\ufeff", "\n\r\n", "a,a\n1,2", 'a,"a"', "a,A, a\n1,2,3", "\n\nvalue_a\n\n1\n\n"]
+        texts += ['a,,"b""\nc"\r\n,\r\n', '"', "a\n1\r", "a\n1\r2"]
+        texts += ["\ufeff\ufeffscore\n1", '\ufeff"score"\n""', "NA\nNA", "a,b\n1,2,\n", "a\n,"]
         texts += ["n\n" + "\n".join(f"v{n}" for n in range(count)) + "\nNA\nv0" for count in (99, 100)]
         for size in [0, 1_000, 2_001, *[self.randrange(12) for _ in range(60)]]:
-            header = self.sample([*WIDE_TYPES, "remark", "meter_total", "Status"], 3 if size > 99 else self.randint(1, 17))
+            width = 3 if size > 99 else self.randint(1, 17)
+            header = self.sample([*WIDE_TYPES, "remark", "meter_total", "Status"], width)
             records = [self.record(header, 0.05, 0.02 * (size < 99)) for _ in range(size)]
             line_end = self.choice(["\n", "\r\n"])
-            texts.append(self.mostly("", ["\ufeff"]) + line_end.join([",".join(header), *records]) + self.choice(["", line_end]))
+            text = line_end.join([",".join(header), *records])
+            texts.append(self.mostly("", ["\ufeff"]) + text + self.choice(["", line_end]))
         return [
             {"upload_id": 7 * number, "file_name": self.choice(TEXTS), "received_at": self.time(), "csv_text": text}
             for number, text in enumerate([*texts, texts[-1]])
@@ -231,4 +240,5 @@ def write_tables(folder: Path, schemas_from: Path, empty: bool = False) -> None:
         schema = pq.read_schema(schemas_from / f"{name}.parquet").remove_metadata()
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[part::3], schema), folder / f"{name}.parquet" / f"part-{part}.parquet")
+            path = folder / f"{name}.parquet" / f"part-{part}.parquet"
+            pq.write_table(pa.Table.from_pylist(rows[part::3], schema), path)

@@ -45,7 +45,8 @@ def _sort_key(row: tuple) -> tuple:
 def assert_same_rows(found, expected, tolerance: float = 1e-9) -> None:
     found, expected = sorted(rows_of(found), key=_sort_key), sorted(rows_of(expected), key=_sort_key)
     for found_row, expected_row in zip(found, expected):
-        same = found_row == expected_row or all(is_close(*pair, tolerance) for pair in zip(found_row, expected_row, strict=True))
+        pairs = zip(found_row, expected_row, strict=True)
+        same = found_row == expected_row or all(is_close(*pair, tolerance) for pair in pairs)
         assert same, f"\nfound    {found_row}\nexpected {expected_row}"
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
@@ -54,7 +55,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     """Same column names, types and rows."""
     with sql_over(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema, True)]
+    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
     assert_same_rows(result, expected)
 
 
@@ -64,9 +66,10 @@ def values_of(df: DataFrame, column: Column | str) -> list:
 
 
 def physical_plan(df: DataFrame) -> str:
+    """A fresh plan for ``df``. One that has already run is printed twice: as planned and as adapted."""
     printed = io.StringIO()
     with redirect_stdout(printed):
-        df.explain()
+        df.select("*").explain()
     return printed.getvalue()
 
 

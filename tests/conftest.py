@@ -78,4 +78,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[Limit | str, object], N
 @pytest.fixture
 def table(spark: SparkSession) -> Callable[..., DataFrame]:
     """Build a table from a schema and rows. Rows of one column may be given as bare values."""
-    return lambda schema, rows: literal_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+
+    def build(schema: str, rows: list) -> DataFrame:
+        return literal_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+
+    return build

@@ -5,10 +5,12 @@ import pytest
 
 from leanrows.cli import main
 from leanrows.operators.narrowing import Narrowing
+from leanrows.plans.incremental import StoredDictionaries
+from leanrows.queries import streams, updates
 from leanrows.settings import Settings, load_settings
 from leanrows.sources.csv_writer import read_written_csv
 from leanrows.sources.parquet import table_path
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -20,12 +22,15 @@ def test_the_shipped_config_states_the_defaults():
 def test_arguments_beat_the_config_file_which_beats_the_defaults(tmp_path):
     pytest.importorskip("yaml")
     path = tmp_path / "config.yaml"
-    path.write_text("pipeline: {n_rows: 5, seed: 1}\nbenchmark: {output_dir: b}\noptimization: {downcast_floats: false}")
+    sections = ["pipeline: {n_rows: 5, seed: 1}", "benchmark: {output_dir: b}"]
+    path.write_text("\n".join([*sections, "optimization: {downcast_floats: false}"]))
     expected = Settings(n_rows=5, seed=2, benchmark_dir="b", narrowing=Narrowing(downcast_floats=False))
     assert load_settings(path, seed=2, n_rows=None) == expected
 
 
-@pytest.mark.parametrize("config", [{"outputs": {}}, {"pipeline": {"rows": 5}}, {"pipeline": {"seed": "1"}}, {"pipeline": {"seed": True}}])
+@pytest.mark.parametrize(
+    "config", [{"outputs": {}}, {"pipeline": {"rows": 5}}, {"pipeline": {"seed": "1"}}, {"pipeline": {"seed": True}}]
+)
 def test_mistakes_in_a_config_are_refused(tmp_path, config):
     (tmp_path / "config.json").write_text(json.dumps(config))
     with pytest.raises(ValueError):
@@ -52,13 +57,15 @@ def test_optimize_writes_beside_its_input(spark, tmp_path, capsys):
 
 def test_convert_takes_types_by_name(spark, tmp_path):
     (tmp_path / "data.csv").write_text("a,b\n1,2\n")
-    assert main(["convert", "--input", str(tmp_path / "data.csv"), "--output", str(tmp_path / "out"), "--type", "b=float"]) == 0
+    paths = ["--input", str(tmp_path / "data.csv"), "--output", str(tmp_path / "out")]
+    assert main(["convert", *paths, "--type", "b=float"]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).dtypes == [("row_id", "bigint"), ("a", "bigint"), ("b", "float")]
 
 
 def test_compare_saves_results_and_a_readable_report(sample_dir, tmp_path):
     assert main(["compare", "--input", table_path(sample_dir, "run_log"), "--output", str(tmp_path)]) == 0
-    results = [json.loads(line) for path in (tmp_path / "results").glob("part-*") for line in path.read_text().splitlines()]
+    lines = [line for path in (tmp_path / "results").glob("part-*") for line in path.read_text().splitlines()]
+    results = [json.loads(line) for line in lines]
     report = "".join(path.read_text() for path in sorted((tmp_path / "report").glob("part-*")))
     assert report.startswith("# Latest runs compared with `slow`")
     for result in results:
@@ -75,3 +82,30 @@ def test_profile_shows_sizes_and_savings(awkward_dir, capsys):
 def test_a_missing_input_is_an_error(tmp_path, capsys, command):
     assert main([command, "--input", str(tmp_path / "absent")]) == 1
     assert "input not found" in capsys.readouterr().err
+
+
+def test_generated_readings_are_valid_and_survive_an_export(spark, tmp_path, capsys):
+    readings, export = str(tmp_path / "readings"), str(tmp_path / "export")
+    assert main(["generate", "wide", "--rows", "50", "--output", readings]) == 0
+    assert main(["validate", "--input", readings]) == 0
+    assert capsys.readouterr().out.replace(" ", "").count("|0|50|0|") == 14
+    assert main(["export", "--input", readings, "--output", export]) == 0
+    assert_same_rows(read_written_csv(spark, export), spark.read.parquet(readings), tolerance=0)
+    assert main(["formats", "--input", readings, "--output", str(tmp_path / "formats")]) == 0
+    assert "compression_ratio" in capsys.readouterr().out
+
+
+def test_a_feed_updates_only_a_result_that_was_stored(spark, awkward_dir, tmp_path):
+    update = ["update", "dictionaries", "--output", str(tmp_path / "stored")]
+    feed = ["--feed", table_path(awkward_dir, "reading_feed")]
+    assert main(update) == main([*update, *feed]) == 1
+    assert main([*update, "--readings", table_path(awkward_dir, "readings_wide")]) == main([*update, *feed]) == 0
+    stored = StoredDictionaries(spark, str(tmp_path / "stored")).read()
+    assert_matches_sql(stored, updates.EXTENDED_DICTIONARIES_SQL, awkward_dir)
+
+
+def test_a_stream_catches_up_and_stops(spark, awkward_dir, tmp_path):
+    stream = ["stream", "selected", "--input", table_path(awkward_dir, "reading_feed"), "--output", str(tmp_path)]
+    assert main(stream) == 1
+    assert main([*stream, "--readings", table_path(awkward_dir, "readings_wide")]) == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "selected")), streams.SELECTED_MESSAGES_SQL, awkward_dir)

@@ -8,9 +8,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from leanrows.limits import MULTILINE_FILE_BYTES
 from leanrows.plans.conversion import convert_csv
 from leanrows.queries import csv_files
-from leanrows.queries.storage import format_comparison
+from leanrows.queries.storage import format_comparison, narrowed_format_comparison
 from leanrows.sources.csv_reader import CsvFormat, read_csv
 from leanrows.sources.csv_writer import read_written_csv, write_csv
 from leanrows.sources.parquet import read_table
@@ -53,7 +54,12 @@ def test_rejected_lines_keep_their_place_text_and_reason(spark, tmp_path):
 def test_file_order_survives_many_splits_files_and_compression(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 700)
     configure("spark.sql.files.openCostInBytes", 1)
-    parts = {"part-2.csv": range(20), "part-9.csv.gz": range(20, 500), "part-10.csv": range(500, 1_500), "part-11.csv": []}
+    parts = {
+        "part-2.csv": range(20),
+        "part-9.csv.gz": range(20, 500),
+        "part-10.csv": range(500, 1_500),
+        "part-11.csv": [],
+    }
     for name, numbers in parts.items():
         content = ("n\n" + "".join(f"{n}\n" + '"broken\n' * (n % 50 == 0) for n in numbers)).encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
@@ -67,6 +73,13 @@ def test_quoted_fields_may_span_lines_if_the_format_says_so(spark, tmp_path):
     assert_same_rows(found.rejected.select("line_no", "line_text"), [(3, '2,stray"')])
 
 
+def test_a_file_that_cannot_be_split_must_fit_one_task(spark, tmp_path, configure):
+    configure(MULTILINE_FILE_BYTES, 10)
+    (tmp_path / "in.csv").write_text('text\n"two\nlines"')
+    with pytest.raises(ValueError, match="too large for one task"):
+        read_csv(spark, str(tmp_path), csv_format=CsvFormat(multiline=True))
+
+
 @pytest.mark.parametrize(
     ("files", "types", "message"),
     [
@@ -133,6 +146,12 @@ def test_both_formats_keep_all_rows_and_text(spark, awkward_dir):
     assert min(report) > 0 and report.compression_ratio == report.csv_size_mb / report.parquet_size_mb
 
 
+def test_narrowed_files_keep_all_rows_and_text(spark, awkward_dir):
+    reports = {report.types: report for report in narrowed_format_comparison(spark, awkward_dir).collect()}
+    assert reports["stored"][1:5] == reports["narrowed"][1:5]
+    assert reports["stored"].parquet_size_mb > reports["narrowed"].parquet_size_mb
+
+
 def test_an_upload_is_rejected_whole_with_its_reason(table):
     reasons = {"\n": "no_header", 'a,"a"': "repeated_header_name", "a\n1\n2,3": "surplus_fields", 'a\n"1': "quoting"}
     uploads = table("upload_id bigint, csv_text string", list(enumerate([*reasons, 'a,b\n"two\nlines"'])))

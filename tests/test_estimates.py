@@ -69,7 +69,8 @@ def test_a_value_at_exactly_the_share_is_found_among_very_many(spark):
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     groups = finite_by_category(data_dir, "value_c")
     found = rows_of(estimates.approx_group_quantiles(spark, data_dir))
-    assert {(category, count) for category, count, *_ in found} == {(key, len(values)) for key, values in groups.items()}
+    counts = {(category, len(values)) for category, values in groups.items()}
+    assert {(category, count) for category, count, *_ in found} == counts
     for category, count, *quantiles in found:
         values = np.array(groups[category])
         if count == 0:
@@ -111,7 +112,12 @@ def test_the_lag_forecast_is_the_least_squares_fit(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("values", "training_rows", "naive_error"),
-    [([0.1] * 50, 48, 0.0), ([0.1 * n for n in range(50)], 48, 0.1), ([1.0, 2.0, 0.0, 2.0], 2, 2.0), ([1.0, None, 2.0], 0, None)],
+    [
+        ([0.1] * 50, 48, 0.0),
+        ([0.1 * n for n in range(50)], 48, 0.1),
+        ([1.0, 2.0, 0.0, 2.0], 2, 2.0),
+        ([1.0, None, 2.0], 0, None),
+    ],
 )
 def test_a_forecast_without_a_unique_best_fit_is_null(table, values, training_rows, naive_error):
     fit = fit_two_lags(table("id bigint, x double", list(enumerate(values))), ["id"], "x")
@@ -164,7 +170,9 @@ def test_a_stored_model_scores_readings_it_has_not_seen(spark, tmp_path):
     assert np.mean(values_of(rows.where("id >= 3000"), predicted == F.col("flag"))) > 0.9
 
 
-@pytest.mark.parametrize(("flags", "chance"), [([True, True, None], 1.0), ([False, None, None], 0.0), ([None] * 3, 0.5)])
+@pytest.mark.parametrize(
+    ("flags", "chance"), [([True, True, None], 1.0), ([False, None, None], 0.0), ([None] * 3, 0.5)]
+)
 def test_a_flag_that_never_varies_needs_no_features(table, flags, chance):
     rows = table("x int, flag boolean", list(enumerate(flags)))
     assert values_of(rows, FlagModel.fit(rows, ["x"], "flag").probability()) == pytest.approx([chance] * 3)

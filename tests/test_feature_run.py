@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from leanrows.operators.schema import SchemaError
 from leanrows.plans import feature_run
 from leanrows.plans.feature_run import RunStopped, run_features
-from leanrows.plans.features import COMPACT
+from leanrows.plans.features import COMPACT, PARTITIONED, WIDE, select_readings
 from leanrows.queries import rows, runs, summaries
 from leanrows.readings import WIDE_TYPES
 from leanrows.settings import Settings
 from leanrows.sources.parquet import read_table, table_path
+from leanrows.sources.synthetic import GeneratedReadings
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan
 
 
@@ -71,6 +72,30 @@ def test_enriching_shuffles_the_rows_once_and_never_into_one_task(spark, sample_
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(
+    ("preset", "n_rows", "window"),
+    [(WIDE, 1_003, 300), (PARTITIONED, 101, 7), (COMPACT, 5, 1), (COMPACT, 0, 3)],
+    ids=["frames span several tasks", "borrowed scale", "lags reach beyond the frame", "no rows"],
+)
+def test_generated_readings_get_the_same_features_without_a_shuffle(spark, preset, n_rows, window):
+    generated = GeneratedReadings(spark, preset.types, n_rows, n_partitions=8)
+    enriched, by_sorting = preset.enrich_generated(generated, window), preset.enrich(generated.table(), window)
+    assert enriched.dtypes == by_sorting.dtypes
+    assert_same_rows(enriched, by_sorting)
+    plan = physical_plan(enriched)
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") and "Sort" not in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "preset"), [(runs.generated_wide_run, WIDE), (runs.generated_partitioned_run, PARTITIONED)]
+)
+def test_generated_runs_summarize_and_select_the_generated_readings(spark, awkward_dir, query, preset):
+    readings = GeneratedReadings(spark, preset.types, read_table(spark, awkward_dir, "readings_wide").count()).table()
+    result = query(spark, awkward_dir)
+    assert_same_rows(result.drop("row_count", "kept_rows"), preset.summarize(readings))
+    assert_same_rows(result.select("category_a", "kept_rows"), select_readings(readings).groupBy("category_a").count())
+
+
 def test_a_generated_run_meets_its_expectations(spark, sample_dir):
     n_rows = read_table(spark, sample_dir, "readings_wide").count()
     categories = runs.generated_run(spark, sample_dir).collect()

@@ -3,6 +3,8 @@
 import math
 import random
 import statistics
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +79,13 @@ def test_a_value_rule_never_sees_or_returns_nan(grouped):
     assert values_of(grouped, result) == [2.0, 4.0, None, None, None, 8.0]
 
 
+def test_a_value_rule_gets_plain_python_values(table):
+    row = (2**63 - 1, "text", datetime(2020, 3, 8, 2, 30), Decimal("0.10"), [1, None])
+    rows = table("n bigint, s string, t timestamp_ntz, d decimal(4,2), items array<int>", [(None,) * len(row), row])
+    seen = rows.coalesce(1).select([apply_to_values(name, repr, "string") for name in rows.columns])
+    assert_same_rows(seen, [(None,) * len(row), tuple(map(repr, row))])
+
+
 def test_a_batch_rule_keeps_all_bits_of_a_bigint_next_to_a_null(table):
     ids = table("id bigint", [2**63 - 1, None, 2**53 + 1]).coalesce(1)
     result = apply_to_batches(ids, lambda batch: batch.assign(id=batch["id"] - 1), "id bigint")
@@ -92,11 +101,12 @@ def test_a_group_over_the_limit_is_never_handed_to_python(grouped, configure):
     configure(ROWS_PER_GROUP, 2)
 
     def apply(**options):
-        return apply_to_groups(grouped, "k", lambda rows: {"n": len(rows), "by": "rule"}, "n bigint, by string", **options)
+        columns = "n bigint, by string"
+        return apply_to_groups(grouped, "k", lambda rows: {"n": len(rows), "by": "rule"}, columns, **options)
 
     with pytest.raises(ValueError, match="k = 'a' has 3 rows"):
         apply()
-    result = apply(for_large_groups=lambda rows: rows.groupBy("k").agg(F.count("*").alias("n"), F.lit("spark").alias("by")))
+    result = apply(for_large_groups=lambda rows: rows.groupBy("k").agg(F.expr("count(*) n"), F.expr("'spark' AS by")))
     assert_same_rows(result, [("a", 3, "spark"), ("b", 1, "rule"), ("c", 1, "rule")])
 
 

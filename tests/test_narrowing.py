@@ -10,8 +10,9 @@ from leanrows.operators.narrowing import Narrowing, narrow, plan_narrowing, plan
 from leanrows.operators.profiling import float_losses, footprint, integer_bounds
 from leanrows.operators.schema import SchemaError, conform, without_nan
 from leanrows.plans.conversion import to_compact
-from leanrows.plans.optimize import REPORT_FILE, optimize_table
+from leanrows.plans.optimize import optimize_table
 from leanrows.queries.narrowing import optimize_types
+from leanrows.sources.files import REPORT_FILE
 from leanrows.sources.parquet import read_table
 from leanrows.sources.workspace import materialize
 from tests.comparing import assert_same_rows, rows_of
@@ -20,7 +21,8 @@ from tests.comparing import assert_same_rows, rows_of
 @pytest.fixture
 def mixed(table):
     schema = "`n.1` bigint, kept int, `x y` double, label string, items array<bigint>"
-    return table(schema, [(127, 1, 16_777_217.0, "low", [1]), (None, 2, 1e300, "high", None), (0, 3, math.nan, None, [])])
+    rows = [(127, 1, 16_777_217.0, "low", [1]), (None, 2, 1e300, "high", None), (0, 3, math.nan, None, [])]
+    return table(schema, rows)
 
 
 def test_every_kind_of_column_is_narrowed_whatever_its_name(mixed):
@@ -57,7 +59,8 @@ def test_types_dictionaries_and_savings_are_stored_with_the_table(spark, mixed,
     stored = spark.read.parquet(str(tmp_path)) if output_format == "parquet" else optimized.table
     assert dictionary_of(stored.schema["label"]) == ["high", "low"]
     assert_same_rows(stored, narrow(mixed.drop("items")))
-    assert json.loads((tmp_path / REPORT_FILE).read_text())["savings_percent"] == optimized.savings["savings_percent"] > 0
+    report = json.loads((tmp_path / REPORT_FILE).read_text())
+    assert report["savings_percent"] == optimized.savings["savings_percent"] > 0
 
 
 def test_narrowing_the_readings_changes_only_the_digits_of_doubles(spark, awkward_dir):

@@ -22,7 +22,8 @@ def shuffled(rows):
 
 def test_rows_are_numbered_by_several_keys_with_nulls_last(table):
     times = [datetime(2020, 3, 8, 2, 30), datetime(2020, 3, 8, 3, 0), None]
-    ordered = [(text, time, n) for text in ["", "B", "a", "￮", "\U0001f600", None] for time in times for n in range(9)]
+    texts = ["", "B", "a", "\uffee", "\U0001f600", None]
+    ordered = [(text, time, n) for text in texts for time in times for n in range(9)]
     numbered = number_rows(table("`k.1` string, t timestamp_ntz, n int", shuffled(ordered)), ["k.1", "t", "n"])
     assert_same_rows(numbered, [(position, *row) for position, row in enumerate(ordered)])
 

@@ -40,7 +40,8 @@ def test_frames_equal_their_definition_across_ranges_and_batches(table, configur
 
 
 def test_worked_example(table):
-    signal = table("row_id bigint, value_a double", list(enumerate([1.0, 2.0, 4.0, None, 4.0, 4.0, 4.0, 0.0, 0.0, 5.0])))
+    values = [1.0, 2.0, 4.0, None, 4.0, 4.0, 4.0, 0.0, 0.0, 5.0]
+    signal = table("row_id bigint, value_a double", list(enumerate(values)))
     expected = [
         (0, 1.0, None, None, None, None),
         (1, 1.5, 0.707107, 0.707107, 1.0, 1.0),
@@ -103,7 +104,9 @@ def test_only_rows_that_look_back_at_a_marked_row_are_computed(table, configure)
     assert_same_rows(rolled.drop("x"), [(n, *frame) for n, frame in frames if any(0 <= n - m < 30 for m in marked)])
 
 
-@pytest.mark.parametrize("make", [lambda: Rolling("x", 0), lambda: Rolling("x", 3, min_periods=4), lambda: Earlier("x", -1, "y")])
+@pytest.mark.parametrize(
+    "make", [lambda: Rolling("x", 0), lambda: Rolling("x", 3, min_periods=4), lambda: Earlier("x", -1, "y")]
+)
 def test_impossible_frames_are_refused(make):
     with pytest.raises(ValueError):
         make()

@@ -29,6 +29,14 @@ def test_a_sink_never_replaces_other_files_or_its_own_input(spark, tmp_path):
     assert stored.count() == 5
 
 
+@pytest.mark.parametrize("name", [".settings", "_notes.txt", "part-1.csv", "day=1"])
+def test_a_file_that_only_resembles_an_output_is_not_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_parquet(spark.range(1), str(tmp_path))
+    assert (tmp_path / name).read_text() == "keep"
+
+
 def test_ranges_are_stored_in_row_order_by_several_tasks_each(spark, tmp_path, configure):
     configure(ROWS_PER_RANGE, 100)
     write_in_ranges(spark.range(999, -1, -1), ["id"], str(tmp_path), parts=2)
@@ -57,6 +65,16 @@ def test_later_upserts_win_before_and_after_compaction(spark, table, tmp_path):
     assert [Path(folder).name[-10:] for folder in stored.live_folders()] == ["4-snapshot", "05-changes"]
 
 
+def test_small_upserts_are_merged_without_rewriting_the_table(spark, table, tmp_path):
+    stored, expected = KeyedTable(spark, str(tmp_path), ["k"], max_changes=2), dict.fromkeys(range(100), 0)
+    stored.replace(table("k int, v int", list(expected.items())))
+    for version, keys in enumerate([[1, 2], [2, 200], [200, 3], [1]], start=1):
+        stored.upsert(table("k int, v int", [(key, version) for key in keys]))
+        expected.update(dict.fromkeys(keys, version))
+    assert_same_rows(stored.read(), expected.items())
+    assert [Path(folder).name[9:] for folder in stored.live_folders()] == ["1-snapshot", "4-merged", "5-changes"]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["id"])
     stored.replace(spark.range(3))

@@ -8,15 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leanrows.queries import streams
-from leanrows.queries.csv_files import UPLOAD_COLUMNS
 from leanrows.sources.parquet import read_table, table_path
+from leanrows.streaming.copies import drop_copies
 from leanrows.streaming.feed import DailySummary, LatestReadings, SelectedReadings
 from leanrows.streaming.rolling import RollingFeatures
 from leanrows.streaming.runs import RunComparison
 from leanrows.streaming.sources import stream_parquet
 from leanrows.streaming.type_watch import TypeWatch
 from leanrows.streaming.uploads import UploadIngest
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def forget_commit(folder: Path, batch_id: int) -> None:
@@ -62,9 +62,9 @@ def stored(spark, awkward_dir):
 
 
 def test_uploads_are_loaded_once(deliver, parts, awkward_dir, spark, tmp_path):
-    ledger = deliver(lambda *place: UploadIngest(*place, UPLOAD_COLUMNS), parts("csv_uploads"))
+    ledger = deliver(UploadIngest, parts("csv_uploads"))
     assert_matches_sql(ledger, streams.UPLOAD_LEDGER_SQL, awkward_dir)
-    job = UploadIngest(spark, str(tmp_path / "job"), UPLOAD_COLUMNS)
+    job = UploadIngest(spark, str(tmp_path / "job"))
     assert job.records.read().count() == sum(upload.records_loaded for upload in ledger.collect())
     assert job.rejected.read().count() == ledger.where("NOT accepted").count()
 
@@ -78,6 +78,16 @@ def test_late_and_repeated_messages_count_once_per_day(deliver, parts, awkward_d
     assert_matches_sql(deliver(DailySummary, parts("reading_feed")), streams.DAILY_SUMMARY_SQL, awkward_dir)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "once")
+    spark.range(0, 30_000, 1, 3).selectExpr("if(id % 1000 = 0, id, -1) AS message").write.parquet(inbox)
+    writer = drop_copies(stream_parquet(spark, inbox), ["message"]).writeStream.trigger(availableNow=True)
+    query = writer.start(output, "parquet", checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert_same_rows(spark.read.parquet(output), [(message,) for message in [-1, *range(0, 30_000, 1_000)]])
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_an_older_version_never_overwrites_a_newer_one(deliver, parts, awkward_dir):
     assert_matches_sql(deliver(LatestReadings, parts("reading_feed")), streams.LATEST_READINGS_SQL, awkward_dir)
 
