@@ -17,6 +17,7 @@ from leanrows.plans.features import PRESETS, WIDE
 from leanrows.plans.incremental import StoredDictionaries, StoredFeatures, StoredReadings, StoredSummary
 from leanrows.plans.optimize import FORMATS, optimize_csv, optimize_table
 from leanrows.plans.quality import validate
+from leanrows.queries.catalog import all_queries
 from leanrows.readings import ROW_ID
 from leanrows.settings import load_settings
 from leanrows.sources.csv_reader import CsvFormat
@@ -161,6 +162,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{args.output} is up to date")
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    require_input(spark, args.input)
+    result = all_queries()[args.name](spark, args.input)
+    (write_parquet(result, args.output) if args.output else result).show()
+
+
 def _names_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
@@ -240,4 +247,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--readings", help="the stored wide readings that selected and types compare with")
     stream.add_argument("--output", required=True, help="the folder for the job's checkpoint and tables")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up and stop")
+
+    queries = all_queries()
+    query = command("query", _query, "run a ready-made query over a folder of the standard tables")
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    query.add_argument("--input", required=True, help="the folder that holds <table>.parquet")
+    query.add_argument("--output", help="store the whole result here as Parquet; only its first rows are shown")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:30} {function.__doc__.splitlines()[0]}" for name, function in queries.items())
     return parser

@@ -31,6 +31,11 @@ def is_record(text: ColumnOrName) -> Column:
     return F.when(text.contains('"'), matches_whole(text, _RECORD)).otherwise(is_one_line)
 
 
+def leaves_quote_open(text: ColumnOrName) -> Column:
+    """Whether ``text`` is the start of a well-formed record and breaks off inside a quoted field."""
+    return matches_whole(text, rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}')
+
+
 def is_document(text: ColumnOrName, max_fields: Column | None = None) -> Column:
     """Whether ``text`` is a run of well-formed records, each of at most ``max_fields`` fields if given."""
     if max_fields is None:

@@ -13,6 +13,7 @@ class Limit:
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The session's value, or the default."""
         value = int(spark.conf.get(self.setting, str(self.default)))
         if value < 1:
             raise ValueError(f"{self.setting} must be at least 1, not {value}")
@@ -31,5 +32,5 @@ ROWS_PER_GROUP = Limit("spark.leanrows.rowsPerGroup", 250_000)
 # Tasks that each build a sketch of their own. One task has to merge them all.
 SKETCH_TASKS = Limit("spark.leanrows.sketchTasks", 10_000)
 
-# Size up to which a CSV file whose records span lines is read. Such a file cannot be split.
-MULTILINE_FILE_BYTES = Limit("spark.leanrows.multilineFileBytes", 256_000_000)
+# Size up to which one task reads the whole of a CSV file whose records may span lines.
+MULTILINE_FILE_BYTES = Limit("spark.leanrows.multilineFileBytes", 64_000_000)

@@ -38,10 +38,12 @@ class Lookup:
 
     @property
     def is_empty(self) -> bool:
+        """Whether there are no rows."""
         return self.size_bytes == 0
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether the measured size is within ``spark.leanrows.broadcastBytes``."""
         return self.size_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
     def part(self, choose: Callable[[DataFrame], DataFrame]) -> "Lookup":

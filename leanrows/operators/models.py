@@ -92,10 +92,12 @@ class FlagModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one JSON file."""
         write_json(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FlagModel":
+        """The model that :meth:`save` stored."""
         return cls(**read_json(spark, path))
 
 

@@ -162,6 +162,7 @@ class RowOrder:
 
     @property
     def row_count(self) -> int:
+        """Rows in the whole table."""
         return int(self.sizes.sum())
 
     def between(self, start: int, end: int) -> "RowOrder":

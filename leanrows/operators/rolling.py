@@ -69,13 +69,16 @@ class Rolling:
 
     @property
     def reach(self) -> int:
+        """How many rows back a frame looks."""
         return self.window - 1
 
     def fields(self) -> list[T.StructField]:
+        """The columns to add."""
         named = [(self.count, T.LongType()), (self.mean, T.DoubleType()), (self.std, T.DoubleType())]
         return [T.StructField(name, dtype) for name, dtype in named if name]
 
     def compute(self, values: np.ndarray, depth: np.ndarray) -> list[np.ndarray]:
+        """One array per field, NaN for null. ``depth`` says how many rows of its group precede each value."""
         present = np.isfinite(values)
         frame = single = _Moments(present.astype(float), np.where(present, values, 0.0), np.zeros(len(values)))
         length = 1
@@ -105,9 +108,11 @@ class Earlier:
             raise ValueError(f"cannot look {self.reach} rows back")
 
     def fields(self) -> list[T.StructField]:
+        """The column to add."""
         return [T.StructField(self.name, T.DoubleType())]
 
     def compute(self, values: np.ndarray, depth: np.ndarray) -> list[np.ndarray]:
+        """As :meth:`Rolling.compute`."""
         return [np.where(depth >= self.reach, np.roll(values, self.reach), np.nan)]
 
 

@@ -120,6 +120,7 @@ class Progress:
 
     @classmethod
     def begin(cls, spark: SparkSession, settings: Settings, resume: bool) -> "Progress":
+        """Store a new record. If ``resume`` is set, it keeps what the same run has already completed."""
         progress = cls(spark, f"{settings.output_dir}/progress.json", _identify_run(spark, settings), {})
         recorded = progress._recorded() if resume else {}
         for output in STAGE_OF_OUTPUT:
@@ -129,6 +130,7 @@ class Progress:
         return progress
 
     def record(self, output: str, seconds: float) -> None:
+        """List a committed output as complete."""
         self.complete[output] = seconds
         self._save()
 

@@ -4,6 +4,7 @@ A feed row is a whole version of one reading. The latest version wins, whatever
 and however often it is delivered, so every update here can safely be repeated after a stop.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,23 @@ def _versions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return without_nan(feed.select(ROW_ID, *columns, *FEED_VERSION))
 
 
-class StoredReadings:
+class StoredResult(ABC):
+    """A result in a folder that is computed once from the readings and then follows their feed."""
+
+    @abstractmethod
+    def store(self, readings: DataFrame) -> None:
+        """Compute the result afresh, in place of any that is stored."""
+
+    @abstractmethod
+    def update(self, feed: DataFrame) -> None:
+        """Bring the stored result up to date. Messages that it has already seen change nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as last stored."""
+
+
+class StoredReadings(StoredResult):
     """The latest version of every reading. A merge writes only the readings that it changes."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = tuple(WIDE_TYPES)):
@@ -49,7 +66,7 @@ class StoredReadings:
         return self._table.read()
 
 
-class StoredFeatures:
+class StoredFeatures(StoredResult):
     """The signal's rolling and lag features. An update rewrites only the rows that look back at a change."""
 
     def __init__(self, spark: SparkSession, path: str, window: int = DEFAULT_WINDOW):
@@ -77,7 +94,7 @@ class StoredFeatures:
         return self._table.read().drop(*FEED_VERSION)
 
 
-class StoredSummary:
+class StoredSummary(StoredResult):
     """Row count and four statistics of three measures per category.
 
     A replaced minimum or maximum cannot be taken back out of a summary. So the summary is merged
@@ -134,7 +151,7 @@ def _merge_partial_sums(blocks: DataFrame) -> DataFrame:
     return centres.attach_to(blocks, CATEGORY).groupBy(CATEGORY).agg(F.sum("row_count").alias("row_count"), *statistics)
 
 
-class StoredDictionaries:
+class StoredDictionaries(StoredResult):
     """Dictionaries that only ever grow, so a code in use keeps its meaning. ``is_new`` marks later additions."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = tuple(LABELS)):

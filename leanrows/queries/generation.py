@@ -20,12 +20,12 @@ def generate_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of :func:`generate_wide`, made directly in the compact layout."""
+    """The same seeded readings, made directly in the compact layout."""
     return compact_readings(spark, _row_ids(spark, data_dir).count())
 
 
 def generate_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rows without a time, in eight contiguous partitions."""
+    """The same seeded readings without a time, in eight contiguous partitions."""
     return partitioned_readings(spark, _row_ids(spark, data_dir).count())
 
 

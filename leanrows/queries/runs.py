@@ -55,7 +55,7 @@ def compact_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of :func:`compact_run` alone, as a table to build on. Nothing is summarized or written."""
+    """The features of the compact run alone, as a table to build on. Nothing is summarized or written."""
     return COMPACT.enrich(read_table(spark, data_dir, "readings_compact"))
 
 
@@ -98,12 +98,12 @@ def generated_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generated_wide_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`generated_run`, with the wide preset and its summary."""
+    """Run the wide preset on as many generated readings as are stored; returns its summary and row counts."""
     return _generated_run(spark, data_dir, "wide")
 
 
 def generated_partitioned_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`generated_run`, with the partitioned preset."""
+    """Run the partitioned preset on as many generated readings as are stored; returns its summary and row counts."""
     return _generated_run(spark, data_dir, "partitioned")
 
 

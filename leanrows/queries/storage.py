@@ -79,7 +79,7 @@ def format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def narrowed_format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same comparison before and after narrowing. Files are encoded, so they save less than the logical size."""
+    """Size and speed of both formats before and after narrowing, to show what it saves in real files."""
     readings = read_table(spark, data_dir, "readings_wide")
     before, after = (
         compare_formats(table, new_folder(spark, "formats")).select(F.lit(types).alias("types"), "*")

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leanrows.plans.incremental import StoredDictionaries, StoredFeatures, StoredReadings, StoredSummary
+from leanrows.plans.incremental import StoredDictionaries, StoredFeatures, StoredReadings, StoredResult, StoredSummary
 from leanrows.queries import sql_parts as sql
 from leanrows.readings import LABELS, ROW_ID
 from leanrows.sources.parquet import read_table
 from leanrows.sources.workspace import new_folder
 
 
-def _stored_then_updated(
-    result: StoredReadings | StoredFeatures | StoredSummary | StoredDictionaries, spark: SparkSession, data_dir: str
-) -> DataFrame:
+def _stored_then_updated(result: StoredResult, spark: SparkSession, data_dir: str) -> DataFrame:
     result.store(read_table(spark, data_dir, "readings_wide"))
     result.update(read_table(spark, data_dir, "reading_feed"))
     return result.read()

@@ -1,7 +1,7 @@
 """Reading CSV files of any size, in parallel, in file order and without losing a line silently.
 
 The path may be a file, a folder or a glob. Every file starts with the same header, and files follow
-one another in the natural order of their names. Lines are parsed once and never shuffled.
+one another in the natural order of their names. Lines are parsed once, and numbered without a shuffle.
 """
 
 import csv
@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leanrows.functions.columns import col
@@ -20,10 +20,11 @@ from leanrows.limits import MULTILINE_FILE_BYTES
 from leanrows.operators.inference import infer_types
 from leanrows.operators.ranges import index_in_partition
 from leanrows.sources.csv_lines import IS_LOADED, CheckedLines
+from leanrows.sources.csv_multiline import join_lines
 from leanrows.sources.files import data_files, require_input
 from leanrows.sources.literals import literal_table
 from leanrows.sources.parquet import write_parquet
-from leanrows.sources.workspace import new_folder
+from leanrows.sources.workspace import materialize, new_folder, stage
 
 _SPLIT = ["_file", "_split_start"]
 
@@ -34,8 +35,8 @@ class CsvFormat:
 
     :param null_words: the fields that stand for a missing value.
     :param line_end: what ends a record; by default any of LF, CRLF and CR.
-    :param multiline: quoted fields may span lines. No reader can then start in the middle of a file, so
-        each file must be within ``spark.leanrows.multilineFileBytes``. A record counts as one line.
+    :param multiline: quoted fields may span lines, which end in LF or CRLF. A record then counts as one line.
+        This costs a few shuffles if a file is larger than ``spark.leanrows.multilineFileBytes``.
     """
 
     null_words: tuple[str, ...] = NULL_WORDS
@@ -109,13 +110,20 @@ def read_csv(
 
 
 def _read_lines(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
-    text = F.col("value")
-    if csv_format.multiline:
-        too_large = data_files(spark, path).where(F.col("length") > MULTILINE_FILE_BYTES.of(spark)).first()
-        if too_large:
-            raise ValueError(f"{too_large.path} is too large for one task; see {MULTILINE_FILE_BYTES.setting}")
-        text = F.explode(split_lines(without_byte_order_mark(text)))
-    return spark.read.text(path, wholetext=csv_format.multiline, lineSep=csv_format.line_end).select(
+    """One ``line_text`` per record. Those of one file split follow one another in one task."""
+    if not csv_format.multiline:
+        return _with_split(spark.read.text(path, lineSep=csv_format.line_end), F.col("value"))
+    if data_files(spark, path).where(F.col("length") > MULTILINE_FILE_BYTES.of(spark)).isEmpty():
+        records = split_lines(without_byte_order_mark("value"))
+        return _with_split(spark.read.text(path, wholetext=True), F.explode(records))
+
+    lines = _with_split(spark.read.text(path, lineSep="\n"), F.col("value")).withColumn("_index", index_in_partition())
+    records = join_lines(stage(lines), "_file", ["_split_start", "_index"])
+    return materialize(records.repartition(*_SPLIT).sortWithinPartitions(*_SPLIT, "_index").drop("_index"))
+
+
+def _with_split(files: DataFrame, text: Column) -> DataFrame:
+    return files.select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split_start"),
         text.alias("line_text"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leanrows.functions.columns import col, quoted
 from leanrows.operators.aggregates import latest_per_key
 from leanrows.sources.files import child_names, is_complete
+from leanrows.sources.parquet import write_parquet
 from leanrows.sources.workspace import stage
 
 # What a folder holds: the whole table, the rows of one upsert, or the rows of all upserts since the snapshot.
@@ -111,4 +112,4 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = 1 + max((int(name.partition("-")[0]) for name in self._folder_names()), default=0)
-        rows.write.parquet(f"{self.path}/{number:010d}-{kind}")
+        write_parquet(rows, f"{self.path}/{number:010d}-{kind}", replace=False)

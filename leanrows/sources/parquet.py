@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leanrows.sources.files import require_replaceable
 
+# Whatever the session says, a write replaces all partitions and marks its folder as complete.
+_WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables. It may be one file or a folder of files."""
@@ -17,8 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``df`` in place of any earlier output in ``folder`` and return the stored table."""
-    require_replaceable(df, folder, partition_by)
-    df.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+def write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = (), replace: bool = True) -> DataFrame:
+    """Store ``df`` in ``folder`` and return the stored table. An earlier output there is replaced, or else an error."""
+    if replace:
+        require_replaceable(df, folder, partition_by)
+    writer = df.write.options(**_WHOLE_AND_MARKED).mode("overwrite" if replace else "error")
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

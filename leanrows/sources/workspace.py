@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leanrows.sources.parquet import write_parquet
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -34,6 +36,4 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def stage(df: DataFrame) -> DataFrame:
     """As :func:`materialize`, but into Parquet: for a large table of which later steps read single columns."""
-    folder = new_folder(df.sparkSession, "staged")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return write_parquet(df, new_folder(df.sparkSession, "staged"), replace=False)

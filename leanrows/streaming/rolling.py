@@ -30,7 +30,7 @@ class RollingFeatures(StreamJob):
         return stream.select(ROW_ID, F.col(SIGNAL).cast("double")).writeStream.foreachBatch(self._append)
 
     def _append(self, chunk: DataFrame, batch_id: int) -> None:
-        tail = self._tails.read(batch_id - 1)
+        tail = self._tails.read_batch(batch_id - 1)
         last_seen = tail.agg(F.max(ROW_ID)).first()[0]
         is_new = F.lit(True) if last_seen is None else F.col(ROW_ID) > last_seen
         if not chunk.where(~is_new).isEmpty():

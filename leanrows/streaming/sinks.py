@@ -1,9 +1,11 @@
 """Storing a stream's batches so that a repeated batch changes nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leanrows.sources.files import exists, is_complete
+from leanrows.sources.files import child_names, is_complete
 from leanrows.sources.literals import literal_table
+from leanrows.sources.parquet import write_parquet
 
 
 class BatchTable:
@@ -17,15 +19,28 @@ class BatchTable:
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless an earlier attempt already has, and return it as stored."""
         if not is_complete(self.spark, self._folder(batch_id)):
-            rows.write.parquet(self._folder(batch_id), mode="overwrite")
-        return self.read(batch_id)
-
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """One batch, or all of them. What has not been written is empty."""
-        path = self.path if batch_id is None else self._folder(batch_id)
-        if not exists(self.spark, path):
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path).drop("batch")
+            write_parquet(rows, self._folder(batch_id))
+        return self.read_batch(batch_id)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """One batch; no rows unless it is complete."""
+        folder = self._folder(batch_id)
+        if not is_complete(self.spark, folder):
+            return self._no_rows()
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def read(self) -> DataFrame:
+        """All complete batches. Only the last one can still be in the making."""
+        names = [name for name in child_names(self.spark, self.path) if name.startswith("batch=")]
+        if not names:
+            return self._no_rows()
+        last = max(int(name.removeprefix("batch=")) for name in names)
+        last_complete = last if is_complete(self.spark, self._folder(last)) else last - 1
+        stored = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
+        return stored.where(F.col("batch") <= last_complete).drop("batch")
+
+    def _no_rows(self) -> DataFrame:
+        return literal_table(self.spark, [], self.schema)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"

@@ -6,7 +6,7 @@ import pytest
 from leanrows.cli import main
 from leanrows.operators.narrowing import Narrowing
 from leanrows.plans.incremental import StoredDictionaries
-from leanrows.queries import streams, updates
+from leanrows.queries import streams, summaries, updates
 from leanrows.settings import Settings, load_settings
 from leanrows.sources.csv_writer import read_written_csv
 from leanrows.sources.parquet import table_path
@@ -109,3 +109,11 @@ def test_a_stream_catches_up_and_stops(spark, awkward_dir, tmp_path):
     assert main(stream) == 1
     assert main([*stream, "--readings", table_path(awkward_dir, "readings_wide")]) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "selected")), streams.SELECTED_MESSAGES_SQL, awkward_dir)
+
+
+def test_any_ready_made_query_runs_by_name(spark, awkward_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert summaries.top_k.__doc__ in capsys.readouterr().out
+    assert main(["query", "top_k", "--input", awkward_dir, "--output", str(tmp_path)]) == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), summaries.TOP_SCORES_SQL, awkward_dir)

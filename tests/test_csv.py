@@ -3,12 +3,13 @@
 import csv
 import gzip
 import itertools
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from leanrows.limits import MULTILINE_FILE_BYTES
+from leanrows.limits import MULTILINE_FILE_BYTES, ROWS_PER_RANGE
 from leanrows.plans.conversion import convert_csv
 from leanrows.queries import csv_files
 from leanrows.queries.storage import format_comparison, narrowed_format_comparison
@@ -73,11 +74,21 @@ def test_quoted_fields_may_span_lines_if_the_format_says_so(spark, tmp_path):
     assert_same_rows(found.rejected.select("line_no", "line_text"), [(3, '2,stray"')])
 
 
-def test_a_file_that_cannot_be_split_must_fit_one_task(spark, tmp_path, configure):
-    configure(MULTILINE_FILE_BYTES, 10)
-    (tmp_path / "in.csv").write_text('text\n"two\nlines"')
-    with pytest.raises(ValueError, match="too large for one task"):
-        read_csv(spark, str(tmp_path), csv_format=CsvFormat(multiline=True))
+def test_records_that_span_lines_are_the_same_when_their_file_is_split(spark, tmp_path, configure):
+    pieces = ["1,x", '2,"x"', '3,"open', 'closed"', '"', '"', '",x', '","', 'x""x', 'stray"x', '"x",', ""]
+    rng = random.Random(5)
+    for name in ("1.csv", "2.csv"):
+        lines = [rng.choice(pieces) + rng.choice(["\n", "\r\n"]) for _ in range(1_500)]
+        (tmp_path / name).write_bytes("".join(["\N{BYTE ORDER MARK}a,b\n", *lines, '4,"never closed']).encode())
+    whole = read_csv(spark, str(tmp_path), csv_format=CsvFormat(multiline=True))
+    assert whole.records.where(F.col("b").contains("\r\n")).count() > 20
+
+    configure(MULTILINE_FILE_BYTES, 1_000)
+    configure(ROWS_PER_RANGE, 400)
+    configure("spark.sql.files.maxPartitionBytes", 1_000)
+    split = read_csv(spark, str(tmp_path), csv_format=CsvFormat(multiline=True))
+    assert_same_rows(split.records, whole.records)
+    assert_same_rows(split.rejected, whole.rejected)
 
 
 @pytest.mark.parametrize(

@@ -12,6 +12,7 @@ from leanrows.plans.conversion import write_in_ranges
 from leanrows.sources.keyed_table import KeyedTable
 from leanrows.sources.parquet import write_parquet
 from leanrows.sources.workspace import shared_folder
+from leanrows.streaming.sinks import BatchTable
 from tests.comparing import assert_same_rows
 
 
@@ -83,3 +84,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(stored.read(), spark.range(3))
     stored.upsert(spark.range(2, 5))
     assert_same_rows(stored.read(), spark.range(5))
+
+
+def test_a_table_is_found_even_if_the_session_turns_success_markers_off(spark, tmp_path, configure):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    stored.replace(spark.range(3))
+    assert stored.exists()
+
+
+def test_a_half_written_batch_stays_hidden_until_it_is_written_again(spark, tmp_path):
+    batches = BatchTable(spark, str(tmp_path), "id bigint")
+    assert batches.read().isEmpty()
+    batches.write(0, spark.range(2))
+    unmarked = spark.range(2, 3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(str(tmp_path / "batch=1"))
+    assert_same_rows(batches.read(), spark.range(2))
+    for rows in (spark.range(2, 5), spark.range(99)):
+        batches.write(1, rows)
+    assert_same_rows(batches.read(), spark.range(5))
