@@ -24,6 +24,11 @@ def table_mean(df: DataFrame, x: ColumnOrName) -> Column:
     return df.agg(describe(x).mean).scalar()
 
 
+def fixed_mean(df: DataFrame, x: ColumnOrName) -> Column:
+    """The same mean as a constant, computed now. It suits a stream, or a table that is read several times."""
+    return F.lit(df.agg(describe(x).mean).first()[0]).cast("double")
+
+
 def above_mean(df: DataFrame, x: ColumnOrName) -> DataFrame:
     """The rows in which ``x`` is strictly above its mean over the whole table."""
     return df.where(is_above(x, table_mean(df, x)))

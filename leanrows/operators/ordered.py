@@ -78,7 +78,16 @@ def with_last_known(df: DataFrame, order_by: Sequence[str], column: str, name: s
     return ranges.shuffled().select(*map(quoted, df.columns), last_known.alias(name))
 
 
-def top_rows(df: DataFrame, order: Sequence[Column], k: int = 20, name: str = "place") -> DataFrame:
-    """The first ``k`` rows in ``order``, placed from 1. Each task passes on only its own best ``k``."""
+def top_rows(
+    df: DataFrame, order: Sequence[Column], k: int = 20, name: str = "place", unique_id: str | None = None
+) -> DataFrame:
+    """The first ``k`` rows in ``order``, placed from 1. Each task passes on only its own best ``k``.
+
+    :param unique_id: a column that is never null or repeated. The winners are then found from the ordering
+        columns alone and fetched by id, which spares a stored table from being decoded in full.
+    """
+    if unique_id:
+        winners = df.orderBy(*order).select(quoted(unique_id)).take(k)
+        df = df.where(col(unique_id).isin([winner[0] for winner in winners]))
     best = df.orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leanrows.functions.columns import quoted
 from leanrows.functions.missing import finite
 from leanrows.functions.parsing import parse
 from leanrows.functions.statistics import describe
 from leanrows.operators.aggregates import by_key
-from leanrows.operators.filters import table_mean
+from leanrows.operators.filters import fixed_mean
 from leanrows.operators.rolling import DEFAULT_WINDOW, Rolling, with_rolling
 from leanrows.operators.schema import conform
 from leanrows.plans.features import is_selected, own_scale
@@ -44,9 +45,7 @@ def score_csv(
                 "is_flagged": parse("is_flagged", "boolean"),
             }
         )
-        frame = Rolling(SIGNAL, window, mean="rolling_mean", std="rolling_std")
-        scored = with_rolling(readings, [source.position], [frame]).withColumns(own_scale())
-        kept = write_parquet(scored.where(is_selected(scored, table_mean(readings, SIGNAL))), kept_path)
+        kept = write_parquet(_score_selected(readings, source.position, window), kept_path)
 
     z_scores = describe("z_score")
     return by_key(kept, CATEGORY).agg(
@@ -55,3 +54,11 @@ def score_csv(
         z_scores.mean.alias("z_score_mean"),
         z_scores.max.alias("z_score_max"),
     )
+
+
+def _score_selected(readings: DataFrame, position: str, window: int) -> DataFrame:
+    """Every record fills the frames, but only a selected one takes more than its signal through the shuffle."""
+    selected = F.when(is_selected(readings, fixed_mean(readings, SIGNAL)), F.struct(*map(quoted, readings.columns)))
+    frame = Rolling(SIGNAL, window, mean="rolling_mean", std="rolling_std")
+    rolled = with_rolling(readings.select(position, SIGNAL, selected.alias("selected")), [position], [frame])
+    return rolled.where(F.isnotnull("selected")).select("selected.*", frame.mean, frame.std).withColumns(own_scale())

@@ -122,7 +122,7 @@ FROM (SELECT device_id, coalesce(sum(bytes_sent), 0) AS bytes, nullif(sum(sum(by
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 readings with the highest score; the earlier one wins a tie."""
     readings = read_table(spark, data_dir, "readings_wide")
-    return without_nan(top_rows(readings, [F.desc_nulls_last("score"), F.asc(ROW_ID)]))
+    return without_nan(top_rows(readings, [F.desc_nulls_last("score"), F.asc(ROW_ID)], unique_id=ROW_ID))
 
 
 TOP_SCORES_SQL = f"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leanrows.functions.columns import col
 from leanrows.functions.csv_text import NULL_WORDS, split_lines, without_byte_order_mark
-from leanrows.limits import MULTILINE_FILE_BYTES
+from leanrows.limits import BROADCAST_BYTES, MULTILINE_FILE_BYTES
 from leanrows.operators.inference import infer_types
 from leanrows.operators.ranges import index_in_partition
 from leanrows.sources.csv_lines import IS_LOADED, CheckedLines
@@ -27,6 +27,8 @@ from leanrows.sources.parquet import write_parquet
 from leanrows.sources.workspace import materialize, new_folder, stage
 
 _SPLIT = ["_file", "_split_start"]
+# What the shifts of one split take in a broadcast, beyond the name of its file.
+_SHIFT_BYTES = 80
 
 
 @dataclass(frozen=True)
@@ -85,16 +87,21 @@ def scan_csv(
         }
     ).persist()
     try:
-        data = replace(checked, rows=_data_lines(parsed))
+        indexed = parsed.withColumn("_index", index_in_partition())
+        shifts = _split_shifts(indexed)
+        loaded = indexed.where(IS_LOADED).withColumn("_record_index", index_in_partition())
+        good_lines = replace(checked, rows=_after_headers(loaded, shifts))
+        all_lines = replace(checked, rows=_after_headers(indexed, shifts))
+
         fields = {name: col(name) for name in header}
         untyped = [name for name in header if name not in (types or {})]
         if infer and untyped:
-            for name, _, inferred_type, *_ in infer_types(data.records(), untyped).collect():
+            for name, _, inferred_type, *_ in infer_types(good_lines.records(), untyped).collect():
                 fields[name] = fields[name].cast(inferred_type)
         position = _position_name(header)
-        record_no = (F.col("_record_shift") + index_in_partition()).alias(position)
-        records = data.records("_record_shift").select(record_no, *fields.values())
-        yield CsvTable(records, data.rejected("_file", "line_no").withColumnRenamed("_file", "file"), position)
+        record_no = F.expr("_record_index + _record_shift").alias(position)
+        records = good_lines.records("_record_index", "_record_shift").select(record_no, *fields.values())
+        yield CsvTable(records, all_lines.rejected("_file", "line_no").withColumnRenamed("_file", "file"), position)
     finally:
         parsed.unpersist()
 
@@ -154,44 +161,48 @@ def _position_name(header: list[str]) -> str:
     return name
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    """The lines after each file's header, with their ``line_no`` and a ``_record_shift``.
+def _after_headers(lines: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The lines after each file's header, with their ``line_no`` and their split's ``_record_shift``."""
+    numbered = lines.join(shifts, _SPLIT, "left").withColumn("line_no", F.expr("_index + _line_shift"))
+    return numbered.where(F.col("line_no") > 1)
+
+
+def _split_shifts(lines: DataFrame) -> DataFrame:
+    """Per file split, what turns a task's own count of lines or of records into the true number.
 
-    A task reads the lines of a file split one after the other, so one shift per split turns its own
-    count of lines or records into the true number. The shifts are broadcast: there are no more of them
-    than splits in the scan's own plan.
+    There are no more rows here than splits in the scan's own plan. They are broadcast if they fit.
     """
-    indexed = lines.withColumns({"_task": F.spark_partition_id(), "_index": index_in_partition()})
-    measured = indexed.groupBy(*_SPLIT, "_task").agg(
+    spark = lines.sparkSession
+    measured = lines.groupBy(*_SPLIT, F.spark_partition_id().alias("_task")).agg(
         F.min("_index").alias("first_index"),
         F.count("*").alias("lines"),
         F.count_if(IS_LOADED).alias("records"),
         F.min_by("_is_header_text", "_index").alias("opens_with_header"),
         F.min_by(IS_LOADED, "_index").alias("opens_with_record"),
     )
-    schema = "_file string, _split_start bigint, _line_shift bigint, _record_shift bigint"
-    shifts = literal_table(lines.sparkSession, _shifts(measured.collect()), schema)
-    numbered = indexed.join(F.broadcast(shifts), _SPLIT, "left").withColumn("line_no", F.expr("_index + _line_shift"))
-    return numbered.where(F.col("line_no") > 1)
+    rows = list(_shifts(measured.collect()))
+    shifts = literal_table(spark, rows, "_file string, _split_start bigint, _line_shift bigint, _record_shift bigint")
+    fits = sum(len(file) + _SHIFT_BYTES for file, *_ in rows) <= BROADCAST_BYTES.of(spark)
+    return shifts.hint("broadcast" if fits else "merge")
 
 
 def _shifts(splits: list[Row]) -> Iterator[tuple[str, int, int, int]]:
-    def records_in(split: Row) -> int:
-        return split.records - (split._split_start == 0 and split.opens_with_record)
-
     counted_by_task, first_record_index = Counter(), {}
     for split in sorted(splits, key=lambda split: split.first_index):
         first_record_index[split] = counted_by_task[split._task]
-        counted_by_task[split._task] += records_in(split)
+        counted_by_task[split._task] += split.records
 
     lines_before, records_before = Counter(), 0
     for split in sorted(splits, key=lambda split: (_natural_order(split._file), split._file, split._split_start)):
-        if split._split_start == 0 and not split.opens_with_header:
-            raise ValueError(f"the header differs between the files, one of which is {split._file}")
+        if split._split_start == 0:
+            if not split.opens_with_header:
+                raise ValueError(f"the header differs between the files, one of which is {split._file}")
+            # A header that would pass as a record was counted as one.
+            records_before -= split.opens_with_record
         line_shift = lines_before[split._file] + 1 - split.first_index
         yield split._file, split._split_start, line_shift, records_before - first_record_index[split]
         lines_before[split._file] += split.lines
-        records_before += records_in(split)
+        records_before += split.records
 
 
 def _natural_order(path: str) -> list[str | int]:

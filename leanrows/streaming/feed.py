@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from leanrows.functions.statistics import describe
+from leanrows.operators.filters import fixed_mean
 from leanrows.operators.group_means import group_means
 from leanrows.plans.features import is_selected, row_features
 from leanrows.plans.incremental import StoredReadings
@@ -27,9 +28,8 @@ class SelectedReadings(StreamJob):
         self._path = f"{folder}/selected"
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        signal_mean = F.lit(self._stored.agg(describe(SIGNAL).mean).first()[0]).cast("double")
         features = row_features()
-        selected = stream.where(is_selected(stream, signal_mean)).withColumns(features)
+        selected = stream.where(is_selected(stream, fixed_mean(self._stored, SIGNAL))).withColumns(features)
         once = drop_copies(selected.select("delivery_id", ROW_ID, CATEGORY, *features), ["delivery_id"])
         described = group_means(self._stored, CATEGORY, [SIGNAL]).attach_to(once, CATEGORY, keys_like=self._stored)
         return described.writeStream.format("parquet").option("path", self._path)

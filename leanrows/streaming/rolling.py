@@ -30,15 +30,17 @@ class RollingFeatures(StreamJob):
         return stream.select(ROW_ID, F.col(SIGNAL).cast("double")).writeStream.foreachBatch(self._append)
 
     def _append(self, chunk: DataFrame, batch_id: int) -> None:
+        row_id, is_new = F.col(ROW_ID), F.col("is_new")
         tail = self._tails.read_batch(batch_id - 1)
-        last_seen = tail.agg(F.max(ROW_ID)).first()[0]
-        is_new = F.lit(True) if last_seen is None else F.col(ROW_ID) > last_seen
-        if not chunk.where(~is_new).isEmpty():
-            raise ValueError(f"batch {batch_id} is out of order: rows up to {ROW_ID} {last_seen} are already stored")
-
-        rows = tail.unionByName(chunk)
-        self._features.write(batch_id, with_signal_history(rows, window=self._window).where(is_new).drop(SIGNAL))
-        self._tails.write(batch_id, rows.orderBy(F.desc(ROW_ID)).limit(self._window))
+        rows = tail.withColumn("is_new", F.lit(False)).unionByName(chunk.withColumn("is_new", F.lit(True)))
+        last_stored = F.max(F.when(~is_new, row_id))
+        overlaps, last_id = rows.agg(F.min(F.when(is_new, row_id)) <= last_stored, last_stored).first()
+        if overlaps:
+            raise ValueError(f"batch {batch_id} is out of order: rows up to {ROW_ID} {last_id} are already stored")
+
+        features = with_signal_history(rows, window=self._window)
+        self._features.write(batch_id, features.where(is_new).drop(SIGNAL, "is_new"))
+        self._tails.write(batch_id, rows.drop("is_new").orderBy(row_id.desc()).limit(self._window))
 
     def read(self) -> DataFrame:
         return self._features.read()

@@ -9,15 +9,16 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from leanrows.limits import MULTILINE_FILE_BYTES, ROWS_PER_RANGE
+from leanrows.limits import BROADCAST_BYTES, MULTILINE_FILE_BYTES, ROWS_PER_RANGE
 from leanrows.plans.conversion import convert_csv
+from leanrows.plans.optimize import optimize_csv
 from leanrows.queries import csv_files
 from leanrows.queries.storage import format_comparison, narrowed_format_comparison
 from leanrows.sources.csv_reader import CsvFormat, read_csv
 from leanrows.sources.csv_writer import read_written_csv, write_csv
 from leanrows.sources.parquet import read_table
 from leanrows.sources.uploads import rejected_uploads
-from tests.comparing import assert_same_rows, rows_of, sql_over
+from tests.comparing import assert_same_rows, rows_of, sql_over, values_of
 
 
 def test_types_are_inferred_from_all_fields(spark, tmp_path):
@@ -52,7 +53,9 @@ def test_rejected_lines_keep_their_place_text_and_reason(spark, tmp_path):
     ]
 
 
-def test_file_order_survives_many_splits_files_and_compression(spark, tmp_path, configure):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 1])
+def test_file_order_survives_many_splits_files_and_compression(spark, tmp_path, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
     configure("spark.sql.files.maxPartitionBytes", 700)
     configure("spark.sql.files.openCostInBytes", 1)
     parts = {
@@ -107,6 +110,17 @@ def test_unusable_headers_are_refused(spark, tmp_path, files, types, message):
         read_csv(spark, str(tmp_path), types)
 
 
+@pytest.mark.parametrize("output_format", ["parquet", "csv"])
+def test_a_header_may_use_any_name(spark, tmp_path, output_format):
+    names = ["", "a.b", "`tick`", " padded ", "*", 'say "x", y', "label", "column_name", "reason", "_index", "_file"]
+    with (tmp_path / "in.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([[*names, "n.`"], [*"abcdefghijk", 7]])
+    optimized = optimize_csv(spark, str(tmp_path / "in.csv"), output_format=output_format)
+    assert optimized.table.columns == ["row_id", *names, "n.`"]
+    assert values_of(optimized.columns, "new_type") == ["category"] * len(names) + ["tinyint"]
+    assert_same_rows(optimized.table, [(0, *"abcdefghijk", 7)])
+
+
 def test_all_short_mixtures_of_awkward_characters_survive_an_export(spark, table, tmp_path):
     characters = 'a",\n\r\0\\ #\N{BYTE ORDER MARK}'
     texts = ["".join(text) for length in range(1, 5) for text in itertools.product(characters, repeat=length)]

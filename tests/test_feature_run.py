@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from leanrows.operators.schema import SchemaError
 from leanrows.plans import feature_run
 from leanrows.plans.feature_run import RunStopped, run_features
-from leanrows.plans.features import COMPACT, PARTITIONED, WIDE, select_readings
-from leanrows.queries import rows, runs, summaries
+from leanrows.plans.features import COMPACT, PARTITIONED, WIDE
+from leanrows.queries import rows, runs, sql_parts, summaries
 from leanrows.readings import WIDE_TYPES
 from leanrows.settings import Settings
 from leanrows.sources.parquet import read_table, table_path
@@ -87,13 +87,21 @@ def test_generated_readings_get_the_same_features_without_a_shuffle(spark, prese
 
 
 @pytest.mark.parametrize(
-    ("query", "preset"), [(runs.generated_wide_run, WIDE), (runs.generated_partitioned_run, PARTITIONED)]
+    ("query", "preset"),
+    [(runs.generated_wide_run, WIDE), (runs.generated_run, COMPACT), (runs.generated_partitioned_run, PARTITIONED)],
+    ids=["wide", "compact", "partitioned"],
 )
-def test_generated_runs_summarize_and_select_the_generated_readings(spark, awkward_dir, query, preset):
-    readings = GeneratedReadings(spark, preset.types, read_table(spark, awkward_dir, "readings_wide").count()).table()
-    result = query(spark, awkward_dir)
-    assert_same_rows(result.drop("row_count", "kept_rows"), preset.summarize(readings))
-    assert_same_rows(result.select("category_a", "kept_rows"), select_readings(readings).groupBy("category_a").count())
+def test_generated_runs_equal_sql_over_the_generated_readings(spark, awkward_dir, tmp_path, query, preset):
+    name = "readings_wide" if preset is WIDE else "readings_compact"
+    n_rows = read_table(spark, awkward_dir, "readings_wide").count()
+    GeneratedReadings(spark, preset.types, n_rows).table().write.parquet(table_path(tmp_path, name))
+    summary = summaries.GROUP_SPREAD_SQL if preset is WIDE else summaries.GROUP_STATS_MULTI_SQL
+    expected = f"""
+        SELECT * FROM (
+            SELECT category_a, count(*) AS row_count, count(*) FILTER ({sql_parts.is_selected(name)}) AS kept_rows
+            FROM {name} GROUP BY category_a
+        ) JOIN ({summary}) USING (category_a)"""
+    assert_matches_sql(query(spark, awkward_dir), expected, tmp_path)
 
 
 def test_a_generated_run_meets_its_expectations(spark, sample_dir):

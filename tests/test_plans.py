@@ -24,6 +24,10 @@ def test_the_selection_reaches_the_scan_and_reads_only_its_columns(spark, sample
     assert "ReadSchema: struct<value_a:float>" in plan and "value_d" not in plan
 
 
+def test_the_top_rows_are_fetched_by_id(spark, sample_dir):
+    assert "PushedFilters: [In(row_id" in physical_plan(summaries.top_k(spark, sample_dir))
+
+
 @each(rows.filter_compare, storage.compact_to_wide, narrowing.downcast_floats, generation.generate_partitioned)
 def test_row_wise_work_needs_no_shuffle_and_no_python(spark, sample_dir, query):
     plan = physical_plan(query(spark, sample_dir))
