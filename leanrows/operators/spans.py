@@ -1,0 +1,49 @@
+"""Spans of integer ids, with which an update skips the stored files that it cannot affect.
+
+Parquet records each file's least and greatest id, and tables are stored roughly in id order. So a plain
+``BETWEEN`` makes a feed of recent ids cost only the recent files.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leanrows.functions.columns import col
+from leanrows.functions.sizes import integer_range
+
+_LEAST_ID, _GREATEST_ID = integer_range("bigint")
+# Ids have gaps. This many are searched for every row that is needed.
+_IDS_PER_ROW = 1_000
+
+
+@dataclass(frozen=True)
+class IdSpan:
+    """The values of ``column`` from ``first`` to ``last``, both included."""
+
+    column: str
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, df: DataFrame, column: str) -> "IdSpan":
+        """From the least to the greatest id in ``df``. Without rows, the span holds no id."""
+        first, last = df.agg(F.min(col(column)), F.max(col(column))).first()
+        return cls(column, 0, -1) if first is None else cls(column, first, last)
+
+    def holds(self) -> Column:
+        """Whether a row's id is in the span."""
+        return col(self.column).between(max(self.first, _LEAST_ID), min(self.last, _GREATEST_ID))
+
+    def in_whole_blocks(self, block_bits: int) -> "IdSpan":
+        """Widened to blocks of the ids that differ only in their last ``block_bits`` bits."""
+        within_block = (1 << block_bits) - 1
+        return IdSpan(self.column, self.first & ~within_block, self.last | within_block)
+
+    def with_neighbours(self, df: DataFrame, rows: int) -> "IdSpan":
+        """Widened by at least that many rows of ``df`` on each side; to the very end where they are not nearby."""
+        ids, margin = col(self.column), rows * _IDS_PER_ROW
+        nearby = IdSpan(self.column, self.first - margin, self.last + margin)
+        before, after = df.where(nearby.holds()).agg(F.count_if(ids < self.first), F.count_if(ids > self.last)).first()
+        first = nearby.first if before >= rows else _LEAST_ID
+        return IdSpan(self.column, first, nearby.last if after >= rows else _GREATEST_ID)

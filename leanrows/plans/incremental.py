@@ -16,6 +16,7 @@ from leanrows.operators.categories import build_dictionaries, new_entries
 from leanrows.operators.lookup import Lookup
 from leanrows.operators.rolling import DEFAULT_WINDOW
 from leanrows.operators.schema import without_nan
+from leanrows.operators.spans import IdSpan
 from leanrows.plans.features import with_signal_history
 from leanrows.readings import CATEGORY, FEED_VERSION, LABELS, ROW_ID, SIGNAL, SUMMARY_MEASURES, WIDE_TYPES
 from leanrows.sources.keyed_table import KeyedTable
@@ -81,7 +82,9 @@ class StoredFeatures(StoredResult):
         if changes.is_empty:
             return
         changed_ids = changes.rows.select(ROW_ID).hint("broadcast" if changes.fits_broadcast else "merge")
-        untouched = self._table.read().select(changes.rows.columns).join(changed_ids, ROW_ID, "anti")
+        stored = self._table.read().select(changes.rows.columns)
+        in_reach = IdSpan.of(changes.rows, ROW_ID).with_neighbours(stored, self._window)
+        untouched = stored.where(in_reach.holds()).join(changed_ids, ROW_ID, "anti")
         changed = changes.rows.withColumn("_changed", F.lit(True))
         merged = untouched.withColumn("_changed", F.lit(False)).unionByName(changed)
         if not changes.fits_broadcast:
@@ -106,6 +109,7 @@ class StoredSummary(StoredResult):
         self._readings = StoredReadings(spark, f"{path}/readings", (CATEGORY, *SUMMARY_MEASURES))
         self._blocks = KeyedTable(spark, f"{path}/blocks", ["block", CATEGORY])
         self._summary = KeyedTable(spark, f"{path}/summary", [CATEGORY])
+        self._block_bits = block_bits
         self._block = F.shiftright(ROW_ID, block_bits).alias("block")
 
     def store(self, readings: DataFrame) -> None:
@@ -116,7 +120,8 @@ class StoredSummary(StoredResult):
     def update(self, feed: DataFrame) -> None:
         self._readings.update(feed)
         touched = feed.select(self._block).distinct()
-        rows = self._readings.read().select("*", self._block).join(touched, "block", "semi")
+        span = IdSpan.of(feed, ROW_ID).in_whole_blocks(self._block_bits)
+        rows = self._readings.read().where(span.holds()).select("*", self._block).join(touched, "block", "semi")
         # A category that has left a block gets an empty partial sum in place of its old one.
         earlier_groups = self._blocks.read().select("block", CATEGORY).join(touched, "block", "semi")
         self._blocks.upsert(_partial_sums(rows.unionByName(earlier_groups, allowMissingColumns=True)))

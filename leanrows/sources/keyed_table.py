@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leanrows.functions.columns import col, quoted
 from leanrows.operators.aggregates import latest_per_key
+from leanrows.operators.spans import IdSpan
 from leanrows.sources.files import child_names, is_complete
 from leanrows.sources.parquet import write_parquet
 from leanrows.sources.workspace import stage
@@ -81,13 +82,17 @@ class KeyedTable:
             self.replace(self._overlay(snapshot, merged))
 
     def newer_versions(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
-        """The latest of ``rows`` per key, unless the stored row is as new. A null stored version is the oldest."""
+        """The latest of ``rows`` per key, unless the stored row is as new. A null stored version is the oldest.
+
+        The first key must be an integer id. Only the stored rows within the span of those in ``rows`` are read.
+        """
         latest = latest_per_key(rows, self.keys, version)
         if not self.exists():
             return latest
         keys, own_version = [quoted(name) for name in self.keys], F.struct(*map(quoted, version))
-        stored = self.read().where(col(version[0]).isNotNull()).select(*keys, own_version.alias("_stored"))
-        # Spark broadcasts the keys of a small batch here, and the table is then scanned but not shuffled.
+        may_compete = IdSpan.of(rows, self.keys[0]).holds() & col(version[0]).isNotNull()
+        stored = self.read().where(may_compete).select(*keys, own_version.alias("_stored"))
+        # Spark broadcasts the keys of a small batch here, and the stored rows are then not shuffled.
         rivals = stored.join(latest.select(*keys), self.keys, "semi")
         is_newer = F.col("_stored").isNull() | (own_version > F.col("_stored"))
         return latest.join(rivals, self.keys, "left").where(is_newer).select(*map(quoted, rows.columns))

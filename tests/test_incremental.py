@@ -1,9 +1,14 @@
 """Updates from a feed that comes in several parts, out of order and more than once."""
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from leanrows.limits import ROWS_PER_RANGE
+from leanrows.operators.spans import IdSpan
 from leanrows.plans.incremental import StoredDictionaries, StoredFeatures, StoredReadings, StoredSummary
 from leanrows.queries import updates
 from leanrows.sources.parquet import read_table
@@ -61,3 +66,45 @@ def test_codes_in_use_never_change(spark, table, tmp_path):
         dictionaries.update(table("x string", labels))
     expected = [("m", 0, False), ("z", 1, False), ("b", 2, True), ("n", 3, True), ("a", 4, True)]
     assert_same_rows(dictionaries.read().drop("column_name"), expected)
+
+
+def spoil_data_pages(path: Path) -> None:
+    """Zero everything in a Parquet file but its footer, so that any attempt to read its rows fails."""
+    content = bytearray(path.read_bytes())
+    footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    content[4:footer_start] = bytes(footer_start - 4)
+    path.write_bytes(content)
+    path.with_name(f".{path.name}.crc").unlink()
+
+
+@pytest.mark.parametrize(
+    ("kind", "options"), [(StoredFeatures, {"window": 3}), (StoredSummary, {})], ids=["features", "summary"]
+)
+def test_a_feed_of_recent_ids_never_reads_the_old_files(spark, tmp_path, configure, kind, options):
+    def readings(row_ids, signal):
+        return row_ids.selectExpr("row_id", "'A' AS category_a", f"{signal} AS value_a", "0D value_b", "0D value_c")
+
+    configure(ROWS_PER_RANGE, 100)
+    old_and_recent = spark.range(0, 800, 1, 8).selectExpr("if(id < 400, id, 1000000 + 2 * id) AS row_id")
+    feed = as_feed(readings(spark.range(1_001_500, 1_001_503).toDF("row_id"), "-1D"))
+    spoilt, intact = (kind(spark, str(tmp_path / name), **options) for name in ("spoilt", "intact"))
+    spoilt.store(readings(old_and_recent, "double(row_id % 7)"))
+    shutil.copytree(tmp_path / "spoilt", tmp_path / "intact")
+
+    with_ids = [path for path in (tmp_path / "spoilt").rglob("part-*") if "row_id" in pq.read_schema(path).names]
+    old_files = [path for path in with_ids if max(pq.read_table(path)["row_id"].to_pylist()) < 400]
+    assert old_files
+    for path in old_files:
+        spoil_data_pages(path)
+    for result in (spoilt, intact):
+        result.update(feed)
+    readable = "row_id >= 400" if kind is StoredFeatures else "true"
+    assert_same_rows(spoilt.read().where(readable), intact.read().where(readable))
+
+
+def test_a_span_reaches_across_a_huge_gap_for_its_neighbours(table):
+    ids = table("id bigint", [-(2**63), 0, 10**12, 10**12 + 1, 10**12 + 2, 10**12 + 3, 2**63 - 1])
+    span = IdSpan("id", 10**12 + 1, 10**12 + 1).with_neighbours(ids, 2)
+    assert_same_rows(ids.where(span.holds()), ids.where(F.col("id") < 2**63 - 1))
+    assert_same_rows(ids.where(IdSpan.of(ids, "id").with_neighbours(ids, 2).holds()), ids)
+    assert ids.where(IdSpan.of(ids.limit(0), "id").in_whole_blocks(16).holds()).isEmpty()

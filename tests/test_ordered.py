@@ -2,6 +2,7 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from leanrows.limits import ROWS_PER_RANGE
@@ -28,6 +29,24 @@ def test_rows_are_numbered_by_several_keys_with_nulls_last(table):
     assert_same_rows(numbered, [(position, *row) for position, row in enumerate(ordered)])
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        "if(id < 5, double(elt(int(id) + 1, 'NaN', 'Infinity', '-Infinity', '-0.0', '1e-320')), id - 99.5D)",
+        "concat(char(id), char(200 - id))",
+        "timestamp_ntz '2020-03-08 01:00:00' + id * INTERVAL 1 MINUTE",
+        "timestamp_seconds(1604206800 + 60 * id)",
+        "cast(id / 7 AS decimal(20, 3))",
+        "cast(NULL AS date)",
+    ],
+    ids=["double", "string", "timestamp_ntz", "timestamp", "decimal", "only nulls"],
+)
+def test_a_single_key_of_any_type_orders_like_a_plain_window(spark, key):
+    rows = spark.range(200).selectExpr(f"if(id % 50 = 49, NULL, {key}) AS key")
+    by_window = rows.select(F.row_number().over(Window.orderBy(F.asc_nulls_last("key"))) - 1, "key")
+    assert_same_rows(number_rows(rows, ["key"]), by_window)
+
+
 def test_a_key_shared_by_half_the_rows_is_split_over_tasks(spark, configure):
     configure(ROWS_PER_RANGE, 2_500)
     rows = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("key"))
