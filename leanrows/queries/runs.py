@@ -81,30 +81,37 @@ SELECT * EXCLUDE (date_ts) REPLACE (quantity::SMALLINT AS quantity),
 FROM {sql.cleaned("readings_compact")}"""
 
 
-def _generated_run(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
-    n_rows = read_table(spark, data_dir, "readings_wide").count()
-    result = run_features(spark, Settings(preset, n_rows=n_rows, output_dir=new_folder(spark, "generated-run")))
-    rows = count_by(result.enriched, CATEGORY).toDF(CATEGORY, "row_count")
-    kept = count_by(result.filtered, CATEGORY).toDF(CATEGORY, "kept_rows")
-    return rows.join(kept, CATEGORY, "left").fillna({"kept_rows": 0}).join(result.summary, CATEGORY)
+def wide_run_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the wide preset on the stored wide readings; returns the selected ones with their features."""
+    return run_features(spark, _settings(spark, "wide", data_dir, "readings_wide")).filtered
 
 
-def generated_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the default preset on as many generated readings as are stored.
+def compact_run_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the default preset on the stored compact readings; returns the selected ones with their features."""
+    return run_features(spark, _settings(spark, "compact", data_dir, "readings_compact")).filtered
 
-    Returns its summary with each category's ``row_count`` and ``kept_rows``.
-    """
-    return _generated_run(spark, data_dir, "compact")
+
+def partitioned_run_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the partitioned preset on the stored compact readings; returns the selected ones with their features."""
+    return run_features(spark, _settings(spark, "partitioned", data_dir, "readings_compact")).filtered
 
 
-def generated_wide_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the wide preset on as many generated readings as are stored; returns its summary and row counts."""
-    return _generated_run(spark, data_dir, "wide")
+_IS_SELECTED_COMPACT = sql.is_selected("readings_compact", "is_flagged")
+WIDE_SELECTION_SQL = f"SELECT * FROM ({WIDE_FEATURES_SQL}) WHERE {sql.is_selected('readings_wide')}"
+COMPACT_SELECTION_SQL = f"SELECT * FROM ({COMPACT_FEATURES_SQL}) WHERE {_IS_SELECTED_COMPACT}"
+PARTITIONED_SELECTION_SQL = f"SELECT * FROM ({PARTITIONED_FEATURES_SQL}) WHERE {_IS_SELECTED_COMPACT}"
 
 
-def generated_partitioned_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the partitioned preset on as many generated readings as are stored; returns its summary and row counts."""
-    return _generated_run(spark, data_dir, "partitioned")
+def generated_run(spark: SparkSession, data_dir: str, preset: str = "compact") -> DataFrame:
+    """Run a preset on as many generated readings as are stored.
+
+    Returns its summary with each category's ``row_count`` and ``kept_rows``.
+    """
+    n_rows = read_table(spark, data_dir, "readings_wide").count()
+    result = run_features(spark, Settings(preset, n_rows=n_rows, output_dir=new_folder(spark, "generated-run")))
+    rows = count_by(result.enriched, CATEGORY).toDF(CATEGORY, "row_count")
+    kept = count_by(result.filtered, CATEGORY).toDF(CATEGORY, "kept_rows")
+    return rows.join(kept, CATEGORY, "left").fillna({"kept_rows": 0}).join(result.summary, CATEGORY)
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +136,7 @@ OUTPUT_SIZES_SQL = f"""
 SELECT output_name, n AS row_count, n AS distinct_keys FROM (
     SELECT 'enriched' AS output_name, count(*) AS n FROM readings_compact
     UNION ALL SELECT 'summary', count(DISTINCT category_a) FROM readings_compact
-    UNION ALL SELECT 'filtered', count(*) FROM readings_compact
-              WHERE {sql.is_selected("readings_compact", "is_flagged")})"""
+    UNION ALL SELECT 'filtered', count(*) FROM readings_compact WHERE {_IS_SELECTED_COMPACT})"""
 
 
 def benchmark_presets(spark: SparkSession, data_dir: str) -> DataFrame:

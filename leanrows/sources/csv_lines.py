@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leanrows.functions.columns import ColumnOrName
 from leanrows.functions.csv_text import NULL_WORDS, is_record, split_fields, with_nulls
 from leanrows.functions.parsing import parse
 
@@ -72,10 +73,10 @@ class CheckedLines:
         """The converted fields under their header names."""
         return [F.col(f"_value_{n}").alias(name) for n, name in enumerate(self.header)]
 
-    def records(self, *keep: str) -> DataFrame:
+    def records(self, *keep: ColumnOrName) -> DataFrame:
         """The ``keep`` columns and the fields of every line that is neither empty nor rejected."""
         return self.rows.where(IS_LOADED).select(*keep, *self.fields())
 
-    def rejected(self, *keep: str) -> DataFrame:
+    def rejected(self, *keep: ColumnOrName) -> DataFrame:
         """The ``keep`` columns, text, reason and first offending column of every line that cannot be loaded."""
         return self.rows.where(F.col("reason").isNotNull()).select(*keep, "line_text", "reason", "column_name")

@@ -5,31 +5,24 @@ one another in the natural order of their names. Lines are parsed once, and numb
 """
 
 import csv
-import re
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leanrows.functions.columns import col
 from leanrows.functions.csv_text import NULL_WORDS, split_lines, without_byte_order_mark
-from leanrows.limits import BROADCAST_BYTES, MULTILINE_FILE_BYTES
-from leanrows.operators.inference import infer_types
+from leanrows.limits import MULTILINE_FILE_BYTES
+from leanrows.operators.inference import with_inferred_types
 from leanrows.operators.ranges import index_in_partition
 from leanrows.sources.csv_lines import IS_LOADED, CheckedLines
 from leanrows.sources.csv_multiline import join_lines
+from leanrows.sources.file_order import FILE, SPLIT_START, FileOrder, with_split
 from leanrows.sources.files import data_files, require_input
-from leanrows.sources.literals import literal_table
 from leanrows.sources.parquet import write_parquet
 from leanrows.sources.workspace import materialize, new_folder, stage
 
-_SPLIT = ["_file", "_split_start"]
-# What the shifts of one split take in a broadcast, beyond the name of its file.
-_SHIFT_BYTES = 80
-
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -79,29 +72,17 @@ def scan_csv(
     header = _column_names(header_line)
     checked = CheckedLines.of(lines, header, types, csv_format.null_words)
 
-    # The cache also pins the file splits, which the numbering relies on.
-    parsed = checked.rows.withColumns(
-        {
-            "_is_header_text": F.col("line_text") == header_line,
-            "line_text": F.when(F.col("reason").isNotNull(), F.col("line_text")),
-        }
-    ).persist()
+    # Only a rejected line needs its text again.
+    text, is_rejected = F.col("line_text"), F.col("reason").isNotNull()
+    parsed = checked.rows.withColumns({"_is_header": text == header_line, "line_text": F.when(is_rejected, text)})
+    parsed.persist()
     try:
-        indexed = parsed.withColumn("_index", index_in_partition())
-        shifts = _split_shifts(indexed)
-        loaded = indexed.where(IS_LOADED).withColumn("_record_index", index_in_partition())
-        good_lines = replace(checked, rows=_after_headers(loaded, shifts))
-        all_lines = replace(checked, rows=_after_headers(indexed, shifts))
-
-        fields = {name: col(name) for name in header}
-        untyped = [name for name in header if name not in (types or {})]
-        if infer and untyped:
-            for name, _, inferred_type, *_ in infer_types(good_lines.records(), untyped).collect():
-                fields[name] = fields[name].cast(inferred_type)
+        order = FileOrder(parsed, is_record=F.col(IS_LOADED), is_header=F.col("_is_header"))
         position = _position_name(header)
-        record_no = F.expr("_record_index + _record_shift").alias(position)
-        records = good_lines.records("_record_index", "_record_shift").select(record_no, *fields.values())
-        yield CsvTable(records, all_lines.rejected("_file", "line_no").withColumnRenamed("_file", "file"), position)
+        records = replace(checked, rows=order.records()).records(F.col("record_no").alias(position))
+        rejected = replace(checked, rows=order.lines()).rejected(F.col(FILE).alias("file"), "line_no")
+        untyped = [name for name in header if infer and name not in (types or {})]
+        yield CsvTable(with_inferred_types(records, untyped), rejected, position)
     finally:
         parsed.unpersist()
 
@@ -119,26 +100,18 @@ def read_csv(
 def _read_lines(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
     """One ``line_text`` per record. Those of one file split follow one another in one task."""
     if not csv_format.multiline:
-        return _with_split(spark.read.text(path, lineSep=csv_format.line_end), F.col("value"))
+        return with_split(spark.read.text(path, lineSep=csv_format.line_end), F.col("value"))
     if data_files(spark, path).where(F.col("length") > MULTILINE_FILE_BYTES.of(spark)).isEmpty():
         records = split_lines(without_byte_order_mark("value"))
-        return _with_split(spark.read.text(path, wholetext=True), F.explode(records))
-
-    lines = _with_split(spark.read.text(path, lineSep="\n"), F.col("value")).withColumn("_index", index_in_partition())
-    records = join_lines(stage(lines), "_file", ["_split_start", "_index"])
-    return materialize(records.repartition(*_SPLIT).sortWithinPartitions(*_SPLIT, "_index").drop("_index"))
-
+        return with_split(spark.read.text(path, wholetext=True), F.explode(records))
 
-def _with_split(files: DataFrame, text: Column) -> DataFrame:
-    return files.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        text.alias("line_text"),
-    )
+    lines = with_split(spark.read.text(path, lineSep="\n"), F.col("value")).withColumn("_index", index_in_partition())
+    records = join_lines(stage(lines), FILE, [SPLIT_START, "_index"]).repartition(FILE, SPLIT_START)
+    return materialize(records.sortWithinPartitions(FILE, SPLIT_START, "_index").drop("_index"))
 
 
 def _first_line(lines: DataFrame, path: str) -> str:
-    first = lines.where(F.col("_split_start") == 0).first()
+    first = lines.where(F.col(SPLIT_START) == 0).first()
     if first is None or not first.line_text:
         raise ValueError(f"{path} does not start with a header")
     return first.line_text
@@ -159,52 +132,3 @@ def _position_name(header: list[str]) -> str:
     while name in map(str.lower, header):
         name = f"_{name}"
     return name
-
-
-def _after_headers(lines: DataFrame, shifts: DataFrame) -> DataFrame:
-    """The lines after each file's header, with their ``line_no`` and their split's ``_record_shift``."""
-    numbered = lines.join(shifts, _SPLIT, "left").withColumn("line_no", F.expr("_index + _line_shift"))
-    return numbered.where(F.col("line_no") > 1)
-
-
-def _split_shifts(lines: DataFrame) -> DataFrame:
-    """Per file split, what turns a task's own count of lines or of records into the true number.
-
-    There are no more rows here than splits in the scan's own plan. They are broadcast if they fit.
-    """
-    spark = lines.sparkSession
-    measured = lines.groupBy(*_SPLIT, F.spark_partition_id().alias("_task")).agg(
-        F.min("_index").alias("first_index"),
-        F.count("*").alias("lines"),
-        F.count_if(IS_LOADED).alias("records"),
-        F.min_by("_is_header_text", "_index").alias("opens_with_header"),
-        F.min_by(IS_LOADED, "_index").alias("opens_with_record"),
-    )
-    rows = list(_shifts(measured.collect()))
-    shifts = literal_table(spark, rows, "_file string, _split_start bigint, _line_shift bigint, _record_shift bigint")
-    fits = sum(len(file) + _SHIFT_BYTES for file, *_ in rows) <= BROADCAST_BYTES.of(spark)
-    return shifts.hint("broadcast" if fits else "merge")
-
-
-def _shifts(splits: list[Row]) -> Iterator[tuple[str, int, int, int]]:
-    counted_by_task, first_record_index = Counter(), {}
-    for split in sorted(splits, key=lambda split: split.first_index):
-        first_record_index[split] = counted_by_task[split._task]
-        counted_by_task[split._task] += split.records
-
-    lines_before, records_before = Counter(), 0
-    for split in sorted(splits, key=lambda split: (_natural_order(split._file), split._file, split._split_start)):
-        if split._split_start == 0:
-            if not split.opens_with_header:
-                raise ValueError(f"the header differs between the files, one of which is {split._file}")
-            # A header that would pass as a record was counted as one.
-            records_before -= split.opens_with_record
-        line_shift = lines_before[split._file] + 1 - split.first_index
-        yield split._file, split._split_start, line_shift, records_before - first_record_index[split]
-        lines_before[split._file] += split.lines
-        records_before += split.records
-
-
-def _natural_order(path: str) -> list[str | int]:
-    """A sort key under which ``part-9`` comes before ``part-10``."""
-    return [int(piece) if index % 2 else piece for index, piece in enumerate(re.split(r"([0-9]+)", path))]

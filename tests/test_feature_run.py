@@ -86,12 +86,8 @@ def test_generated_readings_get_the_same_features_without_a_shuffle(spark, prese
     assert plan.count("Exchange") == plan.count("BroadcastExchange") and "Sort" not in plan
 
 
-@pytest.mark.parametrize(
-    ("query", "preset"),
-    [(runs.generated_wide_run, WIDE), (runs.generated_run, COMPACT), (runs.generated_partitioned_run, PARTITIONED)],
-    ids=["wide", "compact", "partitioned"],
-)
-def test_generated_runs_equal_sql_over_the_generated_readings(spark, awkward_dir, tmp_path, query, preset):
+@pytest.mark.parametrize("preset", [WIDE, COMPACT, PARTITIONED], ids=lambda preset: preset.name)
+def test_generated_runs_equal_sql_over_the_generated_readings(spark, awkward_dir, tmp_path, preset):
     name = "readings_wide" if preset is WIDE else "readings_compact"
     n_rows = read_table(spark, awkward_dir, "readings_wide").count()
     GeneratedReadings(spark, preset.types, n_rows).table().write.parquet(table_path(tmp_path, name))
@@ -101,7 +97,7 @@ def test_generated_runs_equal_sql_over_the_generated_readings(spark, awkward_dir
             SELECT category_a, count(*) AS row_count, count(*) FILTER ({sql_parts.is_selected(name)}) AS kept_rows
             FROM {name} GROUP BY category_a
         ) JOIN ({summary}) USING (category_a)"""
-    assert_matches_sql(query(spark, awkward_dir), expected, tmp_path)
+    assert_matches_sql(runs.generated_run(spark, awkward_dir, preset.name), expected, tmp_path)
 
 
 def test_a_generated_run_meets_its_expectations(spark, sample_dir):
