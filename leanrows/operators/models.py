@@ -91,6 +91,11 @@ class FlagModel:
         terms = (self.weights[name] * _filled(name, mean) for name, mean in self.means.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
+    def fill(self, df: DataFrame, flag: str) -> DataFrame:
+        """Add ``probability`` and ``filled_flag``, which is ``flag`` where known and else the likelier value."""
+        scored = df.withColumn("probability", self.probability())
+        return scored.withColumn("filled_flag", F.coalesce(col(flag), F.col("probability") >= 0.5))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one JSON file."""
         write_json(spark, path, asdict(self))

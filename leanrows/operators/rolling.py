@@ -33,17 +33,20 @@ class _Moments(NamedTuple):
     mean: np.ndarray
     squares: np.ndarray
 
-    def merge(self, other: "_Moments") -> "_Moments":
-        """The moments of both frames together (Chan, Golub and LeVeque, 1983)."""
-        size = self.size + other.size
-        gap = other.mean - self.mean
-        step = gap * (other.size / np.maximum(size, 1.0))
-        return _Moments(size, self.mean + step, self.squares + other.squares + step * self.size * gap)
-
-    def earlier(self, rows: int, depth: np.ndarray) -> "_Moments":
-        """The moments that many rows back; empty where the group does not reach so far."""
-        reachable = depth >= rows
-        return _Moments(*(np.where(reachable, np.roll(part, rows), 0.0) for part in self))
+    def extend(self, other: "_Moments", rows: int, depth: np.ndarray) -> None:
+        """Add to every frame the one in ``other`` that ends so many rows earlier, if its group reaches that far.
+
+        Moments are merged as by Chan, Golub and LeVeque (1983), in place because this is the inner loop.
+        """
+        size, mean, squares = (part[rows:] for part in self)
+        reachable = depth[rows:] >= rows
+        added = _Moments(*(np.where(reachable, part[:-rows], 0.0) for part in other))
+        gap = added.mean - mean
+        step = gap * (added.size / np.maximum(size + added.size, 1.0))
+        squares += added.squares
+        squares += step * size * gap
+        mean += step
+        size += added.size
 
 
 @dataclass(frozen=True)
@@ -80,12 +83,14 @@ class Rolling:
     def compute(self, values: np.ndarray, depth: np.ndarray) -> list[np.ndarray]:
         """One array per field, NaN for null. ``depth`` says how many rows of its group precede each value."""
         present = np.isfinite(values)
-        frame = single = _Moments(present.astype(float), np.where(present, values, 0.0), np.zeros(len(values)))
-        length = 1
+        single = _Moments(present.astype(float), np.where(present, values, 0.0), np.zeros(len(values)))
+        frame, length = _Moments(*map(np.copy, single)), 1
         for bit in f"{self.window:b}"[1:]:
-            frame, length = frame.merge(frame.earlier(length, depth)), 2 * length
+            frame.extend(frame, length, depth)
+            length *= 2
             if bit == "1":
-                frame, length = frame.merge(single.earlier(length, depth)), length + 1
+                frame.extend(single, length, depth)
+                length += 1
         mean = np.where(frame.size >= self.min_periods, frame.mean, np.nan)
         std = np.where(frame.size >= max(2, self.min_periods), np.sqrt(frame.squares / (frame.size - 1)), np.nan)
         named = [(self.count, frame.size.astype(np.int64)), (self.mean, mean), (self.std, std)]

@@ -15,7 +15,9 @@ from leanrows.plans.features import PRESETS, WIDE
 from leanrows.settings import Settings
 from leanrows.sources.files import require_replaceable
 from leanrows.sources.literals import literal_table
-from leanrows.sources.workspace import materialize
+from leanrows.sources.workspace import materialize, new_folder
+
+_WARM_UP_ROWS = 1_000
 
 # The figures of a comparison, with their headings in the report.
 _FIGURES = {
@@ -75,6 +77,10 @@ def benchmark(spark: SparkSession, settings: Settings, n_rows: int) -> DataFrame
     Each preset's tables are stored under its name, and the three records are appended to ``run_log``.
     Process memory means nothing for a distributed job, so those two figures are null.
     """
+    # Otherwise the baseline, which runs first, would alone pay for starting workers and loading code.
+    warm_up = Settings(WIDE.name, n_rows=_WARM_UP_ROWS, output_dir=new_folder(spark, "warm-up"))
+    run_features(spark, warm_up)
+
     folder = settings.benchmark_dir or settings.output_dir
     suite_id = int(datetime.now(UTC).timestamp() * 1_000_000)
     records = []

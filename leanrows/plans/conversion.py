@@ -14,16 +14,25 @@ from leanrows.functions.sizes import megabytes
 from leanrows.operators.ordered import split_evenly
 from leanrows.operators.schema import columns_of_type, conform
 from leanrows.plans.stopwatch import timed
-from leanrows.readings import COMPACT_TYPES, INTEGER_BOUNDS, MEASURES, ROW_ID, WIDE_TO_COMPACT_TYPES, WIDE_TYPES
+from leanrows.readings import (
+    COMPACT_TYPES,
+    INTEGER_BOUNDS,
+    MEASURES,
+    ROW_ID,
+    UPLOAD_COLUMNS,
+    WIDE_TO_COMPACT_TYPES,
+    WIDE_TYPES,
+)
 from leanrows.sources.csv_reader import CsvFormat, scan_csv
 from leanrows.sources.csv_writer import read_written_csv, write_csv
 from leanrows.sources.files import data_files, require_apart, sibling_path
 from leanrows.sources.literals import literal_table
 from leanrows.sources.parquet import write_parquet
+from leanrows.sources.uploads import rejected_uploads, upload_records
 
 
 class Converted(NamedTuple):
-    """Every input row is in exactly one of the two."""
+    """What could be converted and what was set aside. Nothing is in both, and nothing is lost."""
 
     rows: DataFrame
     rejected: DataFrame
@@ -49,6 +58,12 @@ def convert_csv(
         return Converted(write_parquet(source.records.withColumnsRenamed(dict(rename or {})), output_path), rejected)
 
 
+def consolidate_uploads(uploads: DataFrame, folder: str, columns: Sequence[str] = UPLOAD_COLUMNS) -> Converted:
+    """Store the records of all well-formed uploads in ``records``, and the other files, whole, in ``rejected``."""
+    rejected = write_parquet(rejected_uploads(uploads), f"{folder}/rejected")
+    return Converted(write_parquet(upload_records(uploads, columns), f"{folder}/records"), rejected)
+
+
 def to_compact(wide: DataFrame) -> Converted:
     """Wide readings in the compact layout, and the unchanged rows that do not fit it, with a ``reason``."""
     wide = conform(wide, {ROW_ID: "bigint", **WIDE_TYPES})
@@ -71,6 +86,12 @@ def to_compact(wide: DataFrame) -> Converted:
     )
 
 
+def store_compact(wide: DataFrame, folder: str) -> Converted:
+    """Store the two tables of :func:`to_compact` in ``readings`` and ``rejected``."""
+    rows, rejected = to_compact(wide)
+    return Converted(write_parquet(rows, f"{folder}/readings"), write_parquet(rejected, f"{folder}/rejected"))
+
+
 def to_wide(compact: DataFrame) -> DataFrame:
     """Compact readings in the wide layout. Only fractions of a second are lost."""
     widened = {

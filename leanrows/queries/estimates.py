@@ -9,7 +9,7 @@ from leanrows.operators.outliers import trimmed_statistics
 from leanrows.operators.profiling import is_category, profile, sampled_text_sizes
 from leanrows.operators.schema import select_by_type
 from leanrows.operators.sketches import frequent_values, group_quantiles
-from leanrows.readings import CATEGORY, ROW_ID, SIGNAL
+from leanrows.readings import CATEGORY, FLAG_FEATURES, ROW_ID, SIGNAL
 from leanrows.sources.parquet import read_table
 from leanrows.sources.workspace import new_folder
 
@@ -59,7 +59,6 @@ def learn_lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_missing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the flag from the measures, store the model, and give every reading a flag to be filtered by."""
     readings = read_table(spark, data_dir, "readings_compact")
-    model = FlagModel.fit(readings, ["value_a", "value_b", "value_c", "priority"], "is_flagged")
+    model = FlagModel.fit(readings, FLAG_FEATURES, "is_flagged")
     model.save(spark, f"{new_folder(spark, 'flag-model')}/model.json")
-    scored = readings.select(ROW_ID, "is_flagged", model.probability().alias("probability"))
-    return scored.withColumn("filled_flag", F.coalesce("is_flagged", F.col("probability") >= 0.5))
+    return model.fill(readings, "is_flagged").select(ROW_ID, "is_flagged", "probability", "filled_flag")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leanrows.operators import narrowing, profiling
-from leanrows.operators.categories import build_dictionaries, decode, encode
 from leanrows.operators.narrowing import CATEGORY_THRESHOLD, CATEGORY_TYPE
 from leanrows.operators.schema import columns_of_type, select_by_type
+from leanrows.plans.encoding import read_decoded, write_encoded
 from leanrows.plans.optimize import optimize_table
 from leanrows.plans.quality import float_impact, rolling_drift, validate
 from leanrows.queries import sql_parts as sql
@@ -198,16 +198,13 @@ def detect_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_COLUMNS_SQL = f"SELECT column_name, distinct_values FROM ({COLUMN_CARDINALITY_SQL}) WHERE is_category"
 
 
-def _store_encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    labels, folder = read_table(spark, data_dir, "readings_wide").select(ROW_ID, *LABELS), new_folder(spark, "encoded")
-    dictionaries = write_parquet(build_dictionaries(labels, list(LABELS)), f"{folder}/dictionaries")
-    return write_parquet(encode(labels, dictionaries, list(LABELS)), f"{folder}/codes"), dictionaries
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "readings_wide").select(ROW_ID, *LABELS)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every reading's four labels as integer codes, with the dictionaries beside them; returns the codes."""
-    codes, _ = _store_encoded(spark, data_dir)
-    return codes
+    return write_encoded(_labels(spark, data_dir), list(LABELS), new_folder(spark, "encoded"))
 
 
 LABEL_CODES_SQL = "SELECT row_id, {} FROM readings_wide".format(
@@ -220,8 +217,9 @@ LABEL_CODES_SQL = "SELECT row_id, {} FROM readings_wide".format(
 
 def decode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels restored from nothing but the stored codes and dictionaries, to prove that none is lost."""
-    codes, dictionaries = _store_encoded(spark, data_dir)
-    return decode(codes, dictionaries, list(LABELS))
+    folder = new_folder(spark, "encoded")
+    write_encoded(_labels(spark, data_dir), list(LABELS), folder)
+    return read_decoded(spark, folder)
 
 
 READING_LABELS_SQL = f"SELECT row_id, {', '.join(LABELS)} FROM readings_wide"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leanrows.operators.narrowing import narrow
 from leanrows.operators.ordered import number_rows
 from leanrows.operators.schema import stack_by_name, without_nan
-from leanrows.plans.conversion import compare_formats, to_compact, to_wide, write_in_ranges
+from leanrows.plans.conversion import compare_formats, store_compact, to_wide, write_in_ranges
 from leanrows.queries import sql_parts as sql
 from leanrows.readings import MEASURES, ROW_ID
 from leanrows.sources.csv_writer import read_written_csv, write_csv
@@ -133,10 +133,7 @@ SELECT row_number() OVER (ORDER BY source_table DESC, row_id) - 1 AS row_pos, *
 
 def wide_to_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide readings in the compact layout and set aside those that do not fit; returns the former."""
-    rows, rejected = to_compact(read_table(spark, data_dir, "readings_wide"))
-    folder = new_folder(spark, "compact")
-    write_parquet(rejected, f"{folder}/set_aside")
-    return write_parquet(rows, f"{folder}/readings")
+    return store_compact(read_table(spark, data_dir, "readings_wide"), new_folder(spark, "compact")).rows
 
 
 COMPACTED_READINGS_SQL = f"""

@@ -7,6 +7,9 @@ CATEGORY = "category_a"
 MEASURES = ("value_a", "value_b", "value_c", "value_d", "value_e")
 SUMMARY_MEASURES = MEASURES[:3]
 
+# The columns from which a missing flag is learnt.
+FLAG_FEATURES = (*SUMMARY_MEASURES, "priority")
+
 # What ``value_d`` holds when nothing was measured.
 NO_READING = -999.0
 

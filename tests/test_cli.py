@@ -5,8 +5,9 @@ import pytest
 
 from leanrows.cli import main
 from leanrows.operators.narrowing import Narrowing
+from leanrows.plans.encoding import read_decoded
 from leanrows.plans.incremental import StoredDictionaries
-from leanrows.queries import streams, summaries, updates
+from leanrows.queries import csv_files, streams, summaries, updates
 from leanrows.settings import Settings, load_settings
 from leanrows.sources.csv_writer import read_written_csv
 from leanrows.sources.parquet import table_path
@@ -117,3 +118,38 @@ def test_any_ready_made_query_runs_by_name(spark, awkward_dir, tmp_path, capsys)
     assert summaries.top_k.__doc__ in capsys.readouterr().out
     assert main(["query", "top_k", "--input", awkward_dir, "--output", str(tmp_path)]) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path)), summaries.TOP_SCORES_SQL, awkward_dir)
+
+
+def test_wide_readings_are_compacted_split_and_given_flags(spark, awkward_dir, tmp_path, capsys):
+    wide, compact = table_path(awkward_dir, "readings_wide"), str(tmp_path / "compact" / "readings")
+    assert main(["compact", "--input", wide, "--output", str(tmp_path / "compact")]) == 0
+    row_count = spark.read.parquet(compact).count()
+    assert f"{spark.read.parquet(wide).count() - row_count:,} set aside" in capsys.readouterr().out
+
+    assert main(["split", "--input", compact, "--parts", "3", "--output", str(tmp_path / "ranges")]) == 0
+    assert len(list((tmp_path / "ranges").glob("partition_no=*"))) == 3
+
+    flags = ["flags", "--input", compact, "--model", str(tmp_path / "model.json"), "--output", str(tmp_path / "scored")]
+    assert [main(flags), main([*flags, "--learn"]), main(flags)] == [1, 0, 0]
+    assert spark.read.parquet(str(tmp_path / "scored")).where("filled_flag IS NOT NULL").count() == row_count
+
+
+def test_an_encoded_table_reads_back_unchanged(spark, awkward_dir, tmp_path):
+    documents = table_path(awkward_dir, "documents")
+    encode = ["encode", "--input", documents, "--output", str(tmp_path), "--columns"]
+    assert [main([*encode, "doc_id"]), main([*encode, "text", "lang"])] == [1, 0]
+    assert_same_rows(read_decoded(spark, str(tmp_path)), spark.read.parquet(documents))
+
+
+def test_rejected_uploads_are_stored_whole(spark, awkward_dir, tmp_path):
+    assert main(["consolidate", "--input", table_path(awkward_dir, "csv_uploads"), "--output", str(tmp_path)]) == 0
+    expected = f"SELECT u.*, reason FROM csv_uploads u JOIN ({csv_files.REJECTED_UPLOADS_SQL}) USING (upload_id)"
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "rejected")), expected, awkward_dir)
+
+
+def test_score_keeps_the_selected_records_with_all_their_fields(spark, tmp_path):
+    lines = ["value_a,value_b,category_a,category_b,is_flagged,note", "0,9,A,low,true", '"', "2,31,A,high,TRUE,kept"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    assert main(["score", "--input", str(tmp_path / "in.csv"), "--output", str(tmp_path / "out")]) == 0
+    expected = [(1, 2.0, 31.0, "A", "high", True, "kept", 1.0, 2**0.5, 2**-0.5)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "kept")), expected)

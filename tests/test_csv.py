@@ -14,7 +14,7 @@ from leanrows.plans.conversion import convert_csv
 from leanrows.plans.optimize import optimize_csv
 from leanrows.queries import csv_files
 from leanrows.queries.storage import format_comparison, narrowed_format_comparison
-from leanrows.sources.csv_reader import CsvFormat, read_csv
+from leanrows.sources.csv_reader import CsvFormat, read_csv, scan_csv
 from leanrows.sources.csv_writer import read_written_csv, write_csv
 from leanrows.sources.parquet import read_table
 from leanrows.sources.uploads import rejected_uploads
@@ -70,6 +70,18 @@ def test_file_order_survives_many_splits_files_and_compression(spark, tmp_path,
     assert sorted(rows_of(read_csv(spark, str(tmp_path)).records)) == [(n, n) for n in range(1_500)]
 
 
+def test_file_order_survives_the_loss_of_the_cached_lines(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    configure("spark.sql.files.openCostInBytes", 1)
+    (tmp_path / "in.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(1_500)))
+    with scan_csv(spark, str(tmp_path)) as source:
+        cached = spark.sparkContext._jsc.getPersistentRDDs()
+        assert cached
+        for blocks in cached.values():
+            blocks.unpersist(True)
+        assert sorted(rows_of(source.records)) == [(n, n) for n in range(1_500)]
+
+
 def test_quoted_fields_may_span_lines_if_the_format_says_so(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes('\N{BYTE ORDER MARK}n,text\r\n1,"two\r\nlines"\r\n2,stray"\r\n\r\n3,x'.encode())
     found = read_csv(spark, str(tmp_path), csv_format=CsvFormat(multiline=True))

@@ -10,6 +10,7 @@ from leanrows.operators.narrowing import Narrowing, narrow, plan_narrowing, plan
 from leanrows.operators.profiling import float_losses, footprint, integer_bounds
 from leanrows.operators.schema import SchemaError, conform, without_nan
 from leanrows.plans.conversion import to_compact
+from leanrows.plans.encoding import read_decoded, write_encoded
 from leanrows.plans.optimize import optimize_table
 from leanrows.queries.narrowing import optimize_types
 from leanrows.sources.files import REPORT_FILE
@@ -84,6 +85,15 @@ def test_codes_of_a_large_dictionary_decode_to_the_original_text(table, configur
     assert_same_rows(decode(encoded, dictionaries, ["many", "few"]), rows)
 
 
+def test_a_half_replaced_encoding_is_not_decoded(spark, tmp_path):
+    rows = spark.range(2).withColumn("label", F.col("id").cast("string"))
+    write_encoded(rows, ["label"], str(tmp_path))
+    with pytest.raises(Exception, match="executor lost"):
+        write_encoded(rows.withColumn("id", F.raise_error("executor lost").cast("bigint")), ["label"], str(tmp_path))
+    with pytest.raises(ValueError, match="not written completely"):
+        read_decoded(spark, str(tmp_path))
+
+
 def test_every_reading_is_either_converted_or_set_aside_unchanged(spark, awkward_dir):
     readings = read_table(spark, awkward_dir, "readings_wide")
     converted, set_aside = to_compact(readings)
