@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 import sys
 from collections.abc import Sequence
 
@@ -28,6 +29,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _new_session(command: str) -> SparkSession:
+    # A local Spark runs every task in one heap, by default of 1 GB, which a Parquet writer per core outgrows.
+    # Memory given to spark-submit or in spark-defaults.conf takes precedence over this.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{os.cpu_count() or 1}g")
     return SparkSession.builder.appName(f"leanrows {command}").config("spark.ui.enabled", False).getOrCreate()
 
 
