@@ -182,8 +182,8 @@ def _scan_partition(features: Sequence[Feature], partition_by: Sequence[str]) ->
     inputs = list(dict.fromkeys(feature.column for feature in features))
 
     @F.arrow_udf(schema)
-    def rolling_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows, seen in _with_history(batches, reach):
+    def rolling_features(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for rows, seen in _with_history(map(_as_rows, batches), reach):
             columns = rows.flatten()
             values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(inputs, columns)}
             depth = _depth_in_group(columns[len(inputs) :], len(rows))
@@ -195,7 +195,13 @@ def _scan_partition(features: Sequence[Feature], partition_by: Sequence[str]) ->
     parts = [col(name).cast("double") for name in inputs] + [col(key).cast("string") for key in partition_by]
     # A result depends on the rows before it. Saying so keeps Spark from moving a filter below the
     # function or dropping the sort that feeds it.
-    return rolling_features.asNondeterministic()(F.struct(*[part.alias(f"part_{n}") for n, part in enumerate(parts)]))
+    return rolling_features.asNondeterministic()(*parts)
+
+
+def _as_rows(batch: pa.Array | tuple[pa.Array, ...]) -> pa.StructArray:
+    """Spark passes several arguments as a tuple, but a single one bare."""
+    columns = batch if isinstance(batch, tuple) else (batch,)
+    return pa.StructArray.from_arrays(columns, [f"part_{number}" for number in range(len(columns))])
 
 
 def _with_history(batches: Iterator[pa.Array], reach: int) -> Iterator[tuple[pa.Array, int]]:
