@@ -67,6 +67,11 @@ def round_half_even(x: ColumnOrName, places: int = 2) -> Column:
     return F.bround(measure(x), places)
 
 
+def upper_case(x: ColumnOrName) -> Column:
+    """Text in full Unicode upper case. Without a collation, ``upper`` would follow each executor's locale."""
+    return F.upper(F.collate(col(x), "UNICODE")).cast("string")
+
+
 def timestamp_text(x: ColumnOrName) -> Column:
     """A zoneless timestamp as ``yyyy-MM-dd HH:mm:ss``, with any fraction of a second cut off.
 

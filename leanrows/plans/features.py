@@ -16,6 +16,7 @@ from leanrows.functions.scalar import (
     piecewise_scale,
     quadratic,
     relative_change,
+    upper_case,
     z_score,
 )
 from leanrows.operators.aggregates import spread, summarize
@@ -33,7 +34,7 @@ def row_features(flag_type: str = "tinyint", upper_category: bool = False) -> di
         "computed_a": quadratic("value_a"),
         "computed_b": piecewise_scale("value_b"),
         "computed_c": clip("value_c"),
-        **({"category_upper": F.upper(CATEGORY)} if upper_category else {}),
+        **({"category_upper": upper_case(CATEGORY)} if upper_category else {}),
         "status_flag": indicator("status", "active", flag_type),
     }
 

@@ -97,7 +97,7 @@ CAPPED_VALUE_SQL = f"SELECT row_id, {sql.COMPUTED_C} FROM readings_wide"
 
 def upper_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category in full Unicode upper case."""
-    return _derived(_readings(spark, data_dir), category_upper=F.upper(CATEGORY))
+    return _derived(_readings(spark, data_dir), category_upper=scalar.upper_case(CATEGORY))
 
 
 UPPER_CATEGORY_SQL = f"SELECT row_id, {sql.CATEGORY_UPPER} FROM readings_wide"

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leanrows.sources.files import require_replaceable
 
 # Whatever the session says, a write replaces all partitions and marks its folder as complete.
-_WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+# Spark upper-cases the mode by the JVM's locale, so in lower case it would not be found in a Turkish one.
+_WHOLE_AND_MARKED = {"partitionOverwriteMode": "STATIC", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def table_path(data_dir: str, name: str) -> str:

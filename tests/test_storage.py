@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from leanrows.functions.scalar import upper_case
 from leanrows.limits import ROWS_PER_RANGE
 from leanrows.plans.conversion import write_in_ranges
 from leanrows.sources.keyed_table import KeyedTable
@@ -103,3 +104,14 @@ def test_a_half_written_batch_stays_hidden_until_it_is_written_again(spark, tmp_
     for rows in (spark.range(2, 5), spark.range(99)):
         batches.write(1, rows)
     assert_same_rows(batches.read(), spark.range(5))
+
+
+def test_writing_and_upper_case_work_in_a_turkish_locale(spark, table, tmp_path):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        stored = write_parquet(table("text string", ["high stra\u00dfe"]).select(upper_case("text")), str(tmp_path))
+        assert_same_rows(stored, [("HIGH STRASSE",)])
+    finally:
+        locale.setDefault(before)
