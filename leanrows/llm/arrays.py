@@ -18,6 +18,18 @@ def each_value(values: pa.Array) -> Iterator:
     return (value.as_py() for value in values)
 
 
+def byte_runs(texts: pa.Array, run_bytes: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A binary array as runs of whole texts, each about ``run_bytes`` long: their bytes, and the texts' offsets."""
+    wide = texts.cast(pa.large_binary())
+    offsets = np.frombuffer(wide.buffers()[1], np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    data = np.frombuffer(wide.buffers()[2] or b"", np.uint8)
+    first = 0
+    while first < len(wide):
+        end = min(len(wide), int(np.searchsorted(offsets, offsets[first] + run_bytes)))
+        yield data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
+        first = end
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for every start and length, end to end."""
     return np.repeat(starts - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())
@@ -42,3 +54,8 @@ def map_whole_groups(df: DataFrame, key: str, step: Callable[[pa.Table], pa.Reco
             yield step(pa.Table.from_batches(unfinished))
 
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(regroup, schema)
+
+
+def sigmoid(x: np.ndarray | float) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return (1 + np.tanh(x / 2)) / 2

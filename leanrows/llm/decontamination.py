@@ -29,6 +29,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BLOCKS = 4
 _BLOCK_BITS = 16
 _INDEX_ENTRY_BYTES = 80
+# The JVM leaves a method of over 8,000 bytes uncompiled, which makes the adders twenty times slower. Spark begins a
+# new method at every explode, so one of a single element follows each run of this many words.
+_WORDS_PER_METHOD = 16
 
 
 def benchmark_matches(
@@ -90,15 +93,16 @@ def _candidates(texts: DataFrame, items: DataFrame, max_distance: int) -> DataFr
     The size of the index is known before it is built. If it exceeds the broadcast limit it is cut into slices that
     fit, and the corpus is read once per slice: that costs far less than shuffling several rows per word.
     """
-    windows = stage(_item_windows(items))
-    windows_by_size = dict(windows.groupBy("size").count().collect())
-    sizes = sorted(windows_by_size) or _WINDOW_SIZES[:1]
+    own_size = F.array_max(F.filter(F.lit(list(_WINDOW_SIZES)), lambda size: size <= F.size("words")))
+    sized = items.withColumn("own_size", own_size)
+    counts = dict(sized.groupBy("own_size").agg(F.sum(F.ceil(F.size("words") / F.col("own_size")))).collect())
+    sizes = sorted(counts) or _WINDOW_SIZES[:1]
     flips = _masks_up_to(max_distance // _BLOCKS)
-    index_bytes = sum(windows_by_size.values()) * _BLOCKS * len(flips) * _INDEX_ENTRY_BYTES
+    index_bytes = sum(counts.values()) * _BLOCKS * len(flips) * _INDEX_ENTRY_BYTES
     slices = max(1, math.ceil(index_bytes / BROADCAST_BYTES.of(texts.sparkSession)))
 
     variants = F.explode(F.array(*[F.col("key").bitwiseXOR(flip) for flip in flips]))
-    index = _with_block_keys(windows).select(
+    index = _with_block_keys(stage(_item_windows(sized, sizes))).select(
         variants.alias("key"), F.col("fingerprint").alias("item_fingerprint"), "item", "offset", "length"
     )
     probes = _with_block_keys(window_fingerprints(texts, sizes))
@@ -115,11 +119,9 @@ def _candidates(texts: DataFrame, items: DataFrame, max_distance: int) -> DataFr
     return reduce(DataFrame.union, map(hits, range(slices))).distinct()
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """The windows that cover each item: one after the other from its start, and one that ends with it."""
-    length = F.size("words")
-    own_size = F.array_max(F.filter(F.lit(list(_WINDOW_SIZES)), lambda size: size <= length))
-    windows = window_fingerprints(items.withColumn("own_size", own_size), _WINDOW_SIZES)
+def _item_windows(items: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The windows of its ``own_size`` that cover an item: end to end from its start, and one that ends with it."""
+    length, windows = F.size("words"), window_fingerprints(items, sizes)
     covers = (F.col("start") % F.col("size") == 0) | (F.col("start") + F.col("size") == length)
     chosen = windows.where((F.col("size") == F.col("own_size")) & covers)
     return chosen.select("item", "size", "fingerprint", F.col("start").alias("offset"), length.alias("length"))
@@ -133,44 +135,43 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """
     hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     rows = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.size("hashes") - 1, F.lit(0)))))
-
-    def word(offset: int) -> Column:
-        return F.coalesce(F.get("hashes", F.col("start") + offset), F.lit(0))
+    word = "coalesce(get(hashes, start + {}), 0) AS {}".format
 
     carried, digits = rows.columns, ["digit_0"]
-    rows = rows.withColumn("digit_0", word(0))
+    rows = rows.selectExpr("*", word(0, "digit_0"))
     for size in range(1, max(sizes) + 1, 2):
         if size > 1:
-            sums = _add_two([F.col(digit) for digit in digits], F.col("first"), F.col("second"))[: size.bit_length()]
+            sums = _add_two(digits, "left_word", "right_word")[: size.bit_length()]
             digits = [f"digit_{place}" for place in range(len(sums))]
-            rows = rows.select("*", word(size - 2).alias("first"), word(size - 1).alias("second"))
-            rows = rows.select(*carried, *[value.alias(digit) for value, digit in zip(sums, digits)])
+            rows = rows.selectExpr("*", word(size - 2, "left_word"), word(size - 1, "right_word"))
+            rows = rows.selectExpr(*carried, *[f"{value} AS {digit}" for value, digit in zip(sums, digits)])
         if size in sizes:
             carried.append(f"fingerprint_{size}")
-            rows = rows.withColumn(carried[-1], _at_least([F.col(digit) for digit in digits], size // 2 + 1))
+            rows = rows.selectExpr("*", f"{_at_least(digits, size // 2 + 1)} AS {carried[-1]}")
+        if (size + 1) % _WORDS_PER_METHOD == 0:
+            rows = rows.selectExpr("*", "explode(array(0)) AS method_break")
 
     by_size = rows.withColumn("size", F.explode(F.lit(list(sizes))))
-    fingerprint = F.coalesce(*[F.when(F.col("size") == size, F.col(f"fingerprint_{size}")) for size in sizes])
+    fingerprint = F.coalesce(*[F.when(F.col("size") == size, F.col(f"fingerprint_{size}")) for size in sizes], F.lit(0))
     inside = by_size.where(F.col("start") + F.col("size") <= F.size("words"))
     return inside.select(*texts.columns, "start", "size", fingerprint.alias("fingerprint"))
 
 
-def _add_two(digits: list[Column], first: Column, second: Column) -> list[Column]:
-    """The digits of 64 counts after each has taken its bit of two more words."""
-    odd = first.bitwiseXOR(second)
-    carry = first.bitwiseAND(second).bitwiseOR(digits[0].bitwiseAND(odd))
-    sums = [digits[0].bitwiseXOR(odd)]
+def _add_two(digits: list[str], first: str, second: str) -> list[str]:
+    """SQL for the digits of 64 counts after each has taken its bit of two more words."""
+    odd = f"({first} ^ {second})"
+    sums, carry = [f"{digits[0]} ^ {odd}"], f"(({first} & {second}) | ({digits[0]} & {odd}))"
     for digit in digits[1:]:
-        sums.append(digit.bitwiseXOR(carry))
-        carry = digit.bitwiseAND(carry)
+        sums.append(f"{digit} ^ {carry}")
+        carry = f"({digit} & {carry})"
     return [*sums, carry]
 
 
-def _at_least(digits: list[Column], bound: int) -> Column:
-    """A word whose bits tell which of the 64 counts reach ``bound``."""
-    reached = F.lit(-1).cast("bigint")
+def _at_least(digits: list[str], bound: int) -> str:
+    """SQL for a word whose bits tell which of the 64 counts reach ``bound``."""
+    reached = "-1L"
     for place, digit in enumerate(digits):
-        reached = digit.bitwiseAND(reached) if bound >> place & 1 else digit.bitwiseOR(reached)
+        reached = f"({digit} {'&' if bound >> place & 1 else '|'} {reached})"
     return reached
 
 

@@ -3,16 +3,54 @@
 They read ``documents``, ``labels``, ``benchmark`` and ``embeddings`` from one folder of Parquet tables.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leanrows.llm.arrays import utf8
 from leanrows.llm.decontamination import contamination_report
+from leanrows.llm.language import LanguageModel, with_language
+from leanrows.llm.mixing import Level, Mixture, mix
+from leanrows.llm.neighbours import HashIndex
+from leanrows.llm.passages import remove_repeated_passages
+from leanrows.llm.quality import QualityModel, with_quality
+from leanrows.llm.sampling import held_out
 from leanrows.llm.sharding import shuffle_into_shards
 from leanrows.llm.simhash import near_duplicate_groups
+from leanrows.llm.token_counts import with_token_counts
+from leanrows.llm.toxicity import ToxicityModel, with_toxicity
 from leanrows.sources.parquet import read_table
 
 SHARDS = 16
+DECISION_THRESHOLD = 0.7
+TOKENIZER_FILE = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+
+# The sources of the curated domains. Every other source counts as web text.
+DOMAIN_SOURCES = {"books": ["src1", "src2", "src3", "src4"], "encyclopedia": ["src5", "src6", "src7"]}
+
+
+def training_mixture() -> Mixture:
+    """The target mixture: weights by domain, then by language, then equal by source, in at most two epochs."""
+    listed = [F.when(F.col("source").isin(sources), domain) for domain, sources in DOMAIN_SOURCES.items()]
+    domains = Level("domain", F.coalesce(*listed, F.lit("web")), {"web": 0.55, "books": 0.25, "encyclopedia": 0.2})
+    languages = Level("lang", "lang", {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.15}, default=0.01)
+    return Mixture([domains, languages, Level("source", "source")], max_epochs=2)
+
+
+def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The toxicity model for ``docs``, which has seen no label of the held-out third."""
+    return ToxicityModel.fit(docs, _training_labels(read_table(spark, data_dir, "labels"), "toxic", held_out(3, 1)))
+
+
+def _training_labels(table: DataFrame, column: str, is_held_out: Column) -> DataFrame:
+    return table.where(~is_held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _verdicts(scored: DataFrame, score: str, is_held_out: Column) -> DataFrame:
+    predicted = (F.col(score) >= DECISION_THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out, score, predicted).toDF("doc_id", "held_out", "score", "predicted")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +73,50 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, how many, and how closely."""
     return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return HashIndex.fit(vectors, k=5).nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good text, from a network that has seen no label of the held-out quarter."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(4, 2)
+    model = QualityModel.fit(docs, _training_labels(read_table(spark, data_dir, "labels"), "quality", is_held_out))
+    return _verdicts(with_quality(docs, model), "quality", is_held_out)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it overflows the context. The folder is ``$TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return with_token_counts(read_table(spark, data_dir, "documents"), tokenizer_file).select(
+        "doc_id",
+        F.octet_length(utf8("text")).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, once its disguised words are restored."""
+    docs = read_table(spark, data_dir, "documents")
+    return _verdicts(with_toxicity(docs, fit_toxicity(spark, docs, data_dir)), "toxicity", held_out(3, 1))
+
+
+def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents drawn for the target mixture, once per epoch in which they are used."""
+    return mix(read_table(spark, data_dir, "documents"), training_mixture())
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, from machines that have seen nothing of the held-out third."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(3, 1)
+    identified = with_language(docs, LanguageModel.fit(docs, _training_labels(docs, "lang", is_held_out)))
+    return identified.select("doc_id", is_held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the paragraphs and passages that an earlier document holds, and what was cut."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -23,18 +23,18 @@ def unpack(packed: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``."""
-    return _join_ids(docs, ids, "semi")
+def only_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The ``rows`` whose ``key`` is in that column of ``ids``."""
+    return _join_ids(rows, ids, key, "semi")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is null or not in ``ids``."""
-    return _join_ids(docs, ids, "anti")
+def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The ``rows`` whose ``key`` is null or not in that column of ``ids``."""
+    return _join_ids(rows, ids, key, "anti")
 
 
-def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The ids are measured. If they fit a broadcast the texts stay where they are, else both sides are shuffled."""
-    measured = Lookup.compute(ids.select(F.col("doc_id").alias("listed_id")).distinct())
+def _join_ids(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    """The ids are measured. If they fit a broadcast the rows stay where they are, else both sides are shuffled."""
+    measured = Lookup.compute(ids.select(F.col(key).alias("listed_id")).distinct())
     listed = measured.rows.hint("broadcast" if measured.fits_broadcast else "merge")
-    return docs.join(listed, docs["doc_id"] == listed["listed_id"], how)
+    return rows.join(listed, rows[key] == listed["listed_id"], how)
