@@ -18,9 +18,9 @@ def pack(df: DataFrame, **working: Column) -> DataFrame:
 def unpack(packed: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The columns of ``ROW``, then ``added``, which replace any of the same name."""
     kept = [name for name in packed.schema[ROW].dataType.names if name.lower() not in added]
-    return packed.select(
-        *[F.col(ROW).getField(name).alias(name) for name in kept], *[value.alias(name) for name, value in added.items()]
-    )
+    # In a single projection Spark could take an unpacked column for the working column of the same name.
+    finished = packed.select(ROW, *[value.alias(name) for name, value in added.items()])
+    return finished.select(*[finished[ROW].getField(name).alias(name) for name in kept], *added)
 
 
 def only_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -27,7 +27,7 @@ _LONGEST_KEPT_BYTES = 60
 _SPACES = np.isin(np.arange(256), list(b" \t\n\r"))
 _STOPS = np.isin(np.arange(256), list(b".,;:!?"))
 _LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_PROBE = "It's 12,345.6 km.\n\nA  café,   naïve!? \t'd é 中文　 x=y;z "
+_PROBE = "It's 12,345.6 km.\n\nA  café, \N{NO-BREAK SPACE} naïve!? \t'd 中文\N{IDEOGRAPHIC SPACE} x=y;z "
 
 
 def with_token_counts(
