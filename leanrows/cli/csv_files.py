@@ -11,19 +11,28 @@ from leanrows.settings import load_settings
 from leanrows.sources.csv_reader import CsvFormat
 from leanrows.sources.csv_writer import write_csv
 
-MULTILINE = {"--multiline": {"action": "store_true", "help": "quoted CSV fields may span lines"}}
+CSV_FORMAT = {
+    "--single-line": {"action": "store_true", "help": "every CSV line is a record, even if it leaves a quote open"},
+    "--null-words": {"nargs": "*", "metavar": "WORD", "help": "the CSV fields, beside the empty one, that mean null"},
+}
+
+
+def csv_format(args: Namespace) -> CsvFormat:
+    """The format that the ``CSV_FORMAT`` options describe."""
+    null_words = None if args.null_words is None else ("", *args.null_words)
+    return CsvFormat(null_words, record_end="\n" if args.single_line else None)
 
 
 def convert(spark: SparkSession, args: Namespace) -> None:
     """Store CSV as Parquet, keeping its row order."""
-    rows, rejected = convert_csv(spark, args.input, args.output, dict(args.type), CsvFormat(multiline=args.multiline))
+    rows, rejected = convert_csv(spark, args.input, args.output, dict(args.type), csv_format(args))
     print(f"{rows.count():,} rows stored in {args.output}, {rejected.count():,} lines set aside")
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Give raw CSV readings z-scores in file order, and store and summarize the selected ones."""
     window = load_settings(args.config).window
-    score_csv(spark, args.input, args.output, CsvFormat(multiline=args.multiline), window).show()
+    score_csv(spark, args.input, args.output, csv_format(args), window).show()
 
 
 def consolidate(spark: SparkSession, args: Namespace) -> None:
@@ -33,8 +42,8 @@ def consolidate(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Store Parquet as CSV files of bounded size."""
-    write_csv(read_parquet(spark, args.input), args.output, load_settings(args.config).chunksize)
+    """Store Parquet as CSV files of bounded size, in a chosen order if need be."""
+    write_csv(read_parquet(spark, args.input), args.output, load_settings(args.config).chunksize, args.order_by)
     print(f"stored in {args.output}")
 
 
@@ -45,12 +54,13 @@ def _column_type(text: str) -> tuple[str, str]:
     return name, dtype
 
 
-_CSV_INPUT = {"--input": {"required": True, "help": "a CSV file, a folder of them or a glob"}} | MULTILINE
+_CSV_INPUT = {"--input": {"required": True, "help": "a CSV file, a folder of them or a glob"}} | CSV_FORMAT
 _TYPES = {"--type": {"type": _column_type, "action": "append", "default": [], "metavar": "COLUMN=TYPE"}}
+_ORDER = {"--order-by": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "ascending, with nulls last"}}
 
 COMMANDS = [
     Command(convert, _CSV_INPUT | _TYPES | output_folder("the Parquet table")),
     Command(score, _CSV_INPUT | output_folder("the selected records and the malformed lines")),
     Command(consolidate, PARQUET_INPUT | output_folder("the records and the rejected files")),
-    Command(export, PARQUET_INPUT | output_folder("the files and their schema")),
+    Command(export, PARQUET_INPUT | _ORDER | output_folder("the files and their schema")),
 ]

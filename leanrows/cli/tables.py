@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from leanrows.cli.command import PARQUET_INPUT, Command, output_folder, read_parquet
-from leanrows.cli.csv_files import MULTILINE
+from leanrows.cli.csv_files import CSV_FORMAT, csv_format
 from leanrows.operators.narrowing import plan_narrowing, plan_savings
 from leanrows.operators.profiling import size_report
 from leanrows.plans.conversion import compare_formats, write_in_ranges
@@ -13,7 +13,6 @@ from leanrows.plans.encoding import write_encoded
 from leanrows.plans.optimize import FORMATS, optimize_csv, optimize_table
 from leanrows.readings import LABELS, ROW_ID
 from leanrows.settings import load_settings
-from leanrows.sources.csv_reader import CsvFormat
 from leanrows.sources.files import sibling_path
 
 
@@ -32,8 +31,7 @@ def optimize(spark: SparkSession, args: Namespace) -> None:
         output = args.output or sibling_path(args.input, "optimized", f".{output_format}")
         result = optimize_table(read_parquet(spark, args.input), output, settings, output_format)
     else:
-        csv_format = CsvFormat(multiline=args.multiline)
-        result = optimize_csv(spark, args.input, args.output, settings, output_format, csv_format)
+        result = optimize_csv(spark, args.input, args.output, settings, output_format, csv_format(args))
         print(f"{result.rejected.count():,} malformed lines set aside")
     result.columns.show(len(result.table.columns), truncate=False)
     savings = "{current_mb:,.2f} MB before, {estimated_mb:,.2f} MB after, {savings_percent:.1f}% saved"
@@ -76,7 +74,7 @@ _RANGES = {
 
 COMMANDS = [
     Command(profile, PARQUET_INPUT),
-    Command(optimize, _EITHER_FORMAT | MULTILINE),
+    Command(optimize, _EITHER_FORMAT | CSV_FORMAT),
     Command(encode, PARQUET_INPUT | _LABEL_COLUMNS | output_folder("the codes and dictionaries")),
     Command(split, PARQUET_INPUT | _RANGES | output_folder("the ranges")),
     Command(formats, PARQUET_INPUT | output_folder("the two copies")),

@@ -55,9 +55,10 @@ def split_records(document: ColumnOrName) -> Column:
     return F.regexp_extract_all(col(document), F.lit(_UP_TO_LINE_END), 0)
 
 
-def split_lines(text: ColumnOrName) -> Column:
-    """Any text cut at its line ends, except for those inside the quotes of a well-formed record."""
-    return F.regexp_extract_all(col(text), F.lit(rf"\G(?!\z)({_RECORD}|[^\n]*?)(?:{_LINE_END}|\z)"), 1)
+def without_final_return(text: ColumnOrName) -> Column:
+    """A line that was cut at its LF, without the CR of a CRLF."""
+    text = col(text)
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def first_record(document: ColumnOrName) -> Column:

@@ -23,7 +23,7 @@ from leanrows.readings import (
     WIDE_TO_COMPACT_TYPES,
     WIDE_TYPES,
 )
-from leanrows.sources.csv_reader import CsvFormat, scan_csv
+from leanrows.sources.csv_reader import CsvFormat, read_csv
 from leanrows.sources.csv_writer import read_written_csv, write_csv
 from leanrows.sources.files import data_files, require_apart, sibling_path
 from leanrows.sources.literals import literal_table
@@ -45,17 +45,19 @@ def convert_csv(
     types: Mapping[str, str] | None = None,
     csv_format: CsvFormat = CsvFormat(),
     rename: Mapping[str, str] | None = None,
+    locate: bool = False,
 ) -> Converted:
     """Store CSV as Parquet with its records numbered in file order, and other lines in ``<output>_rejected``.
 
-    ``types`` gives the types of some or all columns by name; the rest are inferred.
+    ``types`` gives the types of some or all columns by name; the rest are inferred. With ``locate`` every record
+    also says at which line of its file it begins and how many it takes.
     """
     rejected_path = sibling_path(output_path, "rejected")
     for path in (output_path, rejected_path):
         require_apart(spark, [input_path], path)
-    with scan_csv(spark, input_path, types, csv_format) as source:
-        rejected = write_parquet(source.rejected, rejected_path)
-        return Converted(write_parquet(source.records.withColumnsRenamed(dict(rename or {})), output_path), rejected)
+    source = read_csv(spark, input_path, types, csv_format, locate=locate)
+    rejected = write_parquet(source.rejected, rejected_path)
+    return Converted(write_parquet(source.records.withColumnsRenamed(dict(rename or {})), output_path), rejected)
 
 
 def consolidate_uploads(uploads: DataFrame, folder: str, columns: Sequence[str] = UPLOAD_COLUMNS) -> Converted:

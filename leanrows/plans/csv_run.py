@@ -13,7 +13,7 @@ from leanrows.operators.rolling import DEFAULT_WINDOW, Rolling, with_rolling
 from leanrows.operators.schema import conform
 from leanrows.plans.features import is_selected, own_scale
 from leanrows.readings import CATEGORY, SIGNAL
-from leanrows.sources.csv_reader import CsvFormat, scan_csv
+from leanrows.sources.csv_reader import CsvFormat, read_csv
 from leanrows.sources.files import require_apart
 from leanrows.sources.parquet import write_parquet
 
@@ -35,17 +35,17 @@ def score_csv(
     kept_path, rejected_path = f"{output_dir}/kept", f"{output_dir}/rejected"
     for path in (kept_path, rejected_path):
         require_apart(spark, [input_path], path)
-    with scan_csv(spark, input_path, csv_format=csv_format, infer=False) as source:
-        conform(source.records, dict.fromkeys(_NEEDED_COLUMNS, "string"))
-        write_parquet(source.rejected, rejected_path)
-        readings = source.records.withColumns(
-            {
-                SIGNAL: finite(parse(SIGNAL, "double")),
-                "value_b": finite(parse("value_b", "double")),
-                "is_flagged": parse("is_flagged", "boolean"),
-            }
-        )
-        kept = write_parquet(_score_selected(readings, source.position, window), kept_path)
+    source = read_csv(spark, input_path, csv_format=csv_format, infer=False)
+    conform(source.records, dict.fromkeys(_NEEDED_COLUMNS, "string"))
+    write_parquet(source.rejected, rejected_path)
+    readings = source.records.withColumns(
+        {
+            SIGNAL: finite(parse(SIGNAL, "double")),
+            "value_b": finite(parse("value_b", "double")),
+            "is_flagged": parse("is_flagged", "boolean"),
+        }
+    )
+    kept = write_parquet(_score_selected(readings, source.position, window), kept_path)
 
     z_scores = describe("z_score")
     return by_key(kept, CATEGORY).agg(

@@ -1,13 +1,12 @@
 """Narrowing a table or a CSV file and storing the result with a report of what it saved."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leanrows.operators.narrowing import apply_plan, plan_narrowing, plan_savings
 from leanrows.settings import Settings
-from leanrows.sources.csv_reader import CsvFormat, scan_csv
+from leanrows.sources.csv_reader import CsvFormat, read_csv
 from leanrows.sources.csv_writer import read_written_csv, write_csv
 from leanrows.sources.files import REPORT_FILE, require_apart, sibling_path, write_json
 from leanrows.sources.parquet import write_parquet
@@ -37,15 +36,17 @@ def optimize_table(
     output_path: str,
     settings: Settings = Settings(),
     output_format: str = "parquet",
-    leave_out: Sequence[str] = (),
+    narrowable: DataFrame | None = None,
 ) -> Optimized:
-    """Narrow and store all rows and columns. ``leave_out`` names columns to store as they are, unreported.
+    """Narrow and store all rows and columns.
 
     Parquet keeps the types and category dictionaries in its own metadata; CSV in a schema file beside it.
+
+    :param narrowable: the same rows with only some columns. The others are stored as they are, unreported.
     """
     if output_format not in FORMATS:
         raise ValueError(f"unknown format {output_format!r}; choose from {', '.join(FORMATS)}")
-    plan = plan_narrowing(df.drop(*leave_out), settings.narrowing)
+    plan = plan_narrowing(df if narrowable is None else narrowable, settings.narrowing)
     narrowed = apply_plan(df, plan)
     if output_format == "csv":
         write_csv(narrowed, output_path, settings.chunksize)
@@ -68,16 +69,16 @@ def optimize_csv(
     output_format: str = "parquet",
     csv_format: CsvFormat = CsvFormat(),
 ) -> Optimized:
-    """Read CSV of unknown types, narrow it and store it, by default as ``<input>_optimized``.
+    """Read CSV, narrow it and store it, by default as ``<input>_optimized``.
 
     The stored table has one more column, which numbers the records in file order. Malformed lines go
-    to ``<output>_rejected``.
+    to ``<output>_rejected``. Types come from the schema file of an export, or else from the fields.
     """
     output_path = output_path or sibling_path(input_path, "optimized", f".{output_format}")
     rejected_path = sibling_path(output_path, "rejected")
     for path in (output_path, rejected_path):
         require_apart(spark, [input_path], path)
-    with scan_csv(spark, input_path, csv_format=csv_format) as source:
-        rejected = write_parquet(source.rejected, rejected_path)
-        optimized = optimize_table(source.records, output_path, settings, output_format, leave_out=[source.position])
+    source = read_csv(spark, input_path, csv_format=csv_format)
+    rejected = write_parquet(source.rejected, rejected_path)
+    optimized = optimize_table(source.records, output_path, settings, output_format, narrowable=source.unnumbered)
     return replace(optimized, rejected=rejected)

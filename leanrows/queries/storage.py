@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leanrows.functions.exported import is_encoded
+from leanrows.functions.scalar import relative_change
+from leanrows.operators.lookup import Lookup
 from leanrows.operators.narrowing import narrow
-from leanrows.operators.ordered import number_rows
+from leanrows.operators.ordered import number_rows, with_lags
 from leanrows.operators.schema import stack_by_name, without_nan
 from leanrows.plans.conversion import compare_formats, store_compact, to_wide, write_in_ranges
+from leanrows.plans.optimize import optimize_csv
 from leanrows.queries import sql_parts as sql
-from leanrows.readings import MEASURES, ROW_ID
+from leanrows.readings import MEASURES, ROW_ID, SIGNAL
+from leanrows.sources.csv_reader import CsvFormat, read_csv
 from leanrows.sources.csv_writer import read_written_csv, write_csv
 from leanrows.sources.parquet import read_table, write_parquet
 from leanrows.sources.synthetic import DEFAULT_PARTITIONS
@@ -50,6 +55,45 @@ SELECT * REPLACE (nullif(category_a, '') AS category_a, nullif(category_b, '') A
 FROM {sql.cleaned("readings_compact")}"""
 
 
+def csv_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every device column as CSV by device and time; returns the files' records and where their ties begin."""
+    devices, folder = read_table(spark, data_dir, "device_extract"), new_folder(spark, "csv-export")
+    order = ["device_id", "loaded_at", "record_id"]
+    write_csv(devices, folder, order_by=order)
+    as_written = {field.name: "string" for field in devices.schema if is_encoded(field.dataType)}
+    export = read_csv(spark, folder, as_written)
+    records = export.records.withColumn("tie", F.struct(*order))
+    firsts = Lookup.compute(records.groupBy("tie").agg(F.min(export.position).alias("first_pos")))
+    return firsts.attach_to(records, "tie").select("first_pos", *devices.columns)
+
+
+_DEVICE_TEXTS = ("unit_name", "site_code", "model_code", "firmware", "serial_no", "remark", "spare_text")
+ORDERED_EXPORT_SQL = f"""
+SELECT rank() OVER (ORDER BY device_id NULLS LAST, loaded_at NULLS LAST, record_id) - 1 AS first_pos, * REPLACE (
+    {", ".join(f"{sql.number(name)} AS {name}" for name in ("gain", "load_ratio", "energy_j", "run_cost"))},
+    {sql.number("temperature")}::FLOAT AS temperature,
+    {", ".join(f"nullif({name}, '') AS {name}" for name in _DEVICE_TEXTS)},
+    nullif(base64(raw_frame), '') AS raw_frame,
+    '[' || array_to_string([coalesce(code::VARCHAR, 'null') FOR code IN fault_codes], ',') || ']' AS fault_codes,
+    if(placement IS NULL, NULL,
+       '{{' || concat_ws(',', '"rack":' || placement.rack, '"shelf":' || placement.shelf) || '}}') AS placement)
+FROM device_extract"""
+
+
+def optimize_exported_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the compact readings with their relative change, then narrow that CSV; returns the stored Parquet."""
+    readings, export = read_table(spark, data_dir, "readings_compact"), f"{new_folder(spark, 'exported-run')}/run.csv"
+    lagged = with_lags(readings, [ROW_ID], {"previous": (SIGNAL, 1)})
+    write_csv(lagged.select(*readings.columns, relative_change(SIGNAL, "previous").alias("pct_change")), export)
+    narrowed = optimize_csv(spark, export, csv_format=CsvFormat(null_words=("",))).table
+    return narrowed.select(*readings.columns, "pct_change").withColumn(ROW_ID, F.col(ROW_ID).cast("bigint"))
+
+
+NARROWED_EXPORT_SQL = f"""
+SELECT * EXCLUDE (previous), {sql.as_float(sql.divide("value_a::DOUBLE", "previous") + " - 1")} AS pct_change
+FROM (SELECT *, lag(value_a::DOUBLE) OVER (ORDER BY row_id) AS previous FROM ({EXPORTED_READINGS_SQL}))"""
+
+
 def parquet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the device table, nested columns and all, as Parquet; returns it with the schema of the files."""
     folder = new_folder(spark, "parquet")

@@ -5,9 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leanrows.functions.columns import ColumnOrName
 from leanrows.functions.csv_text import NULL_WORDS, is_record, split_fields, with_nulls
+from leanrows.functions.exported import from_exported
 from leanrows.functions.parsing import parse
 
 # Why a line or file is set aside, in the order in which they are checked.
@@ -40,9 +42,13 @@ class CheckedLines:
         header: Sequence[str],
         types: Mapping[str, str] | None = None,
         null_words: Sequence[str] = NULL_WORDS,
+        exported: Mapping[str, T.DataType] | None = None,
     ) -> "CheckedLines":
-        """Check every ``line_text``. Short lines are padded with nulls, and columns without a type stay text."""
-        types = types or {}
+        """Check every ``line_text``. Short lines are padded with nulls, and columns without a type stay text.
+
+        :param exported: the types that columns were exported from. They count where ``types`` is silent.
+        """
+        types, exported = types or {}, exported or {}
         unknown = sorted(set(types) - set(header))
         if unknown:
             raise ValueError(f"types are given for columns that the header lacks: {', '.join(unknown)}")
@@ -52,7 +58,11 @@ class CheckedLines:
         values, misfits = {}, []
         for number, name in enumerate(header):
             text, dtype = F.get("_texts", number), types.get(name, "string")
-            values[f"_value_{number}"] = parse(text, dtype)
+            if name in exported:
+                stored = T.DataType.fromDDL(dtype) if name in types else exported[name]
+                values[f"_value_{number}"], dtype = from_exported(text, stored), stored.simpleString()
+            else:
+                values[f"_value_{number}"] = parse(text, dtype)
             if dtype != "string":
                 misfits.append(F.when(text.isNotNull() & F.isnull(f"_value_{number}"), name))
         split = lines.select("*", evaluated_once(well_formed).alias("_fields"))

@@ -1,57 +1,103 @@
-"""Putting together the CSV records that span lines, in files too large for one task.
+"""Putting together the CSV records that span lines, in files of any size.
 
-A task that starts in the middle of a file cannot know whether it is inside quotes. But most lines could
-stand in the middle of a record and so decide nothing. Call the others *edges*. A record spans lines
-exactly where an edge opens a quote and the next edge closes it, which whole-table windows can find.
-An unclosed quote therefore spoils only its own line.
-"""
+A task that starts in the middle of a file cannot know whether it is inside quotes. But most lines could stand in the
+middle of a record and so decide nothing. Call the others *edges*. A record spans lines exactly where an edge opens a
+quote and the next edge closes it, so an unclosed quote spoils only its own line.
 
-from collections.abc import Sequence
+The lines are taken in blocks. Each block reports how it would end for either way it might begin, and from those
+reports alone follows how each does begin. Lines that finish an earlier block's record then go to that block, and
+every block is put together on its own.
+"""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leanrows.functions.csv_text import is_record, leaves_quote_open
-from leanrows.operators.ordered import number_rows, with_last_known
-from leanrows.operators.rolling import Earlier, with_rolling
+from leanrows.functions.csv_text import is_record, leaves_quote_open, without_final_return
+from leanrows.operators.lookup import Lookup
+from leanrows.sources.file_order import FILE, LINE_ID, SPLIT_START, sum_before
 from leanrows.sources.workspace import stage
 
+_BLOCK_LINES = 250_000
+
 
-def join_lines(lines: DataFrame, file: str, order_by: Sequence[str]) -> DataFrame:
-    """One row per record, with its whole ``line_text`` and the other columns of its first line.
+def join_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` as :func:`scan_lines` cuts them at every LF, with one row for all the lines of a record.
 
-    ``lines`` are files cut at every LF, and ``order_by`` orders them within their ``file``.
+    If no line leaves a quote open there is nothing to join, and nothing is stored or shuffled.
     """
-    numbered = stage(number_rows(lines, [file, *order_by], "_line"))
-    members = stage(_spans(numbered, file).select("_first", F.explode(F.sequence("_first", "_last")).alias("_line")))
-    parts = F.sort_array(F.collect_list(F.struct("_line", *lines.columns)))
-    records = numbered.join(members, "_line").groupBy("_first").agg(parts.alias("parts"))
-    joined = records.select(
-        *[F.col("parts")[0][name].alias(name) for name in lines.columns if name != "line_text"],
-        F.array_join("parts.line_text", "\n").alias("line_text"),
+    text = without_final_return("line_text")
+    has_quote, inside_quotes = F.col("line_text").contains('"'), F.concat(F.lit('"'), text)
+    if lines.where(has_quote & leaves_quote_open(text)).isEmpty():
+        return lines
+
+    roles = F.struct(leaves_quote_open(text).alias("opens"), is_record(inside_quotes).alias("closes"))
+    marks = {
+        "block": F.xxhash64(FILE, SPLIT_START, F.expr(f"{LINE_ID} div {_BLOCK_LINES}")),
+        "edge": F.when(has_quote & ~leaves_quote_open(inside_quotes), roles),
+    }
+    marked = stage(lines.withColumns(marks))
+    is_carried = F.col(LINE_ID) <= F.col("last_carried")
+    routed = Lookup.compute(_routes(marked)).attach_to(marked, "block").select(
+        FILE,
+        F.when(is_carried, F.col("opening_start")).otherwise(F.col("start")).alias(SPLIT_START),
+        (F.col(LINE_ID) - F.col("first_id") + F.col("start")).alias(LINE_ID),
+        "line_text",
+        "edge.*",
+    )
+    return routed.groupBy(FILE, SPLIT_START).applyInArrow(_join_block, lines.schema)
+
+
+def _routes(marked: DataFrame) -> DataFrame:
+    """Per ``block`` its ``start`` in the file, and which of its lines belong to the block at ``opening_start``."""
+    edge = F.when(F.col("edge").isNotNull(), F.struct(F.col(LINE_ID).alias("id"), "edge.opens", "edge.closes"))
+    gathered = marked.groupBy("block", FILE, SPLIT_START).agg(
+        F.min(LINE_ID).alias("first_id"), F.count("*").alias("lines"), F.sort_array(F.collect_list(edge)).alias("edges")
     )
-    single_lines = numbered.join(members, "_line", "anti").select(lines.columns)
-    return single_lines.unionByName(joined).withColumn("line_text", _without_line_end())
 
+    def ends_open(begins_open: bool) -> Column:
+        return F.aggregate("edges", F.lit(begins_open), lambda is_open, at: at["opens"] & ~(is_open & at["closes"]))
 
-def _without_line_end() -> Column:
-    text = F.col("line_text")
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    outcomes = {"from_closed": ends_open(False), "from_open": ends_open(True), "first_edge": F.get("edges", 0)}
+    blocks = gathered.withColumns(outcomes).drop("edges")
 
+    # A block either ends one way however it begins, or passes on how it begins, or passes on the opposite.
+    forwards = Window.partitionBy(FILE).orderBy(SPLIT_START, "first_id")
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    is_turned = sum_before(F.expr("int(from_closed AND NOT from_open)"), forwards) % 2 == 1
+    placed = blocks.withColumns({"start": sum_before("lines", forwards), "is_turned": is_turned})
+    last_certain = F.last(F.expr("if(from_closed = from_open, from_open != is_turned, NULL)"), True).over(earlier)
+    begins_open = F.coalesce(last_certain, F.lit(False)) != F.col("is_turned")
+    has_edge = F.col("first_edge").isNotNull()
+    resolved = placed.withColumn("finishes_record", F.when(has_edge, begins_open & F.col("first_edge.closes")))
 
-def _spans(numbered: DataFrame, file: str) -> DataFrame:
-    """The ``_first`` and ``_last`` line of every record that has several."""
-    text = _without_line_end()
-    inside_quotes = F.concat(F.lit('"'), text)
-    edges = numbered.where(text.contains('"') & ~leaves_quote_open(inside_quotes)).select(
-        file, "_line", leaves_quote_open(text).alias("opens"), is_record(inside_quotes).alias("closes")
+    backwards = Window.partitionBy(FILE).orderBy(F.desc("start"))
+    begins_in_record = F.last("finishes_record", True).over(backwards)
+    return resolved.select(
+        "block",
+        "first_id",
+        "start",
+        F.max(F.when(has_edge, F.col("start"))).over(earlier).alias("opening_start"),
+        F.when(begins_in_record, F.expr("coalesce(first_edge.id, first_id + lines)")).alias("last_carried"),
     )
-    edge_before = [Earlier("opens", 1, "was_opened"), Earlier("_line", 1, "line_before")]
-    pairs = with_rolling(stage(edges), ["_line"], edge_before, partition_by=[file], position="edge_no")
+
+
+def _join_block(block: pa.Table) -> pa.Table:
+    """The records of consecutive lines that neither begin nor end inside one."""
+    lines = block.sort_by(LINE_ID)
+    edges = np.flatnonzero(lines["opens"].is_valid())
+    could_close = lines["opens"].drop_null().to_numpy()[:-1] & lines["closes"].drop_null().to_numpy()[1:]
 
     # A line such as a lone quote could both close a record and open one. In a run of them every second one closes.
-    could_close = F.coalesce(F.col("closes") & (F.col("was_opened") == 1), F.lit(False))
-    marked = stage(pairs.withColumn("run_start", F.when(~could_close, F.col("edge_no"))))
-    in_runs = with_last_known(marked, ["edge_no"], "run_start", "own_run_start")
-    closing = in_runs.where(could_close & F.expr("(edge_no - own_run_start) % 2 = 1"))
-    return closing.select(F.col("line_before").cast("bigint").alias("_first"), F.col("_line").alias("_last"))
+    pair = np.arange(len(could_close))
+    spans = np.flatnonzero((pair - np.maximum.accumulate(np.where(could_close, -1, pair))) % 2)
+    steps = np.zeros(len(lines) + 1, np.int64)
+    steps[edges[spans] + 1], steps[edges[spans + 1] + 1] = 1, -1
+    borders = np.flatnonzero(steps.cumsum() == 0)
+
+    records = pa.ListArray.from_arrays(borders.astype(np.int32), lines["line_text"].combine_chunks())
+    firsts = lines.select([FILE, SPLIT_START, LINE_ID]).take(borders[:-1])
+    counted = firsts.append_column("line_count", pa.array(np.diff(borders)))
+    return counted.append_column("line_text", pc.binary_join(records, "\n"))

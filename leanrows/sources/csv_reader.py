@@ -1,42 +1,36 @@
 """Reading CSV files of any size, in parallel, in file order and without losing a line silently.
 
-The path may be a file, a folder or a glob. Every file starts with the same header, and files follow
-one another in the natural order of their names. Lines are parsed once, and numbered without a shuffle.
+The path may be a file, a folder or a glob. Every file starts with the same header, and files follow one another in
+the natural order of their names. Lines are parsed once, into the shared folder, and numbered without a shuffle.
 """
 
 import csv
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from leanrows.functions.csv_text import NULL_WORDS, split_lines, without_byte_order_mark
-from leanrows.limits import MULTILINE_FILE_BYTES
-from leanrows.operators.inference import with_inferred_types
-from leanrows.operators.ranges import index_in_partition
+from leanrows.functions.csv_text import NULL_WORDS, is_record, without_final_return
+from leanrows.operators.inference import inferred_casts
 from leanrows.sources.csv_lines import IS_LOADED, CheckedLines
 from leanrows.sources.csv_multiline import join_lines
-from leanrows.sources.file_order import FILE, SPLIT_START, FileOrder, with_split
-from leanrows.sources.files import data_files, require_input
-from leanrows.sources.parquet import write_parquet
-from leanrows.sources.workspace import materialize, new_folder, stage
+from leanrows.sources.file_order import FILE, LINE_ID, SPLIT_START, FileOrder, scan_lines
+from leanrows.sources.files import SCHEMA_FILE, exists, read_json, require_input
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How a file is written.
+    """How a file is written. The default is RFC 4180: lines end in LF or CRLF, and quoted fields may span them.
 
-    :param null_words: the fields that stand for a missing value.
-    :param line_end: what ends a record; by default any of LF, CRLF and CR.
-    :param multiline: quoted fields may span lines, which end in LF or CRLF. A record then counts as one line.
-        This costs a few shuffles if a file is larger than ``spark.leanrows.multilineFileBytes``.
+    :param null_words: the fields that stand for a missing value. By default these are the usual words, but in an
+        export that has its schema beside it only the empty field.
+    :param record_end: a text that ends every record, even inside quotes. A stray quote then never joins two lines.
     """
 
-    null_words: tuple[str, ...] = NULL_WORDS
-    line_end: str | None = None
-    multiline: bool = False
+    null_words: tuple[str, ...] | None = None
+    record_end: str | None = None
 
 
 @dataclass(frozen=True)
@@ -44,91 +38,92 @@ class CsvTable:
     """The content of a CSV file.
 
     :param records: the typed columns after ``position``, which numbers the records from 0 in file order.
-    :param rejected: ``file``, ``line_no``, ``line_text``, ``reason`` and ``column_name`` of the other lines.
+    :param unnumbered: the typed columns alone, which are cheaper to read.
+    :param rejected: ``file``, ``line_no``, ``line_count``, ``line_text``, ``reason`` and ``column_name`` of the rest.
     :param position: ``row_id``, with underscores in front if the header has that name itself.
     """
 
     records: DataFrame
+    unnumbered: DataFrame
     rejected: DataFrame
     position: str
 
 
-@contextmanager
-def scan_csv(
+def read_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
     csv_format: CsvFormat = CsvFormat(),
     infer: bool = True,
-) -> Iterator[CsvTable]:
-    """Parse the files into the executors' cache for the duration of a ``with`` block.
-
-    Columns named in ``types`` get that type, and a line with a field that does not convert is
-    rejected. The other columns get the type that fits all their fields, or stay text if ``infer`` is false.
-    """
-    require_input(spark, path)
-    lines = _read_lines(spark, path, csv_format)
-    header_line = _first_line(lines, path)
-    header = _column_names(header_line)
-    checked = CheckedLines.of(lines, header, types, csv_format.null_words)
-
-    # Only a rejected line needs its text again.
-    text, is_rejected = F.col("line_text"), F.col("reason").isNotNull()
-    parsed = checked.rows.withColumns({"_is_header": text == header_line, "line_text": F.when(is_rejected, text)})
-    parsed.persist()
-    try:
-        order = FileOrder(parsed, is_record=F.col(IS_LOADED), is_header=F.col("_is_header"))
-        position = _position_name(header)
-        records = replace(checked, rows=order.records()).records(F.col("record_no").alias(position))
-        rejected = replace(checked, rows=order.lines()).rejected(F.col(FILE).alias("file"), "line_no")
-        untyped = [name for name in header if infer and name not in (types or {})]
-        yield CsvTable(with_inferred_types(records, untyped), rejected, position)
-    finally:
-        parsed.unpersist()
-
-
-def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, csv_format: CsvFormat = CsvFormat()
+    locate: bool = False,
 ) -> CsvTable:
-    """As :func:`scan_csv`, with the result kept in the shared folder so that it can be used at any time."""
-    folder = new_folder(spark, "csv")
-    with scan_csv(spark, path, types, csv_format) as table:
-        rejected = write_parquet(table.rejected, f"{folder}/rejected")
-        return CsvTable(write_parquet(table.records, f"{folder}/records"), rejected, table.position)
+    """Parse the files. Empty lines and a byte-order mark are skipped, and a malformed record loses its first line.
 
+    Columns named in ``types`` get that type, and a record with a field that does not convert is rejected. The others
+    get their type from the schema file of an export, else the type that fits all their fields; if ``infer`` is false
+    they stay text.
 
-def _read_lines(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
-    """One ``line_text`` per record. Those of one file split follow one another in one task."""
-    if not csv_format.multiline:
-        return with_split(spark.read.text(path, lineSep=csv_format.line_end), F.col("value"))
-    if data_files(spark, path).where(F.col("length") > MULTILINE_FILE_BYTES.of(spark)).isEmpty():
-        records = split_lines(without_byte_order_mark("value"))
-        return with_split(spark.read.text(path, wholetext=True), F.explode(records))
-
-    lines = with_split(spark.read.text(path, lineSep="\n"), F.col("value")).withColumn("_index", index_in_partition())
-    records = join_lines(stage(lines), FILE, [SPLIT_START, "_index"]).repartition(FILE, SPLIT_START)
-    return materialize(records.sortWithinPartitions(FILE, SPLIT_START, "_index").drop("_index"))
-
-
-def _first_line(lines: DataFrame, path: str) -> str:
-    first = lines.where(F.col(SPLIT_START) == 0).first()
-    if first is None or not first.line_text:
+    :param locate: give the records their ``first_line`` and ``line_count`` too.
+    """
+    require_input(spark, path)
+    lines = scan_lines(spark, path, csv_format.record_end or "\n")
+    items = lines if csv_format.record_end else join_lines(lines)
+    if csv_format.record_end in (None, "\n"):
+        lines, items = (rows.withColumn("line_text", without_final_return("line_text")) for rows in (lines, items))
+    header_text = _header_text(lines, items, path)
+    header, types = _column_names(header_text), types or {}
+
+    exported = _exported_types(spark, path, header)
+    usual_words = ("",) if exported else NULL_WORDS
+    null_words = usual_words if csv_format.null_words is None else csv_format.null_words
+    checked = CheckedLines.of(items, header, types, null_words, exported if infer else {})
+    order = FileOrder(checked.rows, F.col(IS_LOADED), header_text)
+
+    position = _unused_name("row_id", header)
+    numbers = [F.col("record_no").alias(position)]
+    if locate:
+        places = {"line_no": "first_line", "line_count": "line_count"}
+        numbers += [F.col(column).alias(_unused_name(name, header)) for column, name in places.items()]
+    records = replace(checked, rows=order.lines(F.col(IS_LOADED))).records(*numbers)
+    unnumbered = replace(checked, rows=order.unnumbered_records()).records()
+    set_aside = replace(checked, rows=order.lines(F.col("reason").isNotNull()))
+    rejected = set_aside.rejected(F.col(FILE).alias("file"), "line_no", "line_count")
+
+    casts = inferred_casts(unnumbered, [name for name in header if infer and not exported and name not in types])
+    return CsvTable(records.withColumns(casts), unnumbered.withColumns(casts), rejected, position)
+
+
+def _header_text(lines: DataFrame, items: DataFrame, path: str) -> str:
+    """The first record of some file. Mostly that is one line at its very start, and nothing else has to be read."""
+    is_filled = F.col("line_text") != ""
+    first = lines.where(is_filled & (F.col(SPLIT_START) == 0)).select("line_text", is_record("line_text")).first()
+    if first is None or not first[1]:
+        first = items.where(is_filled).orderBy(FILE, SPLIT_START, LINE_ID).first()
+    if first is None:
         raise ValueError(f"{path} does not start with a header")
     return first.line_text
 
 
-def _column_names(header_line: str) -> list[str]:
+def _column_names(header_text: str) -> list[str]:
     try:
-        names = next(csv.reader([header_line], strict=True))
+        names = next(csv.reader([header_text], strict=True))
     except csv.Error as error:
         raise ValueError(f"the header is malformed: {error}") from error
     if len({name.lower() for name in names}) < len(names):
-        raise ValueError(f"the header repeats a column name: {header_line}")
+        raise ValueError(f"the header repeats a column name: {header_text}")
     return names
 
 
-def _position_name(header: list[str]) -> str:
-    name = "row_id"
+def _exported_types(spark: SparkSession, path: str, header: Sequence[str]) -> dict[str, T.DataType]:
+    """The types in a schema file in or beside ``path``, if it is one for exactly these columns."""
+    for folder in (path, path.rstrip("/").rpartition("/")[0] or "."):
+        if exists(spark, f"{folder}/{SCHEMA_FILE}"):
+            schema = T.StructType.fromJson(read_json(spark, f"{folder}/{SCHEMA_FILE}"))
+            return {field.name: field.dataType for field in schema} if schema.names == list(header) else {}
+    return {}
+
+
+def _unused_name(name: str, header: Sequence[str]) -> str:
     while name in map(str.lower, header):
         name = f"_{name}"
     return name

@@ -1,5 +1,6 @@
 """Writing CSV: tables in chunks that read back unchanged, and archived lines as the files they came from."""
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -7,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leanrows.operators.ranges import index_in_partition, range_count
+from leanrows.functions.columns import col, quoted
+from leanrows.functions.exported import TIME_FORMATS, from_exported, is_encoded, to_exported
+from leanrows.operators.ranges import POSITION, RowOrder, index_in_partition, range_count
 from leanrows.operators.schema import without_nan
 from leanrows.sources.csv_reader import CsvFormat
 from leanrows.sources.files import SCHEMA_FILE, read_json, require_replaceable, write_json
 
 ROWS_PER_FILE = 100_000
+# Spark numbers the files of a task with three digits, so only this many of them sort by name.
+_FILES_PER_TASK = 1_000
 
 # RFC 4180 quoting, no trimming and microseconds. Spark's defaults differ on all three.
 _LOSSLESS = {
@@ -21,38 +26,58 @@ _LOSSLESS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    **TIME_FORMATS,
 }
 
 
-def write_csv(df: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv(df: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, order_by: Sequence[str] = ()) -> None:
     """Store ``df`` in place of any earlier output, in files of at most ``rows_per_file`` rows and one header.
 
-    Null, NaN and empty text become empty fields. CSV has no types, so the schema is stored beside it.
+    Nested values are written as JSON and bytes as base64. Null, NaN and what is empty become empty fields. CSV has no
+    types, so the schema is stored beside it.
+
+    :param order_by: the files, read in the order of their names, ascend by these columns, with nulls last.
     """
     if rows_per_file < 1:
         raise ValueError(f"a file cannot be limited to {rows_per_file} rows")
     require_replaceable(df, folder)
+    rows = _in_order(without_nan(df), order_by, rows_per_file * _FILES_PER_TASK) if order_by else without_nan(df)
+    encoded = {field.name: to_exported(col(field.name), field.dataType) for field in _encoded_fields(df.schema)}
     # A lone empty field must be quoted, or its row would be an empty line.
     empty = '""' if len(df.columns) == 1 else ""
-    writer = without_nan(df).write.options(**_LOSSLESS, nullValue=empty, emptyValue=empty)
+    writer = rows.withColumns(encoded).write.options(**_LOSSLESS, nullValue=empty, emptyValue=empty)
     writer.option("maxRecordsPerFile", rows_per_file).csv(folder, mode="overwrite")
     write_json(df.sparkSession, f"{folder}/{SCHEMA_FILE}", df.schema.jsonValue())
 
 
+def _in_order(df: DataFrame, order_by: Sequence[str], most_rows_per_task: int) -> DataFrame:
+    order = RowOrder.of(df, order_by)
+    ranges = order.ranges()
+    rows = ranges.sorted()
+    if min(order.row_count, order.row_count / ranges.count + order.sizes.max()) > most_rows_per_task:
+        task = F.expr(f"int({POSITION} div {most_rows_per_task})")
+        rows = rows.repartitionById(math.ceil(order.row_count / most_rows_per_task), task).sortWithinPartitions(POSITION)
+    return rows.select(*map(quoted, df.columns))
+
+
+def _encoded_fields(schema: T.StructType) -> list[T.StructField]:
+    return [field for field in schema if is_encoded(field.dataType)]
+
+
 def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that :func:`write_csv` stored, in its own types. Words such as ``NA`` stay text."""
+    """The table that :func:`write_csv` stored, in its own types but in no order. Words such as ``NA`` stay text."""
     schema = T.StructType.fromJson(read_json(spark, f"{folder}/{SCHEMA_FILE}"))
+    decoded = {field.name: from_exported(col(field.name), field.dataType) for field in _encoded_fields(schema)}
+    as_written = [T.StructField(field.name, T.StringType()) if field.name in decoded else field for field in schema]
     # Left unset, the character that escapes an escape is NUL, which would vanish from quoted text.
     reader = spark.read.options(**_LOSSLESS, charToEscapeQuoteEscaping='"', multiLine=True, mode="FAILFAST")
-    return reader.schema(schema).csv(folder)
+    return reader.schema(T.StructType(as_written)).csv(folder).withColumns(decoded)
 
 
 def write_lines(lines: DataFrame, header: Sequence[str], folder: str) -> CsvFormat:
     """Restore an export archived as ``(line_no, line_text)`` to files in line order, each with the header.
 
-    Returns the format to read them with. Lines end in LF unless one of them holds a line break itself.
+    Returns the format that reads each line as one record. Lines end in LF unless one of them holds a line break itself.
     """
     require_replaceable(lines, folder)
     text = F.col("line_text")
@@ -67,4 +92,4 @@ def write_lines(lines: DataFrame, header: Sequence[str], folder: str) -> CsvForm
     else:
         content = lines.sparkSession.range(1).select(F.lit(header_line))
     content.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder, lineSep=line_end)
-    return CsvFormat(line_end=line_end)
+    return CsvFormat(record_end=line_end)

@@ -1,96 +1,108 @@
 """Numbering the lines and records of CSV files in file order, without shuffling them.
 
-Spark cuts files into splits and deals them to tasks in no particular order. But a task reads the lines
-of a split one after the other, so one *shift* per split turns the task's own count into the true number.
-The shifts follow from the number of lines in each split. There are no more of them than splits in
-the scan's own plan.
+Spark cuts files into splits and deals them to tasks in no particular order. But a task reads the lines of a split
+one after the other, so one *shift* per split turns the task's own count into the true number. The lines are stored
+once with those counts, and the shifts follow from a running sum over one row per split.
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leanrows.limits import BROADCAST_BYTES
-from leanrows.operators.ranges import index_in_partition
-from leanrows.sources.literals import literal_table
+from leanrows.operators.lookup import Lookup
+from leanrows.sources.workspace import stage
 
 FILE = "_file"
 SPLIT_START = "_split_start"
+LINE_ID = "_line_id"
 
-# What the shifts of one split take in a broadcast, beyond the name of its file.
-_SHIFT_BYTES = 80
+_SPLIT = "_split"
+_RECORD_ID = "_record_id"
+_LIKE_HEADER = "_like_header"
+_IS_BLANK = "_is_blank"
 
 
-def with_split(files: DataFrame, text: Column) -> DataFrame:
-    """``text`` of a file scan as ``line_text``, with the ``FILE`` and ``SPLIT_START`` that it came from."""
-    return files.select(
+def scan_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    """Every ``line_text`` with its ``FILE`` and ``SPLIT_START``, and a ``LINE_ID`` that counts up within a split."""
+    return spark.read.text(path, lineSep=line_end).select(
         F.col("_metadata.file_path").alias(FILE),
         F.col("_metadata.file_block_start").alias(SPLIT_START),
-        text.alias("line_text"),
+        F.monotonically_increasing_id().alias(LINE_ID),
+        F.lit(1).cast("bigint").alias("line_count"),
+        F.col("value").alias("line_text"),
     )
 
 
+def sum_before(value: Column | str, order: WindowSpec) -> Column:
+    """The sum of ``value`` over all earlier rows of a window."""
+    return F.zeroifnull(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+
+
 class FileOrder:
-    """The order of ``lines`` made by :func:`with_split`. They must be cached, which pins their splits to tasks.
+    """Stores ``lines``, which have the columns of :func:`scan_lines` in its order, and works out their numbers.
 
-    :param is_record: whether a line is one of those to be numbered as records.
-    :param is_header: whether a line has the text of the header. Every file must open with such a line.
+    :param is_record: whether a line is one of those to be numbered as records. Their text is not kept.
+    :param header: the text that the first line of every file must have, empty lines apart.
     """
 
-    def __init__(self, lines: DataFrame, is_record: Column, is_header: Column):
-        self._lines = lines.withColumn("_index", index_in_partition())
-        self._is_record = is_record
-        splits = self._lines.groupBy(
-            F.col(FILE).alias("file"), F.col(SPLIT_START).alias("start"), F.spark_partition_id().alias("task")
-        ).agg(
-            F.min("_index").alias("first_index"),
-            F.count("*").alias("lines"),
-            F.count_if(is_record).alias("records"),
-            F.min_by(is_header, "_index").alias("opens_with_header"),
-            F.min_by(is_record, "_index").alias("opens_with_record"),
-        )
-        shifts, spark = list(_shifts(splits.collect())), lines.sparkSession
-        schema = f"{FILE} string, {SPLIT_START} bigint, _line_shift bigint, _record_shift bigint"
-        fits = sum(len(file) + _SHIFT_BYTES for file, *_ in shifts) <= BROADCAST_BYTES.of(spark)
-        self._shifts = literal_table(spark, shifts, schema).hint("broadcast" if fits else "merge")
-
-    def lines(self) -> DataFrame:
-        """The lines after each file's header, with a ``line_no`` in which the header counts as 1."""
-        return self._after_headers(self._lines)
-
-    def records(self) -> DataFrame:
-        """The records among :meth:`lines`, with a ``record_no`` that runs from 0 through all files."""
-        records = self._lines.where(self._is_record).withColumn("_record_index", index_in_partition())
-        return self._after_headers(records).withColumn("record_no", F.expr("_record_index + _record_shift"))
-
-    def _after_headers(self, lines: DataFrame) -> DataFrame:
-        shifted = lines.join(self._shifts, [FILE, SPLIT_START], "left")
-        return shifted.withColumn("line_no", F.expr("_index + _line_shift")).where(F.col("line_no") > 1)
-
-
-def _shifts(splits: list[Row]) -> Iterator[tuple[str, int, int, int]]:
-    """File, start, line shift and record shift of every split."""
-    counted_by_task, first_record_index = Counter(), {}
-    for split in sorted(splits, key=lambda split: split.first_index):
-        first_record_index[split] = counted_by_task[split.task]
-        counted_by_task[split.task] += split.records
-
-    lines_before, records_before = Counter(), 0
-    for split in sorted(splits, key=lambda split: (_natural_order(split.file), split.file, split.start)):
-        if split.start == 0:
-            if not split.opens_with_header:
-                raise ValueError(f"the header differs between the files, one of which is {split.file}")
-            # A header that would pass as a record was counted as one.
-            records_before -= split.opens_with_record
-        line_shift = lines_before[split.file] + 1 - split.first_index
-        yield split.file, split.start, line_shift, records_before - first_record_index[split]
-        lines_before[split.file] += split.lines
-        records_before += split.records
-
-
-def _natural_order(path: str) -> list[str | int]:
-    """A sort key under which ``part-9`` comes before ``part-10``."""
-    return [int(piece) if index % 2 else piece for index, piece in enumerate(re.split(r"([0-9]+)", path))]
+    def __init__(self, lines: DataFrame, is_record: Column, header: str):
+        text = F.col("line_text")
+        marks = {
+            _SPLIT: F.xxhash64(FILE, SPLIT_START),
+            # This id advances only where it is evaluated.
+            _RECORD_ID: F.when(is_record, F.monotonically_increasing_id()),
+            _LIKE_HEADER: text == header,
+            _IS_BLANK: text == "",
+            "line_text": F.when(~is_record, text),
+        }
+        self._lines = stage(lines.withColumns(marks))
+        self._splits = Lookup.compute(_shifts(self._lines))
+        foreign, self._repeats_header = self._splits.rows.agg(F.min("_foreign"), F.bool_or("_repeats_header")).first()
+        if foreign:
+            raise ValueError(f"the header differs between the files, one of which is {foreign}")
+
+    def lines(self, wanted: Column) -> DataFrame:
+        """The ``wanted`` lines after each file's header, with the ``line_no`` in their file at which they begin.
+
+        Records also have a ``record_no``, which runs from 0 through all files.
+        """
+        shifted = self._splits.attach_to(self._lines.where(wanted), _SPLIT)
+        numbers = {"line_no": F.expr(f"{LINE_ID} + _line_shift"), "record_no": F.expr(f"{_RECORD_ID} + _record_shift")}
+        return shifted.where(~F.col(LINE_ID).eqNullSafe(F.col("_header_id"))).withColumns(numbers)
+
+    def unnumbered_records(self) -> DataFrame:
+        """The records as a plain scan. Only lines that repeat the header need their place to be told from it."""
+        is_record, like_header = F.col(_RECORD_ID).isNotNull(), F.col(_LIKE_HEADER)
+        plain = self._lines.where(is_record & ~like_header)
+        return plain.union(self.lines(is_record & like_header).select(plain.columns)) if self._repeats_header else plain
+
+
+def _shifts(lines: DataFrame) -> DataFrame:
+    like_header = F.col(_LIKE_HEADER)
+    splits = lines.groupBy(_SPLIT, FILE, SPLIT_START).agg(
+        F.min(LINE_ID).alias("first_line"),
+        F.sum("line_count").alias("lines"),
+        F.min(_RECORD_ID).alias("first_record"),
+        F.count(_RECORD_ID).alias("records"),
+        F.min(F.when(~F.col(_IS_BLANK), F.col(LINE_ID))).alias("first_filled"),
+        F.min(F.when(like_header, F.col(LINE_ID))).alias("first_like_header"),
+        F.count(F.when(like_header, F.col(_RECORD_ID))).alias("records_like_header"),
+    )
+    in_file = Window.partitionBy(FILE).orderBy(SPLIT_START)
+    header_id = F.when(F.count("first_filled").over(in_file) == 1, F.col("first_filled"))
+    holds_header = F.col("_header_id").isNotNull()
+    # A header that would pass as a record was counted as one.
+    miscounted = (holds_header & (F.col("records_like_header") > 0)).cast("int")
+    records_before = sum_before(F.col("records") - miscounted, Window.orderBy(_natural_order(FILE), FILE, SPLIT_START))
+    return splits.withColumn("_header_id", header_id).select(
+        _SPLIT,
+        "_header_id",
+        (sum_before("lines", in_file) + 1 - F.col("first_line")).alias("_line_shift"),
+        (records_before - miscounted - F.col("first_record")).alias("_record_shift"),
+        (F.col("records_like_header") > miscounted).alias("_repeats_header"),
+        F.when(holds_header & ~F.col("_header_id").eqNullSafe(F.col("first_like_header")), F.col(FILE)).alias("_foreign"),
+    )
+
+
+def _natural_order(path: str) -> Column:
+    """A sort key under which ``part-9`` comes before ``part-10``: every number is padded to twenty digits."""
+    return F.regexp_replace(F.regexp_replace(path, "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")

@@ -3,22 +3,25 @@
 import csv
 import gzip
 import itertools
+import math
 import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from leanrows.limits import BROADCAST_BYTES, MULTILINE_FILE_BYTES, ROWS_PER_RANGE
+from leanrows.limits import BROADCAST_BYTES, ROWS_PER_RANGE
 from leanrows.plans.conversion import convert_csv
 from leanrows.plans.optimize import optimize_csv
 from leanrows.queries import csv_files
 from leanrows.queries.storage import format_comparison, narrowed_format_comparison
-from leanrows.sources.csv_reader import CsvFormat, read_csv, scan_csv
+from leanrows.sources import csv_multiline
+from leanrows.sources.csv_reader import CsvFormat, read_csv
 from leanrows.sources.csv_writer import read_written_csv, write_csv
 from leanrows.sources.parquet import read_table
 from leanrows.sources.uploads import rejected_uploads
-from tests.comparing import assert_same_rows, rows_of, sql_over, values_of
+from tests.comparing import assert_same_rows, physical_plan, rows_of, sql_over, values_of
+from tests.csv_by_character import read_by_character
 
 
 def test_types_are_inferred_from_all_fields(spark, tmp_path):
@@ -46,10 +49,10 @@ def test_rejected_lines_keep_their_place_text_and_reason(spark, tmp_path):
     assert rows.dtypes == [("_row_id", "bigint"), ("row_id", "bigint"), ("b", "tinyint")]
     assert_same_rows(rows, [(0, 1, 1), (1, 5, 5)])
     assert sorted(rows_of(rejected.drop("file"))) == [
-        (3, '2,"open', "quoting", None),
-        (4, "3,3,3", "surplus_fields", None),
-        (5, "4,300", "bad_value", "b"),
-        (7, "row_id,b", "bad_value", "b"),
+        (3, 1, '2,"open', "quoting", None),
+        (4, 1, "3,3,3", "surplus_fields", None),
+        (5, 1, "4,300", "bad_value", "b"),
+        (7, 1, "row_id,b", "bad_value", "b"),
     ]
 
 
@@ -70,40 +73,51 @@ def test_file_order_survives_many_splits_files_and_compression(spark, tmp_path,
     assert sorted(rows_of(read_csv(spark, str(tmp_path)).records)) == [(n, n) for n in range(1_500)]
 
 
-def test_file_order_survives_the_loss_of_the_cached_lines(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", 700)
-    configure("spark.sql.files.openCostInBytes", 1)
-    (tmp_path / "in.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(1_500)))
-    with scan_csv(spark, str(tmp_path)) as source:
-        cached = spark.sparkContext._jsc.getPersistentRDDs()
-        assert cached
-        for blocks in cached.values():
-            blocks.unpersist(True)
-        assert sorted(rows_of(source.records)) == [(n, n) for n in range(1_500)]
-
-
-def test_quoted_fields_may_span_lines_if_the_format_says_so(spark, tmp_path):
-    (tmp_path / "in.csv").write_bytes('\N{BYTE ORDER MARK}n,text\r\n1,"two\r\nlines"\r\n2,stray"\r\n\r\n3,x'.encode())
-    found = read_csv(spark, str(tmp_path), csv_format=CsvFormat(multiline=True))
+def test_parsed_lines_lie_in_the_shared_folder_and_are_profiled_without_a_shuffle(spark, tmp_path, configure):
+    configure(BROADCAST_BYTES, 1)
+    (tmp_path / "in.csv").write_text('n,text\n0,"two\nlines"\n1,one\n')
+    source = read_csv(spark, str(tmp_path))
+    (tmp_path / "in.csv").write_text("")
+    assert sorted(rows_of(source.records)) == [(0, 0, "two\nlines"), (1, 1, "one")]
+    assert_same_rows(source.unnumbered, source.records.drop("row_id"))
+    assert not any(step in physical_plan(source.unnumbered) for step in ("Exchange", "InMemoryTableScan", "Arrow"))
+
+
+def test_quoted_fields_span_lines_unless_the_format_says_otherwise(spark, tmp_path):
+    content = '\N{BYTE ORDER MARK}\r\n\nn,text\r\n1,"two\r\nlines"\r\n2,stray"\r\n\r\n3,x\r'
+    (tmp_path / "in.csv").write_bytes(content.encode())
+    found = read_csv(spark, str(tmp_path))
     assert_same_rows(found.records, [(0, 1, "two\r\nlines"), (1, 3, "x")])
-    assert_same_rows(found.rejected.select("line_no", "line_text"), [(3, '2,stray"')])
+    assert_same_rows(found.rejected.select("line_no", "line_text"), [(6, '2,stray"')])
+    by_line = read_csv(spark, str(tmp_path), csv_format=CsvFormat(record_end="\n"))
+    assert_same_rows(by_line.records, [(0, 3, "x")])
 
 
-def test_records_that_span_lines_are_the_same_when_their_file_is_split(spark, tmp_path, configure):
-    pieces = ["1,x", '2,"x"', '3,"open', 'closed"', '"', '"', '",x', '","', 'x""x', 'stray"x', '"x",', ""]
-    rng = random.Random(5)
+@pytest.mark.parametrize(("split_bytes", "block_lines"), [(10**8, 250_000), (700, 2)], ids=["whole", "in pieces"])
+def test_records_are_those_of_reading_character_by_character(
+    spark, tmp_path, configure, monkeypatch, split_bytes, block_lines
+):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.files.openCostInBytes", 1)
+    monkeypatch.setattr(csv_multiline, "_BLOCK_LINES", block_lines)
+    header = 'a,"b\nc"'
+    pieces = ["1,x", '2,"x"', '3,"open', 'closed"', '"', '"', '",x', '","', 'x""x', 'stray"x', '"x",', "", "cr\rx"]
+    rng, expected = random.Random(5), []
     for name in ("1.csv", "2.csv"):
-        lines = [rng.choice(pieces) + rng.choice(["\n", "\r\n"]) for _ in range(1_500)]
-        (tmp_path / name).write_bytes("".join(["\N{BYTE ORDER MARK}a,b\n", *lines, '4,"never closed']).encode())
-    whole = read_csv(spark, str(tmp_path), csv_format=CsvFormat(multiline=True))
-    assert whole.records.where(F.col("b").contains("\r\n")).count() > 20
-
-    configure(MULTILINE_FILE_BYTES, 1_000)
-    configure(ROWS_PER_RANGE, 400)
-    configure("spark.sql.files.maxPartitionBytes", 1_000)
-    split = read_csv(spark, str(tmp_path), csv_format=CsvFormat(multiline=True))
-    assert_same_rows(split.records, whole.records)
-    assert_same_rows(split.rejected, whole.rejected)
+        lines = rng.choices([*pieces, header, "\n".join(["no quote"] * 300)], [50] * len(pieces) + [5, 1], k=1_500)
+        content = "".join(["\n" * 800, header, *(rng.choice(["\n", "\r\n"]) + line for line in lines), '\n4,"never closed'])
+        (tmp_path / name).write_bytes(content.encode())
+        expected += read_by_character(content)[1:]
+    assert max(line_count for _, line_count, _ in expected) > 300
+
+    found = read_csv(spark, str(tmp_path), infer=False, locate=True)
+    loaded = [(*place, fields) for *place, fields in expected if fields and len(fields) <= 2]
+    padded = [(*place, *[field or None for field in [*fields, ""][:2]]) for *place, fields in loaded]
+    assert sorted(rows_of(found.records)) == [(number, *record) for number, record in enumerate(padded)]
+    assert_same_rows(found.unnumbered, [record[2:] for record in padded])
+    faults = [(*place, "quoting") for *place, fields in expected if fields is None]
+    faults += [(*place, "surplus_fields") for *place, fields in expected if fields and len(fields) > 2]
+    assert_same_rows(found.rejected.select("line_no", "line_count", "reason"), faults)
 
 
 @pytest.mark.parametrize(
@@ -139,6 +153,7 @@ def test_all_short_mixtures_of_awkward_characters_survive_an_export(spark, table
     rows = [(text, number, text) for number, text in enumerate(texts)]
     write_csv(table("first string, n int, last string", rows), str(tmp_path), rows_per_file=1_000)
     assert_same_rows(read_written_csv(spark, str(tmp_path)), rows)
+    assert_same_rows(read_csv(spark, str(tmp_path)).unnumbered, rows)
 
     seen_by_python = []
     for path in tmp_path.glob("part-*"):
@@ -149,6 +164,25 @@ def test_all_short_mixtures_of_awkward_characters_survive_an_export(spark, table
     assert_same_rows(seen_by_python, rows)
 
 
+def test_any_type_survives_an_export_and_both_readers(spark, table, tmp_path):
+    moment = datetime(2020, 3, 8, 2, 30, 0, 1)
+    schema = "x double, t timestamp_ntz, raw binary, items array<int>, place struct<at:timestamp_ntz>, m map<int,string>"
+    rows = table(schema, [(-math.inf, moment, bytes(range(200)), [7, None], {"at": moment}, [(1, "NA")]), (None,) * 6])
+    write_csv(rows, str(tmp_path / "export"))
+    assert_same_rows(read_written_csv(spark, str(tmp_path / "export")), rows)
+    assert_same_rows(convert_csv(spark, str(tmp_path / "export"), str(tmp_path / "out")).rows.drop("row_id"), rows)
+
+
+@pytest.mark.parametrize(("rows_per_file", "rows_per_range"), [(100, 250), (1, 10_000)])
+def test_files_in_name_order_hold_the_requested_order(table, tmp_path, configure, rows_per_file, rows_per_range):
+    configure(ROWS_PER_RANGE, rows_per_range)
+    ordered = [(group, n) for group in (1, 2, None) for n in range(340)]
+    rows = table("g int, n int", random.Random(1).sample(ordered, len(ordered)))
+    write_csv(rows, str(tmp_path), rows_per_file, order_by=["g", "n"])
+    lines = [line for path in sorted(tmp_path.glob("part-*")) for line in path.read_text().splitlines()[1:]]
+    assert lines == [f"{group or ''},{n}" for group, n in ordered]
+
+
 def test_an_export_keeps_all_null_rows_and_replaces_the_earlier_one(spark, table, tmp_path):
     for rows in ([("NA",), (None,)], []):
         write_csv(table("only string", rows), str(tmp_path))
