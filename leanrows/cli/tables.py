@@ -20,7 +20,7 @@ def profile(spark: SparkSession, args: Namespace) -> None:
     """Show a table's largest columns and what narrowing would save."""
     table = read_parquet(spark, args.input)
     size_report(table).show(truncate=False)
-    plan_savings(plan_narrowing(table, load_settings(args.config).narrowing)).show()
+    plan_savings(plan_narrowing(table, load_settings(args.config).narrowing, dry_run=True)).show()
 
 
 def optimize(spark: SparkSession, args: Namespace) -> None:

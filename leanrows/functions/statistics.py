@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from leanrows.functions.columns import ColumnOrName, col
 from leanrows.functions.missing import measure, nan_to_null
 
+_MERGE_LANES = 256
+
 
 class Statistics(NamedTuple):
     """The aggregates that describe one measure. ``std`` is the sample deviation."""
@@ -45,10 +47,15 @@ def describe_each(measures: Iterable[str]) -> list[Column]:
     return [value for name in measures for value in describe(name).named(f"{name}_")]
 
 
-def distinct_estimate(x: ColumnOrName, precision_bits: int = 15) -> Column:
-    """HyperLogLog estimate of the distinct non-null values: 0.6% standard error, near exact for few values.
+def merge_lane() -> Column:
+    """A key by which sketches are merged in two steps, so that no task merges one sketch per input split."""
+    return F.spark_partition_id() % _MERGE_LANES
+
+
+def distinct_sketch(x: ColumnOrName, precision_bits: int = 15) -> Column:
+    """A HyperLogLog sketch of the distinct non-null values: 0.6% standard error, near exact for few values.
 
     Values are hashed first because the sketch would ignore empty text.
     """
     x = col(x)
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(x.isNotNull(), F.xxhash64(x)), precision_bits))
+    return F.hll_sketch_agg(F.when(x.isNotNull(), F.xxhash64(x)), precision_bits)

@@ -26,11 +26,8 @@ ROWS_PER_RANGE = Limit("spark.leanrows.rowsPerRange", 2_000_000)
 # Measured size up to which a lookup table is broadcast.
 BROADCAST_BYTES = Limit("spark.leanrows.broadcastBytes", 64_000_000)
 
-# Rows of one group that may be handed to Python code in one piece.
+# Rows of small groups that go to Python in one transfer. A larger group goes alone.
 ROWS_PER_GROUP = Limit("spark.leanrows.rowsPerGroup", 250_000)
 
-# Tasks that each build a sketch of their own. One task has to merge them all.
-SKETCH_TASKS = Limit("spark.leanrows.sketchTasks", 10_000)
-
-# Size up to which one task reads the whole of a CSV file whose records may span lines.
-MULTILINE_FILE_BYTES = Limit("spark.leanrows.multilineFileBytes", 64_000_000)
+# Versions of an updated table whose files stay. By default no file is ever deleted.
+KEPT_VERSIONS = Limit("spark.leanrows.keptVersions", 10**10)

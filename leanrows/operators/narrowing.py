@@ -1,7 +1,7 @@
 """Giving every column of a table the narrowest type that its values allow.
 
 Spark fixes a schema before it reads any value, so narrowing takes two steps: :func:`plan_narrowing`
-profiles the table, and :func:`apply_plan` casts it. A plan alone is a dry run.
+profiles the table, and :func:`apply_plan` casts it.
 """
 
 from dataclasses import asdict, dataclass
@@ -62,9 +62,12 @@ def _narrowed(column: Column, settings: Column) -> Column:
     )
 
 
-def plan_narrowing(df: DataFrame, settings: Narrowing = Narrowing()) -> DataFrame:
-    """One row per column: its type and size before and after, its integer bounds and any ``dictionary``."""
-    columns = profile(df, settings.category_threshold if settings.convert_objects else 0, with_dictionaries=True)
+def plan_narrowing(df: DataFrame, settings: Narrowing = Narrowing(), dry_run: bool = False) -> DataFrame:
+    """One row per column: its type and size before and after, its integer bounds and any ``dictionary``.
+
+    :param dry_run: fetch no dictionaries. Such a plan tells what would be saved, but cannot be applied.
+    """
+    columns = profile(df, settings.category_threshold if settings.convert_objects else 0, with_dictionaries=not dry_run)
     switches = F.struct(*[F.lit(value).alias(name) for name, value in asdict(settings).items()])
     decided = columns.withColumns({"profile": F.struct(*columns.columns), "settings": switches}).withColumn(
         "narrowed", _narrowed(F.col("profile"), F.col("settings"))

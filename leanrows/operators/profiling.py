@@ -4,6 +4,7 @@ Sizes follow the model in :mod:`leanrows.functions.sizes`.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,7 @@ from leanrows.functions.draws import Draws
 from leanrows.functions.missing import finite
 from leanrows.functions.scalar import ratio, round_half_even
 from leanrows.functions.sizes import INTEGER_WIDTHS, LENGTH_BYTES, code_width, fixed_width, megabytes, value_bytes
-from leanrows.functions.statistics import distinct_estimate
-from leanrows.limits import SKETCH_TASKS
+from leanrows.functions.statistics import distinct_sketch, merge_lane
 from leanrows.operators.categories import dictionary_of
 from leanrows.operators.ordered import top_rows
 from leanrows.operators.schema import column_labels, columns_of_type, per_column
@@ -23,29 +23,51 @@ from leanrows.sources.literals import literal_table
 
 # A column estimated at this multiple of a limit is over a hundred standard errors beyond it.
 _SCREEN_MARGIN = 2
+_SCREENED = (
+    "column_name string, dtype string, row_count bigint, size_bytes bigint, "
+    "min_value bigint, max_value bigint, approx_distinct bigint"
+)
+
+
+class _Screened(NamedTuple):
+    column_name: str
+    dtype: str
+    row_count: int = 0
+    size_bytes: int = 0
+    min_value: int | None = None
+    max_value: int | None = None
+    approx_distinct: int = 0
+
+
+def _dictionary_bytes(field: T.StructField) -> int:
+    return sum(LENGTH_BYTES + len(label.encode()) for label in dictionary_of(field) or ())
 
 
 def _column_bytes(field: T.StructField, use_dictionary: bool = True) -> Column:
     labels = dictionary_of(field) if use_dictionary else None
     if labels is not None:
-        dictionary_bytes = sum(LENGTH_BYTES + len(label.encode()) for label in labels)
-        return F.count("*") * code_width(F.lit(len(labels))) + dictionary_bytes
+        return F.count("*") * code_width(F.lit(len(labels))) + _dictionary_bytes(field)
     width = fixed_width(field.dataType)
     if width is not None:
         return F.expr(f"count(*) * {width}")
     return F.zeroifnull(F.sum(value_bytes(field.name, field.dataType)))
 
 
+def table_bytes(schema: T.StructType, use_dictionaries: bool = True) -> Column:
+    """The aggregate that gives the size of all these columns."""
+    sizes = F.array(*[_column_bytes(field, use_dictionaries) for field in schema])
+    return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+
+
 def footprint(df: DataFrame, use_dictionaries: bool = True) -> DataFrame:
     """One row: ``row_count``, ``column_count``, ``size_bytes`` and ``size_mb``.
 
     Category columns are sized as codes unless ``use_dictionaries`` is false.
     """
-    sizes = F.array(*[_column_bytes(field, use_dictionaries) for field in df.schema])
     return df.agg(
         F.count("*").alias("row_count"),
         F.lit(len(df.columns)).alias("column_count"),
-        F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size).alias("size_bytes"),
+        table_bytes(df.schema, use_dictionaries).alias("size_bytes"),
     ).withColumn("size_mb", megabytes("size_bytes"))
 
 
@@ -90,6 +112,30 @@ def count_labels(df: DataFrame, columns: Sequence[str], *also: Column) -> DataFr
     return labels.groupBy("column_name").agg(F.count("label").alias("distinct_values"), *also)
 
 
+def _screen(df: DataFrame) -> list[_Screened]:
+    def sketch(field: T.StructField) -> Column:
+        return distinct_sketch(field.name) if isinstance(field.dataType, T.StringType) else F.lit(None).cast("binary")
+
+    lanes = per_column(
+        df,
+        df.columns,
+        merge_lane(),
+        rows=lambda _: F.expr("count(*)"),
+        size=lambda field: _column_bytes(field) - _dictionary_bytes(field),
+        least=_for_type(T.IntegralType, F.min),
+        greatest=_for_type(T.IntegralType, F.max),
+        sketch=sketch,
+    )
+    merged = lanes.groupBy("column_name").agg(
+        F.sum("rows"), F.sum("size"), F.min("least"), F.max("greatest"), F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    )
+    found, columns = {name: facts for name, *facts in merged.collect()}, []
+    for field in df.schema:
+        column = _Screened(field.name, field.dataType.simpleString(), *found.get(field.name, ()))
+        columns.append(column._replace(size_bytes=column.size_bytes + _dictionary_bytes(field)))
+    return columns
+
+
 def profile(df: DataFrame, distinct_limit: int, with_dictionaries: bool = False) -> DataFrame:
     """Everything that type narrowing needs to know, one row per column, from at most two scans.
 
@@ -98,16 +144,7 @@ def profile(df: DataFrame, distinct_limit: int, with_dictionaries: bool = False)
     ``distinct_values``, ``dictionary_bytes`` and, if asked for, ``dictionary``. So nearly unique text
     is never shuffled, and no decision near the limit rests on an estimate.
     """
-    screened = per_column(
-        df.coalesce(SKETCH_TASKS.of(df.sparkSession)),
-        df.columns,
-        row_count=lambda _: F.expr("count(*)"),
-        size_bytes=_column_bytes,
-        min_value=_for_type(T.IntegralType, F.min),
-        max_value=_for_type(T.IntegralType, F.max),
-        approx_distinct=_for_type(T.StringType, distinct_estimate),
-    )
-    columns = screened.collect()
+    columns = _screen(df)
     candidates = [
         column.column_name
         for column in columns
@@ -121,7 +158,7 @@ def profile(df: DataFrame, distinct_limit: int, with_dictionaries: bool = False)
         dictionary.alias("dictionary"),
     )
     exact = {name: facts for name, *facts in (counted.collect() if candidates else [])}
-    schema = T.StructType([*screened.schema, *counted.schema[1:]]).toNullable()
+    schema = T.StructType([*T.StructType.fromDDL(_SCREENED), *counted.schema[1:]]).toNullable()
     rows = [(*column, *exact.get(column.column_name, (None, None, None))) for column in columns]
     return literal_table(df.sparkSession, rows, schema)
 

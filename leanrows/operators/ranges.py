@@ -27,8 +27,8 @@ from leanrows.sources.workspace import stage
 RANGE = "_range"
 POSITION = "_position"
 IS_OWN = "_is_own"
+CELL = "_cell"
 
-_CELL = "_cell"
 _KEY = "_sort_key"
 _OFFSET = "_range_offset"
 _TIE_BREAKER = "_tie_breaker"
@@ -78,7 +78,7 @@ class Ranges:
         return Window.partitionBy(RANGE, *map(col, partition_by)).orderBy(*order)
 
 
-class _Boundaries:
+class Boundaries:
     """The sort keys at which a new cell begins, in ascending order."""
 
     def __init__(self, spark: SparkSession, keys: Sequence[str], values: pa.Array | Sequence = ()):
@@ -87,21 +87,24 @@ class _Boundaries:
         self._search_steps = _binary_search(literal_array(spark, values), len(values)) if len(values) else [F.lit(0)]
 
     @classmethod
-    def sample(cls, df: DataFrame, keys: Sequence[str], fraction: float) -> "_Boundaries":
+    def sample(cls, df: DataFrame, keys: Sequence[str], fraction: float) -> "Boundaries":
+        """Boundaries at the keys of a random ``fraction`` of the rows."""
         drawn = df.select(sort_key(keys).alias(_KEY)).sample(fraction, seed=0)
         values = drawn.agg(F.sort_array(F.collect_set(_KEY))).toArrow()[0][0].values
         return cls(df.sparkSession, keys, values)
 
     def with_cell(self, df: DataFrame) -> DataFrame:
+        """Add every row's sort key and its ``CELL``, from 0."""
         located = df.withColumn(_KEY, sort_key(self.keys))
         for step in self._search_steps:
-            located = located.withColumn(_CELL, step)
+            located = located.withColumn(CELL, step)
         return located
 
     def count_cells(self, df: DataFrame) -> np.ndarray:
-        counted = self.with_cell(df.select(*map(col, self.keys))).groupBy(_CELL).count().toArrow()
+        """The rows of ``df`` in each cell."""
+        counted = self.with_cell(df.select(*map(col, self.keys))).groupBy(CELL).count().toArrow()
         sizes = np.zeros(len(self.values) + 1, dtype=np.int64)
-        sizes[counted[_CELL].to_numpy()] = counted["count"].to_numpy()
+        sizes[counted[CELL].to_numpy()] = counted["count"].to_numpy()
         return sizes
 
     def covering(self, first_cell: int, last_cell: int) -> Column:
@@ -123,7 +126,7 @@ class _Boundaries:
 
 def _binary_search(boundaries: Column, count: int) -> list[Column]:
     """Successive values of a row's cell. The search is unrolled so that it stays in generated code."""
-    key, cell = F.col(_KEY), F.col(_CELL)
+    key, cell = F.col(_KEY), F.col(CELL)
     steps = [F.when(key.isNull(), count).otherwise(0)]
     for bit in reversed(range(count.bit_length())):
         ahead = cell + (1 << bit)
@@ -136,7 +139,7 @@ class RowOrder:
     """A table together with the exact number of rows in each cell of its order."""
 
     rows: DataFrame
-    boundaries: _Boundaries
+    boundaries: Boundaries
     sizes: np.ndarray
     wanted_cells: np.ndarray
 
@@ -148,15 +151,15 @@ class RowOrder:
         row_count = df.count()
         planned_ranges = range_count(df.sparkSession, row_count, min_ranges)
         if planned_ranges == 1:
-            return cls(df, _Boundaries(df.sparkSession, keys), np.array([row_count]), np.arange(1))
+            return cls(df, Boundaries(df.sparkSession, keys), np.array([row_count]), np.arange(1))
 
         fraction = min(1.0, min(_MAX_CELLS, _CELLS_PER_RANGE * planned_ranges) / row_count)
-        boundaries = _Boundaries.sample(df, keys, fraction)
+        boundaries = Boundaries.sample(df, keys, fraction)
         sizes = boundaries.count_cells(df)
         if sizes.max() * fraction > _TIED_CELL_FACTOR:
             # Very many rows share one key. A stored id tells them apart, so that they can be split.
             df = stage(df.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
-            boundaries = _Boundaries.sample(df, [*keys, _TIE_BREAKER], fraction)
+            boundaries = Boundaries.sample(df, [*keys, _TIE_BREAKER], fraction)
             sizes = boundaries.count_cells(df)
         return cls(df, boundaries, sizes, np.arange(len(sizes)))
 
@@ -193,8 +196,8 @@ class RowOrder:
         routes, count = _route_cells(
             self.sizes, self.wanted_cells, range_count(spark, wanted_rows, min_ranges, reach), reach
         )
-        route = F.get(literal_array(spark, pa.array(routes, pa.list_(_ROUTE))), _CELL)
-        tagged = self.boundaries.with_cell(self.rows).select("*", F.inline(route)).drop(_KEY, _CELL)
+        route = F.get(literal_array(spark, pa.array(routes, pa.list_(_ROUTE))), CELL)
+        tagged = self.boundaries.with_cell(self.rows).select("*", F.inline(route)).drop(_KEY, CELL)
         return Ranges(tagged, count, self.boundaries.keys)
 
 

@@ -67,8 +67,13 @@ def stack_by_name(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), aligned)
 
 
-def per_column(df: DataFrame, columns: Sequence[str], **aggregates: Callable[[T.StructField], Column]) -> DataFrame:
-    """One row per column, from one scan: ``column_name``, ``dtype`` and each named aggregate of it."""
+def per_column(
+    df: DataFrame, columns: Sequence[str], *groups: Column, **aggregates: Callable[[T.StructField], Column]
+) -> DataFrame:
+    """One row per column, from one scan: ``column_name``, ``dtype`` and each named aggregate of it.
+
+    With ``groups`` there is such a row for every group of the table's rows.
+    """
     fields = [df.schema[name] for name in columns]
     if not fields:
         # The aggregates still need a column to take their types from.
@@ -79,7 +84,8 @@ def per_column(df: DataFrame, columns: Sequence[str], **aggregates: Callable[[T.
         F.lit([field.dataType.simpleString() for field in fields]).alias("dtype"),
         *[F.array(*map(aggregate, fields)).alias(name) for name, aggregate in aggregates.items()],
     ]
-    return df.agg(*lists).select(F.inline(F.arrays_zip("column_name", "dtype", *aggregates)))
+    grouped = df.groupBy(*[group.alias(f"_group_{number}") for number, group in enumerate(groups)])
+    return grouped.agg(*lists).select(F.inline(F.arrays_zip("column_name", "dtype", *aggregates)))
 
 
 def column_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:

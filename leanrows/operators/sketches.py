@@ -3,16 +3,12 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leanrows.functions.columns import col, quoted
+from leanrows.functions.columns import col
 from leanrows.functions.missing import finite
-from leanrows.limits import SKETCH_TASKS
-from leanrows.operators.aggregates import by_key
-
-# Sketches are merged in this many lanes first, so that no task merges one sketch per input split.
-_MERGE_LANES = 256
+from leanrows.functions.statistics import merge_lane
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01, error: float = 0.001) -> DataFrame:
@@ -28,7 +24,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01,
 
     texts = df.select(*[col(name).cast("string").alias(name) for name in columns])
     values = texts.unpivot([], None, "column_name", "value").where(F.col("value").isNotNull())
-    lanes = values.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("column_name", "lane")
+    lanes = values.withColumn("lane", merge_lane()).groupBy("column_name", "lane")
     partial = lanes.agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"))
     merged = partial.groupBy("column_name").agg(
         F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
@@ -41,13 +37,26 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01,
 
 
 def group_quantiles(
-    df: DataFrame, key: str, column: str, quantiles: Mapping[str, float], rank_error: float = 0.0002
+    df: DataFrame, key: str, column: str, quantiles: Mapping[str, float], rank_error: float = 0.0005
 ) -> DataFrame:
-    """Per key, the exact ``value_count`` of finite values and one of them for each named quantile."""
-    x = finite(column)
-    estimates = F.percentile_approx(x, list(quantiles.values()), math.ceil(1 / rank_error))
-    in_few_tasks = df.coalesce(SKETCH_TASKS.of(df.sparkSession))
-    grouped = by_key(in_few_tasks, key).agg(F.count(x).alias("value_count"), estimates.alias("_estimates"))
-    return grouped.select(
-        quoted(key), "value_count", *[F.get("_estimates", index).alias(name) for index, name in enumerate(quantiles)]
+    """Per key, the exact ``value_count`` of finite values and one of them for each named quantile.
+
+    Each lane of tasks boils its values down to evenly ranked points, and the quantiles are read off the weighted
+    points of all lanes. The sketch and the spacing of the points each take half of ``rank_error``.
+    """
+    points = math.ceil(2 / rank_error)
+    shares = F.split(F.lit(",".join(str(step / points) for step in range(1, points + 1))), ",").cast("array<double>")
+    values = df.select(col(key).alias("key"), finite(column).alias("x"), merge_lane().alias("lane"))
+    lanes = values.where("key IS NOT NULL").groupBy("key", "lane")
+    sketched = lanes.agg(F.count("x").alias("n"), F.percentile_approx("x", shares, points).alias("points"))
+
+    # A lane with fewer values than points gives each value once, and one without values a null of no weight.
+    spaced = sketched.withColumn("used", F.expr(f"greatest(1, least(n, {points}))"))
+    weighted = spaced.withColumn("step", F.expr("explode(sequence(1, used))")).selectExpr(
+        "key", "n / used AS weight", "if(step = 1, n, 0) AS n", f"get(points, int(step * {points} div used) - 1) AS x"
     )
+    in_group = Window.partitionBy("key")
+    reached = F.try_divide(F.sum("weight").over(in_group.orderBy("x")), F.sum("weight").over(in_group))
+    estimates = [F.min(F.when(F.col("reached") >= share, F.col("x"))).alias(name) for name, share in quantiles.items()]
+    ranked = weighted.withColumn("reached", reached)
+    return ranked.groupBy(F.col("key").alias(key)).agg(F.sum("n").alias("value_count"), *estimates)

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from leanrows.functions.missing import measure
 from leanrows.functions.statistics import Statistics
+from leanrows.operators.aggregates import latest_per_key
 from leanrows.operators.categories import build_dictionaries, new_entries
 from leanrows.operators.lookup import Lookup
 from leanrows.operators.rolling import DEFAULT_WINDOW
 from leanrows.operators.schema import without_nan
-from leanrows.operators.spans import IdSpan
 from leanrows.plans.features import with_signal_history
 from leanrows.readings import CATEGORY, FEED_VERSION, LABELS, ROW_ID, SIGNAL, SUMMARY_MEASURES, WIDE_TYPES
 from leanrows.sources.keyed_table import KeyedTable
-from leanrows.sources.workspace import stage
+from leanrows.sources.workspace import materialize, stage
 
 
 def _unversioned(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,41 +50,53 @@ class StoredResult(ABC):
 
 
 class StoredReadings(StoredResult):
-    """The latest version of every reading. A merge writes only the readings that it changes."""
+    """The latest version of every reading. A merge reads and writes only the files that its ids fall in."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = tuple(WIDE_TYPES)):
         self._table = KeyedTable(spark, path, [ROW_ID])
         self._columns = columns
 
     def store(self, readings: DataFrame) -> None:
-        self._table.replace(_unversioned(readings, self._columns))
+        self._table.replace(_unversioned(readings, self._columns).withColumn("outcome", F.lit("kept")))
 
     def update(self, feed: DataFrame) -> None:
-        self._table.upsert(self._table.newer_versions(_versions(feed, self._columns), FEED_VERSION))
+        versions = _versions(feed, self._columns)
+        if self._table.exists():
+            newer = self._table.newer_versions(versions, FEED_VERSION, recall=["outcome"])
+            outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
+        else:
+            newer, outcome = latest_per_key(versions, [ROW_ID], FEED_VERSION), F.lit("inserted")
+        self._table.upsert(newer.withColumn("outcome", outcome))
 
     def read(self) -> DataFrame:
-        """The readings with the ``sent_at`` and ``delivery_id`` of the winning message, if there was one."""
+        """The readings with the ``sent_at`` and ``delivery_id`` of the winning message, if there was one.
+
+        ``outcome`` says whether all feeds so far have ``kept``, ``updated`` or ``inserted`` a reading.
+        """
         return self._table.read()
 
+    def read_near(self, rows: DataFrame, reach: int) -> DataFrame:
+        """At least the readings within ``reach`` rows of the ids in ``rows``."""
+        return self._table.read_near(rows, reach)
+
 
 class StoredFeatures(StoredResult):
-    """The signal's rolling and lag features. An update rewrites only the rows that look back at a change."""
+    """The signal's rolling and lag features. An update recomputes only the rows that look back at a change."""
 
     def __init__(self, spark: SparkSession, path: str, window: int = DEFAULT_WINDOW):
         self._table = KeyedTable(spark, path, [ROW_ID])
         self._window = window
 
     def store(self, readings: DataFrame) -> None:
-        self._table.replace(with_signal_history(_unversioned(readings, [SIGNAL]), window=self._window))
+        self._table.replace(with_signal_history(_unversioned(readings, [SIGNAL]), window=self._window), in_ranges=True)
 
     def update(self, feed: DataFrame) -> None:
         changes = Lookup.compute(self._table.newer_versions(_versions(feed, [SIGNAL]), FEED_VERSION))
         if changes.is_empty:
             return
         changed_ids = changes.rows.select(ROW_ID).hint("broadcast" if changes.fits_broadcast else "merge")
-        stored = self._table.read().select(changes.rows.columns)
-        in_reach = IdSpan.of(changes.rows, ROW_ID).with_neighbours(stored, self._window)
-        untouched = stored.where(in_reach.holds()).join(changed_ids, ROW_ID, "anti")
+        in_reach = self._table.read_near(changes.rows, self._window).select(changes.rows.columns)
+        untouched = in_reach.join(changed_ids, ROW_ID, "anti")
         changed = changes.rows.withColumn("_changed", F.lit(True))
         merged = untouched.withColumn("_changed", F.lit(False)).unionByName(changed)
         if not changes.fits_broadcast:
@@ -114,18 +126,18 @@ class StoredSummary(StoredResult):
 
     def store(self, readings: DataFrame) -> None:
         self._readings.store(readings)
-        self._blocks.replace(_partial_sums(readings.select("*", self._block)))
-        self._summary.replace(_merge_partial_sums(self._blocks.read()))
+        self._blocks.replace(materialize(_partial_sums(readings.select("*", self._block))))
+        self._summary.replace(materialize(_merge_partial_sums(self._blocks.read())))
 
     def update(self, feed: DataFrame) -> None:
         self._readings.update(feed)
         touched = feed.select(self._block).distinct()
-        span = IdSpan.of(feed, ROW_ID).in_whole_blocks(self._block_bits)
-        rows = self._readings.read().where(span.holds()).select("*", self._block).join(touched, "block", "semi")
+        nearby = self._readings.read_near(feed, reach=1 << self._block_bits)
+        rows = nearby.select("*", self._block).join(touched, "block", "semi")
         # A category that has left a block gets an empty partial sum in place of its old one.
         earlier_groups = self._blocks.read().select("block", CATEGORY).join(touched, "block", "semi")
         self._blocks.upsert(_partial_sums(rows.unionByName(earlier_groups, allowMissingColumns=True)))
-        self._summary.replace(_merge_partial_sums(self._blocks.read()))
+        self._summary.replace(materialize(_merge_partial_sums(self._blocks.read())))
 
     def read(self) -> DataFrame:
         return self._summary.read()

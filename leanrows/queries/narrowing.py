@@ -98,7 +98,7 @@ FROM {_profile_sql("device_extract")} QUALIFY place <= 20"""
 
 def estimate_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: how much smaller the wide readings would be after narrowing."""
-    return narrowing.plan_savings(narrowing.plan_narrowing(read_table(spark, data_dir, "readings_wide")))
+    return narrowing.plan_savings(narrowing.plan_narrowing(read_table(spark, data_dir, "readings_wide"), dry_run=True))
 
 
 ESTIMATED_SAVINGS_SQL = f"""
@@ -190,7 +190,7 @@ FROM {_profile_sql("device_extract")} WHERE dtype = 'string'"""
 
 def detect_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the device columns that make categories, found without counting the nearly unique ones."""
-    plan = narrowing.plan_narrowing(select_by_type(_devices(spark, data_dir), "string"))
+    plan = narrowing.plan_narrowing(select_by_type(_devices(spark, data_dir), "string"), dry_run=True)
     categories = plan.where(F.col("new_type") == CATEGORY_TYPE)
     return categories.select("column_name", F.size("dictionary").cast("bigint").alias("distinct_values"))
 

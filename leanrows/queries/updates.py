@@ -1,11 +1,10 @@
 """Storing a result for the wide readings and then bringing it up to date from the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leanrows.plans.incremental import StoredDictionaries, StoredFeatures, StoredReadings, StoredResult, StoredSummary
 from leanrows.queries import sql_parts as sql
-from leanrows.readings import LABELS, ROW_ID
+from leanrows.readings import LABELS
 from leanrows.sources.parquet import read_table
 from leanrows.sources.workspace import new_folder
 
@@ -18,11 +17,7 @@ def _stored_then_updated(result: StoredResult, spark: SparkSession, data_dir: st
 
 def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a stored copy of the readings; returns each as ``kept``, ``updated`` or ``inserted``."""
-    merged = _stored_then_updated(StoredReadings(spark, new_folder(spark, "readings")), spark, data_dir).drop("sent_at")
-    is_from_feed = F.col("delivery_id").isNotNull()
-    known_before = read_table(spark, data_dir, "readings_wide").select(ROW_ID, F.lit("updated").alias("outcome"))
-    changed = merged.where(is_from_feed).join(known_before, ROW_ID, "left").fillna({"outcome": "inserted"})
-    return merged.where(~is_from_feed).withColumn("outcome", F.lit("kept")).unionByName(changed)
+    return _stored_then_updated(StoredReadings(spark, new_folder(spark, "readings")), spark, data_dir).drop("sent_at")
 
 
 MERGED_READINGS_SQL = f"""

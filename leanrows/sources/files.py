@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small file operations on any file system that Spark can reach."""
 
 import json
 import re
@@ -74,28 +74,44 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.select("path", "length", "modificationTime")
 
 
-def write_json(spark: SparkSession, path: str, content: object) -> None:
-    """Store a small document, such as a schema or a run's stage times, as one JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2).encode() + b"\n")
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> object:
-    """Load a document stored by :func:`write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Load a small file."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: object) -> None:
+    """Store a small document, such as a schema or a run's stage times, as one JSON file."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode() + b"\n")
+
+
+def read_json(spark: SparkSession, path: str) -> object:
+    """Load a document stored by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself named and made in this run. No other may be passed."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def require_apart(spark: SparkSession, inputs: Iterable[str], output: str) -> None:
     """Refuse an output folder that is, or holds, one of the inputs."""
     folder = _qualified(spark, output).rstrip("/") + "/"

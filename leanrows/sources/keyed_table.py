@@ -1,120 +1,202 @@
 """A Parquet table whose rows can be replaced by key, for jobs that keep a stored result current.
 
-Every write goes to a new numbered folder and counts only once Spark has marked it complete. Nothing
-is overwritten or deleted, so a write that stops half way leaves the table as it was. An upsert stores
-only the changed rows; reading lays them over the last snapshot. There must be one writer at a time.
+Each file holds one range of the keys, and a numbered manifest lists the files of each version. A read is a plain
+scan of them. An upsert rewrites only the files in whose ranges its keys fall, and takes effect when its manifest is
+renamed into place, so a write that stops half way leaves the table as it was. There must be one writer at a time.
 """
 
-import re
+import json
+import math
+import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leanrows.functions.columns import col, quoted
+from leanrows.limits import KEPT_VERSIONS, ROWS_PER_RANGE
 from leanrows.operators.aggregates import latest_per_key
-from leanrows.operators.spans import IdSpan
-from leanrows.sources.files import child_names, is_complete
+from leanrows.operators.ranges import CELL, Boundaries, sort_key
+from leanrows.sources import files
+from leanrows.sources.literals import literal_array, literal_table
 from leanrows.sources.parquet import write_parquet
 from leanrows.sources.workspace import stage
 
-# What a folder holds: the whole table, the rows of one upsert, or the rows of all upserts since the snapshot.
-_SNAPSHOT, _CHANGES, _MERGED = "snapshot", "changes", "merged"
-_FOLDER_NAME = re.compile(rf"[0-9]{{10}}-(?:{_SNAPSHOT}|{_CHANGES}|{_MERGED})")
+# Adjacent files are rewritten together as a run, which is named by the place of the first in the manifest.
+_RUN = "_run"
+_IS_STORED = "_is_stored"
 
-# A snapshot is rewritten only for changes of at least this share of its rows.
-_REWRITE_SHARE = 0.1
+
+@dataclass(frozen=True)
+class _Manifest:
+    """One version: ``file``, ``first_key`` and ``rows`` of each of its files, in key order."""
+
+    schema: T.StructType
+    entries: pa.Table
+
+    def to_bytes(self) -> bytes:
+        sink, entries = pa.BufferOutputStream(), self.entries.replace_schema_metadata({"schema": self.schema.json()})
+        with pa.ipc.new_file(sink, entries.schema) as writer:
+            writer.write_table(entries)
+        return sink.getvalue().to_pybytes()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "_Manifest":
+        entries = pa.ipc.open_file(content).read_all()
+        return cls(T.StructType.fromJson(json.loads(entries.schema.metadata[b"schema"])), entries)
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.entries["rows"].to_numpy()
 
 
 class KeyedTable:
     """The table in ``path`` whose ``keys`` are unique and never null.
 
-    After ``max_changes`` upserts the next one merges them, which bounds the cost of reading. They go
-    into a fresh snapshot only if they are a good share of it, so small updates of a huge table stay small.
+    A file holds at most about ``spark.leanrows.rowsPerRange`` rows, which is thus what one changed key costs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.max_changes = max_changes
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
-        return bool(self.live_folders())
-
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table now, the snapshot first. All others are only history."""
-        folders, has_all_changes = [], False
-        for name in reversed(self._folder_names()):
-            folder, is_snapshot = f"{self.path}/{name}", name.endswith(_SNAPSHOT)
-            if (is_snapshot or not has_all_changes) and is_complete(self.spark, folder):
-                folders.append(folder)
-                if is_snapshot:
-                    return folders[::-1]
-                has_all_changes = name.endswith(_MERGED)
-        return []
+        return files.exists(self.spark, self._manifest_path(1))
+
+    def version(self) -> int:
+        """How many writes have completed. It is found by bisection, so a long history is never listed."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+
+    def live_files(self) -> list[str]:
+        """The files that make up the table now, in key order. All other data files are only history."""
+        return [f"{self.path}/{name}" for name in self._manifest().entries["file"].to_pylist()]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the result."""
-        folders = self.live_folders()
-        if not folders:
-            raise FileNotFoundError(f"no complete table in {self.path}")
-        snapshot, *changes = self._load(folders)
-        return self._overlay(snapshot, self._merged(changes)) if changes else snapshot
+        manifest = self._manifest()
+        return self._scan(manifest, manifest.sizes > 0)
+
+    def read_near(self, rows: DataFrame, reach: int = 0) -> DataFrame:
+        """The files that would hold the keys of ``rows``, and those with the ``reach`` rows on either side of them."""
+        manifest = self._manifest()
+        ends = manifest.sizes.cumsum()
+        starts, marked = ends - manifest.sizes, self._count_by_file(manifest, rows)[: len(ends)] > 0
+        opened = np.searchsorted(starts[marked] - reach, ends, side="left")
+        return self._scan(manifest, opened > np.searchsorted(ends[marked] + reach, starts, side="right"))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, _SNAPSHOT)
+    def replace(self, rows: DataFrame, in_ranges: bool = False) -> None:
+        """Make ``rows`` the whole table. They are evaluated more than once.
+
+        :param in_ranges: every partition already holds a sorted range of the keys, so they are written as they are.
+        """
+        placed = rows.withColumn(_RUN, F.lit(0))
+        if not in_ranges:
+            placed = self._in_ranges(placed, rows.count()).sortWithinPartitions(*map(col, self.keys))
+        self._commit(_Manifest(rows.schema, self._write(placed).drop_columns(_RUN)))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows``, one per key, in place of any stored rows with the same keys."""
-        folders = self.live_folders()
-        if len(folders) <= self.max_changes:
-            self._write(rows, _CHANGES if folders else _SNAPSHOT)
+        """Add ``rows``, one per key, in place of any stored rows with the same keys. They are evaluated once."""
+        changes = stage(rows)
+        manifest = self._manifest() if self.exists() else None
+        if manifest is None or not len(manifest.entries):
+            self.replace(changes)
+            return
+        counts = self._count_by_file(manifest, changes)
+        touched, place = counts > 0, np.arange(len(counts))
+        if not touched.any():
             return
-        snapshot, *changes = self._load(folders)
-        merged = self._merged([*changes, stage(rows)])
-        if merged.count() < _REWRITE_SHARE * snapshot.count():
-            self._write(merged, _MERGED)
-        else:
-            self.replace(self._overlay(snapshot, merged))
-
-    def newer_versions(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
-        """The latest of ``rows`` per key, unless the stored row is as new. A null stored version is the oldest.
 
-        The first key must be an integer id. Only the stored rows within the span of those in ``rows`` are read.
-        """
-        latest = latest_per_key(rows, self.keys, version)
-        if not self.exists():
-            return latest
-        keys, own_version = [quoted(name) for name in self.keys], F.struct(*map(quoted, version))
-        may_compete = IdSpan.of(rows, self.keys[0]).holds() & col(version[0]).isNotNull()
-        stored = self.read().where(may_compete).select(*keys, own_version.alias("_stored"))
-        # Spark broadcasts the keys of a small batch here, and the stored rows are then not shuffled.
-        rivals = stored.join(latest.select(*keys), self.keys, "semi")
-        is_newer = F.col("_stored").isNull() | (own_version > F.col("_stored"))
-        return latest.join(rivals, self.keys, "left").where(is_newer).select(*map(quoted, rows.columns))
+        stored = self._scan(manifest, touched).withColumn(_IS_STORED, F.lit(True))
+        both = self._boundaries(manifest).with_cell(stored.unionByName(changes.withColumn(_IS_STORED, F.lit(False))))
+        run_of_file = literal_array(self.spark, pa.array(np.maximum.accumulate(np.where(touched, 0, place + 1))))
+        placed = both.select(*map(quoted, stored.columns), F.get(run_of_file, CELL).alias(_RUN))
+        newest_first = Window.partitionBy(_RUN, *map(col, self.keys)).orderBy(_IS_STORED)
+        ranked = self._in_ranges(placed, int((manifest.sizes + counts)[touched].sum()))
+        ranked = ranked.withColumn("_age", F.row_number().over(newest_first))
+        written = self._write(ranked.where("_age = 1").drop("_age", _IS_STORED))
 
-    def _load(self, folders: Sequence[str]) -> list[DataFrame]:
-        snapshot = self.spark.read.parquet(folders[0])
-        return [snapshot, *(self.spark.read.schema(snapshot.schema).parquet(folder) for folder in folders[1:])]
+        entries = pa.concat_tables([manifest.entries.filter(~touched), written.drop_columns(_RUN)])
+        order = np.argsort(np.append(place[~touched], written[_RUN]), kind="stable")
+        self._commit(_Manifest(manifest.schema, entries.take(order)))
 
-    def _merged(self, changes: Sequence[DataFrame]) -> DataFrame:
-        """The last row of every key in ``changes``, which stand oldest first."""
-        if len(changes) == 1:
-            return changes[0]
-        numbered = [rows.withColumn("_upsert_no", F.lit(number)) for number, rows in enumerate(changes)]
-        return latest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, ["_upsert_no"]).drop("_upsert_no")
+    def newer_versions(self, rows: DataFrame, version: Sequence[str], recall: Sequence[str] = ()) -> DataFrame:
+        """The latest of ``rows`` per key, unless the stored row is as new. A null stored version is the oldest.
 
-    def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = snapshot.join(changes.select(*map(quoted, self.keys)), self.keys, "anti")
-        return untouched.select(*map(quoted, snapshot.columns)).unionByName(changes)
+        :param recall: other columns of the table, to be added from the row that is replaced; null for a new key.
+        """
+        own_version = F.struct(*map(quoted, version))
+        rivals = self.read_near(rows).select(*map(quoted, [*self.keys, *recall]), own_version.alias("_stored"))
+        compared = latest_per_key(rows, self.keys, version).join(rivals, self.keys, "left")
+        is_newer = F.col("_stored").isNull() | (own_version > F.col("_stored"))
+        return compared.where(is_newer).select(*map(quoted, [*rows.columns, *recall]))
 
-    def _folder_names(self) -> list[str]:
-        return [name for name in child_names(self.spark, self.path) if _FOLDER_NAME.fullmatch(name)]
+    def vacuum(self, kept_versions: int = 1) -> None:
+        """Delete the folders that this very object wrote and that none of the last ``kept_versions`` uses.
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        number = 1 + max((int(name.partition("-")[0]) for name in self._folder_names()), default=0)
-        write_parquet(rows, f"{self.path}/{number:010d}-{kind}", replace=False)
+        A DataFrame of an earlier version may fail afterwards. What other runs wrote is never touched.
+        """
+        latest = self.version()
+        if latest <= kept_versions:
+            return
+        kept = [self._manifest(latest - age) for age in range(max(1, kept_versions))]
+        used = {name.partition("/")[0] for manifest in kept for name in manifest.entries["file"].to_pylist()}
+        for folder in self._own_folders - used:
+            files.remove_own_folder(self.spark, f"{self.path}/{folder}")
+        self._own_folders &= used
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.arrow"
+
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        version = version or self.version()
+        if not version:
+            raise FileNotFoundError(f"no complete table in {self.path}")
+        return _Manifest.from_bytes(files.read_bytes(self.spark, self._manifest_path(version)))
+
+    def _commit(self, manifest: _Manifest) -> None:
+        path = self._manifest_path(self.version() + 1)
+        files.write_bytes(self.spark, f"{path}.pending", manifest.to_bytes())
+        files.move(self.spark, f"{path}.pending", path)
+        self.vacuum(KEPT_VERSIONS.of(self.spark))
+
+    def _scan(self, manifest: _Manifest, wanted: np.ndarray) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in manifest.entries["file"].filter(wanted).to_pylist()]
+        if not paths:
+            return literal_table(self.spark, [], manifest.schema)
+        return self.spark.read.schema(manifest.schema).parquet(*paths)
+
+    def _boundaries(self, manifest: _Manifest) -> Boundaries:
+        return Boundaries(self.spark, self.keys, manifest.entries["first_key"][1:].combine_chunks())
+
+    def _count_by_file(self, manifest: _Manifest, rows: DataFrame) -> np.ndarray:
+        return self._boundaries(manifest).count_cells(rows)
+
+    def _in_ranges(self, rows: DataFrame, row_count: int) -> DataFrame:
+        count = max(1, math.ceil(row_count / ROWS_PER_RANGE.of(self.spark)))
+        return rows.repartitionByRange(count, _RUN, *map(col, self.keys))
+
+    def _write(self, rows: DataFrame) -> pa.Table:
+        """Store ``rows`` so that no file spans two runs, and return the new files' entries and runs in key order."""
+        folder = f"data-{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        written = write_parquet(rows, f"{self.path}/{folder}", partition_by=[_RUN], replace=False)
+        name = F.concat(F.lit(f"{folder}/{_RUN}="), _RUN, F.lit("/"), "_metadata.file_name").alias("file")
+        first_key = F.min(sort_key(self.keys)).alias("first_key")
+        per_file = written.groupBy(_RUN, name).agg(first_key, F.count("*").alias("rows"))
+        in_order = F.sort_array(F.collect_list(F.struct(_RUN, "first_key", "file", "rows")))
+        return per_file.agg(in_order.alias("entries")).select(F.inline("entries")).toArrow()

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from leanrows.limits import ROWS_PER_RANGE
-from leanrows.operators.spans import IdSpan
 from leanrows.plans.incremental import StoredDictionaries, StoredFeatures, StoredReadings, StoredSummary
 from leanrows.queries import updates
 from leanrows.sources.parquet import read_table
@@ -24,13 +23,14 @@ def as_feed(rows):
 @pytest.mark.parametrize(
     ("kind", "sql"),
     [
-        (StoredReadings, f"SELECT * EXCLUDE (outcome) FROM ({updates.MERGED_READINGS_SQL})"),
+        (StoredReadings, updates.MERGED_READINGS_SQL),
         (StoredFeatures, updates.MERGED_FEATURES_SQL),
         (StoredSummary, updates.MERGED_SUMMARY_SQL),
     ],
     ids=["readings", "features", "summary"],
 )
-def test_the_order_and_repetition_of_updates_change_nothing(spark, awkward_dir, tmp_path, kind, sql):
+def test_the_order_and_repetition_of_updates_change_nothing(spark, awkward_dir, tmp_path, configure, kind, sql):
+    configure(ROWS_PER_RANGE, 400)
     feed = read_table(spark, awkward_dir, "reading_feed")
     kind(spark, str(tmp_path)).store(read_table(spark, awkward_dir, "readings_wide"))
     for part in ("delivery_id >= 200", "delivery_id < 250", "delivery_id BETWEEN 100 AND 300"):
@@ -38,14 +38,17 @@ def test_the_order_and_repetition_of_updates_change_nothing(spark, awkward_dir,
     assert_matches_sql(kind(spark, str(tmp_path)).read().drop("sent_at"), sql, awkward_dir)
 
 
-def test_a_correction_rewrites_one_window_of_features_and_repeating_it_nothing(spark, table, tmp_path, configure):
+def test_a_correction_rewrites_the_files_of_one_window_and_repeating_it_nothing(spark, table, tmp_path, configure):
     configure(ROWS_PER_RANGE, 500)
     features = StoredFeatures(spark, str(tmp_path), window=10)
     features.store(spark.range(4_000).selectExpr("2 * id AS row_id", "double(id) AS value_a"))
+    versions = [set(features.read().inputFiles())]
     for _ in range(2):
         features.update(as_feed(table("row_id bigint, value_a double", [(3_001, 0.0)])))
-    rewritten = spark.read.parquet(str(tmp_path / "*-changes")).select("row_id")
-    assert_same_rows(rewritten, [(row_id,) for row_id in [3_001, *range(3_002, 3_020, 2)]])
+        versions.append(set(features.read().inputFiles()))
+    assert len(versions[0]) >= 8 and len(versions[0] - versions[1]) in (1, 2) and versions[1] == versions[2]
+    changed = features.read().where("row_id > 20 AND abs(rolling_mean - (value_a - 4.5)) > 1e-9").select("row_id")
+    assert_same_rows(changed, [(row_id,) for row_id in [3_001, *range(3_002, 3_020, 2)]])
 
 
 def test_a_replaced_extreme_and_an_emptied_category_leave_the_summary(spark, table, tmp_path):
@@ -78,33 +81,28 @@ def spoil_data_pages(path: Path) -> None:
 
 
 @pytest.mark.parametrize(
-    ("kind", "options"), [(StoredFeatures, {"window": 3}), (StoredSummary, {})], ids=["features", "summary"]
+    ("kind", "options"),
+    [(StoredReadings, {"columns": ["value_a"]}), (StoredFeatures, {"window": 3}), (StoredSummary, {"block_bits": 4})],
+    ids=["readings", "features", "summary"],
 )
-def test_a_feed_of_recent_ids_never_reads_the_old_files(spark, tmp_path, configure, kind, options):
+def test_a_feed_of_the_first_and_last_ids_never_reads_the_middle_files(spark, table, tmp_path, configure, kind, options):
     def readings(row_ids, signal):
         return row_ids.selectExpr("row_id", "'A' AS category_a", f"{signal} AS value_a", "0D value_b", "0D value_c")
 
     configure(ROWS_PER_RANGE, 100)
-    old_and_recent = spark.range(0, 800, 1, 8).selectExpr("if(id < 400, id, 1000000 + 2 * id) AS row_id")
-    feed = as_feed(readings(spark.range(1_001_500, 1_001_503).toDF("row_id"), "-1D"))
+    feed = as_feed(readings(table("row_id bigint", [0, 1, 3_198, 3_199]), "-1D"))
     spoilt, intact = (kind(spark, str(tmp_path / name), **options) for name in ("spoilt", "intact"))
-    spoilt.store(readings(old_and_recent, "double(row_id % 7)"))
+    spoilt.store(readings(spark.range(0, 3_200, 2).toDF("row_id"), "double(row_id % 7)"))
     shutil.copytree(tmp_path / "spoilt", tmp_path / "intact")
 
     with_ids = [path for path in (tmp_path / "spoilt").rglob("part-*") if "row_id" in pq.read_schema(path).names]
-    old_files = [path for path in with_ids if max(pq.read_table(path)["row_id"].to_pylist()) < 400]
-    assert old_files
-    for path in old_files:
+    ids = {path: pq.ParquetFile(path).read()["row_id"].to_pylist() for path in with_ids}
+    middle_files = {path: path.read_bytes() for path in ids if 700 < min(ids[path]) and max(ids[path]) < 2_500}
+    assert len(middle_files) > 4
+    for path in middle_files:
         spoil_data_pages(path)
     for result in (spoilt, intact):
         result.update(feed)
-    readable = "row_id >= 400" if kind is StoredFeatures else "true"
-    assert_same_rows(spoilt.read().where(readable), intact.read().where(readable))
-
-
-def test_a_span_reaches_across_a_huge_gap_for_its_neighbours(table):
-    ids = table("id bigint", [-(2**63), 0, 10**12, 10**12 + 1, 10**12 + 2, 10**12 + 3, 2**63 - 1])
-    span = IdSpan("id", 10**12 + 1, 10**12 + 1).with_neighbours(ids, 2)
-    assert_same_rows(ids.where(span.holds()), ids.where(F.col("id") < 2**63 - 1))
-    assert_same_rows(ids.where(IdSpan.of(ids, "id").with_neighbours(ids, 2).holds()), ids)
-    assert ids.where(IdSpan.of(ids.limit(0), "id").in_whole_blocks(16).holds()).isEmpty()
+    for path, content in middle_files.items():
+        path.write_bytes(content)
+    assert_same_rows(spoilt.read(), intact.read())

@@ -1,20 +1,21 @@
 """Sinks, the shared folder and the keyed table."""
 
+import random
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from leanrows.functions.scalar import upper_case
-from leanrows.limits import ROWS_PER_RANGE
+from leanrows.limits import KEPT_VERSIONS, ROWS_PER_RANGE
 from leanrows.plans.conversion import write_in_ranges
 from leanrows.sources.keyed_table import KeyedTable
 from leanrows.sources.parquet import write_parquet
 from leanrows.sources.workspace import shared_folder
 from leanrows.streaming.sinks import BatchTable
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 
 def test_writing_again_replaces_the_rows(spark, tmp_path):
@@ -58,30 +59,54 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster) == "hdfs:///shared"
 
 
-def test_later_upserts_win_before_and_after_compaction(spark, table, tmp_path):
-    stored, expected = KeyedTable(spark, str(tmp_path), ["k"], max_changes=2), {}
-    for version, keys in enumerate([[1, 2, 3], [2, 4], [2, 3], [5], [1]]):
-        stored.upsert(table("v int, k int", [(version, key) for key in keys]))
+def test_later_upserts_win_and_the_files_stay_disjoint_ranges(spark, table, tmp_path, configure):
+    configure(ROWS_PER_RANGE, 20)
+    stored, expected, rng = KeyedTable(spark, str(tmp_path), ["name", "k"]), {}, random.Random(2)
+    for version, size in enumerate([0, 150, 3, 0, 60, 2]):
+        keys = {(rng.choice("aé\U0001f600\uffee"), rng.randrange(-50, 50)) for _ in range(size)}
+        stored.upsert(table("v int, name string, k int", [(version, *key) for key in keys]))
         expected.update(dict.fromkeys(keys, version))
-        assert_same_rows(stored.read(), [(value, key) for key, value in expected.items()])
-    assert [Path(folder).name[-10:] for folder in stored.live_folders()] == ["4-snapshot", "05-changes"]
+        assert_same_rows(stored.read(), [(value, *key) for key, value in expected.items()])
+    rows = [row for path in stored.live_files() for row in pq.ParquetFile(path).read().to_pylist()]
+    assert [(row["name"], row["k"]) for row in rows] == sorted(expected)
 
 
-def test_small_upserts_are_merged_without_rewriting_the_table(spark, table, tmp_path):
-    stored, expected = KeyedTable(spark, str(tmp_path), ["k"], max_changes=2), dict.fromkeys(range(100), 0)
-    stored.replace(table("k int, v int", list(expected.items())))
-    for version, keys in enumerate([[1, 2], [2, 200], [200, 3], [1]], start=1):
-        stored.upsert(table("k int, v int", [(key, version) for key in keys]))
-        expected.update(dict.fromkeys(keys, version))
-    assert_same_rows(stored.read(), expected.items())
-    assert [Path(folder).name[9:] for folder in stored.live_folders()] == ["1-snapshot", "4-merged", "5-changes"]
+def test_an_upsert_rewrites_only_its_files_and_leaves_a_plain_scan(spark, table, tmp_path, configure):
+    configure(ROWS_PER_RANGE, 100)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    stored.replace(spark.range(1_000).withColumn("v", F.lit(0)))
+    before = stored.live_files()
+    stored.upsert(table("id bigint, v int", [(0, 1), (999, 1)]))
+    assert [path for path in stored.live_files() if path in before] == before[1:-1]
+    assert_same_rows(stored.read(), [(key, int(key in (0, 999))) for key in range(1_000)])
+    assert "Exchange" not in physical_plan(stored.read()) and "Join" not in physical_plan(stored.read())
+
+
+def test_a_vacuum_removes_only_unused_folders_that_the_same_writer_made(spark, tmp_path, configure):
+    def still_there() -> list[bool]:
+        return [Path(path).exists() for path in history]
+
+    earlier_run, stored, history = *(KeyedTable(spark, str(tmp_path), ["id"]) for _ in range(2)), []
+    for writer in (earlier_run, stored, stored, stored):
+        writer.upsert(spark.range(len(history) + 1))
+        history += writer.live_files()
+    assert still_there() == [True] * 4
+    stored.vacuum(kept_versions=2)
+    assert still_there() == [True, False, True, True]
+    configure(KEPT_VERSIONS, 1)
+    stored.upsert(spark.range(5))
+    assert still_there() == [True, False, False, False]
+    assert_same_rows(earlier_run.read(), spark.range(5))
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["id"])
     stored.replace(spark.range(3))
     with pytest.raises(Exception, match="executor lost"):
-        stored.replace(spark.range(100).where(F.assert_true(F.col("id") < 99, "executor lost").isNull()))
+        stored.replace(spark.range(100).where(F.assert_true(F.col("id") < 99, "executor lost").isNull()), in_ranges=True)
+    with patch("leanrows.sources.files.move", side_effect=OSError("stopped")), pytest.raises(OSError, match="stopped"):
+        stored.upsert(spark.range(50))
     assert_same_rows(stored.read(), spark.range(3))
     stored.upsert(spark.range(2, 5))
     assert_same_rows(stored.read(), spark.range(5))
