@@ -17,6 +17,8 @@ _ROW_OVERHEAD_BYTES = 48
 _HOT_KEYS = 10_000
 _HOT_ENTRY_BYTES = 4_000
 _HOT_KEY_SAMPLE_ROWS = 1_000_000
+# A hot key with a longer entry is salted instead. One that held every row would get this many salts.
+_SALTS = 1_000
 
 
 @dataclass(frozen=True)
@@ -65,31 +67,49 @@ class Lookup:
         return joined.select(*map(quoted, df.columns), "_entry.*")
 
     def _hot_entries(self, keys: DataFrame) -> DataFrame:
-        """The entries of the most frequent ``keys``. Which ones count as hot changes the speed, never the result."""
-        sample = keys.sample(min(1.0, _HOT_KEY_SAMPLE_ROWS / max(1, keys.count())), seed=0)
-        hot_keys = sample.groupBy("_key").count().where("count > 1").orderBy(F.desc("count")).limit(_HOT_KEYS)
-        short_entries = _entries(self.rows.where(_row_bytes(self.rows) <= _HOT_ENTRY_BYTES))
-        hot_hashes = F.broadcast(hot_keys.select(F.xxhash64("_key").alias("_hash")))
-        return materialize(short_entries.join(hot_hashes, F.xxhash64("_key") == F.col("_hash"), "semi"))
+        """The most frequent ``keys`` by ``_hash``, with ``_hot_key`` and ``_hot_entry`` or, if too long, ``_salts``.
+
+        Which ones count as hot changes the speed, never the result.
+        """
+        row_count = max(1, keys.count())
+        sample = keys.sample(min(1.0, _HOT_KEY_SAMPLE_ROWS / row_count), seed=0)
+        counted = sample.groupBy(F.xxhash64("_key").alias("_hash")).count().where("count > 1")
+        hot_hashes = F.broadcast(counted.orderBy(F.desc("count")).limit(_HOT_KEYS))
+        entries = _entries(self.rows, (_row_bytes(self.rows) <= _HOT_ENTRY_BYTES).alias("is_short"))
+        is_short, salts = F.col("is_short"), F.ceil(F.col("count") * _SALTS / min(row_count, _HOT_KEY_SAMPLE_ROWS))
+        hot = entries.join(hot_hashes, F.xxhash64("_key") == F.col("_hash")).select(
+            "_hash",
+            F.when(is_short, F.col("_key")).alias("_hot_key"),
+            F.when(is_short, F.col("_entry")).alias("_hot_entry"),
+            F.when(~is_short, salts).alias("_salts"),
+        )
+        return materialize(hot.dropDuplicates(["_hash"]))
 
 
 def _row_bytes(rows: DataFrame) -> Column:
     return sum((value_bytes(field.name, field.dataType) for field in rows.schema), _ROW_OVERHEAD_BYTES)
 
 
-def _entries(rows: DataFrame) -> DataFrame:
+def _entries(rows: DataFrame, *also: Column) -> DataFrame:
     key, *added = map(quoted, rows.columns)
-    return rows.select(F.col(key).alias("_key"), F.struct(*added).alias("_entry"))
+    return rows.select(F.col(key).alias("_key"), F.struct(*added).alias("_entry"), *also)
 
 
 def _join_around_hot_keys(df: DataFrame, key: Column, entries: DataFrame, hot_entries: DataFrame) -> DataFrame:
     """Serve the hot keys from a broadcast and the rest from a shuffle.
 
     Rows that the broadcast served, or that have no key, pass through the shuffle spread as evenly
-    as they arrived.
+    as they arrived. The rows of a salted key are dealt out among copies of its entry.
     """
-    served = df.join(F.broadcast(hot_entries.toDF("_hot_key", "_hot_entry")), key == F.col("_hot_key"), "left")
-    is_waiting = key.isNotNull() & F.col("_hot_key").isNull()
-    spread = served.withColumn("_slot", F.when(is_waiting, F.xxhash64(key)).otherwise(F.spark_partition_id()))
-    matches = (F.col("_slot") == F.xxhash64("_key")) & (key == F.col("_key"))
-    return spread.join(entries.hint("merge"), matches, "left").withColumn("_entry", F.coalesce("_hot_entry", "_entry"))
+    salts = F.coalesce("_salts", F.lit(1))
+    served = df.join(F.broadcast(hot_entries), F.xxhash64(key) == F.col("_hash"), "left")
+    is_served = F.coalesce(key == F.col("_hot_key"), F.lit(False))
+    slot = F.when(key.isNotNull() & ~is_served, F.xxhash64(key, F.spark_partition_id() % salts))
+    spread = served.withColumn("_slot", slot.otherwise(F.spark_partition_id()))
+
+    salt_counts = F.broadcast(hot_entries.select("_hash", "_salts"))
+    salted = entries.join(salt_counts, F.xxhash64("_key") == F.col("_hash"), "left")
+    copies = salted.select("_key", "_entry", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    matches = (F.col("_slot") == F.xxhash64("_key", "_salt")) & (key == F.col("_key"))
+    entry = F.when(is_served, F.col("_hot_entry")).otherwise(F.col("_entry"))
+    return spread.join(copies.hint("merge"), matches, "left").withColumn("_entry", entry)

@@ -16,6 +16,7 @@ from leanrows.functions.statistics import describe
 from leanrows.operators.ordered import with_lags
 from leanrows.sources.files import read_json, write_json
 from leanrows.sources.literals import literal_array
+from leanrows.sources.workspace import stage
 
 # Two predictors whose squared correlation is this close to 1 cannot be told apart in double precision.
 _COLLINEAR = 1e-13
@@ -72,7 +73,10 @@ class FlagModel:
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], flag: str) -> "FlagModel":
-        """Fit without a penalty to all rows whose ``flag`` is known. Means come from all rows."""
+        """Fit without a penalty to all rows whose ``flag`` is known. Means come from all rows.
+
+        A fit that does not converge is an ``ArithmeticError``.
+        """
         label = col(flag)
         column_means = [describe(finite(name)).mean for name in features]
         true_share, *averages = df.agg(F.avg(label.cast("double")), *column_means).first()
@@ -83,7 +87,7 @@ class FlagModel:
 
         filled = [_filled(name, mean).alias(f"x{n}") for n, (name, mean) in enumerate(means.items(), 1)]
         training = df.where(label.isNotNull()).select(F.when(label, 1.0).otherwise(-1.0).alias("sign"), *filled)
-        intercept, *weights = _minimize(_log_loss(training, len(features)), len(features))
+        intercept, *weights = _minimize(_log_loss(stage(training), len(features)), len(features))
         return cls(means, dict(zip(features, weights)), intercept)
 
     def probability(self) -> Column:
@@ -160,8 +164,8 @@ def _minimize(loss_at: _Loss, feature_count: int) -> list[float]:
         earlier_spreads, spreads = spreads, hessian.diagonal()[1:]
         has_settled = -gradient @ step < _LOSS_TOLERANCE and np.allclose(spreads, earlier_spreads, rtol=0.2, atol=0)
         if has_settled or loss < _LOSS_TOLERANCE:
-            break
+            return [float(coefficients[0] - coefficients[1:] @ origins), *map(float, coefficients[1:])]
         origins = origins + shift
         coefficients[0] += coefficients[1:] @ shift
         step[0] += step[1:] @ shift
-    return [float(coefficients[0] - coefficients[1:] @ origins), *map(float, coefficients[1:])]
+    raise ArithmeticError(f"the flag model has not converged after {_MAX_NEWTON_STEPS} steps")

@@ -2,9 +2,8 @@
 
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +13,10 @@ from leanrows.functions.scalar import z_score
 from leanrows.functions.statistics import describe
 from leanrows.operators.lookup import Lookup
 from leanrows.operators.rolling import DEFAULT_WINDOW, Rolling, with_rolling
-from leanrows.operators.user_code import apply_to_groups
-from leanrows.sources.workspace import materialize
+from leanrows.sources.workspace import materialize, stage
 
-_TRIM_COLUMNS = "rounds int, kept_count bigint, removed_count bigint, mean double, std double"
+# Rounding in the deviation depends on the order of the rows. It must not decide about a value exactly at the border.
+_BORDER_TOLERANCE = 1e-12
 
 
 def rolling_outliers(
@@ -37,60 +36,24 @@ def trimmed_statistics(df: DataFrame, key: str, column: str, deviations: float =
     """Per group, remove the values beyond ``deviations`` from the mean, again and again until none is.
 
     ``rounds`` counts the passes that removed something; ``mean`` and ``std`` describe the values kept.
-    Small groups are finished in memory after a single shuffle. Large ones are never shuffled: each
-    pass is one scan that aggregates the values within the group's current bounds.
+    What a group keeps is always an interval, so its whole state is two bounds. Each pass is one scan that
+    aggregates the values within the bounds of the groups that are still shrinking.
     """
-    values = df.select(col(key).alias("key"), finite(column).alias("value")).dropna()
-    trimmed = apply_to_groups(
-        values,
-        "key",
-        partial(_trim_in_memory, deviations=deviations),
-        _TRIM_COLUMNS,
-        for_large_groups=partial(_trim_by_scans, deviations=deviations),
-    )
-    return trimmed.withColumnRenamed("key", key)
-
-
-def _trim_in_memory(group: pd.DataFrame, deviations: float) -> dict[str, object]:
-    kept, passes = group["value"].to_numpy(), 0
-    while True:
-        if kept.min() == kept.max():
-            mean, std = kept[0], 0.0 if len(kept) > 1 else None
-            break
-        mean, std = kept.mean(), kept.std(ddof=1)
-        outside = abs(kept - mean) > deviations * std
-        if not outside.any():
-            break
-        kept, passes = kept[~outside], passes + 1
-    removed_count = len(group) - len(kept)
-    return {"rounds": passes, "kept_count": len(kept), "removed_count": removed_count, "mean": mean, "std": std}
-
-
-def _trim_by_scans(values: DataFrame, deviations: float) -> DataFrame:
-    """What a group keeps is always an interval, so its whole state is one row with two bounds."""
-    value = F.col("value")
-    kept = F.when(value.between(F.col("low"), F.col("high")), value)
+    values = stage(df.select(col(key).alias("key"), finite(column).alias("value")).dropna())
+    kept = F.when(F.col("value").between(F.col("low"), F.col("high")), F.col("value"))
     aggregates = [F.count(kept).alias("kept_count"), F.count_if(kept.isNull()).alias("removed_count")]
     aggregates += describe(kept).named()
 
-    allowed = deviations * F.col("std")
-    has_outliers = F.coalesce(F.expr("greatest(max - mean, mean - min)") > allowed, F.lit(False))
-    low = F.greatest("min", F.col("mean") - allowed).alias("low")
-    high = F.least("max", F.col("mean") + allowed).alias("high")
-    # The bounds must really exclude something, or a value within a hair of one could go round forever.
-    shrinks = has_outliers & ((low > F.col("min")) | (high < F.col("max")))
+    allowed = deviations * (1 + _BORDER_TOLERANCE) * finite("std")
+    low, high = F.greatest("min", finite("mean") - allowed), F.least("max", finite("mean") + allowed)
+    shrinks = (low > F.col("min")) | (high < F.col("max"))
 
-    values = values.persist()
-    try:
-        bounded = values.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
-        finished = []
-        while True:
-            state = materialize(bounded.groupBy("key").agg(*aggregates))
-            passes = F.lit(len(finished)).alias("rounds")
-            finished.append(state.where(~shrinks).select("key", passes, "kept_count", "removed_count", "mean", "std"))
-            bounds = Lookup.measure(state.where(shrinks).select("key", low, high))
-            if bounds.is_empty:
-                return reduce(DataFrame.unionByName, finished)
-            bounded = bounds.attach_to(values, "key").where(F.col("low").isNotNull())
-    finally:
-        values.unpersist()
+    bounded, finished = values.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)}), []
+    while True:
+        state = materialize(bounded.groupBy("key").agg(*aggregates)).withColumn("rounds", F.lit(len(finished)))
+        settled = state.where(~shrinks.eqNullSafe(True))
+        finished.append(settled.select(F.col("key").alias(key), "rounds", "kept_count", "removed_count", "mean", "std"))
+        bounds = Lookup.measure(state.where(shrinks).select("key", low.alias("low"), high.alias("high")))
+        if bounds.is_empty:
+            return reduce(DataFrame.unionByName, finished)
+        bounded = bounds.attach_to(values, "key").where(F.col("low").isNotNull())

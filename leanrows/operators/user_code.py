@@ -4,7 +4,8 @@ Rules see pandas frames whose integer columns are nullable, so a bigint next to
 64 bits. A NaN that a rule returns is stored as null.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,17 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from leanrows.functions.columns import ColumnOrName, col, quoted
 from leanrows.limits import ROWS_PER_GROUP
+from leanrows.operators.aggregates import by_key, exact_median
 from leanrows.operators.lookup import Lookup
+from leanrows.operators.ordered import number_rows
+from leanrows.operators.ranges import range_count
+from leanrows.sources.workspace import materialize
 
 GroupRule = Callable[[pd.DataFrame], Mapping[str, object]]
+BatchedGroupRule = Callable[[Iterator[pd.DataFrame]], Mapping[str, object]]
+
+# Beyond this many large groups, several follow one another in a task.
+_MAX_OWN_TASKS = 50_000
 
 
 def _to_pandas(rows: pa.Table | pa.RecordBatch) -> pd.DataFrame:
@@ -60,57 +69,80 @@ def apply_to_batches(df: DataFrame, rule: Callable[[pd.DataFrame], pd.DataFrame]
     return df.mapInArrow(each_batch, schema)
 
 
-def apply_to_groups(
-    df: DataFrame,
-    key: str,
-    rule: GroupRule,
-    result_columns: str,
-    for_large_groups: Callable[[DataFrame], DataFrame] | None = None,
+class Group:
+    """What a splittable rule can ask of its group beyond Spark's own aggregates."""
+
+    def __init__(self):
+        self.medians: dict[str, str] = {}
+
+    def median(self, column: str) -> Column:
+        """The exact median of a numeric column. No task holds the group's values, as one would for Spark's."""
+        return F.first(self.medians.setdefault(column, f"_median_{len(self.medians)}"), ignorenulls=True)
+
+
+def aggregate_groups(
+    df: DataFrame, key: str, rule: Callable[[Group], Mapping[str, Column]], result_columns: str
 ) -> DataFrame:
-    """One row per non-null ``key``, holding the ``result_columns`` that ``rule`` returns for all its rows.
+    """One row per non-null ``key``, holding the ``result_columns`` that ``rule`` states as aggregates of its rows.
 
-    Arbitrary code needs its group in one piece, so it gets only groups within the limit
-    ``spark.leanrows.rowsPerGroup``. The rows of larger groups go to ``for_large_groups``, which states
-    the same rule in DataFrame operations. Without it a larger group is an error: no group is ever
-    cut short.
+    This is the form to choose where one key is hot: every group, whatever its size, is spread over all tasks.
+    """
+    group, rows = Group(), df
+    answers = rule(group)
+    for column, name in group.medians.items():
+        rows = Lookup.compute(exact_median(df, key, column, name)).attach_to(rows, key, keys_like=df)
+    declared = T.StructType.fromDDL(result_columns)
+    return by_key(rows, key).agg(*[answers[field.name].cast(field.dataType).alias(field.name) for field in declared])
+
+
+def apply_to_groups(df: DataFrame, key: str, rule: GroupRule, result_columns: str) -> DataFrame:
+    """One row per non-null ``key``, holding the ``result_columns`` that ``rule`` returns for one frame of its rows.
+
+    Opaque code cannot be split, so a group has to fit a worker's memory and the largest sets the pace. A large group
+    gets a task of its own. Small ones go to Python many at a time, as a transfer each would cost more than the rule.
+    See :func:`apply_to_group_batches` and :func:`aggregate_groups` for groups that are too large for this.
     """
-    limit = ROWS_PER_GROUP.of(df.sparkSession)
-    keyed = df.where(col(key).isNotNull())
-    sizes = keyed.groupBy(quoted(key)).agg(F.count("*").alias("_group_size"))
-    large = Lookup.compute(sizes.where(F.col("_group_size") > limit))
-    bucket_count = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // limit)
-    if large.is_empty:
-        return _apply_in_buckets(keyed, key, rule, result_columns, bucket_count)
-    if for_large_groups is None:
-        value, size = large.rows.first()
-        raise ValueError(
-            f"the group {key} = {value!r} has {size} rows; pass for_large_groups or raise {ROWS_PER_GROUP.setting}"
-        )
-
-    sized = large.attach_to(keyed, key)
-    in_small_groups = sized.where("_group_size IS NULL").drop("_group_size")
-    in_large_groups = sized.where("_group_size IS NOT NULL").drop("_group_size")
-    small_results = _apply_in_buckets(in_small_groups, key, rule, result_columns, bucket_count)
-    return small_results.unionByName(for_large_groups(in_large_groups))
-
-
-def _apply_in_buckets(df: DataFrame, key: str, rule: GroupRule, result_columns: str, bucket_count: int) -> DataFrame:
-    """Hand Python many whole groups at a time: a transfer per tiny group would cost more than the rule."""
     results = T.StructType.fromDDL(result_columns)
-    arrow_fields = list(to_arrow_schema(results))
 
     def each_group(bucket: pa.Table) -> pa.Table:
-        frame = _to_pandas(bucket.drop_columns("_bucket"))
-        first_rows, answers = [], []
-        for _, group in frame.groupby(key, sort=False, dropna=False):
-            first_rows.append(group.index[0])
-            answers.append(rule(group))
-        columns = {
-            field.name: pa.array([answer[field.name] for answer in answers], field.type, from_pandas=True)
-            for field in arrow_fields
-        }
-        return pa.table({key: bucket[key].take(first_rows), **columns})
-
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(col(key)), F.lit(bucket_count)).cast("int"))
-    schema = T.StructType([df.schema[key], *results])
-    return bucketed.repartitionById(bucket_count, "_bucket").groupBy("_bucket").applyInArrow(each_group, schema)
+        groups = _to_pandas(bucket.drop_columns(["_task", "_bucket"])).groupby(key, sort=False, dropna=False)
+        first_rows, answers = zip(*[(group.index[0], rule(group)) for _, group in groups])
+        return pa.table({key: bucket[key].take(list(first_rows)), **_as_columns(answers, results)})
+
+    grouped = _in_buckets(df.where(col(key).isNotNull()), key).groupBy("_task", "_bucket")
+    return grouped.applyInArrow(each_group, T.StructType([df.schema[key], *results]))
+
+
+def apply_to_group_batches(df: DataFrame, key: str, rule: BatchedGroupRule, result_columns: str) -> DataFrame:
+    """As :func:`apply_to_groups`, but ``rule`` reads its group a batch at a time, so no group need fit in memory."""
+    results = T.StructType.fromDDL(result_columns)
+
+    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        answer = rule(map(_to_pandas, chain([first], batches)))
+        yield pa.record_batch({key: first[key][:1], **_as_columns([answer], results)})
+
+    return by_key(df, key).applyInArrow(each_group, T.StructType([df.schema[key], *results]))
+
+
+def _as_columns(answers: Sequence[Mapping[str, object]], results: T.StructType) -> dict[str, pa.Array]:
+    return {
+        field.name: pa.array([answer[field.name] for answer in answers], field.type, from_pandas=True)
+        for field in to_arrow_schema(results)
+    }
+
+
+def _in_buckets(df: DataFrame, key: str) -> DataFrame:
+    """``df`` shuffled by ``_task``, with a ``_bucket`` that holds one large group or many small ones."""
+    spark = df.sparkSession
+    row_count, bucket_rows = df.count(), ROWS_PER_GROUP.of(spark)
+    sizes = df.groupBy(col(key).alias("key")).count()
+    large = materialize(sizes.where(F.col("count") > bucket_rows))
+    numbered = Lookup.compute(number_rows(large, ["count"], "_large_no").select("key", "_large_no"))
+
+    shared_tasks, large_no = range_count(spark, row_count), F.col("_large_no")
+    shared_bucket = F.pmod(F.xxhash64(col(key)), F.lit(max(shared_tasks, row_count // bucket_rows)))
+    task = F.coalesce(shared_tasks + large_no % _MAX_OWN_TASKS, shared_bucket % shared_tasks)
+    places = {"_task": task.cast("int"), "_bucket": F.coalesce(large_no, shared_bucket)}
+    placed = numbered.attach_to(df, key).withColumns(places).drop("_large_no")
+    return placed.repartitionById(shared_tasks + min(large.count(), _MAX_OWN_TASKS), "_task")

@@ -42,8 +42,9 @@ def approx_group_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every text column of the device table, estimated from a tenth of its rows."""
-    place_in_files = [F.col("_metadata.file_name"), F.col("_metadata.file_size"), F.col("_metadata.row_index")]
-    return sampled_text_sizes(read_table(spark, data_dir, "device_extract"), place_in_files)
+    # Copies of a row differ only in where they lie. How the file is compressed or encoded must not count.
+    identity = [F.col("record_id"), F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return sampled_text_sizes(read_table(spark, data_dir, "device_extract"), identity)
 
 
 def iterative_zscore_trim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from leanrows.operators.aggregates import exact_median, spread
-from leanrows.operators.user_code import apply_to_batches, apply_to_groups, apply_to_values
+from leanrows.functions.scalar import difference
+from leanrows.functions.statistics import describe
+from leanrows.operators.user_code import Group, aggregate_groups, apply_to_batches, apply_to_values
 from leanrows.queries import sql_parts as sql
 from leanrows.readings import CATEGORY, ROW_ID, SIGNAL
 from leanrows.sources.parquet import read_table
@@ -38,31 +39,17 @@ def apply_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_RULE_SQL = f"SELECT row_id, {sql.COMPUTED_B} FROM readings_compact"
 
 
-def _describe_load(device: pd.DataFrame) -> dict[str, float | None]:
-    loads = device["load_ratio"].to_numpy()
-    loads = np.sort(loads[~np.isnan(loads)])
-    if len(loads) == 0:
-        return dict.fromkeys(("mean", "std", "range", "median"))
-    with np.errstate(invalid="ignore"):
-        return {
-            "mean": loads.mean(),
-            "std": (loads - loads[0]).std(ddof=1) if len(loads) > 1 else None,
-            "range": loads[-1] - loads[0],
-            "median": (loads[(len(loads) - 1) // 2] + loads[len(loads) // 2]) / 2,
-        }
-
-
-def _describe_load_in_spark(devices: DataFrame) -> DataFrame:
-    """The same rule for devices with too many rows to hand to Python in one piece."""
-    medians = exact_median(devices, "device_id", "load_ratio")
-    return spread(devices, "device_id", "load_ratio").join(medians, "device_id", "left")
+def _describe_load(device: Group) -> dict[str, Column]:
+    load = describe("load_ratio")
+    spread = difference(load.max, load.min)
+    return {"mean": load.mean, "std": load.std, "range": spread, "median": device.median("load_ratio")}
 
 
 def apply_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's group rule for every device: mean, deviation, range and median of its load."""
     loads = read_table(spark, data_dir, "device_extract").select("device_id", "load_ratio")
     columns = "mean double, std double, range double, median double"
-    return apply_to_groups(loads, "device_id", _describe_load, columns, for_large_groups=_describe_load_in_spark)
+    return aggregate_groups(loads, "device_id", _describe_load, columns)
 
 
 GROUP_RULE_SQL = f"""

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leanrows.functions.draws import Draws
+from leanrows.operators import models
 from leanrows.operators.models import FlagModel, fit_two_lags
 from leanrows.operators.sketches import frequent_values
 from leanrows.queries import estimates
@@ -94,6 +96,11 @@ def test_sampled_sizes_are_close_and_independent_of_the_splits(spark, data_dir,
     assert rows_of(estimates.sampled_size_estimate(spark, data_dir)) == found
 
 
+def test_the_sample_does_not_depend_on_compression(spark, sample_dir, tmp_path):
+    pq.write_table(load(sample_dir, "device_extract"), table_path(tmp_path, "device_extract"), compression="gzip")
+    assert_same_rows(*[estimates.sampled_size_estimate(spark, folder) for folder in (sample_dir, str(tmp_path))])
+
+
 def test_trimmed_category_statistics(spark, data_dir):
     groups = finite_by_category(data_dir, "value_a")
     expected = [(category, *trimmed_by_definition(values)) for category, values in groups.items() if values]
@@ -161,6 +168,13 @@ def test_one_huge_value_does_not_hide_a_feature(spark, stray):
     assert log_loss(scored["chance"].to_numpy(), labels) <= least_log_loss(scored[["x"]].to_numpy(), labels) + 1e-3
 
 
+def test_a_model_that_has_not_converged_is_not_saved(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(models, "_MAX_NEWTON_STEPS", 2)
+    with patch.object(FlagModel, "save") as save, pytest.raises(ArithmeticError, match="not converged"):
+        estimates.learn_missing_flags(spark, sample_dir)
+    save.assert_not_called()
+
+
 def test_a_stored_model_scores_readings_it_has_not_seen(spark, tmp_path):
     draws = Draws(1, "id")
     rows = spark.range(4_000).withColumns({"x": draws.normal("x"), "void": F.lit(None).cast("float"), "same": F.lit(3)})

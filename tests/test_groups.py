@@ -7,14 +7,22 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from leanrows.limits import BROADCAST_BYTES, ROWS_PER_GROUP
+from leanrows.limits import BROADCAST_BYTES, ROWS_PER_RANGE
 from leanrows.operators import aggregates
 from leanrows.operators.filters import above_mean
 from leanrows.operators.group_means import fill_from_means, with_group_means
+from leanrows.operators.lookup import Lookup
 from leanrows.operators.outliers import trimmed_statistics
-from leanrows.operators.user_code import apply_to_batches, apply_to_groups, apply_to_values
+from leanrows.operators.user_code import (
+    aggregate_groups,
+    apply_to_batches,
+    apply_to_group_batches,
+    apply_to_groups,
+    apply_to_values,
+)
 from tests.comparing import assert_same_rows, partition_sizes, physical_plan, values_of
 
 
@@ -74,6 +82,15 @@ def test_many_means_are_joined_without_a_crowded_task(skewed, configure):
     assert max(partition_sizes(attached)) < 7_500
 
 
+def test_a_hot_key_whose_entry_is_too_long_to_broadcast_is_salted(skewed, table, configure):
+    configure(BROADCAST_BYTES, 1_000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    notes = Lookup.compute(table("k bigint, note string", [(-1, "n" * 5_000), (1, "short")]))
+    attached = notes.attach_to(skewed, "k").select(F.length("note").alias("length"))
+    assert_same_rows(attached.groupBy("length").count(), [(5_000, 10_000), (5, 1), (None, 19_999)])
+    assert max(partition_sizes(attached)) < 7_500
+
+
 def test_a_value_rule_never_sees_or_returns_nan(grouped):
     result = apply_to_values("x", lambda x: math.nan if x == 5 else float(int(x) + 1), "double")
     assert values_of(grouped, result) == [2.0, 4.0, None, None, None, 8.0]
@@ -97,17 +114,27 @@ def test_a_group_rule_sees_whole_groups(grouped):
     assert_same_rows(result, [("a", "aaa"), ("b", "b"), ("c", "c")])
 
 
-def test_a_group_over_the_limit_is_never_handed_to_python(grouped, configure):
-    configure(ROWS_PER_GROUP, 2)
+def test_one_rule_serves_a_group_of_any_size_and_a_large_one_has_its_own_task(spark):
+    rows = spark.range(300_100).selectExpr("greatest(0, id - 299999) AS k")
+    whole = apply_to_groups(rows, "k", lambda group: {"n": len(group), "task": TaskContext.get().partitionId()}, "n int, task int")
+    (_, size, own_task), *others = sorted(whole.collect())
+    assert size == 300_000 and len(others) == 100 and all(n == 1 and task != own_task for _, n, task in others)
 
-    def apply(**options):
-        columns = "n bigint, by string"
-        return apply_to_groups(grouped, "k", lambda rows: {"n": len(rows), "by": "rule"}, columns, **options)
+    def count_batches(batches):
+        sizes = [len(batch) for batch in batches]
+        return {"n": sum(sizes), "largest": max(sizes)}
 
-    with pytest.raises(ValueError, match="k = 'a' has 3 rows"):
-        apply()
-    result = apply(for_large_groups=lambda rows: rows.groupBy("k").agg(F.expr("count(*) n"), F.expr("'spark' AS by")))
-    assert_same_rows(result, [("a", 3, "spark"), ("b", 1, "rule"), ("c", 1, "rule")])
+    batched = apply_to_group_batches(rows, "k", count_batches, "n int, largest int")
+    assert_same_rows(batched, [(0, 300_000, 10_000), *[(key, 1, 1) for key in range(1, 101)]])
+
+
+def test_a_splittable_rule_spreads_the_hot_key_over_tasks(skewed, configure, monkeypatch):
+    configure(ROWS_PER_RANGE, 2_000)
+    sorted_sizes, stage = [], aggregates.stage
+    monkeypatch.setattr(aggregates, "stage", lambda ranked: sorted_sizes.extend(partition_sizes(ranked)) or stage(ranked))
+    result = aggregate_groups(skewed, "k", lambda group: {"n": F.count("*"), "mid": group.median("x")}, "n int, mid double")
+    assert_same_rows(result.where("k < 2"), [(-1, 10_000, 14_998.5), (1, 1, 1.0)])
+    assert max(sorted_sizes) < 2_500 and "partial_count" in physical_plan(result)
 
 
 def trimmed_by_definition(values):
@@ -122,9 +149,14 @@ def trimmed_by_definition(values):
     return passes, len(kept), len(values) - len(kept), statistics.fmean(kept), std
 
 
-@pytest.mark.parametrize("group_limit", [1, 100_000])
-def test_trimming_repeats_until_nothing_is_removed(table, configure, group_limit):
-    configure(ROWS_PER_GROUP, group_limit)
+def test_values_exactly_three_deviations_away_are_kept_in_any_order(table):
+    rng = random.Random(4)
+    rows = [(group, group + x * (1 + group % 7)) for group in range(60) for x in [0.0] * 17 + [-3.0, 3.0]]
+    trimmed = trimmed_statistics(table("k int, x double", rng.sample(rows, len(rows))), "k", "x")
+    assert_same_rows(trimmed, [(group, 0, 19, 0, float(group), 1.0 + group % 7) for group in range(60)])
+
+
+def test_trimming_repeats_until_nothing_is_removed(table):
     rng = random.Random(3)
     groups = {
         "layered": [rng.gauss(0, 1) for _ in range(300)] + [20.0, -400.0, 9_000.0],
