@@ -52,7 +52,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     require_input(spark, args.input)
     kind = _JOBS[args.job]
     job = kind(spark, args.output, **_arguments_of(kind, spark, args))
-    job.start(stream_parquet(spark, args.input), args.every).awaitTermination()
+    job.start(stream_parquet(spark, args.input, state_partitions=args.state_partitions), args.every).awaitTermination()
     print(f"{args.output} is up to date")
 
 
@@ -79,6 +79,7 @@ _STREAMING = {
     "job": {"choices": _JOBS},
     "--readings": {"help": "the stored wide readings that selected and types compare with"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute'; by default catch up and stop"},
+    "--state-partitions": {"type": int, "metavar": "N", "help": "stores for the job's state; fixed at its first start"},
 }
 
 COMMANDS = [

@@ -10,7 +10,7 @@ from leanrows.sources.workspace import new_folder
 from leanrows.streaming.feed import DailySummary, LatestReadings, SelectedReadings
 from leanrows.streaming.rolling import RollingFeatures
 from leanrows.streaming.runs import RunComparison
-from leanrows.streaming.sources import replay_in_order, stream_parquet
+from leanrows.streaming.sources import ROWS_PER_CHUNK, replay_in_order, stream_parquet
 from leanrows.streaming.type_watch import TypeWatch
 from leanrows.streaming.uploads import UploadIngest
 
@@ -63,11 +63,11 @@ def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_READINGS_SQL = f"SELECT row_id, delivery_id, sent_at, {sql.READING_COLUMNS} FROM {sql.LATEST_VERSIONS}"
 
 
-def stream_rolling_zscore(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
+def stream_rolling_zscore(spark: SparkSession, data_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Rolling and lag features of the compact readings, computed chunk by chunk with frames that span chunks."""
     job = RollingFeatures(spark, new_folder(spark, "rolling"))
     signal = read_table(spark, data_dir, "readings_compact").select(ROW_ID, SIGNAL)
-    replay_in_order(signal, [ROW_ID], chunks, new_folder(spark, "chunks"), job.start)
+    replay_in_order(signal, [ROW_ID], new_folder(spark, "chunks"), job.start, rows_per_chunk, min_chunks=3)
     return job.read()
 
 

@@ -5,8 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in ``folder``. Starting it there again resumes it."""
@@ -26,23 +24,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or keep running if an ``interval`` such as ``"1 minute"`` is given."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-
-        # A stream copies the session's settings as it starts. Unless the session has chosen otherwise,
-        # state is kept on disk rather than on the heap, and in one store per core.
-        defaults = {
-            f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
-            "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
-        }
-        unset = [name for name in defaults if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, defaults[name])
-            return writer.start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
+        return self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""

@@ -1,5 +1,6 @@
 """Stored tables as streams."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,33 @@ from leanrows.operators.ranges import range_count
 from leanrows.sources.files import child_names, move
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
+ROWS_PER_CHUNK = 1_000_000_000
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+# State is kept on disk rather than on the heap, in a number of stores that does not depend on the cores at hand.
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    _STATE_PARTITIONS: "32",
+}
 
-def stream_parquet(spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The Parquet file or folder at ``path`` as a stream. Files added to a folder later arrive as they land."""
+
+def stream_parquet(
+    spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH, state_partitions: int | None = None
+) -> DataFrame:
+    """The Parquet file or folder at ``path`` as a stream. Files added to a folder later arrive as they land.
+
+    The stream has a session of its own, with the settings of ``spark`` and, where those are silent, some for state.
+
+    :param state_partitions: the stores that a job's state is spread over. Its first start fixes them for good, so
+        choose them for the state that is to come. By default the session's shuffle partitions if set, else 32.
+    """
+    session, chosen = spark.newSession(), {_STATE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+    for name, value in (_STATE_DEFAULTS | spark.conf.getAll | chosen).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
     parent, separator, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = session.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", max_bytes_per_batch)
     # A stream cannot start from the path of a single file, but it can from a glob that matches one.
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
@@ -24,16 +46,18 @@ def stream_parquet(spark: SparkSession, path: str, max_bytes_per_batch: int = MA
 def replay_in_order(
     table: DataFrame,
     order_by: Sequence[str],
-    chunks: int,
     folder: str,
     start_job: Callable[[DataFrame], StreamingQuery],
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+    min_chunks: int = 1,
 ) -> None:
     """Backfill a job that needs its rows in order: deliver ``table`` to it in consecutive chunks.
 
     The job is started anew for every chunk and picks up from its checkpoint, as it would on a schedule.
     """
-    spark = table.sparkSession
-    files_per_chunk = range_count(spark, table.count() // chunks)
+    spark, row_count = table.sparkSession, table.count()
+    chunks = max(min_chunks, math.ceil(row_count / rows_per_chunk))
+    files_per_chunk = range_count(spark, row_count // chunks)
     in_ranges = table.repartitionByRange(chunks * files_per_chunk, *[col(name).asc_nulls_last() for name in order_by])
     chunked = in_ranges.withColumn("chunk", F.floor(F.spark_partition_id() / files_per_chunk))
     chunked.write.parquet(f"{folder}/waiting", partitionBy="chunk")

@@ -88,6 +88,16 @@ def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path):
     assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_stream_has_its_own_state_settings_and_leaves_the_session_alone(spark, awkward_dir, tmp_path, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    before = spark.conf.getAll
+    stream = stream_parquet(spark, table_path(awkward_dir, "reading_feed"), state_partitions=3)
+    query = DailySummary(spark, str(tmp_path)).start(stream)
+    query.awaitTermination()
+    assert {state.numShufflePartitions for state in query.recentProgress[0].stateOperators} == {3}
+    assert spark.conf.getAll == before and stream.sparkSession.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_an_older_version_never_overwrites_a_newer_one(deliver, parts, awkward_dir):
     assert_matches_sql(deliver(LatestReadings, parts("reading_feed")), streams.LATEST_READINGS_SQL, awkward_dir)
 
