@@ -8,20 +8,22 @@ It writes these into its output folder::
     progress.json   which outputs are complete, for resuming
     report.json     the enriched table's size and the seconds per stage
 
-The last two tables are made from the stored first one, so the features are computed once.
+One aggregation of the input gives the group means, the summary and the mean to select by. The size is taken while
+the first table is written, and the selection is read from that, so the features are computed once.
 """
 
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leanrows.operators.profiling import footprint
+from leanrows.functions.sizes import BYTES_PER_MB
+from leanrows.operators.profiling import table_bytes
 from leanrows.operators.run_history import TOTAL
-from leanrows.plans.features import PARTITIONED, Preset, preset_named, select_readings
+from leanrows.plans.features import PARTITIONED, Preset, Totals, is_selected, preset_named
 from leanrows.plans.stopwatch import timed
 from leanrows.settings import Settings
 from leanrows.sources import files
@@ -58,8 +60,14 @@ def run_features(
     """
     preset, timing = preset_named(settings.preset), {}
     with timed(timing, "load"):
-        enrich = _checked_enrichment(spark, preset, settings)
+        readings, enrich = _checked_input(spark, preset, settings)
         progress = Progress.begin(spark, settings, resume)
+    totals = cache(partial(Totals.of, readings))
+    written_size = None if "enriched" in progress.complete else Observation()
+
+    def enrich_and_measure() -> DataFrame:
+        rows = enrich(totals=totals())
+        return rows.observe(written_size, *_size_of(rows))
 
     def store(output: str, build: Callable[[], DataFrame]) -> DataFrame:
         folder, stage = f"{settings.output_dir}/{output}", STAGE_OF_OUTPUT[output]
@@ -73,16 +81,20 @@ def run_features(
             raise RunStopped(f"stopped after writing {folder}")
         return stored
 
-    enriched = store("enriched", enrich)
-    summary = store("summary", lambda: preset.summarize(enriched))
-    filtered = store("filtered", lambda: select_readings(enriched))
+    enriched = store("enriched", enrich_and_measure)
+    summary = store("summary", lambda: preset.summarize(totals()))
+    filtered = store("filtered", lambda: enriched.where(is_selected(enriched, totals().signal_mean())))
     with timed(timing, "measure"):
-        size = footprint(enriched).first()
-    timing[TOTAL] = sum(timing.values())
+        row_count, size_bytes = written_size.get.values() if written_size else enriched.agg(*_size_of(enriched)).first()
+    size_mb, timing[TOTAL] = size_bytes / BYTES_PER_MB, sum(timing.values())
 
-    report = {"preset": preset.name, "n_rows": size.row_count, "size_mb": size.size_mb, "timing": timing}
+    report = {"preset": preset.name, "n_rows": row_count, "size_mb": size_mb, "timing": timing}
     files.write_json(spark, f"{settings.output_dir}/report.json", report)
-    return RunResult(enriched, summary, filtered, size.row_count, size.size_mb, timing)
+    return RunResult(enriched, summary, filtered, row_count, size_mb, timing)
+
+
+def _size_of(rows: DataFrame) -> list[Column]:
+    return [F.count("*").alias("row_count"), table_bytes(rows.schema).alias("size_bytes")]
 
 
 def generated_readings(spark: SparkSession, settings: Settings) -> GeneratedReadings:
@@ -92,17 +104,18 @@ def generated_readings(spark: SparkSession, settings: Settings) -> GeneratedRead
     return GeneratedReadings(spark, preset.types, settings.n_rows, settings.seed, n_partitions)
 
 
-def _checked_enrichment(spark: SparkSession, preset: Preset, settings: Settings) -> Callable[[], DataFrame]:
-    """Refuse an unusable input at once. The work itself starts when the returned function is called."""
+def _checked_input(spark: SparkSession, preset: Preset, settings: Settings) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """The readings and the function that enriches them. An unusable input is refused before any work starts."""
     if not settings.input_path:
-        return partial(preset.enrich_generated, generated_readings(spark, settings), settings.window)
+        generated = generated_readings(spark, settings)
+        return generated.table(), partial(preset.enrich_generated, generated, settings.window)
 
     files.require_input(spark, settings.input_path)
     for output in STAGE_OF_OUTPUT:
         files.require_apart(spark, [settings.input_path], f"{settings.output_dir}/{output}")
     readings = preset.conform(spark.read.parquet(settings.input_path))
     min_ranges = settings.n_partitions if preset is PARTITIONED else 1
-    return partial(preset.enrich, readings, settings.window, min_ranges)
+    return readings, partial(preset.enrich, readings, settings.window, min_ranges)
 
 
 @dataclass

@@ -2,12 +2,11 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanrows.functions.missing import fill_missing, finite, replace_value
+from leanrows.functions.missing import fill_missing, finite, measure, replace_value
 from leanrows.functions.scalar import (
     clip,
     difference,
@@ -19,9 +18,9 @@ from leanrows.functions.scalar import (
     upper_case,
     z_score,
 )
-from leanrows.operators.aggregates import spread, summarize
+from leanrows.functions.statistics import Statistics, describe_each
 from leanrows.operators.filters import is_above, is_set, table_mean
-from leanrows.operators.group_means import group_means
+from leanrows.operators.lookup import Lookup
 from leanrows.operators.rolling import DEFAULT_WINDOW, Earlier, Feature, Rolling, reach_of, roll_sorted, with_rolling
 from leanrows.operators.schema import conform, without_nan
 from leanrows.readings import CATEGORY, COMPACT_TYPES, PARTITIONED_TYPES, ROW_ID, SIGNAL, SUMMARY_MEASURES, WIDE_TYPES
@@ -84,6 +83,47 @@ def borrowed_scale() -> dict[str, Column]:
     return {"rolling_std": deviation, "z_score": divide(finite(SIGNAL) - F.col("rolling_mean"), deviation)}
 
 
+@dataclass(frozen=True)
+class Totals:
+    """All that a run needs to know beyond the order of its readings, from one scan: a stored row per category."""
+
+    readings: DataFrame
+    categories: Lookup
+
+    @classmethod
+    def of(cls, readings: DataFrame) -> "Totals":
+        """Aggregate ``readings``. Those without a category have a row too, since they count in the table's mean."""
+        return cls(readings, Lookup.compute(_by_category(readings)))
+
+    def group_means(self, measures: Sequence[str]) -> Lookup:
+        """``<measure>_group_mean`` by category."""
+        means = [F.col(f"{name}_mean").alias(f"{name}_group_mean") for name in measures]
+        return self.categories.part(lambda rows: rows.select(CATEGORY, *means))
+
+    def signal_mean(self) -> Column:
+        """The mean signal of the whole table, as a constant that a scan can filter by."""
+        mean = F.try_divide(F.sum("signal_sum"), F.sum("signal_count"))
+        settled = Statistics.settled(mean, F.lit(None), F.min(f"{SIGNAL}_min"), F.max(f"{SIGNAL}_max"))
+        return F.lit(self.categories.rows.agg(settled.mean).first()[0]).cast("double")
+
+
+def _by_category(readings: DataFrame) -> DataFrame:
+    signal = [F.sum(measure(SIGNAL)).alias("signal_sum"), F.count(measure(SIGNAL)).alias("signal_count")]
+    return readings.groupBy(CATEGORY).agg(*describe_each(SUMMARY_MEASURES), *signal)
+
+
+def all_statistics() -> dict[str, Column]:
+    """A summary with mean, deviation, minimum and maximum of three measures."""
+    names = [f"{name}_{statistic}" for name in SUMMARY_MEASURES for statistic in Statistics._fields]
+    return {name: F.col(name) for name in names}
+
+
+def signal_spread() -> dict[str, Column]:
+    """A summary with mean, deviation and range of the signal."""
+    mean, std, least, greatest = (F.col(f"{SIGNAL}_{statistic}") for statistic in Statistics._fields)
+    return {"mean": mean, "std": std, "range": difference(greatest, least)}
+
+
 @dataclass(frozen=True)
 class Preset:
     """One variant of the feature run: the layout it reads, the features it adds and its summary."""
@@ -91,7 +131,7 @@ class Preset:
     name: str
     types: Mapping[str, str]
     scale: Callable[[], dict[str, Column]]
-    summarize: Callable[[DataFrame], DataFrame] = partial(summarize, key=CATEGORY, measures=SUMMARY_MEASURES)
+    summary: Callable[[], dict[str, Column]] = all_statistics
     deviation_of: str = SIGNAL
     group_means_of: tuple[str, ...] = SUMMARY_MEASURES
     flag_type: str = "tinyint"
@@ -102,17 +142,27 @@ class Preset:
         """The preset's columns of ``readings``; a ``SchemaError`` if one is absent or of another type."""
         return conform(readings, {ROW_ID: "bigint", **self.types})
 
-    def enrich(self, readings: DataFrame, window: int = DEFAULT_WINDOW, min_ranges: int = 1) -> DataFrame:
+    def summarize(self, readings: DataFrame | Totals) -> DataFrame:
+        """The preset's summary: one row per category."""
+        categories = readings.categories.rows if isinstance(readings, Totals) else _by_category(readings)
+        figures = [value.alias(name) for name, value in self.summary().items()]
+        return categories.where(F.col(CATEGORY).isNotNull()).select(CATEGORY, *figures)
+
+    def enrich(
+        self, readings: DataFrame, window: int = DEFAULT_WINDOW, min_ranges: int = 1, totals: Totals | None = None
+    ) -> DataFrame:
         """Every reading with all the preset's features. The rows are shuffled once, into ``row_id`` order."""
         readings = without_nan(self.conform(readings))
         rolled = with_rolling(readings, [ROW_ID], self._looks_back(window), min_ranges=min_ranges)
-        return self._derive(rolled, readings)
+        return self._derive(rolled, totals or Totals.of(readings))
 
-    def enrich_generated(self, readings: GeneratedReadings, window: int = DEFAULT_WINDOW) -> DataFrame:
+    def enrich_generated(
+        self, readings: GeneratedReadings, window: int = DEFAULT_WINDOW, totals: Totals | None = None
+    ) -> DataFrame:
         """What :meth:`enrich` gives for generated readings, without shuffling a row."""
         features = self._looks_back(window)
         rolled = roll_sorted(readings.in_ranges(reach_of(features)), features)
-        return self._derive(rolled, self.conform(readings.table()))
+        return self._derive(rolled, totals or Totals.of(readings.table()))
 
     def _looks_back(self, window: int) -> list[Feature]:
         lags = [Earlier(SIGNAL, 1, "lag_1"), Earlier(SIGNAL, 2, "lag_2")] if self.lags else []
@@ -121,23 +171,23 @@ class Preset:
         deviation = Rolling(self.deviation_of, window, std="rolling_std")
         return [Rolling(SIGNAL, window, mean="rolling_mean"), deviation, *lags]
 
-    def _derive(self, rolled: DataFrame, readings: DataFrame) -> DataFrame:
-        """Finish the features of ``rolled``. Whatever needs no order is taken from the plain ``readings``."""
-        means = group_means(readings, CATEGORY, self.group_means_of)
+    def _derive(self, rolled: DataFrame, totals: Totals) -> DataFrame:
+        """Finish the features of ``rolled`` with those that need no order."""
+        means = totals.group_means(self.group_means_of)
         own = row_features(self.flag_type, self.upper_category)
         derived = {**own, **self.scale()}
-        columns = [*readings.columns, *own, "rolling_mean", "rolling_std", "z_score", *means.rows.columns[1:]]
+        columns = [ROW_ID, *self.types, *own, "rolling_mean", "rolling_std", "z_score", *means.rows.columns[1:]]
         if self.lags:
             derived.update(diff_1=difference(SIGNAL, "lag_1"), pct_change=relative_change(SIGNAL, "lag_1"))
             columns += ["lag_1", "lag_2", "diff_1", "pct_change"]
-        return means.attach_to(rolled, CATEGORY, keys_like=readings).withColumns(derived).select(columns)
+        return means.attach_to(rolled, CATEGORY, keys_like=totals.readings).withColumns(derived).select(columns)
 
 
 WIDE = Preset(
     "wide",
     WIDE_TYPES,
     own_scale,
-    summarize=partial(spread, key=CATEGORY, column=SIGNAL),
+    summary=signal_spread,
     flag_type="bigint",
     upper_category=True,
 )

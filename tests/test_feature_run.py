@@ -46,7 +46,7 @@ def test_a_run_that_died_while_writing_resumes_without_redoing_complete_outputs(
     settings = Settings(n_rows=2_000, output_dir=str(tmp_path / "stopped"))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
         dies_late = F.assert_true(F.col("row_id") < 1_999, "executor lost").isNull()
-        patch.setattr(feature_run, "select_readings", lambda enriched: enriched.where(dies_late))
+        patch.setattr(feature_run, "is_selected", lambda *_: dies_late)
         run_features(spark, settings)
     progress = json.loads((tmp_path / "stopped" / "progress.json").read_text())
     assert set(progress["complete"]) == {"enriched", "summary"}
@@ -55,6 +55,7 @@ def test_a_run_that_died_while_writing_resumes_without_redoing_complete_outputs(
     resumed = run_features(spark, settings, resume=True)
     assert part_files(tmp_path / "stopped" / "enriched") == written
     unbroken = run_features(spark, replace(settings, output_dir=str(tmp_path / "unbroken")))
+    assert (resumed.row_count, resumed.size_mb) == (unbroken.row_count, unbroken.size_mb)
     for output in ("enriched", "summary", "filtered"):
         assert_same_rows(getattr(resumed, output), getattr(unbroken, output))
 

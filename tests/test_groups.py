@@ -33,8 +33,8 @@ def grouped(table):
 
 
 def test_summaries_skip_missing_values_and_keys(grouped):
-    expected = [("a", 2.0, math.sqrt(2), 2.0), ("b", 5.0, None, 0.0), ("c", None, None, None)]
-    assert_same_rows(aggregates.spread(grouped, "k", "x"), expected)
+    expected = [("a", 2.0, math.sqrt(2), 1.0, 3.0), ("b", 5.0, None, 5.0, 5.0), ("c", None, None, None, None)]
+    assert_same_rows(aggregates.measure_stats(grouped, "k", "x"), expected)
     assert_same_rows(aggregates.count_by(grouped, "k", ["x"]), [("a", 3, 2), ("b", 1, 1), ("c", 1, 0)])
     assert_same_rows(aggregates.exact_median(grouped, "k", "x"), [("a", 2.0), ("b", 5.0)])
 
