@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leanrows.operators.aggregates import count_by
+from leanrows.plans.agreement import compare_presets
 from leanrows.plans.comparison import benchmark
 from leanrows.plans.feature_run import RunStopped, run_features
 from leanrows.plans.features import COMPACT
@@ -102,6 +103,40 @@ COMPACT_SELECTION_SQL = f"SELECT * FROM ({COMPACT_FEATURES_SQL}) WHERE {_IS_SELE
 PARTITIONED_SELECTION_SQL = f"SELECT * FROM ({PARTITIONED_FEATURES_SQL}) WHERE {_IS_SELECTED_COMPACT}"
 
 
+def compare_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many compact readings each feature of the faster presets agrees with that of the wide one."""
+    return compare_presets(read_table(spark, data_dir, "readings_compact"))
+
+
+def _agreement_sql(variant: str, name: str, present: bool) -> str:
+    if not present:
+        return f"SELECT '{variant}', '{name}', false, NULL, NULL, NULL, NULL"
+    expected, found = f"wide.{name}", f"{variant}.{name}"
+    agrees = f"{expected} IS NOT DISTINCT FROM {found} OR coalesce("
+    agrees += f"abs({sql.finite(expected)} - {sql.finite(found)}) <= 1e-6 * greatest(1, abs({expected})), false)"
+    return f"""
+SELECT '{variant}' AS variant, '{name}' AS column_name, true AS present, count(*) FILTER ({agrees}) AS agreeing_rows,
+       count(*) - agreeing_rows AS differing_rows,
+       count(*) FILTER (({expected} IS NULL) <> ({found} IS NULL)) AS null_mismatches,
+       min(row_id) FILTER (NOT ({agrees})) AS first_differing_row_id
+FROM wide JOIN {variant} USING (row_id)"""
+
+
+_COMMON_FEATURES = (
+    "computed_a computed_b computed_c status_flag rolling_mean rolling_std z_score value_a_group_mean value_b_group_mean"
+).split()
+_COMPACT_FEATURES = [*_COMMON_FEATURES, "value_c_group_mean", "lag_1", "lag_2", "diff_1", "pct_change"]
+_AGREEMENTS = sql.union_all(
+    _agreement_sql(variant, name, name in own)
+    for variant, own in {"compact": _COMPACT_FEATURES, "partitioned": _COMMON_FEATURES}.items()
+    for name in [*_COMPACT_FEATURES, "category_upper"]
+)
+FEATURE_AGREEMENT_SQL = f"""
+WITH readings_wide AS (FROM readings_compact), wide AS MATERIALIZED ({WIDE_FEATURES_SQL}),
+     compact AS MATERIALIZED ({COMPACT_FEATURES_SQL}), partitioned AS MATERIALIZED ({PARTITIONED_FEATURES_SQL})
+{_AGREEMENTS}"""
+
+
 def generated_run(spark: SparkSession, data_dir: str, preset: str = "compact") -> DataFrame:
     """Run a preset on as many generated readings as are stored.
 
