@@ -4,6 +4,7 @@ Both steps are votes among linear support vector machines, one for every pair of
 A machine for two related languages has seen only those two, so all its weight goes to what tells them apart.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leanrows.limits import BROADCAST_BYTES
 from leanrows.llm.arrays import each_value, sigmoid, utf8
 from leanrows.llm.sampling import SampleBound, training_sample
 from leanrows.llm.tables import pack, unpack
@@ -39,6 +41,7 @@ FAMILIES = {
 }
 
 _FEATURE_BITS = 14
+_MACHINE_BYTES = 4 << _FEATURE_BITS
 _LONGEST_GRAM = 4
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
@@ -111,6 +114,9 @@ class LanguageModel:
             family = family_of.get(re.split("[-_]", language)[0].lower(), language)
             for part in filter(_has_letter, [text, _excerpt(text, random)]):
                 examples[family][language].append(_features(part))
+        machines = sum(math.comb(len(classes), 2) for classes in [examples, *examples.values()])
+        if machines * _MACHINE_BYTES > BROADCAST_BYTES.of(docs.sparkSession):
+            raise ValueError(f"{machines} machines exceed {BROADCAST_BYTES.setting}; put more languages into families")
         pooled = {family: sum(languages.values(), []) for family, languages in examples.items()}
         within = {family: _Tournament.fit(languages, random) for family, languages in examples.items()}
         return cls(_Tournament.fit(pooled, random), within)

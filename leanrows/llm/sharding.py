@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from leanrows.llm.tables import pack, unpack
 from leanrows.sources.parquet import write_parquet
+from leanrows.sources.workspace import stage
+
+# A source with this multiple of a task's rows holds an id that is repeated very often.
+_CROWDED = 2
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, rows_per_task: int = 100_000) -> DataFrame:
@@ -24,26 +28,29 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, rows_per_t
 
     Sources are chosen by a hash of ``doc_id``, so the same ids and settings give the same order whatever the input's
     layout, also in a task that is run again. Every row gets a slot of its own, whatever its text. Rows with equal
-    or null ids are spread like any others, and may swap places among themselves. An empty table gives no rows.
+    or null ids are spread like any others, and may swap places among themselves. If they would overload one task,
+    the table is stored with fresh ids first, and the order then follows its layout. An empty table gives no rows.
     """
     if shards < 1 or rows_per_task < 1 or seed < 0:
         raise ValueError("shards and rows_per_task must be positive, and the seed must not be negative")
     total = docs.count()
     per_shard = max(1, math.ceil(total / (shards * rows_per_task)))
     partitions = shards * per_shard
-    source = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(partitions)).cast("int")
-
-    counted = docs.groupBy(source.alias("source")).count().toArrow()
-    supply = np.zeros(partitions, np.int64)
-    supply[counted["source"].to_numpy()] = counted["count"].to_numpy()
     demand = np.stack([_even_parts(size, per_shard) for size in _even_parts(total, shards)])
 
-    in_source = Window.partitionBy("source").orderBy("id")
-    dealt = pack(docs, source=source, id=F.col("doc_id")).repartitionById(partitions, "source")
-    numbered = dealt.withColumn("position", F.row_number().over(in_source) - 1)
+    source = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(partitions)).cast("int")
+    rows = pack(docs, id=F.col("doc_id"))
+    supply = _count_rows(rows, source, partitions)
+    if supply.max() > _CROWDED * rows_per_task:
+        rows = stage(pack(docs, id=F.monotonically_increasing_id()))
+        supply = _count_rows(rows, source, partitions)
+
+    dealt = rows.withColumn("source", source).repartitionById(partitions, "source")
+    numbered = dealt.withColumn("position", F.row_number().over(Window.partitionBy("source").orderBy("id")) - 1)
     routed = numbered.withColumn("route", _route(supply, demand, seed)).select(*numbered.columns, "route.*")
 
-    in_target = Window.partitionBy("target").orderBy(F.xxhash64(F.lit(seed), "source", "position"), "source", "position")
+    origin = ["source", "position"]
+    in_target = Window.partitionBy("target").orderBy(F.xxhash64(F.lit(seed), *origin), *origin)
     slot = F.col("first_slot") + F.row_number().over(in_target) - 1
     shard = F.expr(f"target div {per_shard}").cast("int")
     return unpack(routed.repartitionById(partitions, "target"), {"shard": shard, "slot": slot})
@@ -54,6 +61,13 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     return write_parquet(sharded.sortWithinPartitions("shard", "slot"), folder, partition_by=["shard"])
 
 
+def _count_rows(rows: DataFrame, source: Column, partitions: int) -> np.ndarray:
+    counted = rows.groupBy(source.alias("source")).count().toArrow()
+    supply = np.zeros(partitions, np.int64)
+    supply[counted["source"].to_numpy()] = counted["count"].to_numpy()
+    return supply
+
+
 def _even_parts(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 

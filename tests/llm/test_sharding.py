@@ -28,9 +28,12 @@ def test_the_order_depends_on_the_seed_but_not_on_the_layout(spark):
     assert np.abs(np.corrcoef(np.array(found).T)[0, 1:]).max() < 0.08
 
 
-def test_copies_of_one_row_are_spread_over_all_shards(spark):
+@pytest.mark.parametrize("rows_per_task", [100_000, 200], ids=["in one source", "too many for one"])
+def test_copies_of_one_row_are_spread_over_all_shards(spark, rows_per_task):
     docs = spark.range(3_000).selectExpr("if(id < 1000, 0, id) AS doc_id")
-    copies = Counter(shard for _, shard, _ in rows_of(shuffle_into_shards(docs, 4).where("doc_id = 0")))
+    sharded = shuffle_into_shards(docs, 4, rows_per_task=rows_per_task)
+    assert bool(sharded.inputFiles()) == (rows_per_task == 200)
+    copies = Counter(shard for _, shard, _ in rows_of(sharded.where("doc_id = 0")))
     assert len(copies) == 4 and min(copies.values()) > 200
 
 
