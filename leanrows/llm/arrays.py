@@ -18,6 +18,11 @@ def each_value(values: pa.Array) -> Iterator:
     return (value.as_py() for value in values)
 
 
+def each_text(texts: pa.Array) -> Iterator[str]:
+    """The values of a :func:`utf8` column as text. Bytes that are no UTF-8 become the replacement character."""
+    return (text.decode(errors="replace") for text in each_value(texts))
+
+
 def byte_runs(texts: pa.Array, run_bytes: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A binary array as runs of whole texts, each about ``run_bytes`` long: their bytes, and the texts' offsets."""
     wide = texts.cast(pa.large_binary())

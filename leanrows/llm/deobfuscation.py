@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leanrows.llm.arrays import byte_runs, each_value, utf8
+from leanrows.llm.arrays import byte_runs, each_text, utf8
 
 # The letters that a digit or symbol can stand for.
 LOOK_ALIKES = {
@@ -24,10 +24,12 @@ LOOK_ALIKES = {
 }
 SPACERS = " .-_*"
 
-# What the channel charges for a reading, in nats. Reading a character as itself is free.
+# What the channel charges for a reading, in nats. Who spaces out letters seldom parts words with the same spacer.
 _LOOK_ALIKE_COST = 1.0
-_SPACER_COST = 0.5
-_REPEAT_COST = 1.0
+_DROPPED_REPEAT_COST = 0.2
+_KEPT_SPACER_COST = 4.0
+# A letter that follows itself more rarely than this is suspicious when doubled. Any letter is when tripled.
+_RARE_DOUBLE = 0.002
 
 _ORDER = 4
 _BREAK, _DIGIT, _SIGN, _OTHER_LETTER = 0, 27, 28, 29
@@ -38,7 +40,7 @@ _ASCII_SYMBOLS = {
     **dict.fromkeys(digits, _DIGIT),
     **{letter: number for number, letter in enumerate(ascii_lowercase, 1)},
 }
-_BYTE_SYMBOLS = np.array([_ASCII_SYMBOLS.get(chr(byte), _BREAK) for byte in range(128)] + [_OTHER_LETTER] * 128, np.int32)
+_BYTE_SYMBOLS = np.int32([_ASCII_SYMBOLS.get(chr(byte), _BREAK) for byte in range(128)] + [_OTHER_LETTER] * 128)
 _REMEMBERED_STRETCHES = 100_000
 
 _LETTER = r"[^\W\d_]"
@@ -56,9 +58,10 @@ _SIGNS_OF_DISGUISE = (
 
 @dataclass
 class Deobfuscator:
-    """A character 4-gram model, as the cost in nats of every symbol after every context."""
+    """A character 4-gram model: the cost in nats of every symbol in every context, and the letters seldom doubled."""
 
     costs: np.ndarray
+    rarely_doubled: str = ""
     _decoded: dict[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -68,11 +71,20 @@ class Deobfuscator:
         totals = counted.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
         counts = np.zeros(_SYMBOLS**_ORDER)
         counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()
-        return cls(-np.log(_witten_bell(counts.reshape([_SYMBOLS] * _ORDER))).astype(np.float32).ravel())
+        return cls.from_counts(counts.reshape([_SYMBOLS] * _ORDER))
+
+    @classmethod
+    def from_counts(cls, counts: np.ndarray) -> "Deobfuscator":
+        """The model for counts with one axis per place of a 4-gram."""
+        pairs = counts.reshape(-1, _SYMBOLS, _SYMBOLS).sum(axis=0)
+        is_rare = pairs.diagonal() < _RARE_DOUBLE * pairs.sum(axis=1)
+        rarely_doubled = "".join(letter for letter in ascii_lowercase if is_rare[_ASCII_SYMBOLS[letter]])
+        return cls(-np.log(_witten_bell(counts)).astype(np.float32).ravel(), rarely_doubled)
 
     def restore(self, text: str) -> str:
         """``text`` in lower case, with the likeliest reading in place of every suspicious stretch."""
-        parts = _split_at_suspects(text.lower())
+        doubles = [re.compile(rf"([{self.rarely_doubled}])\1")] if self.rarely_doubled else []
+        parts = _split_at_suspects(text.lower(), *doubles)
         if len(self._decoded) > _REMEMBERED_STRETCHES:
             self._decoded.clear()
         for stretch in set(parts[1::2]).difference(self._decoded):
@@ -108,28 +120,29 @@ def with_restored_text(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame
 
     @F.arrow_udf("string")
     def restore(texts: pa.Array) -> pa.Array:
-        return pa.array([deobfuscator.restore(text.decode(errors="replace")) for text in each_value(texts)], pa.string())
+        return pa.array(map(deobfuscator.restore, each_text(texts)), pa.string())
 
     return docs.withColumn("restored_text", restore(utf8("text")))
 
 
 def lattice(stretch: str) -> list[list[tuple[str, float]]]:
     """For every character its readings and what the channel charges for them. An empty reading drops it."""
-    columns = []
-    for previous, character in zip(" " + stretch, stretch):
+    columns, spacer = [], max(SPACERS, key=stretch.count)
+    for previous, character in zip("\n" + stretch, stretch):
         readings = [(character, 0.0), *[(letter, _LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(character, "")]]
-        if character in SPACERS:
-            readings.append(("", _SPACER_COST))
-        elif character == previous:
-            readings.append(("", _REPEAT_COST))
+        if character == previous:
+            readings.append(("", _DROPPED_REPEAT_COST))
+        elif character == spacer:
+            readings = [(character, _KEPT_SPACER_COST), ("", 0.0)]
         columns.append(readings)
     return columns
 
 
-def _split_at_suspects(text: str) -> list[str]:
+def _split_at_suspects(text: str, *more_signs: re.Pattern) -> list[str]:
     """Plain and suspicious stretches in turn, beginning and ending with a plain one. No word is divided."""
     parts, done, backwards = [], 0, text[::-1]
-    for start, end in sorted(match.span() for sign in _SIGNS_OF_DISGUISE for match in sign.finditer(text)):
+    signs = (*_SIGNS_OF_DISGUISE, *more_signs)
+    for start, end in sorted(match.span() for sign in signs for match in sign.finditer(text)):
         if end <= done:
             continue
         if start > done:

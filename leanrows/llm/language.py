@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leanrows.limits import BROADCAST_BYTES
-from leanrows.llm.arrays import each_value, sigmoid, utf8
+from leanrows.llm.arrays import each_text, sigmoid, utf8
 from leanrows.llm.sampling import SampleBound, training_sample
 from leanrows.llm.tables import pack, unpack
 
@@ -139,7 +139,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("language string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        answers = [model.predict(text.decode(errors="replace")) for text in each_value(texts)]
+        answers = map(model.predict, each_text(texts))
         return pa.array(answers, pa.struct([("language", pa.string()), ("score", pa.float64())]))
 
     identified = pack(docs, answer=identify(utf8("text")))

@@ -14,10 +14,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanrows.llm.arrays import each_value, sigmoid, utf8
+from leanrows.llm.arrays import each_text, sigmoid, utf8
 from leanrows.llm.deobfuscation import Deobfuscator
 from leanrows.llm.sampling import SampleBound, training_sample
 
@@ -26,11 +26,14 @@ _STEM_LENGTHS = range(3, 9)
 _STRETCH_WORDS = 200
 
 # A cue stands in this many toxic documents, at this multiple of its rate in clean ones, and the log-likelihood ratio
-# of that difference reaches this many nats. A document counts for at most _MAX_USES of its uses.
+# of that difference exceeds the logarithm of the number of stems tried by this much. A document counts for at most
+# _MAX_USES of its uses.
 _MIN_DOCUMENTS = 3
 _MIN_LIFT = 20
-_MIN_EVIDENCE = 16.0
+_EVIDENCE_MARGIN = 6.0
 _MAX_USES = 3
+# A stem gives way to a longer one that has this share of its evidence, so that a cue matches few innocent words.
+_NEARLY_ALL = 0.9
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,9 @@ class ToxicityModel:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), seed: int = 42):
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), seed: int = 42
+    ) -> "ToxicityModel":
         """Count the character model on all of ``docs``, and learn the cues from a sample of the labelled ones.
 
         ``labels`` has ``doc_id`` and ``label``, 1 for toxic and 0 for clean. Without examples of both there are no
@@ -54,7 +59,7 @@ class ToxicityModel:
         restored = [deobfuscator.restore(text) for text, _ in examples]
         is_toxic = np.array([label == 1 for _, label in examples], bool)
         toxic, clean = ([restored[row] for row in np.flatnonzero(rows)] for rows in (is_toxic, ~is_toxic))
-        model = cls(Deobfuscator(deobfuscator.costs), _learn_cues(toxic, clean))
+        model = cls(Deobfuscator(deobfuscator.costs, deobfuscator.rarely_doubled), _learn_cues(toxic, clean))
         slope, intercept = _fit_curve(np.array([model.worst_stretch(text) for text in restored]), is_toxic)
         return replace(model, slope=slope, intercept=intercept)
 
@@ -86,10 +91,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(_toxicity(model) < threshold)
 
 
-def _toxicity(model: ToxicityModel):
+def _toxicity(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array([model.probability(text.decode(errors="replace")) for text in each_value(texts)], pa.float64())
+        return pa.array(map(model.probability, each_text(texts)), pa.float64())
 
     return toxicity(utf8("text"))
 
@@ -122,6 +127,7 @@ def _learn_cues(toxic: Sequence[str], clean: Sequence[str]) -> dict[str, float]:
     candidates = {stem for stem, count in documents.items() if count >= _MIN_DOCUMENTS}
     _, clean_uses, clean_total = _count_stems(clean, candidates)
     lifts = {stem: toxic_uses[stem] / toxic_total * clean_total / (clean_uses[stem] + 0.5) for stem in candidates}
+    needed = math.log(1 + len(candidates)) + _EVIDENCE_MARGIN
     candidates = {stem for stem, lift in lifts.items() if lift >= _MIN_LIFT}
 
     cues, unexplained = {}, [_count_stems([text], candidates)[1:] for text in toxic]
@@ -129,13 +135,21 @@ def _learn_cues(toxic: Sequence[str], clean: Sequence[str]) -> dict[str, float]:
         uses, total = Counter(), sum(words for _, words in unexplained)
         for own, _ in unexplained:
             uses.update(own)
-        found = [stem for stem in uses if _evidence(uses[stem], total, clean_uses[stem], clean_total) >= _MIN_EVIDENCE]
+        evidence = {stem: _evidence(uses[stem], total, clean_uses[stem], clean_total) for stem in uses}
+        found = _most_specific({stem: value for stem, value in evidence.items() if value >= needed})
         if not found:
             return cues
         cues |= {stem: math.log(lifts[stem]) for stem in found}
         unexplained = [(own, words) for own, words in unexplained if own.keys().isdisjoint(cues)]
 
 
+def _most_specific(evidence: dict[str, float]) -> set[str]:
+    """A whole word displaces no stem, or its inflections would be missed."""
+    extensions = [(stem, longer) for longer in evidence if not longer.endswith(" ") for stem in _stems(longer[:-1])[1:]]
+    displaced = {stem for stem, longer in extensions if evidence[longer] >= _NEARLY_ALL * evidence.get(stem, 0.0)}
+    return evidence.keys() - displaced
+
+
 def _evidence(toxic_uses: int, toxic_total: int, clean_uses: int, clean_total: int) -> float:
     """Dunning's log-likelihood ratio for two rates against one."""
     rate = (toxic_uses + clean_uses) / (toxic_total + clean_total)

@@ -70,7 +70,8 @@ def test_the_gradient_is_the_slope_of_the_loss(rng):
 
     for (name, part), slope in zip(weights._asdict().items(), slopes):
         step = 1e-7 * np.random.default_rng(0).standard_normal(part.shape)
-        assert (loss(**{name: part + step}) - loss(**{name: part - step})) / 2 == pytest.approx((slope * step).sum(), 1e-3)
+        change = (loss(**{name: part + step}) - loss(**{name: part - step})) / 2
+        assert change == pytest.approx((slope * step).sum(), 1e-3)
 
 
 def test_held_out_toxic_documents_are_caught_in_disguise(documents, table, rng, odd_rows):
