@@ -89,7 +89,8 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: float) -> Dat
     marked = paired.where("size > 2").join(close.withColumn("is_close", F.lit(True)), ["key", "pivot"], "left")
     flagged = marked.selectExpr("bucket", "key", "key != pivot AND is_close IS NULL AS is_outsider")
     tiles = _tiles(stage(flagged.join(sets.select("key", F.size("shingles").alias("length")), "key")))
-    return close.union(map_whole_groups(tiles.join(sets, "key"), "tile", partial(_link_tiles, threshold=threshold), LINKS))
+    link_tiles = partial(_link_tiles, threshold=threshold)
+    return close.union(map_whole_groups(tiles.join(sets, "key"), "tile", link_tiles, LINKS))
 
 
 def _tiles(members: DataFrame) -> DataFrame:

@@ -175,7 +175,8 @@ def _merged(spans: DataFrame) -> DataFrame:
     """Join the spans of a text that overlap or touch."""
     in_order = Window.partitionBy("doc_id", "version").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.distinct().withColumn("opening", F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start")))
+    opens = F.col("start") > F.coalesce(reach, F.lit(-1))
+    opened = spans.distinct().withColumn("opening", F.when(opens, F.col("start")))
     grouped = opened.withColumn("start", F.max("opening").over(in_order)).groupBy("doc_id", "version", "start")
     return grouped.agg(F.max("end").alias("end"))
 

@@ -79,7 +79,8 @@ class QualityModel:
             batch = random.integers(len(examples), size=_BATCH_DOCUMENTS)
             views = [chunked[row][random.permutation(len(chunked[row]))[: random.integers(1, 13)]] for row in batch]
             rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-            for part, slope, momentum, energy in zip(weights, gradient(weights, views, is_good[batch]), momenta, energies):
+            slopes = gradient(weights, views, is_good[batch])
+            for part, slope, momentum, energy in zip(weights, slopes, momenta, energies):
                 momentum += 0.1 * (slope - momentum)
                 energy += 0.01 * (slope * slope - energy)
                 adam = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-6)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from leanrows.functions.columns import quoted
 from leanrows.limits import BROADCAST_BYTES
 from leanrows.llm import minhash
 from leanrows.llm.minhash import Banding, shingle_hashes, verified_links
@@ -61,7 +62,7 @@ def test_repeats_are_cut_from_later_documents_and_all_else_is_unchanged(document
     docs = documents([*untouched, *cut.items()])
     result = remove_repeated_passages(docs).checkpoint()
 
-    assert_same_rows(result.where("removed_bytes = 0").select([f"`{name}`" for name in docs.columns]), documents(untouched))
+    assert_same_rows(result.where("removed_bytes = 0").select(*map(quoted, docs.columns)), documents(untouched))
     left = {row.doc_id: row for row in result.where("removed_bytes > 0").collect()}
     assert (left[10].text, left[11].text) == ("é\nend", "")
     assert left[12].text.startswith(before) and left[12].text.endswith(after) and len(left[12].text.split()) <= 160 + 18

@@ -20,11 +20,13 @@ from tests.llm.corpora import CLASHING_NAMES, least_reachable
 from tests.llm.test_neighbours import nearest_by_definition
 from tests.llm.test_simhash import simhash_by_definition
 
+TABLES = ("documents", "labels", "benchmark")
+
 
 @pytest.fixture(scope="module")
 def corpus(sample_dir) -> pd.DataFrame:
     """The sample documents by id, with their labels and whether they hold a benchmark item word for word."""
-    docs, labels, items = (pd.read_parquet(table_path(sample_dir, name)) for name in ("documents", "labels", "benchmark"))
+    docs, labels, items = (pd.read_parquet(table_path(sample_dir, name)) for name in TABLES)
 
     def plain(text: str) -> str:
         return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
@@ -113,7 +115,7 @@ def test_held_out_accuracy(spark, sample_dir, corpus, tmp_path, query, label, an
     assert (result[answer] == corpus[label])[is_held_out & corpus[label].notna()].mean() >= accuracy
 
 
-def test_every_stage_of_the_pipeline_takes_effect_and_copes_with_odd_rows(spark, sample_dir, corpus, documents, odd_rows):
+def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, sample_dir, corpus, documents, odd_rows):
     docs = read_table(spark, sample_dir, "documents")
     docs = docs.withColumns({name: F.lit("mine") for name in CLASHING_NAMES if name not in docs.columns})
     docs = docs.unionByName(documents(odd_rows), allowMissingColumns=True)
@@ -132,6 +134,6 @@ def test_every_stage_of_the_pipeline_takes_effect_and_copes_with_odd_rows(spark,
 
 
 def test_the_pipeline_passes_an_empty_corpus(spark, sample_dir, tmp_path):
-    for name in ("documents", "labels", "benchmark"):
+    for name in TABLES:
         read_table(spark, sample_dir, name).limit(0).write.parquet(table_path(tmp_path, name))
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "shards")).isEmpty()
