@@ -126,9 +126,8 @@ def _screen(df: DataFrame) -> list[_Screened]:
         greatest=_for_type(T.IntegralType, F.max),
         sketch=sketch,
     )
-    merged = lanes.groupBy("column_name").agg(
-        F.sum("rows"), F.sum("size"), F.min("least"), F.max("greatest"), F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    )
+    distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    merged = lanes.groupBy("column_name").agg(F.sum("rows"), F.sum("size"), F.min("least"), F.max("greatest"), distinct)
     found, columns = {name: facts for name, *facts in merged.collect()}, []
     for field in df.schema:
         column = _Screened(field.name, field.dataType.simpleString(), *found.get(field.name, ()))

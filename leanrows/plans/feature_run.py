@@ -104,7 +104,7 @@ def generated_readings(spark: SparkSession, settings: Settings) -> GeneratedRead
     return GeneratedReadings(spark, preset.types, settings.n_rows, settings.seed, n_partitions)
 
 
-def _checked_input(spark: SparkSession, preset: Preset, settings: Settings) -> tuple[DataFrame, Callable[..., DataFrame]]:
+def _checked_input(spark: SparkSession, preset: Preset, settings: Settings) -> tuple[DataFrame, Callable]:
     """The readings and the function that enriches them. An unusable input is refused before any work starts."""
     if not settings.input_path:
         generated = generated_readings(spark, settings)

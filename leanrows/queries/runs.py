@@ -123,7 +123,8 @@ FROM wide JOIN {variant} USING (row_id)"""
 
 
 _COMMON_FEATURES = (
-    "computed_a computed_b computed_c status_flag rolling_mean rolling_std z_score value_a_group_mean value_b_group_mean"
+    "computed_a computed_b computed_c status_flag rolling_mean rolling_std z_score "
+    "value_a_group_mean value_b_group_mean"
 ).split()
 _COMPACT_FEATURES = [*_COMMON_FEATURES, "value_c_group_mean", "lag_1", "lag_2", "diff_1", "pct_change"]
 _AGREEMENTS = sql.union_all(

@@ -56,7 +56,8 @@ def _in_order(df: DataFrame, order_by: Sequence[str], most_rows_per_task: int) -
     rows = ranges.sorted()
     if min(order.row_count, order.row_count / ranges.count + order.sizes.max()) > most_rows_per_task:
         task = F.expr(f"int({POSITION} div {most_rows_per_task})")
-        rows = rows.repartitionById(math.ceil(order.row_count / most_rows_per_task), task).sortWithinPartitions(POSITION)
+        task_count = math.ceil(order.row_count / most_rows_per_task)
+        rows = rows.repartitionById(task_count, task).sortWithinPartitions(POSITION)
     return rows.select(*map(quoted, df.columns))
 
 

@@ -90,6 +90,7 @@ def _shifts(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy(FILE).orderBy(SPLIT_START)
     header_id = F.when(F.count("first_filled").over(in_file) == 1, F.col("first_filled"))
     holds_header = F.col("_header_id").isNotNull()
+    is_foreign = holds_header & ~F.col("_header_id").eqNullSafe(F.col("first_like_header"))
     # A header that would pass as a record was counted as one.
     miscounted = (holds_header & (F.col("records_like_header") > 0)).cast("int")
     records_before = sum_before(F.col("records") - miscounted, Window.orderBy(_natural_order(FILE), FILE, SPLIT_START))
@@ -99,7 +100,7 @@ def _shifts(lines: DataFrame) -> DataFrame:
         (sum_before("lines", in_file) + 1 - F.col("first_line")).alias("_line_shift"),
         (records_before - miscounted - F.col("first_record")).alias("_record_shift"),
         (F.col("records_like_header") > miscounted).alias("_repeats_header"),
-        F.when(holds_header & ~F.col("_header_id").eqNullSafe(F.col("first_like_header")), F.col(FILE)).alias("_foreign"),
+        F.when(is_foreign, F.col(FILE)).alias("_foreign"),
     )
 
 

@@ -38,9 +38,9 @@ def stream_parquet(
     for name, value in (_STATE_DEFAULTS | spark.conf.getAll | chosen).items() - session.conf.getAll.items():
         session.conf.set(name, value)
     parent, separator, name = path.rstrip("/").rpartition("/")
-    reader = session.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = session.readStream.schema(spark.read.parquet(path).schema)
     # A stream cannot start from the path of a single file, but it can from a glob that matches one.
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(f"{parent}{separator}{{{name}}}")
 
 
 def replay_in_order(

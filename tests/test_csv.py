@@ -105,7 +105,8 @@ def test_records_are_those_of_reading_character_by_character(
     rng, expected = random.Random(5), []
     for name in ("1.csv", "2.csv"):
         lines = rng.choices([*pieces, header, "\n".join(["no quote"] * 300)], [50] * len(pieces) + [5, 1], k=1_500)
-        content = "".join(["\n" * 800, header, *(rng.choice(["\n", "\r\n"]) + line for line in lines), '\n4,"never closed'])
+        body = "".join(rng.choice(["\n", "\r\n"]) + line for line in [*lines, '4,"never closed'])
+        content = "\n" * 800 + header + body
         (tmp_path / name).write_bytes(content.encode())
         expected += read_by_character(content)[1:]
     assert max(line_count for _, line_count, _ in expected) > 300
@@ -166,7 +167,7 @@ def test_all_short_mixtures_of_awkward_characters_survive_an_export(spark, table
 
 def test_any_type_survives_an_export_and_both_readers(spark, table, tmp_path):
     moment = datetime(2020, 3, 8, 2, 30, 0, 1)
-    schema = "x double, t timestamp_ntz, raw binary, items array<int>, place struct<at:timestamp_ntz>, m map<int,string>"
+    schema = "x double, t timestamp_ntz, raw binary, items array<int>, s struct<at:timestamp_ntz>, m map<int,string>"
     rows = table(schema, [(-math.inf, moment, bytes(range(200)), [7, None], {"at": moment}, [(1, "NA")]), (None,) * 6])
     write_csv(rows, str(tmp_path / "export"))
     assert_same_rows(read_written_csv(spark, str(tmp_path / "export")), rows)

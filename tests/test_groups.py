@@ -5,6 +5,7 @@ import random
 import statistics
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -116,8 +117,11 @@ def test_a_group_rule_sees_whole_groups(grouped):
 
 def test_one_rule_serves_a_group_of_any_size_and_a_large_one_has_its_own_task(spark):
     rows = spark.range(300_100).selectExpr("greatest(0, id - 299999) AS k")
-    whole = apply_to_groups(rows, "k", lambda group: {"n": len(group), "task": TaskContext.get().partitionId()}, "n int, task int")
-    (_, size, own_task), *others = sorted(whole.collect())
+
+    def count_rows(group):
+        return {"n": len(group), "task": TaskContext.get().partitionId()}
+
+    (_, size, own_task), *others = sorted(apply_to_groups(rows, "k", count_rows, "n int, task int").collect())
     assert size == 300_000 and len(others) == 100 and all(n == 1 and task != own_task for _, n, task in others)
 
     def count_batches(batches):
@@ -130,9 +134,13 @@ def test_one_rule_serves_a_group_of_any_size_and_a_large_one_has_its_own_task(sp
 
 def test_a_splittable_rule_spreads_the_hot_key_over_tasks(skewed, configure, monkeypatch):
     configure(ROWS_PER_RANGE, 2_000)
-    sorted_sizes, stage = [], aggregates.stage
-    monkeypatch.setattr(aggregates, "stage", lambda ranked: sorted_sizes.extend(partition_sizes(ranked)) or stage(ranked))
-    result = aggregate_groups(skewed, "k", lambda group: {"n": F.count("*"), "mid": group.median("x")}, "n int, mid double")
+
+    def rule(group):
+        return {"n": F.count("*"), "middle": group.median("x")}
+
+    with patch.object(aggregates, "stage", wraps=aggregates.stage) as storing_the_sorted_values:
+        result = aggregate_groups(skewed, "k", rule, "n int, middle double")
+    sorted_sizes = partition_sizes(*storing_the_sorted_values.call_args.args)
     assert_same_rows(result.where("k < 2"), [(-1, 10_000, 14_998.5), (1, 1, 1.0)])
     assert max(sorted_sizes) < 2_500 and "partial_count" in physical_plan(result)
 

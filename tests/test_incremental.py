@@ -85,7 +85,7 @@ def spoil_data_pages(path: Path) -> None:
     [(StoredReadings, {"columns": ["value_a"]}), (StoredFeatures, {"window": 3}), (StoredSummary, {"block_bits": 4})],
     ids=["readings", "features", "summary"],
 )
-def test_a_feed_of_the_first_and_last_ids_never_reads_the_middle_files(spark, table, tmp_path, configure, kind, options):
+def test_a_feed_of_the_first_and_last_ids_reads_no_middle_file(spark, table, tmp_path, configure, kind, options):
     def readings(row_ids, signal):
         return row_ids.selectExpr("row_id", "'A' AS category_a", f"{signal} AS value_a", "0D value_b", "0D value_c")
 

@@ -103,8 +103,9 @@ def test_a_vacuum_removes_only_unused_folders_that_the_same_writer_made(spark, t
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["id"])
     stored.replace(spark.range(3))
+    dies_late = F.assert_true(F.col("id") < 99, "executor lost").isNull()
     with pytest.raises(Exception, match="executor lost"):
-        stored.replace(spark.range(100).where(F.assert_true(F.col("id") < 99, "executor lost").isNull()), in_ranges=True)
+        stored.replace(spark.range(100).where(dies_late), in_ranges=True)
     with patch("leanrows.sources.files.move", side_effect=OSError("stopped")), pytest.raises(OSError, match="stopped"):
         stored.upsert(spark.range(50))
     assert_same_rows(stored.read(), spark.range(3))
