@@ -10,13 +10,14 @@ from pyspark.sql import SparkSession
 
 import leanrows
 from leanrows.cli import csv_files, queries, readings, tables, updates
+from leanrows.cli.command import Command
 
 _COMMANDS = [*readings.COMMANDS, *tables.COMMANDS, *csv_files.COMMANDS, *updates.COMMANDS, *queries.COMMANDS]
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code."""
-    args = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, commands: Sequence[Command] = _COMMANDS) -> int:
+    """Run one of the ``commands`` and return its exit code."""
+    args = _parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(leanrows.__name__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or _new_session(args.command)
@@ -35,10 +36,10 @@ def _new_session(command: str) -> SparkSession:
     return SparkSession.builder.appName(f"leanrows {command}").config("spark.ui.enabled", False).getOrCreate()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(commands: Sequence[Command]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leanrows", description=leanrows.__doc__)
     parser.add_argument("-c", "--config", help="a TOML, JSON or YAML file of settings")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for command in _COMMANDS:
+    for command in commands:
         command.add_to(subparsers)
     return parser

@@ -1,29 +1,32 @@
 """The command that runs any ready-made query."""
 
 from argparse import Namespace
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from leanrows.cli.command import Command
-from leanrows.queries.catalog import all_queries
+from leanrows.queries.catalog import Query, all_queries
 from leanrows.sources.files import require_input
 from leanrows.sources.parquet import write_parquet
 
-_QUERIES = all_queries()
 
+def query_command(queries: Mapping[str, Query]) -> Command:
+    """The command that runs one of ``queries`` by name."""
 
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a folder of the standard tables."""
-    require_input(spark, args.input)
-    result = _QUERIES[args.name](spark, args.input)
-    (write_parquet(result, args.output) if args.output else result).show()
+    def query(spark: SparkSession, args: Namespace) -> None:
+        """Run a ready-made query over a folder of the standard tables."""
+        require_input(spark, args.input)
+        result = queries[args.name](spark, args.input)
+        (write_parquet(result, args.output) if args.output else result).show()
 
+    options = {
+        "name": {"choices": queries, "metavar": "NAME", "help": "one of the queries below"},
+        "--input": {"required": True, "help": "the folder that holds <table>.parquet"},
+        "--output": {"help": "store the whole result here as Parquet; only its first rows are shown"},
+    }
+    purposes = "\n".join(f"{name:30} {function.__doc__.splitlines()[0]}" for name, function in queries.items())
+    return Command(query, options, epilog=purposes)
 
-_OPTIONS = {
-    "name": {"choices": _QUERIES, "metavar": "NAME", "help": "one of the queries below"},
-    "--input": {"required": True, "help": "the folder that holds <table>.parquet"},
-    "--output": {"help": "store the whole result here as Parquet; only its first rows are shown"},
-}
-_PURPOSES = "\n".join(f"{name:30} {function.__doc__.splitlines()[0]}" for name, function in _QUERIES.items())
 
-COMMANDS = [Command(query, _OPTIONS, epilog=_PURPOSES)]
+COMMANDS = [query_command(all_queries())]

@@ -55,7 +55,8 @@ class Rolling:
 
     Null, NaN and infinite values take up a place in the frame but give no value. ``count``, ``mean``
     and ``std`` name the columns to add. The mean and the sample deviation are null for frames of
-    fewer than ``min_periods`` values.
+    fewer than ``min_periods`` values. Like Spark's own, the deviation overflows if values lie more
+    than about 1e154 apart, and the mean if they lie more than the greatest double apart.
     """
 
     column: str

@@ -22,6 +22,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _fetch_texts(spark: SparkSession, java_array) -> list[str]:
+    """The elements of a Java array in one call. Iterating over it would take a round trip for each."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
@@ -56,7 +62,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _fetch_texts(spark, paths))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -131,4 +138,5 @@ def require_replaceable(df: DataFrame, output: str, partition_by: Sequence[str]
     if foreign:
         raise FileExistsError(f"{output} holds {foreign[0]}, which is not part of an earlier output")
     if names:
-        require_apart(spark, {unquote(uri).rpartition("/")[0] for uri in df.inputFiles()}, output)
+        inputs = _fetch_texts(spark, df._jdf.inputFiles())
+        require_apart(spark, {unquote(uri).rpartition("/")[0] for uri in inputs}, output)
