@@ -13,10 +13,10 @@ LINKS = "high bigint, low bigint"
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node that it can reach, for the two columns of ``links``.
 
-    The least node of a component has no row. In each round every node takes its least neighbour as its parent;
+    The least node of a component has no row. In each pass every node takes its least neighbour as its parent;
     the link to the parent moves on to the grandparent, and any other link moves to the parents of its ends
-    (after Liu and Tarjan, 2019). A path therefore halves every round. Parents are pre-aggregated and stored, which
-    lets Spark split the join partition of a hub. Every round is checkpointed in the shared folder.
+    (after Liu and Tarjan, 2019). A path therefore halves every pass. Parents are pre-aggregated and stored, which
+    lets Spark split the join partition of a hub. Every pass is checkpointed in the shared folder.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")

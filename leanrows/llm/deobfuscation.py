@@ -42,6 +42,7 @@ _ASCII_SYMBOLS = {
 }
 _BYTE_SYMBOLS = np.int32([_ASCII_SYMBOLS.get(chr(byte), _BREAK) for byte in range(128)] + [_OTHER_LETTER] * 128)
 _REMEMBERED_STRETCHES = 100_000
+_LONGEST_REMEMBERED = 64
 
 _LETTER = r"[^\W\d_]"
 _GLYPH = r"(?:[^\W_]|[@$!|+])"
@@ -85,12 +86,16 @@ class Deobfuscator:
         """``text`` in lower case, with the likeliest reading in place of every suspicious stretch."""
         doubles = [re.compile(rf"([{self.rarely_doubled}])\1")] if self.rarely_doubled else []
         parts = _split_at_suspects(text.lower(), *doubles)
+        parts[1::2] = map(self._recall_or_decode, parts[1::2])
+        return "".join(parts)
+
+    def _recall_or_decode(self, stretch: str) -> str:
         if len(self._decoded) > _REMEMBERED_STRETCHES:
             self._decoded.clear()
-        for stretch in set(parts[1::2]).difference(self._decoded):
-            self._decoded[stretch] = self.decode(stretch)
-        parts[1::2] = map(self._decoded.get, parts[1::2])
-        return "".join(parts)
+        reading = self._decoded.get(stretch) or self.decode(stretch)
+        if len(stretch) <= _LONGEST_REMEMBERED:
+            self._decoded[stretch] = reading
+        return reading
 
     def decode(self, stretch: str) -> str:
         """The cheapest path through the lattice of ``stretch``, read as whole words."""

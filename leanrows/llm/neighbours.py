@@ -120,6 +120,7 @@ class HashIndex:
             return _best_in_tile(self, row_block, query_block, k, retrieve)
 
         tile = ["row_block", "query_block"]
+        # The queries may come from the same table as the rows. Fresh aliases let Spark tell the two sides apart.
         tiled_queries = tiled_queries.select(*[F.col(name).alias(name) for name in tiled_queries.columns])
         matches = tiled_rows.groupBy(tile).cogroup(tiled_queries.groupBy(tile)).applyInArrow(search_tile, _MATCHES)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

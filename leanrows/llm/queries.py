@@ -48,7 +48,7 @@ def _training_labels(table: DataFrame, column: str, is_held_out: Column) -> Data
     return table.where(~is_held_out).select("doc_id", F.col(column).alias("label"))
 
 
-def _verdicts(scored: DataFrame, score: str, is_held_out: Column) -> DataFrame:
+def _decisions(scored: DataFrame, score: str, is_held_out: Column) -> DataFrame:
     predicted = (F.col(score) >= DECISION_THRESHOLD).cast("int")
     return scored.select("doc_id", is_held_out, score, predicted).toDF("doc_id", "held_out", "score", "predicted")
 
@@ -85,7 +85,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good text, from a network that has seen no label of the held-out quarter."""
     docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(4, 2)
     model = QualityModel.fit(docs, _training_labels(read_table(spark, data_dir, "labels"), "quality", is_held_out))
-    return _verdicts(with_quality(docs, model), "quality", is_held_out)
+    return _decisions(with_quality(docs, model), "quality", is_held_out)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, once its disguised words are restored."""
     docs = read_table(spark, data_dir, "documents")
-    return _verdicts(with_toxicity(docs, fit_toxicity(spark, docs, data_dir)), "toxicity", held_out(3, 1))
+    return _decisions(with_toxicity(docs, fit_toxicity(spark, docs, data_dir)), "toxicity", held_out(3, 1))
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +120,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the paragraphs and passages that an earlier document holds, and what was cut."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+ALL = [
+    *(toxicity_scores, quality_scores, language_predictions, token_counts),
+    *(simhash_groups, deduplicated_passages, benchmark_contamination),
+    *(mixed_corpus, shard_manifest, nearest_embeddings),
+]

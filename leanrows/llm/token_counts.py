@@ -146,7 +146,7 @@ def _frequent_pre_tokens(
 
 
 def _keys_of(pre_tokens) -> np.ndarray:
-    """Odd 64-bit hashes, so that 0 can mark a free slot."""
+    """Odd 64-bit hashes, so that 0 can mark a free slot. One absent pre-token in 10^13 meets a stored key."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, pre_tokens), np.uint64, len(pre_tokens)).view(np.int64) | 1
 
 

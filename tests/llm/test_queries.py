@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from leanrows.cli import main
 from leanrows.llm import queries
+from leanrows.llm.__main__ import COMMANDS
 from leanrows.sources.parquet import read_table, table_path
 from leanrows.sources.workspace import stage
 from tests.comparing import assert_same_rows, rows_of, values_of
@@ -69,8 +71,9 @@ def test_deduplicated_passages(spark, sample_dir, corpus):
     assert set() < later_holders(corpus["text"], 50) <= touched <= later_holders(corpus["text"], 20)
 
 
-def test_shard_manifest(spark, sample_dir, corpus):
-    result, encoded = by_id(queries.shard_manifest(spark, sample_dir)), corpus["text"].map(str.encode)
+def test_shard_manifest_from_the_command_line(spark, sample_dir, corpus, tmp_path):
+    assert main(["query", "shard_manifest", "--input", sample_dir, "--output", str(tmp_path)], COMMANDS) == 0
+    result, encoded = by_id(spark.read.parquet(str(tmp_path))), corpus["text"].map(str.encode)
     assert result["size"].equals(encoded.map(len) + 1) and result["text_crc32"].equals(encoded.map(zlib.crc32))
     assert sorted(zip(result["slot"], result["shard"])) == [divmod(n, 16) for n in range(len(corpus))]
 
