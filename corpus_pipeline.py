@@ -73,7 +73,8 @@ def main() -> None:
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="the folder for the shards")
     arguments = parser.parse_args()
-    shards = run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.tables, arguments.output)
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False).getOrCreate()
+    shards = run(spark, arguments.tables, arguments.output)
     print(f"wrote {shards.count()} documents to {arguments.output}")
 
 
