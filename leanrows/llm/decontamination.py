@@ -59,7 +59,9 @@ def benchmark_matches(
     candidates = stage(_candidates(texts, items, max_distance))
     shingled = candidates.withColumn("shingles", _shingles(F.col("passage"), shingle_words)).drop("passage")
     compared = shingled.join(stage(_shingle_weights(items, shingle_words)), "item")
-    similar = compared.withColumn("similarity", _weighted_jaccard()).where(F.col("similarity") >= threshold)
+    scored = compared.select("doc_id", "item", "first_word", _weighted_jaccard().alias("similarity"))
+    # Stored, so that no later step relies on the rows of a much copied item being in one partition.
+    similar = stage(scored.where(F.col("similarity") >= threshold))
     best = similar.groupBy("doc_id", "item").agg(
         F.max_by("first_word", F.struct("similarity", -F.col("first_word"))).alias("first_word"),
         F.max("similarity").alias("similarity"),
