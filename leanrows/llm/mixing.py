@@ -49,7 +49,6 @@ class Mixture:
     :param total_tokens: the budget; by default as many tokens as the corpus has.
     :param max_epochs: how often a document may be used.
     :param tokens: a column of token counts; by default the words of ``text`` are counted.
-    :param rows_per_bucket: documents of a leaf that one task orders. It changes the speed, never the result.
     """
 
     levels: Sequence[Level]
@@ -57,7 +56,6 @@ class Mixture:
     max_epochs: int = 2
     tokens: ColumnOrName | None = None
     seed: int = 42
-    rows_per_bucket: int = 10_000
 
     def __post_init__(self):
         if not self.levels or self.max_epochs < 1 or (self.total_tokens or 0) < 0:
@@ -74,7 +72,7 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """
     rows = _with_paths(docs, mixture)
     sizes = stage(rows.select("path", "id", "tokens"))
-    plan = Lookup.compute(_stopping_points(sizes, stage(_leaf_budgets(sizes, mixture)), mixture))
+    plan = Lookup.compute(_stopping_points(sizes, stage(_leaf_budgets(sizes, mixture)), mixture.seed))
     keyed = rows.withColumn("leaf", F.to_json("path"))
     planned = plan.attach_to(keyed, "leaf", keys_like=sizes.select(F.to_json("path").alias("leaf")))
 
@@ -110,7 +108,8 @@ def _leaf_budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     for depth, level in enumerate(mixture.levels):
         capacity = (F.sum("supply") * mixture.max_epochs).alias("capacity")
         nodes = leaves.groupBy(F.slice("path", 1, depth + 1).alias("node")).agg(capacity)
-        children = nodes.withColumns({"parent": F.slice("node", 1, depth), "weight": level.weight_of(nodes.node[depth])})
+        weight = level.weight_of(F.col("node")[depth])
+        children = nodes.withColumns({"parent": F.slice("node", 1, depth), "weight": weight})
         budgets = _share_among_siblings(children.join(budgets.toDF("parent", "available"), "parent"))
     return leaves.join(budgets.toDF("path", "budget"), "path")
 
@@ -147,19 +146,19 @@ def _turn(seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), "whole_epochs", "id").alias("draw"), "id")
 
 
-def _stopping_points(sizes: DataFrame, budgets: DataFrame, mixture: Mixture) -> DataFrame:
+def _stopping_points(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """Per ``leaf`` its ``whole_epochs``, and the ``last_turn`` that the next epoch reaches, if it begins.
 
-    The order is cut into buckets of even size. Their totals tell in which one the budget ends, and only that one is
-    sorted, so a leaf that holds most of the corpus is never in one task.
+    The order of ``n`` documents is cut into ``sqrt(n)`` even buckets. Their totals tell in which one the budget ends,
+    and only that one is sorted, so of a leaf with ten billion documents one task sees a hundred thousand rows.
     """
     leaves = budgets.select(
         "path",
         F.expr("budget div supply").cast("int").alias("whole_epochs"),
         (F.col("budget") % F.col("supply")).alias("remainder"),
-        F.ceil(F.col("documents") / mixture.rows_per_bucket).alias("buckets"),
+        F.ceil(F.sqrt("documents")).alias("buckets"),
     )
-    turns = sizes.join(leaves.where("remainder > 0"), "path").withColumn("turn", _turn(mixture.seed))
+    turns = sizes.join(leaves.where("remainder > 0"), "path").withColumn("turn", _turn(seed))
     bucketed = turns.withColumn("bucket", F.floor(F.col("turn.draw") / 2.0**64 * F.col("buckets")))
 
     totals = bucketed.groupBy("path", "remainder", "bucket").agg(F.sum("tokens").alias("bucket_tokens"))

@@ -31,12 +31,12 @@ def test_a_shortage_goes_to_siblings_before_ancestors(table, total, budgets):
     assert_same_rows(token_budgets(docs, replace(TREE, total_tokens=total)), expected)
 
 
-@pytest.mark.parametrize(("rows_per_bucket", "broadcast_bytes"), [(10_000, BROADCAST_BYTES.default), (20, 1)])
-def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(table, rng, configure, rows_per_bucket, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 1])
+def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(table, rng, configure, broadcast_bytes):
     configure(BROADCAST_BYTES, broadcast_bytes)
     leaves = [("web", "a")] * 12 + [("web", "b")] * 3 + [("books", "c"), ("books", None)] * 3 + [("spam", "d")]
     docs = table(LEAVES, [(doc_id, *rng.choice(leaves), rng.randint(1, 50)) for doc_id in range(1_000)])
-    mixture, expected = replace(TREE, rows_per_bucket=rows_per_bucket), []
+    mixture, expected = TREE, []
     budgets = Counter({source: budget for _, source, _, budget in rows_of(token_budgets(docs, mixture))})
     assert budgets.total() == sum(size for *_, size in rows_of(docs))
     for epoch in range(2):
