@@ -82,14 +82,15 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 def close_links(distinct: DataFrame, max_distance: int, bucket_rows: int = 2048) -> DataFrame:
     """Enough links to connect every two values of ``node`` whose ``fingerprint`` differs in few enough bits."""
-    every_bit = F.lit(-1).cast("bigint")
-    rows = _split(distinct.withColumns({"bucket": F.lit(0), "parts": _deal_bits(every_bit, max_distance + 1)}))
+    part_count, single_bits = max_distance + 1, np.int64(1) << np.arange(_BITS)
+    first_parts = [F.lit(int(single_bits[part::part_count].sum())).cast("bigint") for part in range(part_count)]
+    rows = _split(distinct.withColumns({"bucket": F.lit(0), "parts": F.array(*first_parts)}))
     settled = []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), varying.alias("varying"))
         too_large = sizes.where((F.col("size") > bucket_rows) & (F.bit_count("varying") > max_distance))
-        crowded = stage(too_large.select("bucket", _deal_bits(F.col("varying"), max_distance + 1).alias("parts")))
+        crowded = stage(too_large.select("bucket", _deal_bits(F.col("varying"), part_count).alias("parts")))
         if crowded.isEmpty():
             break
         settled.append(rows.join(crowded, "bucket", "anti"))
