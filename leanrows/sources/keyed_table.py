@@ -31,6 +31,10 @@ from leanrows.sources.workspace import stage
 _RUN = "_run"
 _IS_STORED = "_is_stored"
 
+# Rows that would fit one file are still shared among a few tasks, as long as no file gets smaller than this.
+_FEW_TASKS = 8
+_SMALL_FILE_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -187,7 +191,8 @@ class KeyedTable:
         return self._boundaries(manifest).count_cells(rows)
 
     def _in_ranges(self, rows: DataFrame, row_count: int) -> DataFrame:
-        count = max(1, math.ceil(row_count / ROWS_PER_RANGE.of(self.spark)))
+        needed = math.ceil(row_count / ROWS_PER_RANGE.of(self.spark))
+        count = max(1, needed, min(_FEW_TASKS, row_count // _SMALL_FILE_ROWS))
         return rows.repartitionByRange(count, _RUN, *map(col, self.keys))
 
     def _write(self, rows: DataFrame) -> pa.Table:
@@ -198,5 +203,4 @@ class KeyedTable:
         name = F.concat(F.lit(f"{folder}/{_RUN}="), _RUN, F.lit("/"), "_metadata.file_name").alias("file")
         first_key = F.min(sort_key(self.keys)).alias("first_key")
         per_file = written.groupBy(_RUN, name).agg(first_key, F.count("*").alias("rows"))
-        in_order = F.sort_array(F.collect_list(F.struct(_RUN, "first_key", "file", "rows")))
-        return per_file.agg(in_order.alias("entries")).select(F.inline("entries")).toArrow()
+        return per_file.coalesce(1).sortWithinPartitions(_RUN, "first_key").toArrow()
