@@ -4,12 +4,14 @@ from collections.abc import Hashable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leanrows.llm.arrays import each_value, utf8
 from leanrows.sources.literals import literal_table
+from leanrows.sources.workspace import stage
 
 _MAX_CLASSES = 1_000
 _SKETCH_SIZE = 16
@@ -37,10 +39,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed
     """Whole texts with their labels, in a random order that does not depend on how the tables are laid out.
 
     ``labels`` has ``doc_id`` and ``label``. The classes get equal shares of the bound as far as they can fill them.
-    Null labels and labels of unknown documents are skipped, an id with several labels takes the greatest, and a null
-    text is empty. Of a group of near copies with one label only one is kept, or it would outweigh everything else.
+    Null labels and labels of unknown documents are skipped, and a null text is empty. An id counts once however often
+    it is repeated, with its greatest label and its least text. Of a group of near copies with one label only one is
+    kept, or it would outweigh everything else.
     """
-    known = labels.where("label IS NOT NULL").join(docs.select("doc_id"), "doc_id", "semi")
+    known = labels.where("label IS NOT NULL").join(docs.select("doc_id").distinct(), "doc_id", "semi")
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     sizes = dict(known.groupBy("label").count().limit(_MAX_CLASSES + 1).collect())
     if len(sizes) > _MAX_CLASSES:
@@ -52,12 +55,19 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed
     chosen = turns.where("turn < 1").orderBy("turn", "doc_id").limit(bound.rows)
 
     texts = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    fitting = texts.where(F.length("text") <= bound.text_bytes).distinct()
-    so_far = F.sum(F.length("text")).over(Window.orderBy("turn", "doc_id", "text"))
-    sample = fitting.withColumn("so_far", so_far).where(F.col("so_far") <= bound.text_bytes).toArrow()
+    per_id = texts.where(F.length("text") <= bound.text_bytes).groupBy("turn", "doc_id", "label")
+    sample = _first_in_turn(stage(per_id.agg(F.min("text").alias("text"))), bound.text_bytes)
     return _without_near_copies(zip(each_value(sample["text"]), each_value(sample["label"])))
 
 
+def _first_in_turn(texts: DataFrame, text_bytes: int) -> pa.Table:
+    """As many rows, in order of ``turn``, as fit ``text_bytes``. Of the others only the lengths meet in one task."""
+    lengths = texts.select("turn", "doc_id", F.length("text").alias("length"))
+    running = lengths.select("doc_id", F.sum("length").over(Window.orderBy("turn", "doc_id")).alias("so_far"))
+    first = texts.join(F.broadcast(running.where(F.col("so_far") <= text_bytes)), "doc_id", "semi")
+    return first.toArrow().sort_by([("turn", "ascending"), ("doc_id", "ascending")])
+
+
 def _sampling_rates(sizes: Mapping[Hashable, int], rows: float) -> dict[Hashable, float]:
     rates = {}
     for label in sorted(sizes, key=sizes.get):
