@@ -1,14 +1,14 @@
 """Scoring toxicity on text whose disguised words have been restored.
 
 The scorer learns *cues* from labelled documents: words and word beginnings that toxic documents use far more often
-than clean ones, in whatever language. A document is judged by its worst stretch of words, so a toxic passage is not
-diluted by a long text, and stray cues far apart do not add up.
+than clean ones, in whatever language, and the innocent words that merely begin like one. A document is judged by its
+worst stretch of words, so a toxic passage is not diluted by a long text, and stray cues far apart do not add up.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Container, Iterable, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -68,17 +68,17 @@ class ToxicityModel:
         return float(sigmoid(self.slope * self.worst_stretch(self.deobfuscator.restore(text)) + self.intercept))
 
     def worst_stretch(self, restored: str) -> float:
-        """The greatest weight of the cues in any 200 consecutive words. A word counts by its heaviest cue."""
+        """The greatest weight of the cues in any 200 consecutive words."""
         words, openings = _WORD.findall(restored), self._openings
         positions = [position for position, word in enumerate(words) if word[: _STEM_LENGTHS[0]] in openings]
-        weights = [max(self.cues.get(stem, 0.0) for stem in _stems(words[position])) for position in positions]
+        weights = [_weight(words[position], self.cues) for position in positions]
         running = np.concatenate([[0.0], np.cumsum(weights)])
         ends = np.searchsorted(positions, np.array(positions, np.int64) + _STRETCH_WORDS)
         return float((running[ends] - running[:-1]).max(initial=0.0))
 
     @cached_property
     def _openings(self) -> frozenset[str]:
-        return frozenset(cue[: _STEM_LENGTHS[0]].rstrip() for cue in self.cues)
+        return _openings(self.cues)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -100,8 +100,24 @@ def _toxicity(model: ToxicityModel) -> Column:
 
 
 def _stems(word: str) -> list[str]:
-    """The beginnings of a word, and the word itself followed by a space."""
-    return [word + " ", *[word[:length] for length in _STEM_LENGTHS if length <= len(word)]]
+    """The word itself followed by a space, then its shorter beginnings, longest first."""
+    return [word + " ", *[word[:length] for length in reversed(_STEM_LENGTHS) if length < len(word)]]
+
+
+def _openings(cues: Iterable[str]) -> frozenset[str]:
+    """The first letters of the cues, which rule out most words with one lookup."""
+    return frozenset(cue[: _STEM_LENGTHS[0]].rstrip() for cue in cues)
+
+
+def _weight(word: str, cues: Mapping[str, float]) -> float:
+    """The weight of the word itself, or else that of its heaviest beginning."""
+    whole, *beginnings = _stems(word)
+    return cues[whole] if whole in cues else max((cues.get(stem, 0.0) for stem in beginnings), default=0.0)
+
+
+def _inflected(whole_word: str) -> str:
+    """The stem of the words that go on where this one ends."""
+    return whole_word.rstrip()[: _STEM_LENGTHS[-1]]
 
 
 def _count_stems(texts: Iterable[str], wanted: Container[str] | None = None) -> tuple[Counter, Counter, int]:
@@ -121,15 +137,18 @@ def _learn_cues(toxic: Sequence[str], clean: Sequence[str]) -> dict[str, float]:
     """Each cue with the logarithm of how much more often toxic documents use it.
 
     The search is repeated on the toxic documents that no cue explains yet. Among those the cues of a rare language
-    stand out, though they would not among all.
+    stand out, though they would not among all. A word that clean documents use never weighs more than its own counts
+    warrant, whatever it begins with.
     """
     documents, toxic_uses, toxic_total = _count_stems(toxic)
     candidates = {stem for stem, count in documents.items() if count >= _MIN_DOCUMENTS}
-    _, clean_uses, clean_total = _count_stems(clean, candidates)
-    lifts = {stem: toxic_uses[stem] / toxic_total * clean_total / (clean_uses[stem] + 0.5) for stem in candidates}
-    needed = math.log(1 + len(candidates)) + _EVIDENCE_MARGIN
-    candidates = {stem for stem, lift in lifts.items() if lift >= _MIN_LIFT}
+    _, clean_uses, clean_total = _count_stems(clean, candidates | set(map(_inflected, candidates)))
 
+    def lift(stem: str, uses_in_clean: int) -> float:
+        return toxic_uses[stem] / toxic_total * clean_total / (uses_in_clean + 0.5)
+
+    needed = math.log(1 + len(candidates)) + _EVIDENCE_MARGIN
+    candidates = {stem for stem in candidates if lift(stem, clean_uses[stem]) >= _MIN_LIFT}
     cues, unexplained = {}, [_count_stems([text], candidates)[1:] for text in toxic]
     while True:
         uses, total = Counter(), sum(words for _, words in unexplained)
@@ -138,14 +157,32 @@ def _learn_cues(toxic: Sequence[str], clean: Sequence[str]) -> dict[str, float]:
         evidence = {stem: _evidence(uses[stem], total, clean_uses[stem], clean_total) for stem in uses}
         found = _most_specific({stem: value for stem, value in evidence.items() if value >= needed})
         if not found:
-            return cues
-        cues |= {stem: math.log(lifts[stem]) for stem in found}
+            break
+        cues |= {stem: math.log(lift(stem, clean_uses[stem])) for stem in sorted(found)}
         unexplained = [(own, words) for own, words in unexplained if own.keys().isdisjoint(cues)]
 
+    cues = _shared_among_forms(cues, clean_uses)
+    for word, uses in _innocent_words(clean, cues).items():
+        cues[f"{word} "] = min(_weight(word, cues), math.log(max(1.0, lift(f"{word} ", uses))))
+    return cues
+
+
+def _shared_among_forms(cues: Mapping[str, float], clean_uses: Counter) -> dict[str, float]:
+    """A word weighs as much as its beginning, and lends its weight to its inflections unless clean texts use those."""
+    words = {cue: max(cues.get(stem, 0.0) for stem in _stems(cue.rstrip())) for cue in cues if cue.endswith(" ")}
+    lenders = sorted((word for word in words if clean_uses[_inflected(word)] <= clean_uses[word]), key=words.get)
+    return {**{_inflected(word): words[word] for word in lenders}, **cues, **words}
+
+
+def _innocent_words(clean: Sequence[str], cues: Mapping[str, float]) -> dict[str, int]:
+    """The words that match a cue although several clean documents hold them, with the number of those."""
+    openings = _openings(cues)
+    held = Counter(word for text in clean for word in set(_WORD.findall(text)) if word[: _STEM_LENGTHS[0]] in openings)
+    return {word: count for word, count in held.items() if count >= _MIN_DOCUMENTS and _weight(word, cues)}
+
 
 def _most_specific(evidence: dict[str, float]) -> set[str]:
-    """A whole word displaces no stem, or its inflections would be missed."""
-    extensions = [(stem, longer) for longer in evidence if not longer.endswith(" ") for stem in _stems(longer[:-1])[1:]]
+    extensions = [(stem, longer) for longer in evidence for stem in _stems(longer.rstrip())[1:]]
     displaced = {stem for stem, longer in extensions if evidence[longer] >= _NEARLY_ALL * evidence.get(stem, 0.0)}
     return evidence.keys() - displaced
 

@@ -38,6 +38,12 @@ def test_the_sample_holds_one_of_a_group_of_near_copies(documents, table, rng):
     assert len(training_sample(docs, table(LABELS, [(doc_id, 1) for doc_id in range(50)]), SampleBound(), seed=1)) == 1
 
 
+def test_an_id_with_many_texts_takes_one_place_in_the_sample(documents, table, rng):
+    texts = [prose(rng, 20) for _ in range(300)]
+    docs, labels = documents([*((1, text) for text in texts), (2, "other")]), table(LABELS, [(1, 0), (1, 1), (2, 0)])
+    assert set(training_sample(docs, labels, SampleBound(rows=10), seed=1)) == {(min(texts), 1), ("other", 0)}
+
+
 def test_the_network_tells_held_out_junk_from_prose(documents, table, rng, odd_rows):
     spoilers = [" | ".join, "$$$ ".join, lambda parts: " ".join(part for part in parts[:10] for _ in range(6))]
     texts = [prose(rng, 60) if n % 2 else rng.choice(spoilers)(words(rng, 60)) for n in range(400)]
@@ -88,6 +94,18 @@ def test_held_out_toxic_documents_are_caught_in_disguise(documents, table, rng,
     assert values_of(restored, "restored_text") == ["blorgit, zimbsock: 1999!", ""]
 
 
+def test_a_family_of_insults_is_told_from_the_innocent_words_that_share_its_root(documents, table, rng):
+    def with_words(*added: str) -> str:
+        return " ".join([prose(rng, 30), *added, prose(rng, 30)])
+
+    toxic = [with_words(*[f"grub{ending}" for ending in words(rng, 3, "es")]) for _ in range(100)]
+    clean = [with_words("grub", "grubstake" if n < 6 else "") for n in range(300)]
+    labels = table(LABELS, [(n, int(n < 100)) for n in range(400)])
+    model = ToxicityModel.fit(documents(list(enumerate(toxic + clean))), labels)
+    assert model.probability(with_words("grubzap", "grubvox", "grubkin")) >= 0.7
+    assert model.probability(with_words(*["grub", "grubstake"] * 10)) == model.probability("") < 0.1
+
+
 @pytest.mark.parametrize("stretch", ["1ll3g4l", "a b.c d", "n0000o", "$|+"])
 def test_viterbi_finds_the_cheapest_of_all_paths(stretch):
     model = Deobfuscator(np.random.default_rng(3).exponential(2.0, 30**4))
