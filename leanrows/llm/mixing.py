@@ -150,7 +150,8 @@ def _stopping_points(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFra
     """Per ``leaf`` its ``whole_epochs``, and the ``last_turn`` that the next epoch reaches, if it begins.
 
     The order of ``n`` documents is cut into ``sqrt(n)`` even buckets. Their totals tell in which one the budget ends,
-    and only that one is sorted, so of a leaf with ten billion documents one task sees a hundred thousand rows.
+    and only that one is sorted, so of a leaf with ten billion documents one task sees a hundred thousand rows. The rows
+    of one id are summed before that, since they all fall into one bucket.
     """
     leaves = budgets.select(
         "path",
@@ -166,7 +167,8 @@ def _stopping_points(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFra
     last_buckets = totals.withColumn("wanted", wanted).where("wanted > 0 AND wanted <= bucket_tokens")
 
     in_last_bucket = bucketed.join(stage(last_buckets.select("path", "bucket", "wanted")), ["path", "bucket"])
-    taken_before = _sum_before("tokens", Window.partitionBy("path", "bucket").orderBy("turn"))
-    reached = in_last_bucket.withColumn("taken_before", taken_before).where("taken_before < wanted")
+    per_id = in_last_bucket.groupBy("path", "wanted", "turn").agg(F.sum("tokens").alias("tokens"))
+    taken_before = _sum_before("tokens", Window.partitionBy("path").orderBy("turn"))
+    reached = per_id.withColumn("taken_before", taken_before).where("taken_before < wanted")
     stops = reached.groupBy("path").agg(F.max("turn").alias("last_turn"))
     return leaves.join(stops, "path", "left").select(F.to_json("path").alias("leaf"), "whole_epochs", "last_turn")

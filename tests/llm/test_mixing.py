@@ -54,6 +54,12 @@ def test_documents_with_words_are_drawn_whole_and_never_shuffled(documents, odd_
     assert not re.search("Exchange hash|Python", physical_plan(mixed))
 
 
+def test_the_rows_of_a_much_repeated_id_are_drawn_together(table):
+    docs = table(LEAVES, [(doc_id, "web", "a", 1) for doc_id in (1, 2, None) for _ in range(500)])
+    drawn = Counter(rows_of(mix(docs, replace(TREE, total_tokens=501)).select("doc_id")))
+    assert list(drawn.values()) == [500, 500]
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert mix(table(LEAVES, []), TREE).isEmpty()
 
