@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leanrows.llm.arrays import ranges
+from leanrows.llm.tables import only_ids, without_ids
 from leanrows.sources.workspace import stage
 
 _ROTATION_STEPS = 30
@@ -57,8 +58,8 @@ class HashIndex:
         """
         if not 1 <= substring_bits <= 16 or substrings < 1 or not 0 < recall <= 1:
             raise ValueError("a substring has 1 to 16 bits, and recall is above 0 and at most 1")
-        in_random_order = [F.xxhash64(F.lit(seed), "id"), "id"]
-        sample = stage(_usable(vectors).orderBy(*in_random_order).limit(sample_rows))
+        rows, in_random_order = _usable(vectors), [F.xxhash64(F.lit(seed), "id"), "id"]
+        sample = stage(rows.orderBy(*in_random_order).limit(sample_rows))
         lists = sample.orderBy(*in_random_order).toArrow()["vector"].combine_chunks()
         if not len(lists):
             return cls(np.zeros(0), np.zeros((0, substrings * substring_bits)), substring_bits, 0)
@@ -69,7 +70,7 @@ class HashIndex:
 
         untuned = cls(mean, projection, substring_bits, 0)
         tuning = untuned._fitting(sample).orderBy(*in_random_order).limit(tuning_queries)
-        true_nearest = untuned._search(untuned._fitting(_usable(vectors)), tuning, k, _every_row)
+        true_nearest = untuned._search(untuned._fitting(rows), tuning, k, _every_row)
         distances = true_nearest.toArrow()["distance"].to_numpy()
         return replace(untuned, radius=int(np.quantile(distances, recall, method="higher")) if len(distances) else 0)
 
@@ -175,10 +176,17 @@ def _best_in_tile(index: HashIndex, rows: pa.Table, queries: pa.Table, k: int, r
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """Per ``id`` and dimension the least ``vector`` that has a direction. Only those of repeated ids are shuffled."""
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0))
-    return usable.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").alias("vector"))
+    row_id = F.col("vec_id").cast("bigint").alias("id")
+    rows = usable.select(row_id, F.col("embedding").alias("vector"))
+    repeated = stage(vectors.groupBy(row_id).count().where("count > 1 AND id IS NOT NULL"))
+    if repeated.isEmpty():
+        return rows
+    least = only_ids(rows, repeated, "id").groupBy("id", F.size("vector")).agg(F.min("vector").alias("vector"))
+    return without_ids(rows, repeated, "id").union(stage(least.select(rows.columns)))
 
 
 def _own(blocks: int) -> Column:
@@ -196,11 +204,9 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 
 
 def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, each with its least vector."""
-    ids, lists = rows["id"].to_numpy(), rows["vector"].combine_chunks()
-    order = np.lexsort([*lists.flatten().to_numpy().reshape(len(ids), -1).T[::-1], ids])
-    ids, first = np.unique(ids[order], return_index=True)
-    return ids, _matrix(lists)[order[first]]
+    """The ids in order, and their vectors."""
+    in_order = rows.sort_by("id")
+    return in_order["id"].to_numpy(), _matrix(in_order["vector"].combine_chunks())
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -53,6 +53,13 @@ def test_unusable_vectors_take_no_part_and_a_short_query_gets_all_the_rest(table
     assert_same_rows(found, [(0, 1, 1, math.sqrt(0.5)), (0, 2, 3, 0.0), (0, 3, 2, -1.0)])
 
 
+def test_a_much_repeated_id_counts_once_as_its_least_vector(table):
+    repeats = [(1, [float(n), 1.0]) for n in range(2_000)] + [(1, [-1.0]), (1, None)]
+    vectors = table(VECTORS, [(0, [0.0, 3.0]), *repeats, (2, [1.0, 0.0])])
+    found = HashIndex.fit(vectors, sample_rows=10).nearest(vectors, vectors.where("vec_id < 2"))
+    assert_same_rows(found, [(0, 1, 1, 1.0), (0, 2, 2, 0.0), (1, 1, 0, 1.0), (1, 2, 2, 0.0)])
+
+
 def test_an_empty_table_has_no_neighbours(table):
     vectors = table(VECTORS, [])
     assert HashIndex.fit(vectors).nearest(vectors, vectors).isEmpty()
