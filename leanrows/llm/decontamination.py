@@ -76,7 +76,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings) -> D
     """
     matches = benchmark_matches(docs, benchmark, **settings)
     found = matches.groupBy("doc_id").agg(F.count("*").alias("matched_items"), F.max("similarity").alias("similarity"))
-    report = docs.select("doc_id").join(found, "doc_id", "left").fillna(0, ["matched_items", "similarity"])
+    report = docs.select("doc_id").join(stage(found), "doc_id", "left").fillna(0, ["matched_items", "similarity"])
     return report.select("doc_id", (F.col("matched_items") > 0).alias("contaminated"), "matched_items", "similarity")
 
 
