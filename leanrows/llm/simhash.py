@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leanrows.llm.arrays import each_value, map_whole_groups, ranges, utf8
 from leanrows.llm.components import LINKS, connected_components, spanning_links
-from leanrows.llm.tables import only_ids, without_ids
+from leanrows.llm.tables import ROW, only_ids, pack, unpack, without_ids
 from leanrows.sources.workspace import stage
 
 _BITS = 64
@@ -24,37 +24,75 @@ _SEED = 42
 _LANES = 64
 _ALL_LANES = ~np.uint64(0)
 _SHINGLES_AT_ONCE = 50_000
+_BUCKET_ROWS = 2048
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, bucket_rows: int = 2048
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, bucket_rows: int = _BUCKET_ROWS
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the least id reachable in steps of ``max_distance`` bits.
 
-    There is one row per input row, repeats included. Null and blank texts have the fingerprint 0 and link like any
-    other. A row without an id links nothing and has a null component. An empty table gives no rows.
+    There is one row per input row, repeats included. Only fingerprints link: different texts under one id may be in
+    different groups. Null and blank texts have the fingerprint 0 and link like any other. A row without an id links
+    nothing and has a null component. An empty table gives no rows.
 
     :param bucket_rows: fingerprints that are compared in one piece. It changes the speed, never the result.
     """
-    if shingle_words < 1 or not 0 <= max_distance < _BITS:
-        raise ValueError(f"cannot link {shingle_words}-word shingles at a distance of {max_distance} bits")
-    marked = stage(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
-    first_holder = F.min("doc_id").cast("bigint").alias("node")
-    distinct = stage(marked.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(first_holder))
-    components = connected_components(close_links(distinct, max_distance, bucket_rows))
-    classes = distinct.join(components, "node", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node"))
-    return marked.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", component.alias("component_id"))
+    _require_valid(shingle_words, max_distance)
+    marked = _fingerprints(docs, shingle_words)
+    grouped = marked.join(_leaders(marked, max_distance, bucket_rows), "fingerprint", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.col("leader.doc_id"))
+    return grouped.select("doc_id", "fingerprint", component.alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep one row of every group: the one with the least id, once. Rows without an id all stay."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
-    is_first = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    per_id = groups.groupBy("doc_id").agg(is_first.alias("is_first"), F.count("*").alias("copies"))
-    touched = stage(per_id.where("NOT is_first OR copies > 1"))
-    kept, repeated = without_ids(docs, touched), touched.where("is_first")
-    return kept if repeated.isEmpty() else kept.union(only_ids(docs, repeated).dropDuplicates(["doc_id"]))
+    """Keep one row of every group: the one with the least id, once. Rows without an id all stay.
+
+    An id with texts in several groups can stay for each. Of its rows in one group, the one with the least fingerprint
+    and then the least text stays, whatever the table's layout.
+    """
+    _require_valid(shingle_words, max_distance)
+    marked = _fingerprints(docs, shingle_words)
+    leaders = stage(_leaders(marked, max_distance).where("fingerprint = leader.fingerprint").select("leader.*"))
+    per_id = marked.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("copies"))
+    judged = per_id.join(leaders.select("doc_id", F.lit(True).alias("leads")).distinct(), "doc_id", "left")
+    touched = stage(judged.where("leads IS NULL OR copies > 1"))
+    kept, repeated = without_ids(docs, touched), touched.where("leads")
+    if repeated.isEmpty():
+        return kept
+    candidates = _one_row_per_fingerprint(only_ids(docs, repeated), shingle_words)
+    return kept.union(unpack(candidates.join(leaders, ["doc_id", "fingerprint"], "semi"), {}))
+
+
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return stage(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
+
+
+def _leaders(marked: DataFrame, max_distance: int, bucket_rows: int = _BUCKET_ROWS) -> DataFrame:
+    """Per distinct ``fingerprint`` the ``leader`` of its group: the least ``doc_id`` with its ``fingerprint``."""
+    first_holder = F.min("doc_id").cast("bigint").alias("doc_id")
+    distinct = stage(marked.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(first_holder))
+    nodes = distinct.select("fingerprint", F.col("fingerprint").alias("node"))
+    followers = connected_components(close_links(nodes, max_distance, bucket_rows)).toDF("fingerprint", "root")
+
+    own = F.struct("doc_id", "fingerprint")
+    members = stage(followers.union(followers.select("root", "root").distinct()).join(distinct, "fingerprint"))
+    linked = members.join(stage(members.groupBy("root").agg(F.min(own).alias("leader"))), "root")
+    everyone = distinct.join(linked.select("fingerprint", "leader"), "fingerprint", "left")
+    # Stored, so that Spark can split the join partition of a much copied fingerprint.
+    return stage(everyone.select("fingerprint", F.coalesce("leader", own).alias("leader")))
+
+
+def _one_row_per_fingerprint(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Per ``doc_id`` and ``fingerprint`` the ``ROW`` with the least text. A hash of all its columns breaks a tie."""
+    rows = pack(docs, doc_id=F.col("doc_id"), fingerprint=fingerprint("text", shingle_words), text=utf8("text"))
+    least = F.min_by(ROW, F.struct("text", F.xxhash64(F.to_json(ROW))))
+    return rows.groupBy("doc_id", "fingerprint").agg(least.alias(ROW))
+
+
+def _require_valid(shingle_words: int, max_distance: int) -> None:
+    if shingle_words < 1 or not 0 <= max_distance < _BITS:
+        raise ValueError(f"cannot link {shingle_words}-word shingles at a distance of {max_distance} bits")
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -80,7 +118,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def close_links(distinct: DataFrame, max_distance: int, bucket_rows: int = 2048) -> DataFrame:
+def close_links(distinct: DataFrame, max_distance: int, bucket_rows: int = _BUCKET_ROWS) -> DataFrame:
     """Enough links to connect every two values of ``node`` whose ``fingerprint`` differs in few enough bits."""
     part_count, single_bits = max_distance + 1, np.int64(1) << np.arange(_BITS)
     first_parts = [F.lit(int(single_bits[part::part_count].sum())).cast("bigint") for part in range(part_count)]

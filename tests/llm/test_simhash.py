@@ -76,3 +76,19 @@ def test_one_row_of_each_group_stays_unchanged(documents, configure, broadcast_b
 
 def test_an_empty_table_has_no_groups(documents):
     assert drop_near_duplicates(documents([])).isEmpty()
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_different_texts_under_one_id_are_judged_each_on_its_own(documents, rng, step):
+    copied, own, first, second, shouted = (prose(rng, 80) for _ in range(5))
+    kept = [(3, copied), (7, own), (8, first), (8, second), (9, shouted.upper())]
+    dropped = [(7, copied), (8, first), (9, shouted), (10, second)]
+    assert_same_rows(drop_near_duplicates(documents([*dropped, *kept][::step])), documents(kept))
+
+
+def test_a_shared_id_does_not_join_the_groups_of_its_texts(documents, rng):
+    original, unrelated = prose(rng, 400), prose(rng, 400)
+    mark, edits = simhash_by_definition(original), (edited(rng, original, 1) for _ in range(100))
+    near = next(text for text in edits if (simhash_by_definition(text) ^ mark).bit_count() == 1)
+    groups = near_duplicate_groups(documents([(1, original), (2, near), (2, unrelated), (3, unrelated)]))
+    assert_same_rows(groups.select("doc_id", "component_id"), [(1, 1), (2, 1), (2, 2), (3, 2)])
