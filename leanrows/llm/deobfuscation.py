@@ -6,8 +6,11 @@ The model is counted on the corpus itself, so it knows the corpus's languages wi
 """
 
 import re
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, pairwise
 from string import ascii_lowercase, digits
 
 import numpy as np
@@ -22,12 +25,21 @@ LOOK_ALIKES = {
     **{"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g"},
     **{"@": "a", "$": "s", "!": "i", "|": "il", "+": "t"},
 }
-SPACERS = " .-_*"
+# The Cyrillic and the Greek letters that pass for Latin ones.
+FOREIGN_LOOK_ALIKES = {**dict(zip("авекмнорстухѕіј", "abekmhopctyxsij")), **dict(zip("αεικνορτυχ", "aeikvoptux"))}
+SPACERS = " .,-_*/~·"
+# An asterisk may also hide a vowel.
+_MASK, _VOWELS = "*", "aeiou"
 
-# What the channel charges for a reading, in nats. Who spaces out letters seldom parts words with the same spacer.
+# What the channel charges for a reading, in nats.
 _LOOK_ALIKE_COST = 1.0
+_MASKED_VOWEL_COST = 2.0
+# Many words have a letter twice, and hardly any three times.
+_HALVED_PAIR_COST = 1.0
 _DROPPED_REPEAT_COST = 0.2
-_KEPT_SPACER_COST = 4.0
+# Who spaces out letters seldom parts words with the same gap. Any other gap is more likely meant.
+_KEPT_SPACING_COST = 4.0
+_DROPPED_GAP_COST = 1.0
 # A letter that follows itself more rarely than this is suspicious when doubled. Any letter is when tripled.
 _RARE_DOUBLE = 0.002
 
@@ -47,12 +59,22 @@ _LONGEST_REMEMBERED = 64
 _LETTER = r"[^\W\d_]"
 _GLYPH = r"(?:[^\W_]|[@$!|+])"
 _SPACER = f"[{re.escape(SPACERS)}]"
+_INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
 _REST_OF_WORD = re.compile(f"{_GLYPH}*")
+_GAP_OR_GLYPH = re.compile(f"({_SPACER}+)|(.)", re.DOTALL)
+_GAP_BETWEEN_LONE_GLYPHS = re.compile(f"(?<={_GLYPH})(?<!{_GLYPH}.){_SPACER}++(?={_GLYPH}(?!{_GLYPH}))")
 _SIGNS_OF_DISGUISE = (
     # A look-alike before a letter, or one or two that end a word.
     re.compile(rf"[0-9@$!|+](?:(?={_LETTER})|(?<={_LETTER}[0-9@$])[0-9@$]?+(?![0-9@$]))"),
     # Three or more characters that each stand alone. The match begins after the first of them.
-    re.compile(rf"{_SPACER}(?=.{_SPACER})(?<={_GLYPH}.)(?<!{_GLYPH}..){_GLYPH}(?:{_SPACER}{{1,3}}{_GLYPH}(?![^\W_]))+"),
+    re.compile(
+        rf"{_SPACER}(?=.?{_SPACER})(?<={_GLYPH}.)(?<!{_GLYPH}..){_SPACER}{{0,2}}{_GLYPH}"
+        rf"(?:{_SPACER}{{1,3}}{_GLYPH}(?![^\W_]))+"
+    ),
+    # Marks inside a word.
+    re.compile(rf"[-._*](?=[^\W_])(?<={_LETTER}.){_GLYPH}++(?:[-._*]{_GLYPH}++)*+"),
+    # A foreign look-alike beside a Latin letter.
+    re.compile(rf"[{''.join(FOREIGN_LOOK_ALIKES)}](?:(?=[a-z])|(?<=[a-z].))"),
     re.compile(r"([a-z])\1\1"),
 )
 
@@ -83,9 +105,9 @@ class Deobfuscator:
         return cls(-np.log(_witten_bell(counts)).astype(np.float32).ravel(), rarely_doubled)
 
     def restore(self, text: str) -> str:
-        """``text`` in lower case, with the likeliest reading in place of every suspicious stretch."""
+        """``text`` in plain lower case, with the likeliest reading in place of every suspicious stretch."""
         doubles = [re.compile(rf"([{self.rarely_doubled}])\1")] if self.rarely_doubled else []
-        parts = _split_at_suspects(text.lower(), *doubles)
+        parts = _split_at_suspects(_folded(text), *doubles)
         parts[1::2] = map(self._recall_or_decode, parts[1::2])
         return "".join(parts)
 
@@ -101,23 +123,23 @@ class Deobfuscator:
         """The cheapest path through the lattice of ``stretch``, read as whole words."""
         cost_of = self.costs.item
         best = {_BREAK: (0.0, None)}
-        for readings in [*lattice(stretch), [(" ", 0.0)]]:
+        for readings in chain(lattice(stretch, self.rarely_doubled), [[(" ", 0.0)]]):
             reached = {}
-            for character, charge in readings:
-                symbol = _BYTE_SYMBOLS.item(min(ord(character), 255)) if character else None
+            for reading, charge in readings:
+                symbol = _BYTE_SYMBOLS.item(min(ord(reading), 255)) if reading.strip(SPACERS) else _BREAK
                 for context, (cost, path) in best.items():
                     cost += charge
-                    if character and (gram := context * _SYMBOLS + symbol):
+                    if reading and (gram := context * _SYMBOLS + symbol):
                         cost += cost_of(gram)
                         context = _BREAK if symbol == _BREAK else gram % _CONTEXTS
                     if context not in reached or cost < reached[context][0]:
-                        reached[context] = (cost, (path, character))
+                        reached[context] = (cost, (path, reading))
             best = reached
-        characters, (_, path) = [], min(best.values(), key=lambda entry: entry[0])
+        chosen, (_, path) = [], min(best.values(), key=lambda entry: entry[0])
         while path:
-            path, character = path
-            characters.append(character)
-        return "".join(reversed(characters[1:]))
+            path, reading = path
+            chosen.append(reading)
+        return "".join(reversed(chosen[1:]))
 
 
 def with_restored_text(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
@@ -130,17 +152,43 @@ def with_restored_text(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame
     return docs.withColumn("restored_text", restore(utf8("text")))
 
 
-def lattice(stretch: str) -> list[list[tuple[str, float]]]:
-    """For every character its readings and what the channel charges for them. An empty reading drops it."""
-    columns, spacer = [], max(SPACERS, key=stretch.count)
-    for previous, character in zip("\n" + stretch, stretch):
-        readings = [(character, 0.0), *[(letter, _LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(character, "")]]
-        if character == previous:
+def lattice(stretch: str, rarely_doubled: str = "") -> Iterator[list[tuple[str, float]]]:
+    """For every glyph, and every gap of spacers, its readings and their charges. An empty reading drops it.
+
+    A glyph repeats the one before it, across any gap, if both can be read as the same letter: ``o 0 o`` may be one.
+    An ordinary pair of letters is doubted only in a stretch that has other repeats.
+    """
+    gaps = Counter(_GAP_BETWEEN_LONE_GLYPHS.findall(stretch))
+    spacing = max(gaps, key=gaps.get, default=None)
+    meanings = (set(glyph + _letters_like(glyph)) for glyph in stretch if glyph not in SPACERS)
+    is_repeat, place = [False, *(bool(before & own) for before, own in pairwise(meanings)), False], 0
+    has_several_repeats = sum(is_repeat) > 1
+    for gap, glyph in map(re.Match.groups, _GAP_OR_GLYPH.finditer(stretch)):
+        if gap:
+            yield _gap_readings(gap, spacing)
+            continue
+        readings = [(glyph, 0.0), *[(letter, _LOOK_ALIKE_COST) for letter in _letters_like(glyph)]]
+        if is_repeat[place] and (is_repeat[place - 1] or is_repeat[place + 1] or glyph in rarely_doubled):
             readings.append(("", _DROPPED_REPEAT_COST))
-        elif character == spacer:
-            readings = [(character, _KEPT_SPACER_COST), ("", 0.0)]
-        columns.append(readings)
-    return columns
+        elif is_repeat[place] and has_several_repeats:
+            readings.append(("", _HALVED_PAIR_COST))
+        place += 1
+        yield readings
+
+
+def _letters_like(glyph: str) -> str:
+    return LOOK_ALIKES.get(glyph) or FOREIGN_LOOK_ALIKES.get(glyph, "")
+
+
+def _gap_readings(gap: str, spacing: str | None) -> list[tuple[str, float]]:
+    if gap == spacing:
+        return [(gap, _KEPT_SPACING_COST), ("", 0.0)]
+    return [(gap, 0.0), ("", _DROPPED_GAP_COST), *[(vowel, _MASKED_VOWEL_COST) for vowel in _VOWELS if gap == _MASK]]
+
+
+def _folded(text: str) -> str:
+    """Lower case, without invisible characters, and with wide, circled or bold letters as the ordinary ones."""
+    return (text if text.isascii() else unicodedata.normalize("NFKC", _INVISIBLE.sub("", text))).lower()
 
 
 def _split_at_suspects(text: str, *more_signs: re.Pattern) -> list[str]:
@@ -168,7 +216,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts. Every word starts from an empty context, so they do not depend on the order of the texts."""
     counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
     for data, _ in (run for batch in batches for run in byte_runs(batch[0])):
-        plain = " ".join(_split_at_suspects(data.tobytes().decode(errors="replace").lower())[::2])
+        plain = " ".join(_split_at_suspects(_folded(data.tobytes().decode(errors="replace")))[::2])
         encoded = np.frombuffer(f"{' ' * _ORDER}{plain}".encode(), np.uint8)
         symbols = _BYTE_SYMBOLS[encoded[(encoded & 0xC0) != 0x80]]
         grams = symbols
