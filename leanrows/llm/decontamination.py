@@ -25,7 +25,9 @@ from leanrows.sources.workspace import stage
 # Window sizes in words. They are odd, so that no bit is tied. An item takes the largest that it fills, and is covered
 # from its first word to its last by as many such windows as that takes.
 _WINDOW_SIZES = (1, 3, 5, 7, 9, 13, 19, 27, 41, 61)
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Kana and Chinese characters, which are written without spaces.
+_UNSPACED = r"\u3041-\u3096\u30a1-\u30fa\u30fc\u3400-\u4dbf\u4e00-\u9fff"
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 _BLOCKS = 4
 _BLOCK_BITS = 16
 _INDEX_ENTRY_BYTES = 80
@@ -39,9 +41,10 @@ def benchmark_matches(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``first_word`` (from 0) and ``similarity`` of each item's best passage in a document.
 
-    Words are runs of letters and digits, in lower case, so neither case nor punctuation hides a copy. An item whose
-    words all stand in a document, in order, is always found. An edited one is found if one of its windows is within
-    ``max_distance`` bits and the similarity reaches ``threshold``. Of equally good passages the first is given.
+    Words are runs of letters and digits, in lower case, so neither case nor punctuation hides a copy. In Chinese and
+    Japanese each character is a word. An item whose words all stand in a document, in a row, is always found. An
+    edited one is found if one of its windows is within ``max_distance`` bits and the similarity reaches ``threshold``.
+    Of equally good passages the first is given.
 
     A shingle that ``n`` different items share weighs ``1 / sqrt(n)`` in them, so a question template counts for
     little; any other weighs 1. An item with fewer than ``shingle_words`` words is one shingle. Null or wordless texts

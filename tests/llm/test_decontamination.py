@@ -47,6 +47,14 @@ def test_items_of_any_length_are_found_whatever_their_case_and_punctuation(
     assert_same_rows(benchmark_matches(documents([*rows, rows[-2]]), benchmark), expected)
 
 
+def test_an_item_is_found_inside_text_that_is_written_without_spaces(documents, table):
+    # Questions and documents made up for the test.
+    items = ["哪一条河流经这座城市的中心", "この町でいちばん高い山はどれですかA2"]
+    texts = [f"老师问{items[0]}呢", f"質問{items[1]}と書く", "哪一座城市的中心没有河流"]
+    found = benchmark_matches(documents(list(enumerate(texts))), table(ITEMS, list(enumerate(items))))
+    assert_same_rows(found, [(0, 0, 3, 1.0), (1, 1, 2, 1.0)])
+
+
 def test_edited_copies_get_their_exact_similarity(documents, table, rng):
     items = [prose(rng, 80) for _ in range(60)]
     copies = [edited(rng, item, 1 if item_id < 50 else 4) for item_id, item in enumerate(items)]
