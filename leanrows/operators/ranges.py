@@ -144,11 +144,16 @@ class RowOrder:
     wanted_cells: np.ndarray
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], min_ranges: int = 1) -> "RowOrder":
-        """Measure ``df`` in ascending order of ``keys``, nulls last. Only the key columns are read."""
+    def of(cls, df: DataFrame, keys: Sequence[str], min_ranges: int = 1, expected_rows: int = 0) -> "RowOrder":
+        """Measure ``df`` in ascending order of ``keys``, nulls last. Only the key columns are read.
+
+        :param expected_rows: about how many rows there are, if known. It spares a pass and only sets the size of the
+            sample; the cells are counted exactly all the same.
+        """
         if not keys:
             raise ValueError("an order needs at least one column")
-        row_count = df.count()
+        known_to_need_cells = range_count(df.sparkSession, expected_rows, min_ranges) > 1
+        row_count = expected_rows if known_to_need_cells else df.count()
         planned_ranges = range_count(df.sparkSession, row_count, min_ranges)
         if planned_ranges == 1:
             return cls(df, Boundaries(df.sparkSession, keys), np.array([row_count]), np.arange(1))

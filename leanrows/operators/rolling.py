@@ -139,6 +139,7 @@ def with_rolling(
     position: str | None = None,
     only_after: Column | None = None,
     min_ranges: int = 1,
+    expected_rows: int = 0,
 ) -> DataFrame:
     """Add all ``features`` in one shuffle and one sort.
 
@@ -147,6 +148,7 @@ def with_rolling(
     :param position: also number the rows of the whole table from 0, under this name.
     :param only_after: compute and return only the rows that look back at a row meeting this condition.
     :param min_ranges: use at least this many tasks if the table has the rows to fill them.
+    :param expected_rows: about how many rows ``df`` has, if known. It spares a pass and changes no result.
     """
     if position and only_after is not None:
         raise ValueError("rows cannot be numbered when only some of them are computed")
@@ -155,7 +157,7 @@ def with_rolling(
     returned += [F.col(POSITION).alias(position)] if position else []
     returned += [quoted(field.name) for feature in features for field in feature.fields()]
 
-    order = RowOrder.of(df, [*partition_by, *order_by], min_ranges)
+    order = RowOrder.of(df, [*partition_by, *order_by], min_ranges, expected_rows)
     if only_after is None:
         return roll_sorted(order.ranges(reach, min_ranges).sorted(), features, partition_by).select(*returned)
 

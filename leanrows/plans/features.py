@@ -59,10 +59,13 @@ def with_signal_history(
     window: int = DEFAULT_WINDOW,
     position: str | None = None,
     only_after: Column | None = None,
+    expected_rows: int = 0,
 ) -> DataFrame:
     """Add the signal's ``rolling_mean``, ``rolling_std``, ``z_score``, ``lag_1`` and ``diff_1``."""
     looks_back = [Rolling(SIGNAL, window, mean="rolling_mean", std="rolling_std"), Earlier(SIGNAL, 1, "_previous")]
-    rolled = with_rolling(readings, order_by, looks_back, position=position, only_after=only_after)
+    rolled = with_rolling(
+        readings, order_by, looks_back, position=position, only_after=only_after, expected_rows=expected_rows
+    )
     changes = {"lag_1": F.col("_previous"), "diff_1": difference(SIGNAL, "_previous")}
     return rolled.withColumns({**own_scale(), **changes}).drop("_previous")
 

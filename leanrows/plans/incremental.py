@@ -95,14 +95,16 @@ class StoredFeatures(StoredResult):
         if changes.is_empty:
             return
         changed_ids = changes.rows.select(ROW_ID).hint("broadcast" if changes.fits_broadcast else "merge")
-        in_reach = self._table.read_near(changes.rows, self._window).select(changes.rows.columns)
-        untouched = in_reach.join(changed_ids, ROW_ID, "anti")
+        in_reach, most_rows = self._table.read_near_with_count(changes.rows, self._window)
+        untouched = in_reach.select(changes.rows.columns).join(changed_ids, ROW_ID, "anti")
         changed = changes.rows.withColumn("_changed", F.lit(True))
         merged = untouched.withColumn("_changed", F.lit(False)).unionByName(changed)
         if not changes.fits_broadcast:
             # Ordering reads the table several times, and would repeat the join's shuffle each time.
             merged = stage(merged)
-        refreshed = with_signal_history(merged, window=self._window, only_after=F.col("_changed"))
+        refreshed = with_signal_history(
+            merged, window=self._window, only_after=F.col("_changed"), expected_rows=most_rows
+        )
         self._table.upsert(refreshed.drop("_changed"))
 
     def read(self) -> DataFrame:

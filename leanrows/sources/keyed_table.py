@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,11 +97,16 @@ class KeyedTable:
 
     def read_near(self, rows: DataFrame, reach: int = 0) -> DataFrame:
         """The files that would hold the keys of ``rows``, and those with the ``reach`` rows on either side of them."""
+        return self.read_near_with_count(rows, reach)[0]
+
+    def read_near_with_count(self, rows: DataFrame, reach: int = 0) -> tuple[DataFrame, int]:
+        """As :meth:`read_near`, with the number of rows in those files and ``rows`` together, which costs no scan."""
         manifest = self._manifest()
-        ends = manifest.sizes.cumsum()
-        starts, marked = ends - manifest.sizes, self._count_by_file(manifest, rows)[: len(ends)] > 0
+        counts, ends = self._count_by_file(manifest, rows), manifest.sizes.cumsum()
+        starts, marked = ends - manifest.sizes, counts[: len(ends)] > 0
         opened = np.searchsorted(starts[marked] - reach, ends, side="left")
-        return self._scan(manifest, opened > np.searchsorted(ends[marked] + reach, starts, side="right"))
+        near = opened > np.searchsorted(ends[marked] + reach, starts, side="right")
+        return self._scan(manifest, near), int(manifest.sizes[near].sum() + counts.sum())
 
     def replace(self, rows: DataFrame, in_ranges: bool = False) -> None:
         """Make ``rows`` the whole table. They are evaluated more than once.
@@ -115,22 +120,22 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, one per key, in place of any stored rows with the same keys. They are evaluated once."""
-        changes = stage(rows)
         manifest = self._manifest() if self.exists() else None
         if manifest is None or not len(manifest.entries):
-            self.replace(changes)
+            self.replace(stage(rows))
             return
-        counts = self._count_by_file(manifest, changes)
-        touched, place = counts > 0, np.arange(len(counts))
-        if not touched.any():
+        changes, change_count, touched_places = self._stage_changes(manifest, rows)
+        if not change_count:
             return
 
+        place = np.arange(len(manifest.entries))
+        touched = np.isin(place, touched_places)
         stored = self._scan(manifest, touched).withColumn(_IS_STORED, F.lit(True))
         both = self._boundaries(manifest).with_cell(stored.unionByName(changes.withColumn(_IS_STORED, F.lit(False))))
         run_of_file = literal_array(self.spark, pa.array(np.maximum.accumulate(np.where(touched, 0, place + 1))))
         placed = both.select(*map(quoted, stored.columns), F.get(run_of_file, CELL).alias(_RUN))
         newest_first = Window.partitionBy(_RUN, *map(col, self.keys)).orderBy(_IS_STORED)
-        ranked = self._in_ranges(placed, int((manifest.sizes + counts)[touched].sum()))
+        ranked = self._in_ranges(placed, int(manifest.sizes[touched].sum()) + change_count)
         ranked = ranked.withColumn("_age", F.row_number().over(newest_first))
         written = self._write(ranked.where("_age = 1").drop("_age", _IS_STORED))
 
@@ -190,6 +195,13 @@ class KeyedTable:
     def _count_by_file(self, manifest: _Manifest, rows: DataFrame) -> np.ndarray:
         return self._boundaries(manifest).count_cells(rows)
 
+    def _stage_changes(self, manifest: _Manifest, rows: DataFrame) -> tuple[DataFrame, int, list[int]]:
+        """Stage ``rows``. The same pass gives their number and the places of the files that their keys fall in."""
+        seen, located = Observation(), self._boundaries(manifest).with_cell(rows)
+        watched = located.observe(seen, F.count("*").alias("rows"), F.collect_set(CELL).alias("places"))
+        staged = stage(watched.select(*map(quoted, rows.columns)))
+        return staged, seen.get["rows"], seen.get["places"]
+
     def _in_ranges(self, rows: DataFrame, row_count: int) -> DataFrame:
         needed = math.ceil(row_count / ROWS_PER_RANGE.of(self.spark))
         count = max(1, needed, min(_FEW_TASKS, row_count // _SMALL_FILE_ROWS))

@@ -1,6 +1,8 @@
 """Updates from a feed that comes in several parts, out of order and more than once."""
 
+import math
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,8 +14,10 @@ from leanrows.plans.incremental import StoredDictionaries, StoredFeatures, Store
 from leanrows.queries import updates
 from leanrows.sources.parquet import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.measuring import task_totals
 
 MESSAGE_COLUMNS = {"sent_at": "timestamp_ntz '2020-01-01'", "delivery_id": "1L"}
+MESSAGE_SCHEMA = "row_id bigint, value_a double, sent_at timestamp_ntz, delivery_id bigint"
 
 
 def as_feed(rows):
@@ -51,6 +55,27 @@ def test_a_correction_rewrites_the_files_of_one_window_and_repeating_it_nothing(
     assert_same_rows(changed, [(row_id,) for row_id in [3_001, *range(3_002, 3_020, 2)]])
 
 
+def test_refreshing_features_makes_no_pass_only_to_count(spark, tmp_path, configure):
+    configure(ROWS_PER_RANGE, 500)
+    readings = spark.range(4_000).selectExpr("id AS row_id", "double(id) AS value_a")
+    features = StoredFeatures(spark, str(tmp_path / "features"), window=100)
+    features.store(readings)
+    with task_totals(spark, tmp_path / "events") as totals:
+        features.update(as_feed(spark.range(0, 4_000, 100).selectExpr("id AS row_id", "0D AS value_a")))
+    assert 4_000 < totals["rows_read"] < 10 * 4_000
+
+
+def test_features_follow_odd_messages_and_an_empty_feed(spark, table, tmp_path):
+    sent = datetime(2020, 1, 1)
+    features = StoredFeatures(spark, str(tmp_path), window=2)
+    features.store(table("row_id bigint, value_a double", [(1, 1.0), (2, None), (4, 4.0), (5, 5.0)]))
+    messages = [(3, 3.0, sent, 1)] * 2 + [(4, math.nan, sent, 2), (None, 9.0, sent, 3), (1, 7.0, None, None)]
+    for feed in ([], messages, []):
+        features.update(table(MESSAGE_SCHEMA, feed))
+    expected = [(1, 1.0, None), (2, None, 1.0), (3, 3.0, None), (4, None, 3.0), (5, 5.0, None), (None, 9.0, 5.0)]
+    assert_same_rows(features.read().select("row_id", "value_a", "lag_1"), expected)
+
+
 def test_a_replaced_extreme_and_an_emptied_category_leave_the_summary(spark, table, tmp_path):
     def readings(rows):
         signals = table("row_id bigint, category_a string, value_a double", rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leanrows.limits import ROWS_PER_RANGE
 from leanrows.operators.ordered import number_rows, slice_rows, split_evenly, top_rows, with_lags, with_last_known
+from leanrows.operators.ranges import POSITION, RowOrder
 from tests.comparing import assert_same_rows, partition_sizes, physical_plan, rows_of
 
 IDS = sorted({-(2**63), 2**63 - 1, *range(0, 300, 3), *range(10**15, 10**15 + 101)})
@@ -29,6 +30,13 @@ def test_rows_are_numbered_by_several_keys_with_nulls_last(table):
     assert_same_rows(numbered, [(position, *row) for position, row in enumerate(ordered)])
 
 
+@pytest.mark.parametrize(("ids", "expected_rows"), [([*IDS, None], 1), ([*IDS, None], 400), ([7] * 99, 60), ([], 400)])
+def test_a_wrong_expected_row_count_changes_no_position(table, ids, expected_rows):
+    order = RowOrder.of(table("id bigint", shuffled(ids)), ["id"], expected_rows=expected_rows)
+    assert order.row_count == len(ids)
+    assert_same_rows(order.ranges().sorted().select(POSITION, "id"), enumerate(ids))
+
+
 @pytest.mark.parametrize(
     "key",
     [
