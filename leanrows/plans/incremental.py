@@ -33,6 +33,11 @@ def _versions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return without_nan(feed.select(ROW_ID, *columns, *FEED_VERSION))
 
 
+def _outcome(earlier: Column) -> Column:
+    """What a winning message makes of a reading's ``earlier`` outcome. One without an id updates nothing."""
+    return F.when(F.col(ROW_ID).isNotNull() & (earlier != "inserted"), "updated").otherwise("inserted")
+
+
 class StoredResult(ABC):
     """A result in a folder that is computed once from the readings and then follows their feed."""
 
@@ -62,11 +67,11 @@ class StoredReadings(StoredResult):
     def update(self, feed: DataFrame) -> None:
         versions = _versions(feed, self._columns)
         if self._table.exists():
-            newer = self._table.newer_versions(versions, FEED_VERSION, recall=["outcome"])
-            outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
+            # Spark can skip Parquet row groups by ``outcome``, but not by a time without a zone such as ``sent_at``.
+            newer = self._table.newer_versions(versions, FEED_VERSION, versioned=F.col("outcome") != "kept")
         else:
-            newer, outcome = latest_per_key(versions, [ROW_ID], FEED_VERSION), F.lit("inserted")
-        self._table.upsert(newer.withColumn("outcome", outcome))
+            newer = latest_per_key(versions, [ROW_ID], FEED_VERSION)
+        self._table.upsert(newer, recall={"outcome": _outcome})
 
     def read(self) -> DataFrame:
         """The readings with the ``sent_at`` and ``delivery_id`` of the winning message, if there was one.

@@ -9,12 +9,14 @@ import json
 import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,8 +120,13 @@ class KeyedTable:
             placed = self._in_ranges(placed, rows.count()).sortWithinPartitions(*map(col, self.keys))
         self._commit(_Manifest(rows.schema, self._write(placed).drop_columns(_RUN)))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows``, one per key, in place of any stored rows with the same keys. They are evaluated once."""
+    def upsert(self, rows: DataFrame, recall: Mapping[str, Callable[[Column], Column]] | None = None) -> None:
+        """Add ``rows``, one per key, in place of any stored rows with the same keys. They are evaluated once.
+
+        :param recall: columns to add, each as a function of its value in the row that is replaced; null for a new key.
+        """
+        recall = recall or {}
+        rows = rows.withColumns({name: derive(F.lit(None)) for name, derive in recall.items()})
         manifest = self._manifest() if self.exists() else None
         if manifest is None or not len(manifest.entries):
             self.replace(stage(rows))
@@ -136,23 +143,28 @@ class KeyedTable:
         placed = both.select(*map(quoted, stored.columns), F.get(run_of_file, CELL).alias(_RUN))
         newest_first = Window.partitionBy(_RUN, *map(col, self.keys)).orderBy(_IS_STORED)
         ranked = self._in_ranges(placed, int(manifest.sizes[touched].sum()) + change_count)
-        ranked = ranked.withColumn("_age", F.row_number().over(newest_first))
+        recalled = {
+            name: F.when(F.col(_IS_STORED), col(name)).otherwise(derive(F.lead(col(name)).over(newest_first)))
+            for name, derive in recall.items()
+        }
+        ranked = ranked.withColumns({"_age": F.row_number().over(newest_first), **recalled})
         written = self._write(ranked.where("_age = 1").drop("_age", _IS_STORED))
 
         entries = pa.concat_tables([manifest.entries.filter(~touched), written.drop_columns(_RUN)])
         order = np.argsort(np.append(place[~touched], written[_RUN]), kind="stable")
         self._commit(_Manifest(manifest.schema, entries.take(order)))
 
-    def newer_versions(self, rows: DataFrame, version: Sequence[str], recall: Sequence[str] = ()) -> DataFrame:
+    def newer_versions(self, rows: DataFrame, version: Sequence[str], versioned: Column | None = None) -> DataFrame:
         """The latest of ``rows`` per key, unless the stored row is as new. A null stored version is the oldest.
 
-        :param recall: other columns of the table, to be added from the row that is replaced; null for a new key.
+        :param versioned: a condition that all stored rows with a version meet, by which the scan can skip the others.
         """
         own_version = F.struct(*map(quoted, version))
-        rivals = self.read_near(rows).select(*map(quoted, [*self.keys, *recall]), own_version.alias("_stored"))
+        stored = self.read_near(rows) if versioned is None else self._possible_rivals(rows, version, versioned)
+        rivals = stored.select(*map(quoted, self.keys), own_version.alias("_stored"))
         compared = latest_per_key(rows, self.keys, version).join(rivals, self.keys, "left")
         is_newer = F.col("_stored").isNull() | (own_version > F.col("_stored"))
-        return compared.where(is_newer).select(*map(quoted, [*rows.columns, *recall]))
+        return compared.where(is_newer).select(*map(quoted, rows.columns))
 
     def vacuum(self, kept_versions: int = 1) -> None:
         """Delete the folders that this very object wrote and that none of the last ``kept_versions`` uses.
@@ -195,6 +207,13 @@ class KeyedTable:
     def _count_by_file(self, manifest: _Manifest, rows: DataFrame) -> np.ndarray:
         return self._boundaries(manifest).count_cells(rows)
 
+    def _possible_rivals(self, rows: DataFrame, version: Sequence[str], versioned: Column) -> DataFrame:
+        """The stored rows that could be as new as ``rows``. If those all have a version, only ``versioned`` ones."""
+        has_version, seen = reduce(or_, [col(name).isNotNull() for name in version]), Observation()
+        stored = self.read_near(rows.observe(seen, F.bool_and(has_version).alias("all_versioned")))
+        # Empty ``rows`` select no file, and Spark then drops their observation.
+        return stored.where(versioned) if stored.inputFiles() and seen.get["all_versioned"] else stored
+
     def _stage_changes(self, manifest: _Manifest, rows: DataFrame) -> tuple[DataFrame, int, list[int]]:
         """Stage ``rows``. The same pass gives their number and the places of the files that their keys fall in."""
         seen, located = Observation(), self._boundaries(manifest).with_cell(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def task_totals(spark: SparkSession, log_file: Path) -> Iterator[Counter]:
-    """``rows_read``, ``bytes_read`` and ``rows_shuffled`` of all tasks in the block, filled in when it ends."""
+    """``rows_read`` and ``rows_shuffled`` of all tasks in the block, filled in when it ends."""
     context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     folder = jvm.java.net.URI(log_file.parent.as_uri())
@@ -28,5 +28,4 @@ def task_totals(spark: SparkSession, log_file: Path) -> Iterator[Counter]:
     with log_file.open() as lines:
         for task in filter(None, (json.loads(line).get("Task Metrics") for line in lines)):
             totals["rows_read"] += task["Input Metrics"]["Records Read"]
-            totals["bytes_read"] += task["Input Metrics"]["Bytes Read"]
             totals["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]

@@ -76,6 +76,33 @@ def test_features_follow_odd_messages_and_an_empty_feed(spark, table, tmp_path):
     assert_same_rows(features.read().select("row_id", "value_a", "lag_1"), expected)
 
 
+def test_readings_that_were_never_corrected_stay_out_of_the_version_check(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    readings = StoredReadings(spark, str(tmp_path / "readings"), ["value_a"])
+    readings.store(spark.range(4_000).selectExpr("id AS row_id", "double(id) AS value_a"))
+    with task_totals(spark, tmp_path / "events") as totals:
+        readings.update(as_feed(spark.range(0, 4_000, 100).selectExpr("id AS row_id", "0D AS value_a")))
+    assert 4_000 < totals["rows_shuffled"] < 2 * 4_000 and totals["rows_read"] < 3 * 4_000
+
+
+def test_outcomes_of_null_ids_repeated_ids_and_missing_versions(spark, table, tmp_path):
+    early, late = datetime(2020, 1, 1), datetime(2020, 1, 2)
+    readings = StoredReadings(spark, str(tmp_path), ["value_a"])
+    readings.store(table("row_id bigint, value_a double", [(row_id, 0.0) for row_id in (None, 1, 1, 2, 2, 3, 4, 5)]))
+    versioned = [(None, 1.0, early, 1), (1, None, late, 2), (1, None, late, 2), (3, 1.0, None, 3), (6, 1.0, early, 4)]
+    mixed = [(1, 2.0, early, 5), (4, 2.0, None, None), (5, 2.0, late, None), (6, 2.0, late, 6), (7, 2.0, None, None)]
+    for feed in ([], versioned, mixed):
+        readings.update(table(MESSAGE_SCHEMA, feed))
+    kept = [(2, 0.0, "kept"), (4, 0.0, "kept")]
+    updated = [(1, None, "updated"), (3, 1.0, "updated"), (5, 2.0, "updated")]
+    inserted = [(None, 1.0, "inserted"), (6, 2.0, "inserted"), (7, 2.0, "inserted")]
+    assert_same_rows(readings.read().select("row_id", "value_a", "outcome"), kept + updated + inserted)
+
+    files = readings.read().inputFiles()
+    readings.update(table(MESSAGE_SCHEMA, versioned[1:]))
+    assert readings.read().inputFiles() == files
+
+
 def test_a_replaced_extreme_and_an_emptied_category_leave_the_summary(spark, table, tmp_path):
     def readings(rows):
         signals = table("row_id bigint, category_a string, value_a double", rows)
