Read a clean CSV export only once

Symptom: optimize_exported_run read the exported text twice and then searched the parsed lines for rejects, though there were none.
Evidence: The search for records that span lines scanned all 1.1M lines (141 MB) and found nothing. The search for rejects read 240,000 staged rows and found only headers.
Fix: Skip both searches when an earlier pass has ruled them out. The writer notes in the schema file whether any value holds a line feed, and the per-split counts tell whether any line was set aside. If an export was edited to span lines, its rejected lines show it and it is joined and parsed again. Other CSV files are searched as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 568 -> 538 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.01 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2061 -> 2093 s, shuffle 5.25 -> 5.27 GB, spill 0.01 -> 0.02 GB, read 26.93 -> 18.10 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 532 -> 492 s, shuffle 0.87 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.01 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -23,14 +23,16 @@ from leanrows.sources.workspace import stage
 _BLOCK_LINES = 250_000
 
 
-def join_lines(lines: DataFrame) -> DataFrame:
+def join_lines(lines: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
     """``lines`` as :func:`scan_lines` cuts them at every LF, with one row for all the lines of a record.
 
-    If no line leaves a quote open there is nothing to join, and nothing is stored or shuffled.
+    If no line leaves a quote open there is nothing to join: nothing is stored or shuffled, and ``lines`` is returned.
+
+    :param suspects: the only lines that could leave a quote open, if known. The others are then not searched.
     """
     text = without_final_return("line_text")
     has_quote, inside_quotes = F.col("line_text").contains('"'), F.concat(F.lit('"'), text)
-    if lines.where(has_quote & leaves_quote_open(text)).isEmpty():
+    if (lines if suspects is None else suspects).where(has_quote & leaves_quote_open(text)).isEmpty():
         return lines
 
     roles = F.struct(leaves_quote_open(text).alias("opens"), is_record(inside_quotes).alias("closes"))

@@ -19,6 +19,9 @@ from leanrows.sources.csv_multiline import join_lines
 from leanrows.sources.file_order import FILE, LINE_ID, SPLIT_START, FileOrder, scan_lines
 from leanrows.sources.files import SCHEMA_FILE, exists, read_json, require_input
 
+# The entry of an export's schema file that says whether any of its values holds a line feed.
+SPANS_LINES = "spansLines"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -67,13 +70,34 @@ def read_csv(
     """
     require_input(spark, path)
     lines = scan_lines(spark, path, csv_format.record_end or "\n")
-    items = lines if csv_format.record_end else join_lines(lines)
-    if csv_format.record_end in (None, "\n"):
-        lines, items = (rows.withColumn("line_text", without_final_return("line_text")) for rows in (lines, items))
-    header_text = _header_text(lines, items, path)
-    header, types = _column_names(header_text), types or {}
+    header_text = _header_text(_without_returns(lines, csv_format))
+
+    def parse(items: DataFrame) -> CsvTable:
+        items = _without_returns(items, csv_format)
+        return _parse(items, header_text or _first_record(items, path), path, types or {}, csv_format, infer, locate)
+
+    if csv_format.record_end:
+        return parse(lines)
+    if header_text is None or not _exported_in_single_lines(spark, path):
+        return parse(join_lines(lines))
+    # The export may have been edited since. A record that now spans lines has its first one among the rejected.
+    by_line = parse(lines)
+    joined = join_lines(lines, suspects=by_line.rejected)
+    return by_line if joined is lines else parse(joined)
 
-    exported = _exported_types(spark, path, header)
+
+def _parse(
+    items: DataFrame,
+    header_text: str,
+    path: str,
+    types: Mapping[str, str],
+    csv_format: CsvFormat,
+    infer: bool,
+    locate: bool,
+) -> CsvTable:
+    """Check, convert and number ``items``, each of which is taken for one record."""
+    header = _column_names(header_text)
+    exported = _exported_types(items.sparkSession, path, header)
     usual_words = ("",) if exported else NULL_WORDS
     null_words = usual_words if csv_format.null_words is None else csv_format.null_words
     checked = CheckedLines.of(items, header, types, null_words, exported if infer else {})
@@ -86,19 +110,27 @@ def read_csv(
         numbers += [F.col(column).alias(_unused_name(name, header)) for column, name in places.items()]
     records = replace(checked, rows=order.lines(F.col(IS_LOADED))).records(*numbers)
     unnumbered = replace(checked, rows=order.unnumbered_records()).records()
-    set_aside = replace(checked, rows=order.lines(F.col("reason").isNotNull()))
+    set_aside = replace(checked, rows=order.lines(F.col("reason").isNotNull() & F.lit(order.has_other_lines)))
     rejected = set_aside.rejected(F.col(FILE).alias("file"), "line_no", "line_count")
 
     casts = inferred_casts(unnumbered, [name for name in header if infer and not exported and name not in types])
     return CsvTable(records.withColumns(casts), unnumbered.withColumns(casts), rejected, position)
 
 
-def _header_text(lines: DataFrame, items: DataFrame, path: str) -> str:
-    """The first record of some file. Mostly that is one line at its very start, and nothing else has to be read."""
+def _without_returns(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    is_cut_at_line_feeds = csv_format.record_end in (None, "\n")
+    return lines.withColumn("line_text", without_final_return("line_text")) if is_cut_at_line_feeds else lines
+
+
+def _header_text(lines: DataFrame) -> str | None:
+    """The first record of some file, if it is one line at its very start. Nothing else then has to be read."""
     is_filled = F.col("line_text") != ""
     first = lines.where(is_filled & (F.col(SPLIT_START) == 0)).select("line_text", is_record("line_text")).first()
-    if first is None or not first[1]:
-        first = items.where(is_filled).orderBy(FILE, SPLIT_START, LINE_ID).first()
+    return first.line_text if first and first[1] else None
+
+
+def _first_record(items: DataFrame, path: str) -> str:
+    first = items.where(F.col("line_text") != "").orderBy(FILE, SPLIT_START, LINE_ID).first()
     if first is None:
         raise ValueError(f"{path} does not start with a header")
     return first.line_text
@@ -123,6 +155,12 @@ def _exported_types(spark: SparkSession, path: str, header: Sequence[str]) -> di
     return {}
 
 
+def _exported_in_single_lines(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is the folder of an export that wrote every record on one line."""
+    schema_file = f"{path}/{SCHEMA_FILE}"
+    return exists(spark, schema_file) and not read_json(spark, schema_file).get(SPANS_LINES, True)
+
+
 def _unused_name(name: str, header: Sequence[str]) -> str:
     while name in map(str.lower, header):
         name = f"_{name}"

@@ -4,15 +4,15 @@ import math
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leanrows.functions.columns import col, quoted
 from leanrows.functions.exported import TIME_FORMATS, from_exported, is_encoded, to_exported
 from leanrows.operators.ranges import POSITION, RowOrder, index_in_partition, range_count
-from leanrows.operators.schema import without_nan
-from leanrows.sources.csv_reader import CsvFormat
+from leanrows.operators.schema import columns_of_type, without_nan
+from leanrows.sources.csv_reader import SPANS_LINES, CsvFormat
 from leanrows.sources.files import SCHEMA_FILE, read_json, require_replaceable, write_json
 
 ROWS_PER_FILE = 100_000
@@ -34,7 +34,7 @@ def write_csv(df: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, or
     """Store ``df`` in place of any earlier output, in files of at most ``rows_per_file`` rows and one header.
 
     Nested values are written as JSON and bytes as base64. Null, NaN and what is empty become empty fields. CSV has no
-    types, so the schema is stored beside it.
+    types, so the schema is stored beside it, with a note of whether any record spans lines.
 
     :param order_by: the files, read in the order of their names, ascend by these columns, with nulls last.
     """
@@ -45,9 +45,12 @@ def write_csv(df: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, or
     encoded = {field.name: to_exported(col(field.name), field.dataType) for field in _encoded_fields(df.schema)}
     # A lone empty field must be quoted, or its row would be an empty line.
     empty = '""' if len(df.columns) == 1 else ""
-    writer = rows.withColumns(encoded).write.options(**_LOSSLESS, nullValue=empty, emptyValue=empty)
+    seen, text = Observation(), F.concat_ws("", *map(col, columns_of_type(df, "string")))
+    watched = rows.observe(seen, F.bool_or(text.contains("\n")).alias(SPANS_LINES))
+    writer = watched.withColumns(encoded).write.options(**_LOSSLESS, nullValue=empty, emptyValue=empty)
     writer.option("maxRecordsPerFile", rows_per_file).csv(folder, mode="overwrite")
-    write_json(df.sparkSession, f"{folder}/{SCHEMA_FILE}", df.schema.jsonValue())
+    description = {**df.schema.jsonValue(), SPANS_LINES: bool(seen.get[SPANS_LINES])}
+    write_json(df.sparkSession, f"{folder}/{SCHEMA_FILE}", description)
 
 
 def _in_order(df: DataFrame, order_by: Sequence[str], most_rows_per_task: int) -> DataFrame:

@@ -40,6 +40,8 @@ def sum_before(value: Column | str, order: WindowSpec) -> Column:
 class FileOrder:
     """Stores ``lines``, which have the columns of :func:`scan_lines` in its order, and works out their numbers.
 
+    ``has_other_lines`` says whether any line is neither a record nor its file's header.
+
     :param is_record: whether a line is one of those to be numbered as records. Their text is not kept.
     :param header: the text that the first line of every file must have, empty lines apart.
     """
@@ -56,7 +58,9 @@ class FileOrder:
         }
         self._lines = stage(lines.withColumns(marks))
         self._splits = Lookup.compute(_shifts(self._lines))
-        foreign, self._repeats_header = self._splits.rows.agg(F.min("_foreign"), F.bool_or("_repeats_header")).first()
+        foreign, self._repeats_header, self.has_other_lines = self._splits.rows.agg(
+            F.min("_foreign"), F.bool_or("_repeats_header"), F.bool_or("_has_other_lines")
+        ).first()
         if foreign:
             raise ValueError(f"the header differs between the files, one of which is {foreign}")
 
@@ -83,6 +87,7 @@ def _shifts(lines: DataFrame) -> DataFrame:
         F.sum("line_count").alias("lines"),
         F.min(_RECORD_ID).alias("first_record"),
         F.count(_RECORD_ID).alias("records"),
+        F.count_if(F.col(_RECORD_ID).isNull()).alias("non_records"),
         F.min(F.when(~F.col(_IS_BLANK), F.col(LINE_ID))).alias("first_filled"),
         F.min(F.when(like_header, F.col(LINE_ID))).alias("first_like_header"),
         F.count(F.when(like_header, F.col(_RECORD_ID))).alias("records_like_header"),
@@ -100,6 +105,7 @@ def _shifts(lines: DataFrame) -> DataFrame:
         (sum_before("lines", in_file) + 1 - F.col("first_line")).alias("_line_shift"),
         (records_before - miscounted - F.col("first_record")).alias("_record_shift"),
         (F.col("records_like_header") > miscounted).alias("_repeats_header"),
+        (F.col("non_records") + miscounted > holds_header.cast("int")).alias("_has_other_lines"),
         F.when(is_foreign, F.col(FILE)).alias("_foreign"),
     )
 

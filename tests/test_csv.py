@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,12 +17,15 @@ from leanrows.plans.optimize import optimize_csv
 from leanrows.queries import csv_files
 from leanrows.queries.storage import format_comparison, narrowed_format_comparison
 from leanrows.sources import csv_multiline
+from leanrows.sources.csv_lines import CheckedLines
 from leanrows.sources.csv_reader import CsvFormat, read_csv
 from leanrows.sources.csv_writer import read_written_csv, write_csv
+from leanrows.sources.files import write_bytes
 from leanrows.sources.parquet import read_table
 from leanrows.sources.uploads import rejected_uploads
 from tests.comparing import assert_same_rows, physical_plan, rows_of, sql_over, values_of
 from tests.csv_by_character import read_by_character
+from tests.measuring import task_totals
 
 
 def test_types_are_inferred_from_all_fields(spark, tmp_path):
@@ -165,6 +169,35 @@ def test_all_short_mixtures_of_awkward_characters_survive_an_export(spark, table
     assert_same_rows(seen_by_python, rows)
 
 
+def test_an_export_without_line_breaks_is_read_once_and_not_searched_for_rejects(spark, tmp_path):
+    rows = spark.range(1_000).selectExpr("id", "concat('\"', id, ',') AS text")
+    write_csv(rows, str(tmp_path / "export"))
+    with task_totals(spark, tmp_path / "events") as totals:
+        source = read_csv(spark, str(tmp_path / "export"))
+    assert 1_000 < totals["rows_read"] < 3 * 1_000
+    assert "FileScan" not in physical_plan(source.rejected)
+    assert_same_rows(source.unnumbered, rows)
+
+
+@pytest.mark.parametrize("texts", [[], [None, None, "a", "a", 'lone "', "cr\r"], [None, "two\nlines"]])
+def test_an_export_of_odd_texts_is_parsed_once(spark, table, tmp_path, texts):
+    write_csv(table("text string", texts), str(tmp_path))
+    with patch.object(CheckedLines, "of", wraps=CheckedLines.of) as parse:
+        source = read_csv(spark, str(tmp_path))
+    assert parse.call_count == 1 and source.rejected.isEmpty()
+    assert_same_rows(source.unnumbered, [(text,) for text in texts])
+
+
+@pytest.mark.parametrize("header", ["n,text", 'n,"new\nname"'])
+def test_line_breaks_and_faults_edited_into_an_export_are_found(spark, table, tmp_path, header):
+    write_csv(table("n bigint, text string", [(0, "one line")]).coalesce(1), str(tmp_path))
+    (path,) = tmp_path.glob("part-*")
+    write_bytes(spark, str(path), f'{header}\n1,"two\r\n2,lines"\r\n3,"open\n'.encode())
+    source = read_csv(spark, str(tmp_path))
+    assert_same_rows(source.records, [(0, 1, "two\r\n2,lines")])
+    assert_same_rows(source.rejected.select("line_text", "reason"), [('3,"open', "quoting")])
+
+
 def test_any_type_survives_an_export_and_both_readers(spark, table, tmp_path):
     moment = datetime(2020, 3, 8, 2, 30, 0, 1)
     schema = "x double, t timestamp_ntz, raw binary, items array<int>, s struct<at:timestamp_ntz>, m map<int,string>"
